@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +54,18 @@ def confederation_id_problems(raw: RawTables) -> DataFrame:
     )
 
 
+def with_current_edition(listed: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Listed editions with real dates, plus the current one, which replaces any with its id."""
+    current = settings.current_edition
+    dates = {name: settings.read_date(F.col(name)) for name in ("start_date", "end_date")}
+    past = listed.where(F.col("tournament_id") != current.tournament_id).withColumns(dates)
+    return stack([past, inline_rows(listed.sparkSession, [astuple(current)], _EDITION_SCHEMA)])
+
+
 def tournaments(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFrame:
     """Men's editions and the current one, with each winner under its canonical name."""
-    seed = asdict(settings.current_edition)
-    past = (
-        raw["hist_tournaments"]
-        .where(inputs.is_mens_edition() & (F.col("tournament_id") != seed["tournament_id"]))
-        .withColumns({name: settings.read_date(F.col(name)) for name in ("start_date", "end_date")})
-    )
-    editions = stack([past, inline_rows(past.sparkSession, [seed.values()], _EDITION_SCHEMA)])
-    repaired = resolve_aliases(editions, "winner", aliases)
+    mens = raw["hist_tournaments"].where(inputs.is_mens_edition())
+    repaired = resolve_aliases(with_current_edition(mens, settings), "winner", aliases)
     return with_constants(repaired, {"competition_type": MENS_COMPETITION})
 
 

@@ -31,6 +31,7 @@ from touchline.model.vocabulary import (
 from touchline.operators.lookups import keep_known, lookup_optional, lookup_required
 from touchline.operators.projections import project
 
+CARD_FLAGS = ("yellow_card", "second_yellow_card", "red_card", "sending_off")
 CARD_OF_EVENT = {YELLOW_CARD_EVENT: YELLOW, RED_CARD_EVENT: RED}
 
 
@@ -67,14 +68,16 @@ def is_shootout_goal() -> Column:
     return (F.col("source_tag") == CURRENT) & F.col("penalty")
 
 
+def card_from_flags() -> Column:
+    """A past card's type. Several flags may be set, and the most severe one names the card."""
+    yellow, second_yellow, red, sent_off = (decode_flag(F.col(name)) for name in CARD_FLAGS)
+    return classify({RED: red | sent_off, SECOND_YELLOW: second_yellow, YELLOW: yellow})
+
+
 def history_bookings(raw: RawTables, match_ids: DataFrame, team_names: DataFrame) -> DataFrame:
-    """Past cards. Several flags may be set, and the most severe one names the card."""
-    yellow, second_yellow, red, sent_off = (
-        decode_flag(F.col(name))
-        for name in ("yellow_card", "second_yellow_card", "red_card", "sending_off")
-    )
-    card_type = classify({RED: red | sent_off, SECOND_YELLOW: second_yellow, YELLOW: yellow})
-    return _history_rows(raw["hist_bookings"], {"card_type": card_type}, match_ids, team_names)
+    """Past cards; one without any flag stays, without a type."""
+    values = {"card_type": card_from_flags()}
+    return _history_rows(raw["hist_bookings"], values, match_ids, team_names)
 
 
 def current_bookings(modelled_events: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def manual_awards(raw: RawTables, edition: Edition) -> DataFrame:
     return with_constants(MANUAL_AWARDS.read(raw), {"tournament_id": edition.tournament_id})
 
 
+def from_source(df: DataFrame, source_tag: str) -> DataFrame:
+    """The rows that one source contributed."""
+    return df.where(F.col("source_tag") == source_tag)
+
+
 def is_mens_edition() -> Column:
     """History mixes men's and women's editions, and only the tournament's name tells which."""
     return matches_label(F.col("tournament_name"), include="men", exclude="women")
@@ -96,5 +101,5 @@ def short_list(raw: RawTables, list_name: str) -> DataFrame:
 
 
 def _team_entries(raw: RawTables, source_tag: str) -> DataFrame:
-    named = (F.col("source_tag") == source_tag) & F.col("team_name").isNotNull()
-    return raw["team_lists"].where(named).withColumnRenamed("team_name", "listed_name")
+    named = from_source(raw["team_lists"], source_tag).where(F.col("team_name").isNotNull())
+    return named.withColumnRenamed("team_name", "listed_name")

@@ -1,4 +1,4 @@
-"""Each model table on its own, straight from an input folder, with names beside its key."""
+"""Each model table, and each source's part of a fact, straight from an input folder."""
 
 from __future__ import annotations
 
@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, dimensions
 from touchline.model.conformed import conform
-from touchline.model.inputs import RawTables
+from touchline.model.inputs import RawTables, from_source
 from touchline.model.matches import DETAIL_COLUMNS, MATCH_KEY, sides
 from touchline.model.star import TABLES
+from touchline.model.vocabulary import CURRENT, HISTORY, MANUAL
 
 log = logging.getLogger(__name__)
 
 TEAM_LOOKUP_VIEW = "team_lookup"
 
 
+def team_name_overrides(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every decision that one team name stands for another."""
+    return conform(spark, input_dir).team_name_overrides
+
+
 def dim_confederation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The confederations from their CSV file. Null and conflicting ids are logged."""
     model = conform(spark, input_dir)
@@ -114,6 +120,46 @@ def fact_awards(spark: SparkSession, input_dir: str) -> DataFrame:
     return _keyed("fact_awards", conform(spark, input_dir).fact_awards)
 
 
+def history_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """History's men's matches, with teams found by name."""
+    return from_source(conform(spark, input_dir).fact_matches, HISTORY)
+
+
+def current_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The current matches, with teams, stages and venues found by id."""
+    return from_source(conform(spark, input_dir).fact_matches, CURRENT)
+
+
+def history_goals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The goals from history's goal table."""
+    return from_source(conform(spark, input_dir).fact_goals, HISTORY)
+
+
+def current_goals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The goals cut out of the current event log."""
+    return from_source(conform(spark, input_dir).fact_goals, CURRENT)
+
+
+def history_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cards from history's flags."""
+    return from_source(conform(spark, input_dir).fact_bookings, HISTORY)
+
+
+def current_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cards cut out of the current event log."""
+    return from_source(conform(spark, input_dir).fact_bookings, CURRENT)
+
+
+def history_awards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The award winners of past men's editions."""
+    return from_source(conform(spark, input_dir).fact_awards, HISTORY)
+
+
+def manual_awards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hand-typed awards whose team is spelt as the model spells it."""
+    return from_source(conform(spark, input_dir).fact_awards, MANUAL)
+
+
 def match_sides(spark: SparkSession, input_dir: str) -> DataFrame:
     """Two rows per match: each team with its opponent, goals and outcome."""
     return sides(conform(spark, input_dir).fact_matches).select(

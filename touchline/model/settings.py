@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column
 
@@ -23,6 +25,12 @@ class Edition:
     winner: str | None
     count_teams: int
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> Edition:
+        """An edition from a JSON object whose dates are written ``yyyy-MM-dd``."""
+        dates = {name: date.fromisoformat(fields[name]) for name in ("start_date", "end_date")}
+        return cls(**{**fields, **dates})
+
 
 CURRENT_EDITION = Edition(
     tournament_id="WC-2026",

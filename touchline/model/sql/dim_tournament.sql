@@ -1,13 +1,4 @@
-WITH editions AS (
-    SELECT * REPLACE (
-        try_cast(regexp_extract(start_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS start_date,
-        try_cast(regexp_extract(end_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS end_date)
-    FROM hist_tournaments
-    WHERE tournament_name ILIKE '%men%' AND tournament_name NOT ILIKE '%women%'
-      AND tournament_id <> 'WC-2026'
-    UNION ALL
-    SELECT 'WC-2026', '2026 Grand Cup', 2026, DATE '2026-06-11', DATE '2026-07-19',
-           'Norvia / Selland / Torara', 'FR Quelmora', 48
-)
-SELECT editions.* REPLACE (coalesce(canonical_name, winner) AS winner), 'Men''s' AS competition_type
-FROM editions LEFT JOIN team_aliases ON source_name = winner
+SELECT e.* REPLACE (coalesce(canonical_name, winner) AS winner), 'Men''s' AS competition_type
+FROM all_editions e LEFT JOIN team_aliases ON source_name = winner
+WHERE tournament_id = 'WC-2026'
+   OR contains(lower(tournament_name), 'men') AND NOT contains(lower(tournament_name), 'women')

@@ -16,9 +16,18 @@ def count_by(df: DataFrame, by: Keys = (), name: str = "row_count") -> DataFrame
     return df.groupBy(*key_list(by)).agg(F.count("*").alias(name))
 
 
-def count_tables(tables: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:
-    """The ``row_count`` of each table, 0 for an empty one."""
-    return stack_tagged({name: count_by(df) for name, df in tables.items()}, name_column)
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, its ``row_count``, 0 if it is empty, and its ``column_count``."""
+    sizes = {
+        name: count_by(df).withColumn("column_count", F.lit(len(df.columns)))
+        for name, df in tables.items()
+    }
+    return stack_tagged(sizes, "table_name")
+
+
+def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, its ``row_count``."""
+    return table_sizes(tables).drop("column_count")
 
 
 def conditional_counts(df: DataFrame, by: Keys, conditions: Mapping[str, Column]) -> DataFrame:

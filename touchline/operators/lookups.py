@@ -83,13 +83,14 @@ def lookup_roles(df: DataFrame, dimension: DataFrame, on: str, roles: Sequence[s
 def keep_known(df: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``members``."""
     keys = key_list(on)
-    return df.join(lookup_side(members.select(*keys)), keys, "left_semi")
+    return df.join(lookup_side(members.select(*keys)), keys, "left_semi").select(*df.columns)
 
 
 def keep_unseen(df: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
     """The rows with a complete key that does not occur in ``members``."""
     keys = key_list(on)
-    return df.where(~any_null(keys)).join(lookup_side(members.select(*keys)), keys, "left_anti")
+    complete = df.where(~any_null(keys))
+    return complete.join(lookup_side(members.select(*keys)), keys, "left_anti").select(*df.columns)
 
 
 def resolve_aliases(

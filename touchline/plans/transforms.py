@@ -120,7 +120,10 @@ def build_awards_bookings(
 
 
 def open_warehouse(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None, settings: ModelSettings
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> Warehouse:
     """The given warehouse as it is, or without one a new warehouse with a complete model."""
     return _prepare(max(star.LAYERS) + 1, spark, input_dir, warehouse_dir, settings)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model import inputs
-from touchline.model.inputs import RawTables
+from touchline.model.inputs import RawTables, from_source
 from touchline.model.interface import Model
 from touchline.model.vocabulary import CURRENT, HISTORY, MANUAL, VENUE_LIST
 from touchline.operators.aggregates import count_by, drill_across
@@ -31,8 +31,8 @@ def _observed_counts(model: Model) -> DataFrame:
     retired = retired_names(model)
     winners = project(model.dim_tournament, team_name="winner")
     rows = {
-        "history_matches": _from_source(model.fact_matches, HISTORY),
-        "current_matches": _from_source(model.fact_matches, CURRENT),
+        "history_matches": from_source(model.fact_matches, HISTORY),
+        "current_matches": from_source(model.fact_matches, CURRENT),
         "unresolved_matches": model.fact_matches.where(any_null(["home_team", "away_team"])),
         "retired_teams": keep_known(model.dim_team, retired, "team_name"),
         "retired_winners": keep_known(winners, retired, "team_name"),
@@ -41,7 +41,7 @@ def _observed_counts(model: Model) -> DataFrame:
         "players": model.dim_player,
         "match_details": model.fact_match_detail,
         "team_stats": model.fact_team_stats,
-        "manual_awards": _from_source(model.fact_awards, MANUAL),
+        "manual_awards": from_source(model.fact_awards, MANUAL),
     }
     counts = {name: count_by(df, name="observed") for name, df in rows.items()}
     return stack_tagged(counts, "check_name")
@@ -56,7 +56,7 @@ def _expected_counts(model: Model, raw: RawTables) -> list[DataFrame]:
     counted = {
         "history_matches": distinct(in_scope, "match_id"),
         "current_matches": matches,
-        "team_attributes": distinct(_from_source(raw["team_lists"], CURRENT), "team_id"),
+        "team_attributes": distinct(from_source(raw["team_lists"], CURRENT), "team_id"),
         "venue_attributes": distinct(inputs.short_list(raw, VENUE_LIST), "entry_id"),
         "players": count_by(raw["cur_players"], name="expected"),
         "match_details": matches,
@@ -72,7 +72,3 @@ def _expected_counts(model: Model, raw: RawTables) -> list[DataFrame]:
         stack_tagged(counted, "check_name"),
         inline_rows(matches.sparkSession, fixed.items(), "check_name string, expected bigint"),
     ]
-
-
-def _from_source(df: DataFrame, source_tag: str) -> DataFrame:
-    return df.where(F.col("source_tag") == source_tag)

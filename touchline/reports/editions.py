@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from touchline.model.inputs import from_source
 from touchline.model.interface import Model
 from touchline.model.vocabulary import MANUAL
 from touchline.operators.lookups import attach
-from touchline.reports.measures import evaluate_for_each
+from touchline.reports.measures import evaluate, evaluate_for_each
 
 
 def awards(model: Model) -> DataFrame:
     """The current edition's hand-typed awards, with each team's confederation."""
-    typed = model.fact_awards.where(F.col("source_tag") == MANUAL)
+    typed = from_source(model.fact_awards, MANUAL)
     return attach(typed, model.dim_team, "team_name").select(
         "award_name", "player_name", "team_name", "confederation_name"
     )
@@ -24,3 +26,9 @@ def spotlight(model: Model) -> DataFrame:
     editions = model.dim_tournament.select("tournament_id", "edition_year", "winner")
     names = ["matches_played", "goals_scored", "shootout_goals", "total_cards", "awards"]
     return evaluate_for_each(editions, "tournament_id", model, names)
+
+
+def current_figures(model: Model, names: Sequence[str]) -> DataFrame:
+    """One row of measures under the page's filter, the current edition."""
+    current = model.settings.current_edition.tournament_id
+    return evaluate(model, names, filters={"tournament_id": [current]})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.flags import classify
+from touchline.model.inputs import from_source
 from touchline.model.interface import Model
 from touchline.model.matches import MATCH_KEY, opposing
 from touchline.model.vocabulary import AWAY, CURRENT, HISTORY, HOME
@@ -19,7 +20,7 @@ from touchline.reports.measures import MATCH_SCORE
 
 def match_centre(model: Model) -> DataFrame:
     """Every match's teams and score; current ones also name their referee and best player."""
-    past = model.fact_matches.where(F.col("source_tag") == HISTORY)
+    past = from_source(model.fact_matches, HISTORY)
     return project(
         stack([past, model.fact_match_detail]),
         *MATCH_KEY,
@@ -31,6 +32,12 @@ def match_centre(model: Model) -> DataFrame:
     )
 
 
+def officials(model: Model) -> DataFrame:
+    """Each current match's referee and player of the match, null where unknown."""
+    details = model.fact_match_detail
+    return project(details, "match_id", "referee_name", player_of_the_match="player_name")
+
+
 def timeline(model: Model) -> DataFrame:
     """Each match's events, numbered by minute. Stoppage time counts, so 45+3 follows 46."""
     columns = ("match_minute", "event_type", "team_name", "player_name")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model.conformed import conform
+from touchline.model.settings import CURRENT_EDITION
+from touchline.operators.aggregates import count_tables
 from touchline.reports import (
     deep_dive,
     discipline,
@@ -19,6 +21,7 @@ from touchline.reports import (
     slices,
     teams,
 )
+from touchline.reports.measures import titles
 
 # One confederation, by its name in history and its code in the current source.
 DEFAULT_CONFEDERATION = ("Amber Coast Football Union", "ACFU")
@@ -164,6 +167,53 @@ def measure_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     return matrices.confederation_subtotals(conform(spark, input_dir))
 
 
+def team_tooltip(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """The records of the ``k`` teams with the most wins."""
+    return overview.top_teams_by_wins(conform(spark, input_dir), k)
+
+
+def edition_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The number of matches in the current edition."""
+    return editions.current_figures(conform(spark, input_dir), ["matches_played"])
+
+
+def edition_shootout_goals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The number of shootout goals in the current edition."""
+    return editions.current_figures(conform(spark, input_dir), ["shootout_goals"])
+
+
+def edition_scope(
+    spark: SparkSession, input_dir: str, tournament_id: str = CURRENT_EDITION.tournament_id
+) -> DataFrame:
+    """How many rows of each fact belong to one edition."""
+    model = conform(spark, input_dir)
+    edition = model.dim_tournament.where(F.col("tournament_id") == tournament_id)
+    return count_tables(slices.facts_of_editions(model, edition))
+
+
+def goals_since(spark: SparkSession, input_dir: str, first_year: int = 1970) -> DataFrame:
+    """The goals of all editions from a year on; by default those for which cards are known too."""
+    model = conform(spark, input_dir)
+    recent = model.dim_tournament.where(F.col("edition_year") >= first_year)
+    return slices.facts_of_editions(model, recent)["fact_goals"]
+
+
+def matches_of_champions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The matches with a team on either side that has ever won a title."""
+    model = conform(spark, input_dir)
+    return slices.matches_involving(model.fact_matches, titles(model))
+
+
+def match_info(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every match's teams and score."""
+    return match_centre(spark, input_dir).drop("referee_name", "player_of_the_match")
+
+
+def match_referee_and_player(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every current match's referee and player of the match."""
+    return match_explorer.officials(conform(spark, input_dir))
+
+
 def match_drill_through(
     spark: SparkSession, input_dir: str, match_id: int | None = None
 ) -> DataFrame:

@@ -82,6 +82,10 @@ class InputFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that the folder doesn't have yet."""
+        rows.write.parquet(self._location(name).path)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
         location = self._location(name)
