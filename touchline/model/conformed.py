@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, dimensions, facts, matches
 from touchline.model.inputs import RawTables
@@ -141,6 +143,11 @@ class ConformedModel:
         """The crosswalk from the current source's team ids."""
         return crosswalks.current_team_names(self.raw, self.team_name_overrides).drop("listed_name")
 
+    def of_current_match(self, match_id: int | None) -> ConformedModel:
+        """This model with just one current match, a filter that reaches the scans of its facts."""
+        match = self.raw["cur_matches"].where(F.col("match_id") == match_id)
+        return ConformedModel(ChainMap({"cur_matches": match}, self.raw), self.settings)
+
     def conform_events(self, log: DataFrame) -> DataFrame:
         """Resolve an event log, stored or streaming, against this model."""
         return facts.events(

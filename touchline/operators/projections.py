@@ -28,3 +28,8 @@ def cast_to_schema(df: DataFrame, schema: str) -> DataFrame:
     """Exactly the declared columns, in order and type. A value that doesn't fit is an error."""
     fields = StructType.fromDDL(schema).fields
     return df.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
+def with_plain_names(df: DataFrame) -> DataFrame:
+    """Rename the columns by position, since names from a file's header can hold any character."""
+    return df.toDF(*(f"column_{position}" for position in range(len(df.columns))))

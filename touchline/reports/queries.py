@@ -221,7 +221,7 @@ def match_drill_through(
     model = conform(spark, input_dir)
     if match_id is None:
         match_id = match_explorer.busiest_match(model)
-    return match_explorer.drill_through(model, match_id)
+    return match_explorer.drill_through(model.of_current_match(match_id), match_id)
 
 
 def matches_of_chosen_teams(

@@ -14,6 +14,11 @@ from pathlib import Path
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def spec_names() -> set[str]:
+    """The names of all statements."""
+    return set(_statements())
+
+
 def sql_spec(name: str) -> str:
     """The named statement, ready to run on the input tables."""
     return self_contained(f"SELECT * FROM {name}")
@@ -35,7 +40,7 @@ def self_contained(query: str) -> str:
 
 
 def _statements_used(query: str) -> list[str]:
-    return sorted(set(_TABLE_NAME.findall(query)) & _statements().keys())
+    return sorted(set(_TABLE_NAME.findall(query)) & spec_names())
 
 
 @cache
