@@ -95,7 +95,10 @@ def golden_tables() -> dict[str, list[dict]]:
             ("referees", 1, "Ria Tell"),
         ),
         "cur_players": records(
-            "player_id team_id player_name", (1, 1, "Kai Hav"), (2, 2, "Ard Gul"), (3, 99, "No Squad")
+            "player_id team_id player_name",
+            (1, 1, "Kai Hav"),
+            (2, 2, "Ard Gul"),
+            (3, 99, "No Squad"),
         ),
         "cur_matches": records(
             "match_id match_date stage_id home_team_id away_team_id home_score away_score "
@@ -139,11 +142,11 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     """Random tables from tiny domains, so that nulls, ties, repeats and misses all meet."""
     rng = random.Random(seed)
 
+    def draw(values: Sequence) -> object:
+        return None if rng.random() < 0.1 else rng.choice(values)
+
     def table(keys: Sequence[dict], repeats: bool = True, **domains: Sequence) -> list[dict]:
-        rows = [
-            {name: None if rng.random() < 0.1 else rng.choice(v) for name, v in domains.items()} | key
-            for key in keys
-        ]
+        rows = [{name: draw(values) for name, values in domains.items()} | key for key in keys]
         rows += rng.sample(rows, len(rows) // 5) if repeats else []
         rng.shuffle(rows)
         return rows
@@ -151,7 +154,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     def ids(name: str, values: Sequence, **constants) -> list[dict]:
         return [{name: value, **constants} for value in values]
 
-    teams = ["A", "a", "A ", "B", "C", "D", "E", "F", "É", "É", "", "😀", "￮", "FR Quelmora"]
+    teams = ["A", "a", "A ", "B", "C", "D", "E", "F", "É", "E\u0301", "", "😀", "\uffee", "FR Quelmora"]
     people = ["Al", "Bo", "", " ", "Zoë"]
     editions = ["T1", "T2", "T3", "T4", "T5", "T6", "WC-2026"]
     labels = ["Men's Cup", "MEN'S CUP", "Men's Cup", "Tournament", "Women's Cup", "Cup"]
@@ -248,7 +251,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             source_file("history/qualified_teams/failed.csv", None),
             source_file("history/groups/blank.csv", "\r\n\n"),
             source_file("history/groups/header_only.csv", "group_name"),
-            source_file("manual/awards/0.csv", "﻿" + csv_text(typed_awards)),
+            source_file("manual/awards/0.csv", "\ufeff" + csv_text(typed_awards)),
             source_file(
                 "history/confederations/0.csv",
                 "confederation_code,confederation_id,confederation_name\nb,1,\na,1,N\nc,01,N\n,,x",

@@ -33,7 +33,9 @@ FILES = {
             "match_id,date,stage_id,venue_id,home_team_id,away_team_id,home_score,away_score,"
             "home_penalty_score,referee_id\n1,2030-07-19,1,1,2,1,1,1,4.0,1\n"
         ),
-        "match_events": "event_id,match_id,minute,event_type,team_id,player_id\n1,1,90+3,Goal,1,5\n",
+        "match_events": (
+            "event_id,match_id,minute,event_type,team_id,player_id\n1,1,90+3,Goal,1,5\n"
+        ),
         "match_team_stats": "match_id,team_id,possession_pct\n1,1,55.5\n",
         "squads_and_players": "player_id,team_id,player_name,position\n5,1,Kai Hav,FWD\n",
     },

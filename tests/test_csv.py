@@ -43,9 +43,10 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
             for _ in range(rng.randrange(6))
         ]
         end = rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"])
-        text = csv_text(table, lineterminator=end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        text = csv_text(table, lineterminator=end, quoting=quoting)
         tables.append(table)
-        texts.append(rng.choice(["", "﻿"]) + rng.choice([text, text.removesuffix(end)]))
+        texts.append(rng.choice(["", "\ufeff"]) + rng.choice([text, text.removesuffix(end)]))
     assert [[file.header, *file.records] for file in parsed(spark, texts)] == tables
 
 
@@ -53,7 +54,7 @@ def test_faults_are_named(spark):
     faults = {
         None: "no_text",
         "": "no_header",
-        "﻿\r\n\n": "no_header",
+        "\ufeff\r\n\n": "no_header",
         'a,b\n1,"open\n2,3\n': "ends_inside_quotes",
         'a\n"closed then reopened""': "ends_inside_quotes",
         "a,b\n1,2\n1,2,\n": "too_many_fields",
@@ -82,7 +83,11 @@ def test_landing_stacks_by_name_and_infers_types(spark, store):
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert_rows(
         table,
-        [(1, 9.0, True, "2026-06-11", None), (2, None, None, None, None), (None, 1.5, None, None, " x")],
+        [
+            (1, 9.0, True, "2026-06-11", None),
+            (2, None, None, None, None),
+            (None, 1.5, None, None, " x"),
+        ],
     )
 
 
@@ -97,7 +102,8 @@ def test_awkward_names_lose_no_column_and_stay_inside_the_store(spark, store, tm
 def test_relanding_replaces_tables_but_keeps_one_without_readable_files(spark, store, caplog):
     landing.land_files(delivered(spark, {"s/kept/0": "a\n1\n", "s/new/0": "a\n1\n"}), store)
     log = landing.land_files(delivered(spark, {"s/kept/0": None, "s/new/0": "b\nx\n"}), store)
-    assert_rows(log, [("s", "kept", "skipped", 0, 1, 0, 0, 0), ("s", "new", "loaded", 1, 0, 1, 1, 0)])
+    expected = [("s", "kept", "skipped", 0, 1, 0, 0, 0), ("s", "new", "loaded", 1, 0, 1, 1, 0)]
+    assert_rows(log, expected)
     assert_rows(store.read("raw_s_kept"), [(1,)])
     assert store.read("raw_s_new").dtypes == [("b", "string")]
     assert "Skipped 1 files with the fault no_text" in caplog.text
@@ -118,7 +124,7 @@ def test_two_tables_may_not_land_under_one_name(spark, store):
 
 def test_scan_infers_types_and_reads_doubled_quotes(spark, tmp_path):
     path = tmp_path / "table.csv"
-    path.write_text('﻿id,day,a.b\nNA,2026-06-11,"x ""y"", z"\n2,None,\n', encoding="utf-8")
+    path.write_text('\ufeffid,day,a.b\nNA,2026-06-11,"x ""y"", z"\n2,None,\n', encoding="utf-8")
     table = scan_csv(spark, str(path))
     assert table.dtypes == [("id", "bigint"), ("day", "string"), ("a.b", "string")]
     assert_rows(table, [(None, "2026-06-11", 'x "y", z'), (2, None, None)])

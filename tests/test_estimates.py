@@ -175,9 +175,10 @@ def test_estimates_are_complete_and_in_range_on_hostile_rows(spark, hostile_dir)
     assert all(0 <= row.estimated_xg < math.inf for row in sides)
     reported = run_sql(
         hostile_dir,
-        "SELECT match_id, side, coalesce(xg IS NOT NULL AND m.match_date < '2026-06-28', false), xg "
-        "FROM (SELECT match_id, unnest(['home', 'away']) AS side, unnest([home_xg, away_xg]) AS xg, "
-        "unnest([home_team_id, away_team_id]) AS team_id FROM cur_matches) "
+        "SELECT match_id, side, (xg IS NOT NULL AND m.match_date < '2026-06-28') IS TRUE, xg "
+        "FROM (SELECT match_id, unnest(['home', 'away']) AS side, "
+        "unnest([home_xg, away_xg]) AS xg, unnest([home_team_id, away_team_id]) AS team_id "
+        "FROM cur_matches) "
         "SEMI JOIN cur_team_stats USING (match_id, team_id) "
         "JOIN current_matches m ON source_match_id = match_id::VARCHAR",
     )

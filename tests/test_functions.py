@@ -49,13 +49,23 @@ CASES = {
     ),
     "ascii_lower": (text.ascii_lower, {"İSLE É": "İsle É", None: None}),
     "full_name": (lambda value: text.full_name(value, F.lit("Ort")), {"": " Ort", None: None}),
-    "split_field": (lambda value: text.split_field(value, ".", 2), {"a.b.c": "b", "a": "", None: None}),
+    "split_field": (
+        lambda value: text.split_field(value, ".", 2),
+        {"a.b.c": "b", "a..c": "", ".b": "b", "a": "", None: None},
+    ),
+    "split_field_long_separator": (
+        lambda value: text.split_field(value, " / ", 2),
+        {"a / b/c / d": "b/c", "a": ""},
+    ),
     "default_blank": (lambda value: text.default_blank(value, "-"), {None: "-", "": "-", " ": " "}),
     "present": (
         lambda value: flags.is_present(value, non_empty=True),
         {None: False, "": False, " ": True, "x": True},
     ),
-    "flag": (lambda value: flags.decode_flag(value.cast("int")), {"1": True, "2": False, None: None}),
+    "flag": (
+        lambda value: flags.decode_flag(value.cast("int")),
+        {"1": True, "2": False, None: None},
+    ),
     "recode": (lambda value: flags.recode(value, {"a": "A"}, "?"), {"a": "A", "A": "?", None: "?"}),
     "classify": (
         lambda value: flags.classify({"first": value.contains("a"), "second": value.contains("b")}),

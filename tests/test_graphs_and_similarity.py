@@ -37,7 +37,8 @@ def test_long_chains_end_and_loops_do_not(spark):
 def test_components_of_a_long_path_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1050)] + [(-1, -2)]
     ignored = [(None, 5), (2000, 2000)]
-    labels = graph.connected_components(graph.both_directions(inline_rows(spark, edges + ignored, EDGES)))
+    links = graph.both_directions(inline_rows(spark, edges + ignored, EDGES))
+    labels = graph.connected_components(links)
     groups = defaultdict(set)
     for node, component in labels.collect():
         groups[component].add(node)
@@ -64,7 +65,8 @@ def test_opponent_groups(spark, input_dir):
     teams = column(input_dir, "SELECT team_name FROM dim_team")
     met = run_sql(
         input_dir,
-        "SELECT DISTINCT team_name, opponent_name FROM match_sides WHERE team_name <> opponent_name",
+        "SELECT DISTINCT team_name, opponent_name FROM match_sides "
+        "WHERE team_name <> opponent_name",
     ).fetchall()
     expected = [
         (team, min(group), len(group), sum(a == team for a, _ in met))

@@ -24,7 +24,8 @@ def nulls_last(row):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(5)
-    varied = [(rng.choice(["a", "B", "é", None]), rng.choice([*range(60), None])) for _ in range(600)]
+    teams, minutes = ["a", "B", "é", None], [*range(60), None]
+    varied = [(rng.choice(teams), rng.choice(minutes)) for _ in range(600)]
     return varied + [("B", 7)] * 300
 
 

@@ -37,7 +37,8 @@ def test_optional_lookup_keeps_the_row_count_despite_repeated_entries(table):
 
 def test_roles_are_looked_up_independently(table):
     rows = table("home_id int, away_id int", (1, 2), (1, 1))
-    named = lookups.lookup_roles(rows, table("id int, v string", (1, "one")), "id", ["home", "away"])
+    dimension = table("id int, v string", (1, "one"))
+    named = lookups.lookup_roles(rows, dimension, "id", ["home", "away"])
     assert_rows(named.select("home_v", "away_v"), [("one", None), ("one", "one")])
 
 
@@ -50,7 +51,8 @@ def test_a_null_key_is_neither_known_nor_unseen(table):
 
 def test_first_source_wins_and_null_keys_never_conflict(table):
     schema = "name string, city string, country string"
-    first = table(schema, ("S", "C", None), ("S", "C", "Z"), ("T", "C", None), *[("S", None, "Z")] * 2)
+    repeated = [("S", None, "Z")] * 2
+    first = table(schema, ("S", "C", None), ("S", "C", "Z"), ("T", "C", None), *repeated)
     second = table(schema, ("S", "C", "A"), ("T", "C", "A"), ("S", None, "Z"), ("U", "C", "A"))
     assert_rows(
         merges.merge_first_wins([first, second], ["name", "city"]),

@@ -65,7 +65,7 @@ def test_the_broadcast_check_adds_up_all_inputs(spark):
 
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
     ids = spark.range(90_000, numPartitions=8)
-    facts = materialize(ids.withColumn("key", F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))))
+    facts = materialize(ids.selectExpr("id", "if(id % 3 = 0, 1, id) AS key"))
     dimension = materialize(ids.select(F.col("id").alias("key"), (-F.col("id")).alias("value")))
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",

@@ -63,7 +63,7 @@ def test_intermediate_tables_live_in_the_shared_folder(spark, tmp_path):
 def test_a_database_table_is_replaced_with_its_schema_and_exact_values(spark):
     database = Database.embedded(spark)
     database.replace_table("results", inline_rows(spark, [("stale",)], "earlier string"))
-    rows = [(2**63 - 1, "", 0.1), (-(2**63), None, None), (0, " É́😀 " * 20_000, -1e300)]
+    rows = [(2**63 - 1, "", 0.1), (-(2**63), None, None), (0, " É\u0301😀 " * 20_000, -1e300)]
     table = inline_rows(spark, rows, "id bigint, note string, xg double")
     for _ in range(2):
         database.replace_table("results", table)

@@ -6,7 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import hostile_tables, source_file
-from tests.support import assert_matches_sql, assert_rows, session_settings, write_inputs, write_part
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    session_settings,
+    write_inputs,
+    write_part,
+)
 from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import feeds, files, runner
@@ -52,8 +58,8 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
     monkeypatch.setattr(Snapshot, "commit", commit_unreliably)
     monkeypatch.setattr(runner, "MAX_UNMERGED_PIECES", 3)
     # The test events fall into the hour that this zone skips when its clocks go forward.
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "2"}
-    with session_settings(spark, settings):
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    with session_settings(spark, zone | {"spark.sql.shuffle.partitions": "2"}):
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="stopped"):
                 job(spark, inputs, str(tmp_path / "warehouse"), ONE_FILE_AT_A_TIME)

@@ -58,7 +58,8 @@ def test_the_model_can_be_queried_by_sql_and_exported(spark, hostile_dir, built)
     sizes = export.offer_model_views(spark, hostile_dir, built.root.path).drop("column_count")
     assert_matches_sql(sizes, hostile_dir, "SELECT table_name, row_count FROM model_row_counts")
     by_source = "SELECT source_tag, count(*) AS goals FROM fact_goals GROUP BY source_tag"
-    assert_matches_sql(export.query_model(spark, built.root.path, by_source), hostile_dir, by_source)
+    answer = export.query_model(spark, built.root.path, by_source)
+    assert_matches_sql(answer, hostile_dir, by_source)
 
     database = Database.embedded(spark)
     export.export_model(spark, built.root.path, database)
@@ -75,13 +76,12 @@ def test_validation_finds_each_kind_of_violation(built):
         "goal_key", "cast(NULL AS string) AS source_tag", "match_key", "-team_key AS team_key"
     )
     assert_rows(
-        integrity.violations(tables.get, ["dim_team", "fact_goals"]),
-        [
-            ("dim_team", "primary key (team_key)", 2),
-            ("dim_team", "unique (team_name)", 2),
-            ("fact_goals", "not null (source_tag)", 3),
-            ("fact_goals", "foreign key (team_key)", 3),
-        ],
+        integrity.violations(tables.get, "dim_team"),
+        [("primary key (team_key)", 2), ("unique (team_name)", 2)],
+    )
+    assert_rows(
+        integrity.violations(tables.get, "fact_goals"),
+        [("not null (source_tag)", 3), ("foreign key (team_key)", 3)],
     )
     assert_rows(integrity.row_and_orphan_counts(tables.get, "fact_goals"), [(3, 3)])
 
@@ -147,7 +147,7 @@ def test_a_model_is_published_whole_valid_and_consistent_or_not_at_all(
     assert warehouse.model.snapshot().tables.keys() == set(star.table_names(star.CORE))
 
 
-def test_a_stopped_rebuild_starts_over_if_its_inputs_changed(spark, golden_dir, empty_dir, tmp_path):
+def test_a_stopped_rebuild_starts_over_on_other_inputs(spark, golden_dir, empty_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     rebuild.build_unpublished(InputFolder(spark, golden_dir), warehouse, through_layer=star.CORE)
     summary = rebuild.rebuild_warehouse(spark, empty_dir, str(tmp_path))

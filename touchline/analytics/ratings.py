@@ -50,7 +50,8 @@ def strength_rank(model: Model, iterations: int = 20, damping: float = 0.85) ->
     """PageRank from losers to winners, so that beating a strong team counts for more."""
     wins = sides(contested(model.fact_matches)).where(F.col("outcome") == WIN)
     defeats = project(wins, source="opponent_name", target="team_name")
-    scores = graph.page_rank(project(model.dim_team, node="team_name"), defeats, iterations, damping)
+    teams = project(model.dim_team, node="team_name")
+    scores = graph.page_rank(teams, defeats, iterations, damping)
     return project(scores, team_name="node", strength="score")
 
 

@@ -55,7 +55,7 @@ def shared_match_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 def rating_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """By how much the home team's rating exceeded the away team's before each current match."""
     raw = InputFolder(spark, input_dir)
-    ratings = inputs.current_team_entries(raw).select("team_id", "elo_rating")
+    ratings = inputs.current_team_entries(raw).select("team_id", "elo_rating").distinct()
     rated = lookups.lookup_roles(raw["cur_matches"], ratings, "team_id", SIDES)
     gap = F.col("home_elo_rating") - F.col("away_elo_rating")
     return project(rated, "match_id", rating_gap=gap)

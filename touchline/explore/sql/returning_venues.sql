@@ -1,3 +1,4 @@
 SELECT v.stadium_name, city, capacity, count(*) AS past_rows
-FROM dim_venue_attributes v JOIN hist_matches m ON m.stadium_name = v.stadium_name AND city_name = city
+FROM dim_venue_attributes v
+JOIN hist_matches m ON m.stadium_name = v.stadium_name AND city_name = city
 GROUP BY ALL

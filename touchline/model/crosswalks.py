@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from touchline.model import inputs
 from touchline.model.inputs import RawTables
 from touchline.model.settings import ModelSettings
-from touchline.operators.lookups import keep_unseen, lookup_required, resolve_aliases
+from touchline.operators.lookups import lookup_required, resolve_aliases
+from touchline.operators.merges import stack
 from touchline.operators.projections import project
 
+TEAM_LOOKUP_VIEW = "team_lookup"
+
 
 def current_team_names(raw: RawTables, aliases: DataFrame) -> DataFrame:
     """Each current ``team_id`` with its ``listed_name`` and its canonical ``team_name``."""
     entries = inputs.current_team_entries(raw).select("team_id", "listed_name")
-    return resolve_aliases(entries.dropDuplicates(["team_id"]), "listed_name", aliases, "team_name")
+    return resolve_aliases(entries, "listed_name", aliases, "team_name").dropDuplicates(["team_id"])
 
 
 def exact_names(teams: DataFrame) -> DataFrame:
@@ -30,9 +33,11 @@ def exact_names(teams: DataFrame) -> DataFrame:
 
 def aliased_names(teams: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every ``listed_name`` whose canonical form is one of ``teams``, with that team."""
-    renamings = project(aliases, listed_name="source_name", team_name="canonical_name")
-    renamed = lookup_required(renamings, teams, "team_name")
-    return keep_unseen(exact_names(teams), renamings, "listed_name").unionByName(renamed)
+    spellings = stack([project(teams, source_name="team_name"), aliases])
+    canonical = spellings.groupBy(F.col("source_name").alias("listed_name")).agg(
+        F.coalesce(F.max("canonical_name"), "source_name").alias("team_name")
+    )
+    return lookup_required(canonical, teams, "team_name")
 
 
 def history_names(teams: DataFrame, aliases: DataFrame, settings: ModelSettings) -> DataFrame:

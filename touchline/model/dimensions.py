@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ from touchline.operators.merges import first_per_key, merge_first_wins, stack
 from touchline.operators.projections import project, with_constants
 from touchline.sources.literals import inline_rows
 
+log = logging.getLogger(__name__)
+
 VENUE_KEY = ("stadium_name", "city")
 TEAM_ATTRIBUTES = (
     "team_code", "group_letter", "ranking_pre_tournament", "elo_rating", "manager_name"
@@ -54,6 +57,14 @@ def confederation_id_problems(raw: RawTables) -> DataFrame:
     )
 
 
+def report_confederation_ids(raw: RawTables) -> None:
+    """Log how many confederation records have a null id or an id that others claim too."""
+    problems = confederation_id_problems(raw).groupBy("problem")
+    summary = problems.agg(F.sum("distinct_records"), F.min("confederation_id"))
+    for problem, records, example in summary.collect():
+        log.warning("Confederations: %d records with %s, such as %r", records, problem, example)
+
+
 def with_current_edition(listed: DataFrame, settings: ModelSettings) -> DataFrame:
     """Listed editions with real dates, plus the current one, which replaces any with its id."""
     current = settings.current_edition
@@ -71,8 +82,7 @@ def tournaments(raw: RawTables, aliases: DataFrame, settings: ModelSettings) ->
 
 def team_candidates(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFrame:
     """Both sources' team entries, each with its ``listed_name`` and the model's ``team_name``."""
-    entries = stack([inputs.history_team_entries(raw), inputs.current_team_entries(raw)])
-    candidates = resolve_aliases(entries, "listed_name", aliases, into="team_name")
+    candidates = resolve_aliases(inputs.team_entries(raw), "listed_name", aliases, "team_name")
     if settings.merge_former_names:
         return candidates
     as_listed = F.when(F.col("source_tag") == HISTORY, F.col("listed_name"))
@@ -87,8 +97,11 @@ def teams(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFr
         "listed_name",
         "confederation_name",
     ]
-    candidates = team_candidates(raw, aliases, settings).select(
-        "team_name", "source_tag", "listed_name", "confederation_name"
+    candidates = (
+        team_candidates(raw, aliases, settings)
+        .select("team_name", "source_tag", "listed_name", "confederation_name")
+        # Joins would each add this filter; with it in place they all share one shuffle.
+        .where("team_name IS NOT NULL")
     )
     return first_per_key(candidates, "team_name", precedence).drop("source_tag", "listed_name")
 

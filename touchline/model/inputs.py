@@ -13,7 +13,7 @@ from touchline.functions.text import matches_label
 from touchline.model.settings import Edition
 from touchline.model.vocabulary import CURRENT, HISTORY, MANUAL
 from touchline.operators.projections import project, with_constants
-from touchline.sources.csv_text import read_table
+from touchline.sources.csv_text import header_of, read_table
 
 RawTables = Mapping[str, DataFrame]
 
@@ -41,7 +41,7 @@ class CsvInput:
             schema = ", ".join(f"{column} string" for column in self.columns)
             return read_table(raw["source_files"], self.source_tag, self.raw_table, schema)
         landed = raw[self.name]
-        stored_as = {field.metadata.get("header", field.name): field.name for field in landed.schema}
+        stored_as = {header_of(field): field.name for field in landed.schema}
         absent = F.lit(None).cast("string")
         return project(landed, **{name: stored_as.get(name, absent) for name in self.columns})
 
@@ -85,21 +85,24 @@ def mens_matches(raw: RawTables) -> DataFrame:
     return raw["hist_matches"].where(is_mens_edition()).dropDuplicates(["match_id"])
 
 
+def team_entries(raw: RawTables) -> DataFrame:
+    """The named men's teams in both sources' lists, as ``listed_name``, repeats included."""
+    source = F.col("source_tag")
+    is_mens = (source == CURRENT) | ((source == HISTORY) & decode_flag(F.col("mens_team")))
+    entries = raw["team_lists"].where(is_mens & F.col("team_name").isNotNull())
+    return entries.withColumnRenamed("team_name", "listed_name")
+
+
 def history_team_entries(raw: RawTables) -> DataFrame:
-    """The named men's teams in history's team list, repeats included."""
-    return _team_entries(raw, HISTORY).where(decode_flag(F.col("mens_team")))
+    """History's part of :func:`team_entries`."""
+    return from_source(team_entries(raw), HISTORY)
 
 
 def current_team_entries(raw: RawTables) -> DataFrame:
-    """The named teams in the current source's team list, repeats included."""
-    return _team_entries(raw, CURRENT)
+    """The current source's part of :func:`team_entries`."""
+    return from_source(team_entries(raw), CURRENT)
 
 
 def short_list(raw: RawTables, list_name: str) -> DataFrame:
     """The current source's venues, referees or stages, repeats included."""
     return raw["cur_lookups"].where(F.col("list_name") == list_name)
-
-
-def _team_entries(raw: RawTables, source_tag: str) -> DataFrame:
-    named = from_source(raw["team_lists"], source_tag).where(F.col("team_name").isNotNull())
-    return named.withColumnRenamed("team_name", "listed_name")

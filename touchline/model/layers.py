@@ -12,47 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, dimensions, facts, matches, star
-from touchline.model.inputs import RawTables
+from touchline.model.draft import Draft
+from touchline.model.inputs import RawTables, from_source
 from touchline.model.settings import ModelSettings
 from touchline.model.vocabulary import CURRENT, HISTORY, SIDES
 from touchline.operators.lookups import attach, lookup_required, lookup_roles
 from touchline.operators.merges import stack
 from touchline.operators.projections import project
-from touchline.sources.store import Snapshot, TableFiles
-
-
-class Draft:
-    """Tables written on top of a snapshot but not yet committed."""
-
-    def __init__(self, base: Snapshot) -> None:
-        self.base = base
-        self.staged: dict[str, TableFiles] = {}
-        self._opened: dict[str, DataFrame] = {}
-
-    def write(self, **tables: DataFrame) -> None:
-        """Key and write tables that don't depend on each other."""
-        stored = {name: star.TABLES[name].to_stored(rows) for name, rows in tables.items()}
-        self.staged.update(self.base.store.stage_all(stored))
-        self._opened.update({name: self.base.store.open(self.staged[name]) for name in tables})
-
-    def read(self, name: str) -> DataFrame:
-        """The table as written to this draft, or else as the snapshot has it."""
-        if name not in self._opened:
-            self._opened[name] = self.base.read(name)
-        return self._opened[name]
 
 
 def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     """The dimensions that both sources share, and their matches and goals."""
     aliases = raw["team_aliases"]
-    draft.write(
-        team_name_overrides=aliases,
-        dim_confederation=dimensions.confederations(raw),
-        dim_tournament=dimensions.tournaments(raw, aliases, settings),
-        dim_team=dimensions.teams(raw, aliases, settings),
-        dim_venue=dimensions.venues(raw),
-        dim_stage=dimensions.stages(raw),
-    )
+    draft.write("team_name_overrides", aliases)
+    draft.write("dim_team", dimensions.teams(raw, aliases, settings))
+    draft.write("dim_venue", dimensions.venues(raw))
+    draft.write("dim_stage", dimensions.stages(raw))
+    draft.write("dim_tournament", dimensions.tournaments(raw, aliases, settings))
+    draft.write("dim_confederation", dimensions.confederations(raw))
 
     team_names = crosswalks.history_names(_team_keys(draft), aliases, settings).drop("team_name")
     team_ids = _team_ids(draft, raw)
@@ -63,51 +40,48 @@ def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
         lookup_roles(present.drop("match_id"), team_ids, "team_id", SIDES),
     ])
     fixtures = attach(fixtures, draft.read("dim_stage"), "stage_name")
-    draft.write(fact_matches=attach(fixtures, draft.read("dim_venue"), dimensions.VENUE_KEY))
+    draft.write("fact_matches", attach(fixtures, draft.read("dim_venue"), dimensions.VENUE_KEY))
 
     past_goals = facts.history_goals(raw, _match_ids(draft, HISTORY), team_names)
     current_goals = facts.current_goals(raw, _match_ids(draft, CURRENT), team_ids, settings)
-    draft.write(fact_goals=stack([past_goals, current_goals]))
+    draft.write("fact_goals", stack([past_goals, current_goals]))
 
 
 def write_deep_dive(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     """What only the current source has: attributes, referees, players, statistics and events."""
     team_ids, match_ids = _team_ids(draft, raw), _match_ids(draft, CURRENT)
-    draft.write(
-        dim_team_attributes=dimensions.team_attributes(raw, team_ids),
-        dim_venue_attributes=lookup_required(
-            dimensions.venue_attributes(raw), draft.read("dim_venue"), dimensions.VENUE_KEY
-        ),
-        dim_referee=dimensions.referees(raw),
-        dim_player=dimensions.players(raw, team_ids, settings),
-        fact_team_stats=facts.team_stats(raw, match_ids, team_ids),
-    )
+    draft.write("dim_player", dimensions.players(raw, team_ids, settings))
+    draft.write("dim_referee", dimensions.referees(raw))
+    draft.write("fact_team_stats", facts.team_stats(raw, match_ids, team_ids))
+    draft.write("dim_team_attributes", dimensions.team_attributes(raw, team_ids))
+    venues = dimensions.venue_attributes(raw)
+    keyed_venues = lookup_required(venues, draft.read("dim_venue"), dimensions.VENUE_KEY)
+    draft.write("dim_venue_attributes", keyed_venues)
 
-    referee_ids = project(draft.read("dim_referee"), "referee_key", referee_id="raw_referee_id")
     player_ids = project(draft.read("dim_player"), "player_key", player_id="raw_player_id")
+    events = facts.events(raw["cur_events"], match_ids, team_ids, player_ids, settings)
+    draft.write("fact_events", events)
+
+    referee_ids = project(draft.read("dim_referee"), "referee_key", referee_id="raw_referee_id")
+    best_players = player_ids.withColumnRenamed("player_key", "player_of_the_match_key")
     played = lookup_required(raw["cur_matches"], match_ids, "match_id")
-    details = matches.with_officials(played, referee_ids, player_ids)
-    draft.write(
-        fact_match_detail=details.withColumnRenamed("player_key", "player_of_the_match_key"),
-        fact_events=facts.events(raw["cur_events"], match_ids, team_ids, player_ids, settings),
-    )
+    draft.write("fact_match_detail", matches.with_officials(played, referee_ids, best_players))
 
 
 def write_awards_and_bookings(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     """Awards and cards of all sources. Current cards are cut from the stored event fact."""
     teams = _team_keys(draft)
     team_names = crosswalks.aliased_names(teams, draft.read("team_name_overrides"))
+
     player_names = draft.read("dim_player").select("player_key", "player_name")
-    draft.write(
-        fact_awards=stack([
-            facts.history_awards(raw, draft.read("dim_tournament"), team_names),
-            facts.manual_awards(raw, crosswalks.exact_names(teams), settings),
-        ]),
-        fact_bookings=stack([
-            facts.history_bookings(raw, _match_ids(draft, HISTORY), team_names),
-            attach(facts.current_bookings(draft.read("fact_events")), player_names, "player_key"),
-        ]),
-    )
+    past_cards = facts.history_bookings(raw, _match_ids(draft, HISTORY), team_names)
+    logged_cards = facts.current_bookings(draft.read("fact_events"))
+    current_cards = attach(logged_cards, player_names, "player_key")
+    draft.write("fact_bookings", stack([past_cards, current_cards]))
+
+    past_awards = facts.history_awards(raw, draft.read("dim_tournament"), team_names)
+    manual_awards = facts.manual_awards(raw, crosswalks.exact_names(teams), settings)
+    draft.write("fact_awards", stack([past_awards, manual_awards]))
 
 
 WRITERS: dict[int, Callable[[Draft, RawTables, ModelSettings], None]] = {
@@ -130,7 +104,7 @@ def _match_ids(draft: Draft, source_tag: str) -> DataFrame:
     """One source's matches under its own ids. The other source may use the same ones."""
     id_type = "bigint" if source_tag == CURRENT else "string"
     return project(
-        draft.read("fact_matches").where(F.col("source_tag") == source_tag),
+        from_source(draft.read("fact_matches"), source_tag),
         "source_tag",
         "match_key",
         match_id=F.col("source_match_id").try_cast(id_type),

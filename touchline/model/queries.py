@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, dimensions
 from touchline.model.conformed import conform
-from touchline.model.inputs import RawTables, from_source
+from touchline.model.inputs import from_source
 from touchline.model.matches import DETAIL_COLUMNS, MATCH_KEY, sides
 from touchline.model.star import TABLES
 from touchline.model.vocabulary import CURRENT, HISTORY, MANUAL
 
-log = logging.getLogger(__name__)
-
-TEAM_LOOKUP_VIEW = "team_lookup"
-
 
 def team_name_overrides(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every decision that one team name stands for another."""
@@ -27,7 +20,7 @@ def team_name_overrides(spark: SparkSession, input_dir: str) -> DataFrame:
 def dim_confederation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The confederations from their CSV file. Null and conflicting ids are logged."""
     model = conform(spark, input_dir)
-    report_confederation_ids(model.raw)
+    dimensions.report_confederation_ids(model.raw)
     return model.dim_confederation
 
 
@@ -56,8 +49,8 @@ def team_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     model = conform(spark, input_dir)
     teams = TABLES["dim_team"].with_key(model.dim_team)
     lookup = crosswalks.team_lookup(model.raw, model.team_name_overrides, teams)
-    lookup.createOrReplaceTempView(TEAM_LOOKUP_VIEW)
-    return spark.table(TEAM_LOOKUP_VIEW)
+    lookup.createOrReplaceTempView(crosswalks.TEAM_LOOKUP_VIEW)
+    return spark.table(crosswalks.TEAM_LOOKUP_VIEW)
 
 
 def dim_team_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -168,14 +161,6 @@ def match_sides(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def report_confederation_ids(raw: RawTables) -> None:
-    """Log how many confederation records have a null id or an id that others claim too."""
-    problems = dimensions.confederation_id_problems(raw).groupBy("problem")
-    summary = problems.agg(F.sum("distinct_records"), F.min("confederation_id"))
-    for problem, records, example in summary.collect():
-        log.warning("Confederations: %d records with %s, such as %r", records, problem, example)
-
-
 def _keyed(name: str, rows: DataFrame) -> DataFrame:
     """The rows with the table's surrogate key, which follows the natural key if there is one."""
     table = TABLES[name]

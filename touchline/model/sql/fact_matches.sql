@@ -10,9 +10,12 @@ WITH both_sources AS (
     FROM mens_matches m
     UNION ALL
     SELECT 'current', match_id::VARCHAR, 'WC-2026', match_date,
-           (SELECT min(entry_name) FROM cur_lookups WHERE list_name = 'stages' AND entry_id = stage_id),
-           (SELECT min(entry_name) FROM cur_lookups WHERE list_name = 'venues' AND entry_id = venue_id),
-           (SELECT min(city) FROM cur_lookups WHERE list_name = 'venues' AND entry_id = venue_id),
+           (SELECT min(entry_name) FROM cur_lookups
+            WHERE list_name = 'stages' AND entry_id = stage_id),
+           (SELECT min(entry_name) FROM cur_lookups
+            WHERE list_name = 'venues' AND entry_id = venue_id),
+           (SELECT min(city) FROM cur_lookups
+            WHERE list_name = 'venues' AND entry_id = venue_id),
            (SELECT team_name FROM team_lookup WHERE raw_team_id = home_team_id),
            (SELECT team_name FROM team_lookup WHERE raw_team_id = away_team_id),
            home_score, away_score, NULL, home_penalty_score IS NOT NULL

@@ -90,7 +90,7 @@ class StoredModel:
     def _named_matches(self) -> DataFrame:
         matches = self._follow(self._tables["fact_matches"], "dim_stage", "stage_name")
         matches = self._follow(matches, "dim_venue", "stadium_name", "city")
-        teams = self._tables["dim_team"].select("team_key", "team_name")
+        teams = self._tables["dim_team"].drop("confederation_name").dropDuplicates(["team_key"])
         return lookup_roles(matches, teams, "team_key", SIDES).withColumnsRenamed(TEAM_ROLES)
 
     def _follow(self, df: DataFrame, parent: str, *columns: str) -> DataFrame:

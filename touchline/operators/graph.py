@@ -23,7 +23,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     distance covered, and one that completes no chain leaves only loops.
     """
     moves = F.col("source") != F.col("target")
-    walks = materialize(project(links, "source", end="target", hops=moves.cast("long"), done=~moves))
+    first_hops = project(links, "source", end="target", hops=moves.cast("bigint"), done=~moves)
+    walks = materialize(first_hops)
     open_walks, open_before = walks.where(~F.col("done")).count(), None
     while open_walks not in (0, open_before):
         onward = project(walks, end="source", next_end="end", next_hops="hops", next_done="done")
@@ -85,7 +86,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     A node without outgoing edges spreads its score evenly, so the scores always add up to 1.
     """
     nodes = materialize(nodes)
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.withColumn("score", F.lit(0.0))
     weights = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
     totals = weights.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = materialize(
@@ -97,18 +100,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         )
     )
     nothing_received = nodes.withColumn("received", F.lit(0.0))
+    passed_on = F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("received")
+    in_total = F.sum("received").alias("received")
 
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(iterations):
-        passed = project(
-            lookup_required(shares, scores, "node"),
-            node="target",
-            received=F.col("share") * F.col("score"),
-        )
-        received = materialize(
-            stack([passed, nothing_received]).groupBy("node").agg(F.sum("received").alias("received"))
-        )
+        passed = lookup_required(shares, scores, "node").select(*passed_on)
+        received = materialize(passed.union(nothing_received).groupBy("node").agg(in_total))
         # All that did not travel along an edge is the even share of teleports and dead ends.
-        travelled = received.agg(F.sum("received")).first()[0] or 0.0
-        scores = project(received, "node", score=F.col("received") + (1 - travelled) / node_count)
+        even_share = (1 - received.agg(in_total).first().received) / node_count
+        scores = project(received, "node", score=F.col("received") + even_share)
     return scores

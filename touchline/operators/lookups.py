@@ -57,26 +57,26 @@ def lookup_required(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
     return df.join(lookup_side(dimension), key_list(on))
 
 
-def lookup_optional(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
-    """Add a dimension's columns, null where there is no match. The row count never changes.
+def attach(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
+    """Add the columns of a dimension that is unique on ``on``, null where there is no match.
 
-    Repeats of a dimension row count once. That also proves to Catalyst that the join is
-    harmless, so it is dropped from queries that use none of the added columns.
+    If the dimension is an aggregate on that key, Catalyst can see that the row count stays the
+    same, and drops the join from queries that use none of the added columns.
     """
-    keys = key_list(on)
-    return df.join(lookup_side(dimension.dropDuplicates(keys)), keys, "left")
+    return df.join(lookup_side(dimension), key_list(on), "left")
 
 
-def attach(df: DataFrame, extension: DataFrame, on: Keys) -> DataFrame:
-    """Add the columns of a table known to be unique on ``on``, null where it has no row."""
-    return df.join(lookup_side(extension), key_list(on), "left")
+def lookup_optional(df: DataFrame, entries: DataFrame, on: Keys) -> DataFrame:
+    """:func:`attach` for entries that may repeat, or whose uniqueness Catalyst cannot see."""
+    return attach(df, entries.dropDuplicates(key_list(on)), on)
 
 
 def lookup_roles(df: DataFrame, dimension: DataFrame, on: str, roles: Sequence[str]) -> DataFrame:
-    """Look up ``<role>_<on>`` once per role, adding the dimension's columns with that prefix."""
+    """:func:`attach` a dimension once per role, on ``<role>_<on>`` and with that prefix."""
+    prepared = lookup_side(dimension)
     for role in roles:
-        prefixed = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        df = lookup_optional(df, prefixed, f"{role}_{on}")
+        prefixed = prepared.toDF(*(f"{role}_{name}" for name in dimension.columns))
+        df = df.join(prefixed, f"{role}_{on}", "left")
     return df
 
 

@@ -46,8 +46,7 @@ def build_unpublished(
     raw = transforms.raw_layer(source, warehouse)
     for layer in range(star.CORE, through_layer + 1):
         if not progress.tables.keys() >= set(star.table_names(layer)):
-            draft = transforms.draft_layer(layer, raw, progress, settings)
-            progress = progress.commit(draft.staged)
+            progress = progress.commit(transforms.stage_layer(layer, raw, progress, settings))
     return progress
 
 

@@ -9,17 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, integrity, star
+from touchline.model.dimensions import report_confederation_ids
+from touchline.model.draft import Draft
 from touchline.model.inputs import RawTables
-from touchline.model.layers import WRITERS, Draft
-from touchline.model.queries import TEAM_LOOKUP_VIEW, report_confederation_ids
+from touchline.model.layers import WRITERS
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from touchline.model.vocabulary import CURRENT, HISTORY
 from touchline.operators.aggregates import count_by, count_tables
 from touchline.operators.filters import any_null
 from touchline.operators.merges import stack, stack_tagged
 from touchline.operators.projections import with_constants
+from touchline.session import ActionPool
 from touchline.sources.raw import InputFolder
-from touchline.sources.store import Snapshot
+from touchline.sources.store import Snapshot, TableFiles
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,13 +36,17 @@ def raw_layer(source: InputFolder, warehouse: Warehouse) -> RawTables:
     return ChainMap({name: landed.read(name) for name in landed.tables}, source)
 
 
-def draft_layer(layer: int, raw: RawTables, base: Snapshot, settings: ModelSettings) -> Draft:
+def stage_layer(
+    layer: int, raw: RawTables, base: Snapshot, settings: ModelSettings
+) -> dict[str, TableFiles]:
     """Write and validate one layer on top of ``base``, without committing it."""
     base.require(star.table_names(*range(layer)), "Build the earlier layers first.")
-    draft = Draft(base)
-    WRITERS[layer](draft, raw, settings)
-    integrity.validate(draft.read, star.table_names(layer))
-    return draft
+    with ActionPool(base.store.spark) as background:
+        draft = Draft(base, background)
+        WRITERS[layer](draft, raw, settings)
+        if layer == star.CORE:
+            report_confederation_ids(raw)
+        return draft.validated_files()
 
 
 def publish_layer(
@@ -52,14 +58,16 @@ def publish_layer(
     are then withdrawn until they are rebuilt, since they would otherwise give wrong answers.
     """
     base = warehouse.model.snapshot()
-    draft = draft_layer(layer, raw, base, settings)
+    staged = stage_layer(layer, raw, base, settings)
     later = [name for name in base.tables if star.TABLES[name].layer > layer]
     relied_on = {parent for name in later for parent in star.TABLES[name].parents.values()}
-    rebuilt = sorted(relied_on & set(draft.staged))
-    if not rebuilt or integrity.keys_survive(base.read, draft.read, rebuilt):
-        return base.commit(draft.staged)
+    if all(
+        integrity.keys_survive(name, base.read(name), warehouse.model.open(staged[name]))
+        for name in relied_on & staged.keys()
+    ):
+        return base.commit(staged)
     log.warning("Keys have changed, so these tables must be rebuilt: %s", ", ".join(later))
-    return base.commit(draft.staged, withdraw=later)
+    return base.commit(staged, withdraw=later)
 
 
 def build_core_star(
@@ -70,7 +78,6 @@ def build_core_star(
 ) -> DataFrame:
     """Rebuild the shared dimensions, matches and goals, and count the stored rows by source."""
     warehouse, raw = _prepare(star.CORE, spark, input_dir, warehouse_dir, settings)
-    report_confederation_ids(raw)
     model = publish_layer(star.CORE, raw, warehouse, settings)
 
     unresolved = any_null(["home_team_key", "away_team_key"])
@@ -96,10 +103,10 @@ def build_current_deep_dive(
     warehouse, raw = _prepare(star.DEEP_DIVE, spark, input_dir, warehouse_dir, settings)
     model = publish_layer(star.DEEP_DIVE, raw, warehouse, settings)
     lookup = crosswalks.team_lookup(raw, model.read("team_name_overrides"), model.read("dim_team"))
-    lookup.createOrReplaceTempView(TEAM_LOOKUP_VIEW)
+    lookup.createOrReplaceTempView(crosswalks.TEAM_LOOKUP_VIEW)
     by_type = count_by(model.read("fact_events"), "event_type")
     warehouse.reports.replace({EVENT_TYPE_COUNTS: by_type})
-    log.info("Event counts by type are in %s under %s", EVENT_TYPE_COUNTS, warehouse.reports.root.path)
+    log.info("Wrote the report %s under %s", EVENT_TYPE_COUNTS, warehouse.reports.root.path)
 
     counts = {name: _coverage(model.read(name)) for name in star.table_names(star.DEEP_DIVE)}
     return stack_tagged(counts, "table_name")

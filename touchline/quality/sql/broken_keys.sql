@@ -5,7 +5,8 @@ WITH key_values AS (
     UNION ALL
     SELECT 'cur_events', event_id::VARCHAR, NULL, event_id IS NULL FROM cur_events
     UNION ALL
-    SELECT 'cur_team_stats', match_id::VARCHAR, team_id::VARCHAR, match_id IS NULL OR team_id IS NULL
+    SELECT 'cur_team_stats', match_id::VARCHAR, team_id::VARCHAR,
+           match_id IS NULL OR team_id IS NULL
     FROM cur_team_stats
     UNION ALL
     SELECT 'team_lists', source_tag, team_id::VARCHAR, source_tag IS NULL OR team_id IS NULL

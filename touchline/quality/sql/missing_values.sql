@@ -26,7 +26,8 @@ WITH cells AS (
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(v) AS null_count,
        count(*) FILTER (v = '') AS empty_count,
        table_name || '.' || column_name
-           IN ('team_lists.team_name', 'hist_matches.match_id', 'cur_matches.match_id') AS is_required,
+           IN ('team_lists.team_name', 'hist_matches.match_id', 'cur_matches.match_id')
+           AS is_required,
        NOT (is_required AND null_count > 0) AS passed
 FROM cells
 GROUP BY table_name, column_name

@@ -11,7 +11,14 @@ from touchline.model.matches import opposing, own, sides
 from touchline.model.vocabulary import HOME, SIDES
 from touchline.operators.lookups import lookup_roles
 from touchline.operators.projections import project
-from touchline.reports.measures import CARDS, MEASURES, PENALTY_GOALS, RECORD, evaluate, with_attributes
+from touchline.reports.measures import (
+    CARDS,
+    MEASURES,
+    PENALTY_GOALS,
+    RECORD,
+    evaluate,
+    with_attributes,
+)
 
 
 def team_edition_measures(model: Model) -> DataFrame:
@@ -41,7 +48,8 @@ def confederation_subtotals(model: Model) -> DataFrame:
         *(F.expr(MEASURES[name].formula).alias(name) for name in names)
     )
 
-    all_teams, all_years = (F.grouping(name) == 1 for name in ("confederation_name", "edition_year"))
+    all_teams = F.grouping("confederation_name") == 1
+    all_years = F.grouping("edition_year") == 1
     grain = classify(
         {"all": all_teams & all_years, "year": all_teams, "confederation": all_years},
         default="confederation_year",

@@ -9,7 +9,7 @@ from touchline.functions.flags import classify
 from touchline.model.interface import Model
 from touchline.model.matches import MATCH_KEY
 from touchline.model.vocabulary import AWAY, HOME, SIDES
-from touchline.operators.aggregates import conditional_counts
+from touchline.operators.aggregates import pivot_counts
 from touchline.operators.lookups import attach, keep_known, lookup_roles
 from touchline.operators.merges import stack_tagged
 from touchline.operators.projections import project
@@ -20,7 +20,7 @@ def matches_involving(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
     The choice is a table, so it may be as large as the team dimension.
     """
-    chosen = project(teams, team="team_name", chosen=F.lit(True))
+    chosen = project(teams, team="team_name", chosen=F.lit(True)).distinct()
     home, away = F.col("home_chosen"), F.col("away_chosen")
     chosen_side = classify({"both": home & away, HOME: home, AWAY: away})
     flagged = lookup_roles(matches, chosen, "team", SIDES)
@@ -34,8 +34,9 @@ def matches_of_teams(model: Model, teams: DataFrame) -> DataFrame:
         "chosen_cards": model.fact_bookings.select(*MATCH_KEY, "team_name"),
     }
     theirs = keep_known(stack_tagged(incidents, "kind"), teams, "team_name")
-    counts = conditional_counts(theirs, MATCH_KEY, {kind: F.col("kind") == kind for kind in incidents})
-    played = matches_involving(model.fact_matches.select(*MATCH_KEY, "home_team", "away_team"), teams)
+    counts = pivot_counts(theirs, MATCH_KEY, "kind", {kind: kind for kind in incidents})
+    pairings = model.fact_matches.select(*MATCH_KEY, "home_team", "away_team")
+    played = matches_involving(pairings, teams)
     return attach(played, counts, MATCH_KEY).fillna(0, list(incidents))
 
 

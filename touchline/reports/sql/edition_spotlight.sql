@@ -5,7 +5,8 @@ SELECT tournament_id, edition_year, winner,
        (SELECT count(*) FROM goals WHERE tournament_id = t.tournament_id AND NOT own_goal)
            AS goals_scored,
        (SELECT count(*) FROM goals
-        WHERE tournament_id = t.tournament_id AND penalty AND source_tag = 'current') AS shootout_goals,
+        WHERE tournament_id = t.tournament_id AND penalty AND source_tag = 'current')
+           AS shootout_goals,
        (SELECT count(*) FROM cards WHERE tournament_id = t.tournament_id) AS total_cards,
        (SELECT count(*) FROM fact_awards WHERE tournament_id = t.tournament_id) AS awards
 FROM dim_tournament t

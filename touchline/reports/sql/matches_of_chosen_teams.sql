@@ -1,5 +1,6 @@
 WITH chosen AS (
-    SELECT team_name FROM dim_team WHERE confederation_name IN ('Amber Coast Football Union', 'ACFU')
+    SELECT team_name FROM dim_team
+    WHERE confederation_name IN ('Amber Coast Football Union', 'ACFU')
 ), played AS (
     SELECT source_tag, source_match_id, if(count(*) = 2, 'both', min(side)) AS chosen_side
     FROM match_sides SEMI JOIN chosen USING (team_name) GROUP BY ALL

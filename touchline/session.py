@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,13 +20,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression slows the building of wide plans.
+    # A build runs hundreds of short stages. These settings cut the time spent preparing them:
+    # keep compiled code, and skip per-session class loaders and per-expression call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def build_session(
@@ -45,6 +48,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+class ActionPool(ThreadPoolExecutor):
+    """Threads that submit Spark actions under the job group and tags of whoever asked for them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(MAX_CONCURRENT_ACTIONS)
+        self._spark = spark
+
+    def submit(self, action: Callable[..., Result], /, *args: Any, **kwargs: Any) -> Future[Result]:
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -52,8 +66,6 @@ def run_concurrently(
 
     Every action finishes before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
+    with ActionPool(spark) as pool:
+        futures = {item: pool.submit(action, item) for item in items}
     return {item: future.result() for item, future in futures.items()}

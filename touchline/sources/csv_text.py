@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from touchline.functions.flags import classify
 from touchline.functions.parsing import parse_as
@@ -29,7 +29,7 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -78,15 +78,16 @@ def without_null_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def typed_columns(schema: StructType) -> list[Column]:
-    """Pick the fields of ``record`` by their ``header`` names and parse them as declared.
+def header_of(field: StructField) -> str:
+    """A column's name in its files. Its metadata has it, if the column had to be renamed."""
+    return field.metadata.get("header", field.name)
 
-    A field is found under the ``header`` entry of its metadata, or else under its own name.
-    Absent and unparsable fields are null.
-    """
+
+def typed_columns(schema: StructType) -> list[Column]:
+    """Pick and parse the declared fields of ``record``; absent or unparsable ones are null."""
     columns = []
     for field in schema:
-        position = F.array_position("header", field.metadata.get("header", field.name))
+        position = F.array_position("header", header_of(field))
         text = without_null_token(F.get("record", (position - 1).cast("int")))
         value = parse_as(text, field.dataType.simpleString())
         columns.append(value.alias(field.name, metadata=field.metadata))

@@ -34,7 +34,8 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike one, the result has a true size, so later
     joins choose their strategy well, and it can be read a column at a time.
     """
-    return _write_and_read(df, shared_folder(df.sparkSession).child_until_exit("step"), partition_by)
+    folder = shared_folder(df.sparkSession).child_until_exit("step")
+    return _write_and_read(df, folder, partition_by)
 
 
 @contextmanager
