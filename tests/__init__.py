@@ -1,0 +1,5 @@
+"""The library's tests."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

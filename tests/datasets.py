@@ -154,7 +154,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     def ids(name: str, values: Sequence, **constants) -> list[dict]:
         return [{name: value, **constants} for value in values]
 
-    teams = ["A", "a", "A ", "B", "C", "D", "E", "F", "É", "E\u0301", "", "😀", "\uffee", "FR Quelmora"]
+    teams = ["A", "a", "A ", "B", "C", "D", "E", "F"]
+    teams += ["É", "E\u0301", "", "😀", "\uffee", "FR Quelmora"]
     people = ["Al", "Bo", "", " ", "Zoë"]
     editions = ["T1", "T2", "T3", "T4", "T5", "T6", "WC-2026"]
     labels = ["Men's Cup", "MEN'S CUP", "Men's Cup", "Tournament", "Women's Cup", "Cup"]

@@ -102,6 +102,14 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_of(df: DataFrame, table: str) -> list[str]:
+    """The lines of the executed plan that read a table; there must be at least one."""
+    lines = executed_plan(df).splitlines()
+    scans = [line for line in lines if "FileScan" in line and f"/{table}" in line]
+    assert scans
+    return scans
+
+
 def _tolerant(value: object) -> object:
     if isinstance(value, float):
         return pytest.approx(value, rel=1e-9, nan_ok=True)

@@ -12,7 +12,7 @@ from tests.datasets import csv_text, source_file
 from tests.support import assert_rows
 from touchline.plans import landing
 from touchline.sources.csv_paths import scan_csv
-from touchline.sources.csv_text import NULL_TOKENS, parse_files, read_table
+from touchline.sources.csv_text import NULL_TOKENS, parse_files, read_table, split_records
 from touchline.sources.literals import inline_rows
 from touchline.sources.raw import SCHEMAS
 from touchline.sources.store import TableStore
@@ -23,9 +23,16 @@ def delivered(spark, texts):
     return inline_rows(spark, rows, SCHEMAS["source_files"])
 
 
-def parsed(spark, texts):
-    files = delivered(spark, {f"s/t/{number:04d}": text for number, text in enumerate(texts)})
-    return sorted(parse_files(files).collect())
+def numbered(spark, texts):
+    return delivered(spark, {f"s/t/{number:04d}": text for number, text in enumerate(texts)})
+
+
+def read_back(spark, texts):
+    """Each text as a list of rows, its header first."""
+    tables = {}
+    for row in split_records(numbered(spark, texts)).collect():
+        tables.setdefault(row.file_path, [row.header]).extend([row.record] if row.record else [])
+    return list(tables.values())
 
 
 @pytest.fixture
@@ -47,7 +54,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
         text = csv_text(table, lineterminator=end, quoting=quoting)
         tables.append(table)
         texts.append(rng.choice(["", "\ufeff"]) + rng.choice([text, text.removesuffix(end)]))
-    assert [[file.header, *file.records] for file in parsed(spark, texts)] == tables
+    assert read_back(spark, texts) == tables
 
 
 def test_faults_are_named(spark):
@@ -60,13 +67,13 @@ def test_faults_are_named(spark):
         "a,b\n1,2\n1,2,\n": "too_many_fields",
         'a,b\n5" tall,x\n1': None,
     }
-    assert [file.fault for file in parsed(spark, faults)] == list(faults.values())
+    files = parse_files(numbered(spark, faults)).collect()
+    assert [file.fault for file in files] == list(faults.values())
 
 
 def test_a_huge_field_and_a_wide_record_are_read_whole(spark):
     table = [[f"c{index}" for index in range(3000)], ['line,"q"\n' * 100_000, *["x"] * 2999]]
-    (file,) = parsed(spark, [csv_text(table)])
-    assert [file.header, *file.records] == table
+    assert read_back(spark, [csv_text(table)]) == [table]
 
 
 def test_null_tokens_are_null_even_in_quotes(spark):

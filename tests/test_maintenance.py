@@ -57,3 +57,13 @@ def test_each_alias_is_applied_once(spark, tmp_path):
 def test_substitutions_are_appended(spark, hostile_dir, tmp_path):
     once = maintenance.append_substitutions(spark, hostile_dir, str(tmp_path)).collect()
     assert_rows(maintenance.append_substitutions(spark, hostile_dir, str(tmp_path)), once * 2)
+
+
+def test_only_superseded_folders_are_listed_as_unused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    (earlier,) = warehouse.model.replace({"a": spark.range(1)}).tables["a"].folders
+    warehouse.model.replace({"a": spark.range(2)})
+    warehouse.rebuild.replace({"a": spark.range(3)})
+    warehouse.live("job").append("a", spark.range(4))
+    unused = maintenance.list_unused_folders(spark, str(tmp_path))
+    assert_rows(unused, [(str(tmp_path / "model" / earlier),)])

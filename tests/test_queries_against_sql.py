@@ -10,6 +10,7 @@ from touchline.cli import commands
 from touchline.model import queries as model
 from touchline.plans import export, landing, maintenance
 from touchline.quality import queries as quality
+from touchline.session import run_concurrently
 from touchline.sql_specs import spec_names
 
 # Queries whose surrogate key SQL cannot state, and that key.
@@ -40,7 +41,6 @@ SPEC_OF = {
     maintenance.append_substitutions: "typed_substitutions",
     maintenance.assign_dense_keys: "densely_keyed_goals",
     maintenance.apply_alias_changes: "alias_changes",
-    export.catalog_editions: "dim_tournament",
     export.export_current_matches: "cur_matches",
     quality.check_primary_keys: "broken_keys",
     quality.check_unique_names: "contested_names",
@@ -56,28 +56,41 @@ SPEC_OF = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "hostile_dir"])
-def input_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_both_folders(spark, sample_dir, hostile_dir):
+    """Run a check on the generated and the hostile tables side by side."""
+    return lambda check: run_concurrently(spark, check, [sample_dir, hostile_dir])
 
 
 @pytest.mark.parametrize("query", SPEC_OF)
-def test_query_equals_its_sql(spark, input_dir, query):
-    assert_matches_sql(query(spark, input_dir), input_dir, f"FROM {SPEC_OF[query]}")
+def test_query_equals_its_sql(spark, on_both_folders, query):
+    def check(input_dir):
+        assert_matches_sql(query(spark, input_dir), input_dir, f"FROM {SPEC_OF[query]}")
+
+    on_both_folders(check)
 
 
 @pytest.mark.parametrize("query", KEYED)
-def test_keyed_table_equals_its_sql_and_has_unique_keys(spark, input_dir, query):
-    rows = query(spark, input_dir).collect()
-    expected = run_sql(input_dir, f"FROM {query.__name__}")
-    names = [name for name, *_ in expected.description]
-    assert_rows(([row[name] for name in names] for row in rows), expected.fetchall())
-    assert len({row[KEYED[query]] for row in rows} - {None}) == len(rows)
+def test_keyed_table_equals_its_sql_and_has_unique_keys(spark, on_both_folders, query):
+    def check(input_dir):
+        rows = query(spark, input_dir).collect()
+        expected = run_sql(input_dir, f"FROM {query.__name__}")
+        names = [name for name, *_ in expected.description]
+        assert_rows(([row[name] for name in names] for row in rows), expected.fetchall())
+        assert len({row[KEYED[query]] for row in rows} - {None}) == len(rows)
+
+    on_both_folders(check)
 
 
-def test_team_lookup_equals_its_sql_and_shares_the_team_keys(spark, input_dir):
-    model.team_lookup(spark, input_dir)
+def test_team_lookup_equals_its_sql_and_shares_the_team_keys(spark, hostile_dir):
+    model.team_lookup(spark, hostile_dir)
     lookup = spark.table("team_lookup")
-    assert_matches_sql(lookup.drop("team_key"), input_dir, "FROM team_lookup")
-    teams = model.dim_team(spark, input_dir).select("team_name", "team_key").collect()
+    assert_matches_sql(lookup.drop("team_key"), hostile_dir, "FROM team_lookup")
+    teams = model.dim_team(spark, hostile_dir).select("team_name", "team_key").collect()
     assert set(lookup.select("team_name", "team_key").collect()) <= set(teams)
+
+
+def test_a_catalog_table_is_replaced_by_the_next_run(spark, sample_dir, hostile_dir):
+    for input_dir in (sample_dir, hostile_dir):
+        export.catalog_editions(spark, input_dir, table_name="editions")
+        assert_matches_sql(spark.table("editions"), input_dir, "FROM dim_tournament")

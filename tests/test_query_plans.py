@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan, scans_of, session_settings
 from touchline.analytics import queries as analytics
 from touchline.model import queries as model
 from touchline.operators.lookups import fits_broadcast, lookup_optional
@@ -16,7 +16,6 @@ from touchline.reports import queries as reports
 from touchline.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 
 
 @pytest.mark.parametrize(
@@ -41,18 +40,14 @@ def test_large_inputs_are_never_broadcast_crossed_or_sent_to_one_task(spark, sam
 
 
 def test_reports_read_only_the_tables_and_columns_that_they_use(spark, sample_dir):
-    with session_settings(spark, WHOLE_PLAN_TEXT):
-        plan = executed_plan(reports.overview_kpis(spark, sample_dir))
+    plan = executed_plan(reports.overview_kpis(spark, sample_dir))
     assert "cur_events" in plan
     for unused in ("cur_players", "cur_lookups", "hist_tournaments", "minute_text", "family_name"):
         assert unused not in plan
 
 
 def test_a_chosen_match_is_pushed_into_the_event_scan(spark, sample_dir):
-    with session_settings(spark, WHOLE_PLAN_TEXT):
-        plan = executed_plan(reports.match_drill_through(spark, sample_dir, match_id=7))
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "cur_events" in line]
-    assert scans
+    scans = scans_of(reports.match_drill_through(spark, sample_dir, match_id=7), "cur_events")
     assert all("EqualTo(match_id,7)" in scan for scan in scans)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,9 +16,12 @@ from tests.support import (
     write_inputs,
     write_part,
 )
+from touchline.sources.filesystem import Location
+from touchline.sources.literals import inline_rows
 from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import feeds, files, runner
+from touchline.streaming.ledger import EventLedger
 from touchline.streaming.runner import Pace
 
 # Each job with the table that it follows and the SQL for its final result.
@@ -78,8 +84,34 @@ def test_a_redelivered_file_is_ignored_and_new_columns_are_added(spark, tmp_path
     assert_rows(landed, [("1", "A", None), ("x", None, "B")])
 
 
-def test_a_feed_without_files_gives_an_empty_table_and_leaves_the_session_alone(spark, tmp_path):
-    (tmp_path / "cur_events.parquet").mkdir()
-    assert feeds.stream_hourly_events(spark, str(tmp_path)).isEmpty()
-    assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
+def test_a_pair_across_midnight_is_found_once_in_either_order(spark, tmp_path):
+    midnight = datetime(2026, 6, 12)
+    goal, assist, late_goal, late_assist = (
+        {"event_id": number, "event_type": kind, "match_id": 1, "team_id": number // 2}
+        | {"occurred_at": midnight + timedelta(seconds=-20 if kind == "Goal" else 10)}
+        for number, kind in enumerate(["Goal", "Assist"] * 2)
+    )
+    for arrived in ([goal], [assist, late_assist], [late_goal, goal]):
+        write_part(tmp_path, "cur_events", arrived)
+        pairs = feeds.stream_goal_assist_pairs(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    assert_rows(pairs.select("goal_event_id", "assist_event_id"), [(0, 1), (2, 3)])
+
+
+def test_a_batch_reads_only_the_ledger_days_that_it_touches(spark, tmp_path):
+    ledger = EventLedger(Location(spark, str(tmp_path)))
+    events = [(1, datetime(2026, 6, 11)), (2, datetime(2026, 6, 12)), (3, None)]
+    schema = "event_id bigint, occurred_at timestamp_ntz"
+    with ledger.admit(inline_rows(spark, events, schema), batch_id=0) as arrivals:
+        assert_rows(arrivals.new, events)
+    with ledger.admit(inline_rows(spark, [*events[1:], (4, None)], schema), batch_id=1) as arrivals:
+        assert_rows(arrivals.new, [(4, None)])
+        days = {Path(file).parent.name for file in arrivals.earlier.inputFiles()}
+    assert days == {"day=2026-06-12", "day=undated"}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, job):
+    inputs = write_inputs(tmp_path)
+    (tmp_path / f"{JOBS[job][0]}.parquet" / "part-00000.parquet").unlink()
+    assert job(spark, inputs).isEmpty()
     assert not spark.streams.active

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.datasets import golden_tables
-from tests.support import assert_matches_sql, assert_rows, write_inputs
+from tests.support import assert_matches_sql, assert_rows, scans_of, write_inputs
 from touchline.model import integrity, layers, star
 from touchline.model.conformed import conform
 from touchline.model.integrity import IntegrityError
-from touchline.model.stored import StoredModel
+from touchline.model.stored import published_model
 from touchline.plans import export, rebuild, refresh, transforms
+from touchline.reports import match_explorer
 from touchline.sources.database import Database
 from touchline.sources.raw import InputFolder
 from touchline.sources.store import MissingTableError
@@ -34,12 +35,20 @@ def built(spark, hostile_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", star.TABLES)
 def test_stored_keys_resolve_to_the_conformed_rows(spark, hostile_dir, built, name):
-    stored = getattr(StoredModel(built.model.snapshot()), name)
+    stored = getattr(published_model(built), name)
     conformed = getattr(conform(spark, hostile_dir), name)
     assert stored.dtypes == conformed.dtypes
     assert_rows(stored, conformed.collect())
 
 
+def test_a_stored_drill_through_pushes_the_match_key_into_the_scans(spark, hostile_dir, built):
+    model = published_model(built)
+    rows = match_explorer.drill_through(model, match_explorer.busiest_match(model))
+    assert_matches_sql(rows, hostile_dir, "FROM match_drill_through")
+    assert all("EqualTo(match_key" in scan for scan in scans_of(rows, "fact_events"))
+    assert all("= current)]" in scan for scan in scans_of(rows, "fact_goals"))
+
+
 def test_verification_reports_failures_and_changes_nothing(spark, hostile_dir, built):
     before = files_under(built.root.path)
     checks = rebuild.verify_warehouse(spark, hostile_dir, built.root.path)

@@ -144,7 +144,6 @@ class ConformedModel:
         return crosswalks.current_team_names(self.raw, self.team_name_overrides).drop("listed_name")
 
     def of_current_match(self, match_id: int | None) -> ConformedModel:
-        """This model with just one current match, a filter that reaches the scans of its facts."""
         match = self.raw["cur_matches"].where(F.col("match_id") == match_id)
         return ConformedModel(ChainMap({"cur_matches": match}, self.raw), self.settings)
 

@@ -42,4 +42,5 @@ class Draft:
         return {name: write.result() for name, write in self._writes.items()}
 
     def _stage(self, name: str, rows: DataFrame) -> TableFiles:
-        return self._base.store.stage(name, TABLES[name].to_stored(rows))
+        table = TABLES[name]
+        return self._base.store.stage(name, table.to_stored(rows), table.partition_by)

@@ -74,3 +74,6 @@ class Model(Protocol):
 
     fact_awards: DataFrame
     fact_bookings: DataFrame
+
+    def of_current_match(self, match_id: int | None) -> Model:
+        """The model without any other current match, by a filter that reaches the fact scans."""

@@ -22,6 +22,7 @@ class Table:
         unique: A natural key. Rows in which a part of it is null are exempt.
         required: Columns other than the primary key that may not be null.
         parents: For each foreign key column, the table whose primary key it holds.
+        partition_by: A column that readers often filter on, to get a folder per value.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     unique: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    partition_by: str | None = None
 
     @property
     def primary_key(self) -> str:
@@ -42,10 +44,16 @@ class Table:
         return with_row_key(rows, self.primary_key)
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, with a generated primary key if ``rows`` have none."""
+        """Exactly this table's columns, with a generated primary key if ``rows`` have none.
+
+        Each file is sorted by match, which lets Parquet skip most of it when one is looked up.
+        """
         if self.primary_key not in rows.columns:
             rows = self.with_key(rows.select(*StructType.fromDDL(self.schema).names[1:]))
-        return cast_to_schema(rows, self.schema)
+        stored = cast_to_schema(rows, self.schema)
+        if "match_key" not in self.parents:
+            return stored
+        return stored.sortWithinPartitions(*filter(None, [self.partition_by, "match_key"]))
 
 
 CORE, DEEP_DIVE, AWARDS_AND_BOOKINGS = LAYERS = (1, 2, 3)
@@ -106,6 +114,7 @@ _TABLES = (
             "home_team_key": "dim_team",
             "away_team_key": "dim_team",
         },
+        partition_by="source_tag",
     ),
     Table(
         "fact_goals",
@@ -114,6 +123,7 @@ _TABLES = (
         player_name string, match_minute bigint, own_goal boolean, penalty boolean""",
         required=("source_tag",),
         parents=_IN_MATCH,
+        partition_by="source_tag",
     ),
     Table(
         "dim_team_attributes",
@@ -189,6 +199,7 @@ _TABLES = (
         player_name string, match_minute bigint, card_type string""",
         required=("source_tag",),
         parents=_IN_MATCH,
+        partition_by="source_tag",
     ),
 )
 

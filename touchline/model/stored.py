@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.model.inputs import from_source
 from touchline.model.interface import readable
 from touchline.model.matches import MATCH_COLUMNS, MATCH_KEY, TEAM_ROLES
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from touchline.model.star import TABLES
 from touchline.model.vocabulary import CURRENT, SIDES
 from touchline.operators.lookups import lookup_optional, lookup_roles
-from touchline.sources.store import Snapshot
+from touchline.sources.warehouse import Warehouse
 
 
 class StoredModel:
-    """A :class:`~touchline.model.interface.Model` over one snapshot of the stored star.
+    """A :class:`~touchline.model.interface.Model` over the stored star. It reads no raw table."""
 
-    It reads model tables only, and a model published later doesn't affect it.
-    """
-
-    def __init__(self, snapshot: Snapshot, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
-        snapshot.require(TABLES, "Rebuild the warehouse first.")
-        self._tables = {name: snapshot.read(name) for name in TABLES}
+    def __init__(self, tables: Mapping[str, DataFrame], settings: ModelSettings) -> None:
+        self._tables = tables
         self.settings = settings
         self.team_name_overrides = self._tables["team_name_overrides"]
         self.dim_confederation = self._tables["dim_confederation"]
@@ -82,6 +80,16 @@ class StoredModel:
     def fact_awards(self) -> DataFrame:
         return readable("fact_awards", self._with_team("fact_awards"))
 
+    def of_current_match(self, match_id: int | None) -> StoredModel:
+        matches = _current_only(self._tables["fact_matches"])
+        match = matches.where(F.col("match_id") == match_id).select("match_key").first()
+        chosen = F.col("match_key") == (match.match_key if match else None)
+        narrowed = {
+            name: rows.where(chosen) if "match_key" in rows.columns else rows
+            for name, rows in self._tables.items()
+        }
+        return StoredModel(narrowed, self.settings)
+
     @cached_property
     def _match_ids(self) -> DataFrame:
         return self._tables["fact_matches"].select("match_key", *MATCH_KEY, "tournament_id")
@@ -109,7 +117,21 @@ class StoredModel:
         return lookup_optional(rows, matches.select("match_key", *lacking), "match_key")
 
 
+def published_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All tables of the published model as they are now. A later rebuild doesn't affect them."""
+    snapshot = warehouse.model.snapshot()
+    snapshot.require(TABLES, "Rebuild the warehouse first.")
+    return {name: snapshot.read(name) for name in TABLES}
+
+
+def published_model(
+    warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
+) -> StoredModel:
+    """The published model of a warehouse, ready for reports."""
+    return StoredModel(published_tables(warehouse), settings)
+
+
 def _current_only(matches: DataFrame) -> DataFrame:
     """The current matches, with their integer ``match_id``."""
     match_id = F.col("source_match_id").try_cast("bigint")
-    return matches.where(F.col("source_tag") == CURRENT).withColumn("match_id", match_id)
+    return from_source(matches, CURRENT).withColumn("match_id", match_id)

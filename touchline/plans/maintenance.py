@@ -16,6 +16,7 @@ from touchline.operators.merges import stack_tagged
 from touchline.operators.ordering import ascending, number_rows
 from touchline.operators.projections import project
 from touchline.sources.csv_text import read_table
+from touchline.sources.literals import inline_rows
 from touchline.sources.raw import InputFolder
 from touchline.sources.store import TableStore
 from touchline.sources.warehouse import Warehouse
@@ -121,3 +122,12 @@ def assign_dense_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """History's keyless goals, numbered from 1 without gaps in an order that their values fix."""
     goals = InputFolder(spark, input_dir)["hist_goals"]
     return number_rows(goals, "goal_key", ascending(*GOAL_ORDER), has_copies=True)
+
+
+def list_unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The table folders that are no longer current, for a retention policy to remove.
+
+    Run it while no job is writing, since a table in the making is not current either.
+    """
+    folders = Warehouse(spark, warehouse_dir).unused_folders()
+    return inline_rows(spark, zip(folders), "folder string")

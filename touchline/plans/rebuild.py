@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.model import integrity, star
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
-from touchline.model.stored import StoredModel
+from touchline.model.stored import published_model
 from touchline.operators.merges import stack_tagged
 from touchline.plans import landing, transforms
 from touchline.quality.acceptance import acceptance_checks
@@ -92,5 +92,5 @@ def verify_warehouse(
 ) -> DataFrame:
     """Run all acceptance checks on the published model. A given warehouse is only read."""
     warehouse = transforms.open_warehouse(spark, input_dir, warehouse_dir, settings)
-    model = StoredModel(warehouse.model.snapshot(), settings)
+    model = published_model(warehouse, settings)
     return acceptance_checks(model, InputFolder(spark, input_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.model.interface import Model
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
-from touchline.model.stored import StoredModel
+from touchline.model.stored import published_model
 from touchline.operators.merges import stack_tagged
 from touchline.plans.transforms import open_warehouse
 from touchline.reports import (
@@ -73,7 +73,7 @@ def refresh_report(
     The input folder is read only to build a model when no warehouse is given.
     """
     warehouse = open_warehouse(spark, input_dir, warehouse_dir, settings)
-    written = write_data_sets(StoredModel(warehouse.model.snapshot(), settings), warehouse.reports)
+    written = write_data_sets(published_model(warehouse, settings), warehouse.reports)
     counts = {
         name: written.read(name).agg(
             F.lit(page).alias("page_number"), F.count("*").alias("row_count")

@@ -73,17 +73,15 @@ def busiest_match(model: Model) -> int | None:
 
 def drill_through(model: Model, match_id: int | None) -> DataFrame:
     """Everything that the match-level facts hold on one current match, one row per fact row."""
-    chosen = F.lit(match_id).cast("bigint")
-    by_id = F.col("match_id") == chosen
-    by_text = (F.col("source_tag") == CURRENT) & (F.col("source_match_id") == chosen.cast("string"))
-    goal_kind = F.when(F.col("penalty"), "shootout").otherwise("play")
-    timed = ("team_name", "player_name", "match_minute")
-    parts = {
-        "fact_events": project(model.fact_events.where(by_id), *timed, detail="event_type"),
-        "fact_goals": project(model.fact_goals.where(by_text), *timed, detail=goal_kind),
-        "fact_bookings": project(model.fact_bookings.where(by_text), *timed, detail="card_type"),
-        "fact_team_stats": project(
-            model.fact_team_stats.where(by_id), "team_name", detail="data_source"
-        ),
+    match = model.of_current_match(match_id)
+    details = {
+        "fact_events": (match.fact_events, F.col("event_type")),
+        "fact_goals": (match.fact_goals, F.when(F.col("penalty"), "shootout").otherwise("play")),
+        "fact_bookings": (match.fact_bookings, F.col("card_type")),
+        "fact_team_stats": (match.fact_team_stats, F.col("data_source")),
     }
-    return stack_tagged(parts, "table_name").select(chosen.alias("match_id"), "*")
+    parts = {name: rows.withColumn("detail", detail) for name, (rows, detail) in details.items()}
+    return from_source(stack_tagged(parts, "table_name"), CURRENT).select(
+        F.lit(match_id).cast("bigint").alias("match_id"),
+        "table_name", "team_name", "player_name", "match_minute", "detail",
+    )

@@ -33,44 +33,53 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` with each file's ``header``, ``records`` and ``fault``.
+    """Replace ``csv_text`` with each file's ``fault``, ``header`` and ``lines``, one per record.
 
     ``fault`` says why a file is unreadable and is null for a readable one. An unreadable file
-    has neither header nor records.
+    has neither header nor lines.
     """
     carried = [name for name in files.columns if name != "csv_text"]
-    text = F.col("csv_text")
+    text, lines, header = F.col("csv_text"), F.col("lines"), F.col("header")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines, rows = F.col("lines"), F.col("rows")
-    header = F.get(rows, 0)
     fault = classify({
         "no_text": lines.isNull(),
-        "no_header": F.size(lines) == 0,
+        "no_header": header.isNull(),
         "ends_inside_quotes": F.try_element_at(lines, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES),
-        "too_many_fields": F.exists(rows, lambda row: F.size(row) > F.size(header)),
+        "too_many_fields": F.exists(lines, lambda line: _has_more_fields(line, F.size(header))),
     })
     readable = F.col("fault").isNull()
     return (
         files.withColumn("lines", _once(F.regexp_extract_all(body, F.lit(_RECORD), 0)))
-        .withColumn("rows", _once(F.transform(lines, _fields)))
+        .withColumn("header", _once(_fields(F.get(lines, 0))))
         .withColumn("fault", _once(fault))
         .select(
             *carried,
             "fault",
             F.when(readable, _number_repeated_names(header)).alias("header"),
-            F.when(readable, F.slice(rows, 2, F.size(rows))).alias("records"),
+            F.when(readable, F.slice(lines, 2, F.size(lines))).alias("lines"),
         )
     )
 
 
-def file_log_columns() -> list[Column]:
-    """The outcome of each file of :func:`parse_files`: status, fault, records and columns."""
-    return [
-        F.when(F.col("fault").isNull(), LOADED).otherwise(SKIPPED).alias("status"),
-        F.col("fault"),
-        F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.array_size("header"), F.lit(0)).cast("bigint").alias("column_count"),
-    ]
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per ``record``, an array of fields, with its file's header and outcome.
+
+    Each file has exactly one row with ``starts_file`` set. A file without records, readable or
+    not, has only that row, with a null ``record``.
+    """
+    outcome = {
+        "status": F.when(F.col("fault").isNull(), LOADED).otherwise(SKIPPED),
+        "row_count": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
+        "column_count": F.coalesce(F.array_size("header"), F.lit(0)).cast("bigint"),
+    }
+    return (
+        parse_files(files)
+        .withColumns(outcome)
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .withColumn("starts_file", F.coalesce("index", F.lit(0)) == 0)
+        .withColumn("record", _once(_fields(F.col("line"))))
+        .drop("lines", "index", "line")
+    )
 
 
 def without_null_token(field: Column) -> Column:
@@ -97,7 +106,7 @@ def typed_columns(schema: StructType) -> list[Column]:
 def read_table(files: DataFrame, source_tag: str, raw_table: str, schema: str) -> DataFrame:
     """The records of one table's readable files, in the columns and types of ``schema``."""
     chosen = files.where((F.col("source_tag") == source_tag) & (F.col("raw_table") == raw_table))
-    records = parse_files(chosen).select("header", F.explode("records").alias("record"))
+    records = split_records(chosen).where(F.col("record").isNotNull())
     return records.select(*typed_columns(StructType.fromDDL(schema)))
 
 
@@ -111,6 +120,12 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def _has_more_fields(line: Column, limit: Column) -> Column:
+    """Counting commas is cheap and rules out nearly every line without splitting it."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return (commas >= limit) & (F.size(_fields(line)) > limit)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -113,11 +113,14 @@ class TableStore:
         }
         return Snapshot(self, version, tables, manifest["notes"])
 
-    def stage(self, name: str, df: DataFrame) -> TableFiles:
-        """Write ``df`` to a new folder. Readers don't see it until it is committed."""
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> TableFiles:
+        """Write ``df`` to a new folder. Readers don't see it until it is committed.
+
+        A partitioned table can be replaced but not appended to.
+        """
         # Table names can come from data, so they must not be able to steer the path.
         folder = f"{re.sub(r'[^A-Za-z0-9_]', '_', name)[:100]}/{uuid.uuid4().hex}"
-        df.write.parquet((self.root / folder).path)
+        df.write.parquet((self.root / folder).path, partitionBy=partition_by)
         return TableFiles((folder,), df.schema)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
@@ -126,7 +129,9 @@ class TableStore:
 
     def open(self, files: TableFiles) -> DataFrame:
         paths = [(self.root / folder).path for folder in files.folders]
-        return self.spark.read.schema(files.schema).parquet(*paths)
+        rows = self.spark.read.schema(files.schema).parquet(*paths)
+        # Spark moves a partition column to the end.
+        return rows if rows.columns == files.schema.names else rows.select(*files.schema.names)
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -141,3 +146,11 @@ class TableStore:
         staged = self.stage(name, df)
         snapshot = self.snapshot()
         return snapshot.commit({name: snapshot.extended(name, staged)})
+
+    def unused_folders(self, *readers: Snapshot) -> list[str]:
+        """The folders that neither the latest commit nor any of the given snapshots uses."""
+        tables = [files for kept in (self.snapshot(), *readers) for files in kept.tables.values()]
+        used = {folder for files in tables for folder in files.folders}
+        names = (name for name in self.root.child_names() if not name.startswith("_"))
+        folders = (f"{name}/{part}" for name in names for part in (self.root / name).child_names())
+        return [(self.root / folder).path for folder in folders if folder not in used]

@@ -44,5 +44,12 @@ class Warehouse:
         """The store of one streaming job, which is its only writer."""
         return self._store(f"live/{job}")
 
+    def unused_folders(self) -> list[str]:
+        """Earlier table versions and the leftovers of failed runs, in all stores."""
+        live = map(self.live, (self.root / "live").child_names())
+        stores = (self.raw, self.reports, self.quarantine, self.maintained, *live)
+        unused = [folder for store in stores for folder in store.unused_folders()]
+        return unused + self.model.unused_folders(self.rebuild.snapshot())
+
     def _store(self, folder: str) -> TableStore:
         return TableStore(self.spark, (self.root / folder).path)

@@ -6,156 +6,196 @@ arrival order and batching, and resumes from its warehouse folder after a stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.model.conformed import ConformedModel
+from touchline.model.conformed import conform
 from touchline.model.vocabulary import ASSIST_EVENT, EVENT_COUNTS, GOAL_EVENT, MATCH_STATISTICS
 from touchline.operators.filters import any_null
-from touchline.operators.merges import last_per_key
-from touchline.operators.projections import project
+from touchline.operators.lookups import keep_known
+from touchline.operators.merges import last_per_key, stack
+from touchline.operators.projections import project, with_constants
 from touchline.sources.raw import InputFolder
+from touchline.sources.store import Snapshot, TableFiles
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runner import CATCH_UP, LiveTable, Pace, Transform
+from touchline.streaming.ledger import Arrivals, EventLedger
+from touchline.streaming.runner import CATCH_UP, LiveTable, Pace, Transform, run_stream
 
 SCOREBOARD_COUNTS = ("goals", "shootout_goals", "yellow_cards", "red_cards")
+TEAM_IN_MATCH = ("match_id", "team_id")
 
 # The longest time by which an assist is logged after its goal.
-ASSIST_DELAY = "30 seconds"
+ASSIST_DELAY = timedelta(seconds=30)
 
 
 def stream_event_facts(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Conform the event feed into the event fact, storing each event once."""
-    source = InputFolder(spark, input_dir)
+    model = conform(spark, input_dir)
 
-    def conform(events: DataFrame) -> DataFrame:
-        return ConformedModel(source).conform_events(events).select(
+    def conformed(arrivals: Arrivals) -> DataFrame:
+        return model.conform_events(arrivals.new).select(
             "event_id", "match_id", "team_name", "raw_player_id",
             "match_minute", "event_type", "occurred_at",
         )
 
     table = _live_table(spark, warehouse_dir, "event_facts")
-    return table.follow(_new_events(source, pace), pace, enrich=conform)
+    return _follow_events(_feed(spark, input_dir, "cur_events", pace), conformed, table, pace)
 
 
 def stream_live_scoreboard(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each team's goals, shootout goals, cards and latest minute in every match."""
-    source = InputFolder(spark, input_dir)
+    model = conform(spark, input_dir)
 
-    def tally(events: DataFrame) -> DataFrame:
+    def tallies(arrivals: Arrivals) -> DataFrame:
         counts = {
-            name: F.col("event_type").eqNullSafe(EVENT_COUNTS[name]).cast("bigint")
+            name: F.col("event_type").eqNullSafe(EVENT_COUNTS[name]).cast("int")
             for name in SCOREBOARD_COUNTS
         }
-        known = ConformedModel(source).conform_events(events)
+        known = model.conform_events(arrivals.new)
         return project(known, "match_id", "team_name", **counts, last_minute="match_minute")
 
-    def add_up(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("match_id", "team_name").agg(
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("match_id", "team_name").agg(
             *(F.sum(name).alias(name) for name in SCOREBOARD_COUNTS),
             F.max("last_minute").alias("last_minute"),
         )
 
     table = _live_table(spark, warehouse_dir, "scoreboard", merge=add_up)
-    return table.follow(_new_events(source, pace), pace, enrich=tally)
+    return _follow_events(_feed(spark, input_dir, "cur_events", pace), tallies, table, pace)
 
 
 def stream_hourly_events(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count events per type and hour of event time. A late event corrects its own hour."""
-    key = ["window_start", "event_type"]
-    counts = (
-        _new_events(InputFolder(spark, input_dir), pace)
-        .groupBy(F.window("occurred_at", "1 hour"), "event_type")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("player_id").isNull()).alias("without_player"),
+
+    def tallies(arrivals: Arrivals) -> DataFrame:
+        return project(
+            arrivals.new,
+            window_start=F.window("occurred_at", "1 hour").start,
+            event_type="event_type",
+            event_count=F.lit(1),
+            without_player=F.col("player_id").isNull().cast("int"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .select(*key, "event_count", "without_player")
-    )
-    table = _live_table(
-        spark, warehouse_dir, "hourly_events", lambda rows: last_per_key(rows, key, ["batch_id"])
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("event_count", "without_player"))
+        return rows.groupBy("window_start", "event_type").agg(*counts)
+
+    events = (
+        _feed(spark, input_dir, "cur_events", pace)
+        .where(F.col("occurred_at").isNotNull())
+        .select("event_id", "occurred_at", "event_type", "player_id")
     )
-    return table.follow(counts, pace, mode="update").drop("batch_id")
+    table = _live_table(spark, warehouse_dir, "hourly_events", merge=add_up)
+    return _follow_events(events, tallies, table, pace)
 
 
 def stream_team_stats_upsert(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the newest report per match and team; among equally new ones, the greatest figures."""
-    key = ["match_id", "team_id"]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, TEAM_IN_MATCH, ["last_updated", *MATCH_STATISTICS])
+
     reports = (
-        InputFolder(spark, input_dir)
-        .stream("cur_team_stats", pace.files_per_batch)
-        .where(~any_null(key))
-        .select(*key, *MATCH_STATISTICS, "last_updated")
-    )
-    precedence = ["last_updated", *MATCH_STATISTICS]
-    table = _live_table(
-        spark, warehouse_dir, "team_stats", lambda rows: last_per_key(rows, key, precedence)
+        _feed(spark, input_dir, "cur_team_stats", pace)
+        .where(~any_null(TEAM_IN_MATCH))
+        .select(*TEAM_IN_MATCH, *MATCH_STATISTICS, "last_updated")
     )
-    return table.follow(reports, pace)
+    table = _live_table(spark, warehouse_dir, "team_stats", merge=newest)
+    run_stream(reports, table.store, lambda batch, _, snapshot: table.stage(batch, snapshot), pace)
+    return table.read()
 
 
 def stream_goal_assist_pairs(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair each goal with the assists logged just after it, whichever of the two arrives first."""
-    events = InputFolder(spark, input_dir).stream("cur_events", pace.files_per_batch)
+    remembered = (*TEAM_IN_MATCH, "event_type", "player_id", "occurred_at")
+    events = (
+        _feed(spark, input_dir, "cur_events", pace)
+        .where(F.col("event_type").isin(GOAL_EVENT, ASSIST_EVENT))
+        .where(~any_null([*TEAM_IN_MATCH, "occurred_at"]))
+        .select("event_id", *remembered)
+    )
     table = _live_table(spark, warehouse_dir, "goal_assist_pairs")
-    return table.follow(goal_assist_pairs(events), pace)
+    return _follow_events(events, _new_pairs, table, pace, remembered, ASSIST_DELAY)
 
 
-def goal_assist_pairs(events: DataFrame) -> DataFrame:
-    """Join the goals in a log, stored or streaming, to their own team's assists.
+def _new_pairs(arrivals: Arrivals) -> DataFrame:
+    """The pairs of a goal and an assist of which at least one is new.
 
-    Time slots as long as the delay are part of the join key. A goal is offered to its own slot
-    and the next, so a busy match never compares all its goals with all its assists.
+    A time slot is part of the join key, and a goal is offered to each slot that its assists can
+    fall into. A busy match therefore never compares all its goals with all its assists.
     """
-    key = ["match_id", "team_id"]
-
-    def of_type(event_type: str) -> DataFrame:
-        chosen = (F.col("event_type") == event_type) & ~any_null([*key, "occurred_at"])
-        return events.where(chosen).dropDuplicates(["event_id"])
-
+    partners = keep_known(arrivals.earlier, arrivals.new, TEAM_IN_MATCH).distinct()
+    events = stack([
+        with_constants(arrivals.new, {"is_new": True}),
+        with_constants(partners, {"is_new": False}),
+    ])
     occurred_at = F.col("occurred_at")
-    deadline = occurred_at + F.expr(f"INTERVAL {ASSIST_DELAY}")
     goals = project(
-        of_type(GOAL_EVENT).withColumn("reach", F.explode(F.array(occurred_at, deadline))),
-        *key,
-        slot=_slot("reach"),
+        events.where(F.col("event_type") == GOAL_EVENT),
+        *TEAM_IN_MATCH,
+        slot=F.explode(F.sequence(_slot(occurred_at), _slot(occurred_at + ASSIST_DELAY))),
         goal_event_id="event_id",
         scorer_id="player_id",
         scored_at=occurred_at,
-        deadline=deadline,
+        goal_is_new="is_new",
     )
     assists = project(
-        of_type(ASSIST_EVENT),
-        *key,
-        slot=_slot("occurred_at"),
+        events.where(F.col("event_type") == ASSIST_EVENT),
+        *TEAM_IN_MATCH,
+        "occurred_at",
+        slot=_slot(occurred_at),
         assist_event_id="event_id",
         assister_id="player_id",
-        assisted_at=occurred_at,
+        assist_is_new="is_new",
     )
     return (
-        goals.join(assists, [*key, "slot"])
-        .where(F.col("assisted_at").between(F.col("scored_at"), F.col("deadline")))
-        .select("goal_event_id", "assist_event_id", *key, "scorer_id", "assister_id")
+        goals.join(assists, [*TEAM_IN_MATCH, "slot"])
+        .where(occurred_at.between(F.col("scored_at"), F.col("scored_at") + ASSIST_DELAY))
+        .where(F.col("goal_is_new") | F.col("assist_is_new"))
+        .select("goal_event_id", "assist_event_id", *TEAM_IN_MATCH, "scorer_id", "assister_id")
     )
 
 
-def _slot(time_column: str) -> Column:
-    return F.window(time_column, ASSIST_DELAY).start
+def _slot(moment: Column) -> Column:
+    """The number of the delay-long slot that a moment falls into, in any session time zone."""
+    seconds = (moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+    return F.floor(seconds / ASSIST_DELAY.total_seconds())
+
+
+def _follow_events(
+    events: DataFrame,
+    to_rows: Callable[[Arrivals], DataFrame],
+    table: LiveTable,
+    pace: Pace,
+    remembered: tuple[str, ...] = (),
+    reach: timedelta = timedelta(0),
+) -> DataFrame:
+    """Add the rows that each batch's first-time events give to a table, and return the table."""
+    ledger = EventLedger(table.store.root / "_ledger", remembered, reach)
+
+    def write(batch: DataFrame, batch_id: int, snapshot: Snapshot) -> dict[str, TableFiles]:
+        with ledger.admit(batch, batch_id) as arrivals:
+            return table.stage(to_rows(arrivals), snapshot)
+
+    run_stream(events, table.store, write, pace)
+    return table.read()
 
 
-def _new_events(source: InputFolder, pace: Pace) -> DataFrame:
-    return source.stream("cur_events", pace.files_per_batch).dropDuplicates(["event_id"])
+def _feed(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
+    return InputFolder(spark, input_dir).stream(name, pace.files_per_batch)
 
 
 def _live_table(

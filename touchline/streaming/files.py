@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.model.inputs import raw_table_name
+from touchline.operators.lookups import keep_unseen
 from touchline.plans.landing import FILE_LOG, open_delivery
 from touchline.sources.csv_types import storable_schema
 from touchline.sources.raw import InputFolder
@@ -25,13 +26,16 @@ def stream_land_new_files(
     """
     store = Warehouse(spark, warehouse_dir).live(LANDING_JOB)
     files = InputFolder(spark, input_dir).stream("source_files", pace.files_per_batch)
-    run_stream(files.dropDuplicates(["file_path"]), store, _append_files, pace)
+    run_stream(files, store, _append_files, pace)
     return store.read(FILE_LOG).drop("fault")
 
 
 def _append_files(files: DataFrame, batch_id: int, snapshot: Snapshot) -> dict[str, TableFiles]:
     store = snapshot.store
-    with open_delivery(store.spark, files) as delivery:
+    unseen = files.dropDuplicates(["file_path"])
+    if FILE_LOG in snapshot.tables:
+        unseen = keep_unseen(unseen, snapshot.read(FILE_LOG), "file_path")
+    with open_delivery(store.spark, unseen) as delivery:
         tables = {FILE_LOG: delivery.file_log()}
         for table, columns in delivery.column_types(infer=False).items():
             name = raw_table_name(*table)

@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from touchline.sources.scratch import temporary_table
+from touchline.sources.literals import inline_rows
 from touchline.sources.store import Snapshot, TableFiles, TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int, Snapshot], Mapping[str, TableFiles]]
 
-# No row is ever too late here, so there is no watermark and state grows with the feed. It must
-# therefore live on disk. These apply where the session has no choice of its own.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # A table that is merged on reading is rewritten as one piece once it has this many.
-MAX_UNMERGED_PIECES = 32
+MAX_UNMERGED_PIECES = 64
 
 _LAST_BATCH = "last_batch"
 
@@ -35,7 +24,7 @@ class Pace:
     """How a stream takes in its input.
 
     Attributes:
-        files_per_batch: The most input files in one micro-batch, which bounds every task.
+        files_per_batch: The most input files in one micro-batch.
         interval: How often to look for new files, such as ``"1 minute"``; the job then runs until
             it is stopped. Without one, it takes in what has arrived and returns.
     """
@@ -47,9 +36,7 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(
-    stream: DataFrame, store: TableStore, write: BatchWriter, pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, store: TableStore, write: BatchWriter, pace: Pace) -> None:
     """Feed each micro-batch to ``write``, and commit the tables that it has staged.
 
     The batch number is part of that commit, so a batch that Spark replays after a stop is known
@@ -60,26 +47,26 @@ def run_stream(
         snapshot = store.snapshot()
         if batch_id > snapshot.notes.get(_LAST_BATCH, -1):
             snapshot.commit(write(batch, batch_id, snapshot), {_LAST_BATCH: batch_id})
-        else:
-            # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(commit_batch)
-    with _defaults(store.spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", (store.root / "_checkpoint").path).start()
+    query = (
+        stream.writeStream.foreachBatch(commit_batch)
+        .option("checkpointLocation", (store.root / "_checkpoint").path)
+        .trigger(**trigger)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not (snapshot := store.snapshot()).tables:
         # Nothing has arrived yet. Readers get empty tables rather than none.
-        snapshot.commit(write(store.spark.createDataFrame([], stream.schema), -1, snapshot))
+        snapshot.commit(write(inline_rows(store.spark, [], stream.schema.toDDL()), -1, snapshot))
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table that a stream adds to, at a cost that depends on the batch alone.
+    """A stored table that a stream adds to without rewriting it for every batch.
 
     Attributes:
         merge: Folds rows with the same key into one. It is applied to each batch and again on
@@ -90,49 +77,18 @@ class LiveTable:
     name: str
     merge: Transform | None = None
 
-    def follow(
-        self, stream: DataFrame, pace: Pace, enrich: Transform | None = None, mode: str = "append"
-    ) -> DataFrame:
-        """Store the stream, and return the table once the stream has ended.
-
-        ``enrich`` joins each batch to static tables. It runs as an ordinary query, since Spark
-        doesn't split hot join keys inside a stateful stream. In ``update`` mode every row gets
-        the ``batch_id`` that lets ``merge`` tell its latest version.
-        """
-
-        def write(batch: DataFrame, batch_id: int, snapshot: Snapshot) -> dict[str, TableFiles]:
-            if mode == "update":
-                batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            if enrich is None:
-                return {self.name: self._add(batch, snapshot)}
-            with temporary_table(self.store.spark, batch) as arrived:
-                return {self.name: self._add(enrich(arrived), snapshot)}
-
-        run_stream(stream, self.store, write, pace, mode)
-        return self.read()
+    def stage(self, rows: DataFrame, snapshot: Snapshot) -> dict[str, TableFiles]:
+        """Write a batch's rows, and return what to commit for them to count."""
+        files = snapshot.extended(self.name, self.store.stage(self.name, self._merged(rows)))
+        if self.merge and len(files.folders) >= MAX_UNMERGED_PIECES:
+            files = self.store.stage(self.name, self.merge(self.store.open(files)))
+        return {self.name: files}
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        return self._merged(self.store.read(self.name))
-
-    def _add(self, rows: DataFrame, snapshot: Snapshot) -> TableFiles:
-        files = snapshot.extended(self.name, self.store.stage(self.name, self._merged(rows)))
-        if self.merge and len(files.folders) >= MAX_UNMERGED_PIECES:
-            return self.store.stage(self.name, self.merge(self.store.open(files)))
-        return files
+        snapshot = self.store.snapshot()
+        rows = snapshot.read(self.name)
+        return rows if len(snapshot.tables[self.name].folders) == 1 else self._merged(rows)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of the block. A stream keeps those it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
