@@ -32,15 +32,15 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def golden_dir(tmp_path_factory):
+def golden_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("golden"), **datasets.golden_tables())
 
 
 @pytest.fixture(scope="session")
-def hostile_dir(tmp_path_factory):
+def hostile_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("hostile"), **datasets.hostile_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
