@@ -30,7 +30,8 @@ def numbered(spark, texts):
 def read_back(spark, texts):
     """Each text as a list of rows, its header first."""
     tables = {}
-    for row in split_records(numbered(spark, texts)).collect():
+    records = split_records(numbered(spark, texts))
+    for row in records.orderBy("file_path", "record_index").collect():
         tables.setdefault(row.file_path, [row.header]).extend([row.record] if row.record else [])
     return list(tables.values())
 

@@ -93,6 +93,16 @@ def test_running_total_is_the_same_on_both_paths(
     assert_rows(totals, expected)
 
 
+def test_copies_are_spread_even_though_they_compress_to_nothing(spark):
+    hot = spark.range(240_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS team")
+    order = ascending("team")
+    for numbered in (
+        ordering.number_rows(hot, "n", order, has_copies=True),
+        ordering.number_within(hot, "n", "team", order, has_copies=True),
+    ):
+        assert largest_task_share(numbered.where("n > 0")) < 0.3
+
+
 def test_top_ranks_keep_all_ties(spark):
     tallies = [("g", "a", 5), ("g", "b", 3), ("g", "c", 3), ("g", "d", 1), ("h", "e", 1)]
     df = inline_rows(spark, tallies, "grp string, name string, n bigint")

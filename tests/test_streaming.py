@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +18,7 @@ from tests.support import (
     write_inputs,
     write_part,
 )
+from touchline.session import ActionPool
 from touchline.sources.filesystem import Location
 from touchline.sources.literals import inline_rows
 from touchline.sources.store import Snapshot
@@ -84,6 +87,32 @@ def test_a_redelivered_file_is_ignored_and_new_columns_are_added(spark, tmp_path
     assert_rows(landed, [("1", "A", None), ("x", None, "B")])
 
 
+def test_a_running_job_takes_in_a_file_however_old_it_is(spark, tmp_path):
+    def deliver(event_id, modified):
+        event = {"event_id": event_id, "occurred_at": datetime(2026, 6, 12)}
+        write_part(tmp_path / "outbox", "cur_events", [event])
+        (part,) = (tmp_path / "outbox" / "cur_events.parquet").iterdir()
+        os.utime(part, (modified.timestamp(),) * 2)
+        part.rename(tmp_path / "cur_events.parquet" / f"{event_id}.parquet")
+
+    (tmp_path / "cur_events.parquet").mkdir()
+    with ActionPool(spark) as pool:
+        pace = Pace(interval="100 milliseconds")
+        job = pool.submit(feeds.stream_hourly_events, spark, str(tmp_path), pace=pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for event_id, year in ((1, 2026), (2, 2001)):
+                deliver(event_id, datetime(year, 1, 1))
+                query.processAllAvailable()
+                # The first call may have been answered by a look that began before the delivery.
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result().select("event_count"), [(2,)])
+
+
 def test_a_pair_across_midnight_is_found_once_in_either_order(spark, tmp_path):
     midnight = datetime(2026, 6, 12)
     goal, assist, late_goal, late_assist = (

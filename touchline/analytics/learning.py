@@ -10,20 +10,22 @@ import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.projections import project
+from touchline.session import run_concurrently
 
 DECIMALS = 8
 RIDGE_PENALTY = 1e-3
 # No class is ever given less than this, so a surprise never has infinite loss.
 MIN_PROBABILITY = 1e-6
 POINTS_PER_TASK = 250_000
-CLUSTERING_SEED = 7
+# k-means can settle in a poor optimum, so the best of several seeds is kept.
+CLUSTERING_ATTEMPTS = 3
 
 
 def finite(value: Column) -> Column:
@@ -85,8 +87,13 @@ def fit_clusters(points: DataFrame, features: Sequence[str], key: str, k: int) -
         return F.lit(0)
     inputs = standardized(points, features)
     laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
-    k_means = KMeans(k=k, seed=CLUSTERING_SEED, initSteps=k, maxIter=100)
-    fitted = k_means.fit(project(laid_out, features=_vector(inputs)))
+    vectors = project(laid_out, features=_vector(inputs))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, initSteps=k, maxIter=100).fit(vectors)
+
+    attempts = run_concurrently(points.sparkSession, fit, range(CLUSTERING_ATTEMPTS))
+    fitted = min(attempts.values(), key=lambda attempt: attempt.summary.trainingCost)
     centres = sorted(centre.round(DECIMALS).tolist() for centre in fitted.clusterCenters())
     distances = F.array(*(_squared_distance(inputs, centre) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

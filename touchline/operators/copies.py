@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import shuffle_partitions
+
 COPIES_PER_BLOCK = 10_000
 
 
@@ -29,6 +31,7 @@ def number_copies(df: DataFrame, name: str) -> DataFrame:
     """Make every row unique by numbering the copies of each distinct row from 0."""
     blocks = copy_blocks(df)
     first = F.col("_first_copy")
-    overflow = blocks.where(first > 0).repartition(*df.columns, first)
+    tasks = shuffle_partitions(df.sparkSession)
+    overflow = blocks.where(first > 0).repartition(tasks, *df.columns, first)
     numbers = F.explode(F.sequence(first, first + F.col("_copies") - 1))
     return blocks.where(first == 0).union(overflow).select(*df.columns, numbers.alias(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from touchline.operators.copies import number_copies
 from touchline.operators.lookups import Keys, key_list, lookup_required
+from touchline.session import shuffle_partitions
 from touchline.sources.literals import inline_rows
 from touchline.sources.scratch import checkpoint, materialize
 
 # A group with more rows than this is cut into ranges instead of being sorted by one task.
-MAX_GROUP_ROWS = 100_000
+MAX_GROUP_ROWS = 50_000
 
 
 def ascending(*names: str) -> list[Column]:
@@ -29,14 +31,14 @@ def number_rows(
     Tasks number sorted ranges independently. Range bounds are sampled, so the ranges are fixed
     by a checkpoint before their sizes, one row per range, are turned into offsets.
     """
-    rows = df
     if has_copies:
-        rows, order = number_copies(df, "_copy"), [*order, F.col("_copy")]
-    ranged = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+        order = [*order, F.col("_copy")]
+        tasks = shuffle_partitions(df.sparkSession)
+        spread = number_copies(df, "_copy").repartitionByRange(tasks, *order)
+    else:
+        spread = df.repartitionByRange(*order)
+    positions = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ranged = checkpoint(spread.sortWithinPartitions(*order).withColumns(positions))
     ranges = ranged.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
     shifts, next_number = [], 1
     for range_id, first_slot, size in sorted(ranges):
@@ -62,15 +64,18 @@ def running_total(
     """
     groups = key_list(within)
     rows = materialize(df.withColumn("_amount", F.coalesce(amount.cast("bigint"), F.lit(0))))
-    if rows.groupBy(*groups).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
+    largest, total = rows.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= MAX_GROUP_ROWS:
         return rows.select(*df.columns, _sum_so_far(groups, order).alias(name))
+
     if has_copies:
         rows, order = number_copies(rows, "_copy"), [*order, F.col("_copy")]
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
+    tasks = min(shuffle_partitions(df.sparkSession), math.ceil(total / MAX_GROUP_ROWS))
+    spread = rows.repartitionByRange(tasks, *groups, *order)
+    ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
     return (
-        ranged.withColumn("_local", _sum_so_far(["_range", *groups], order))
+        ranged.repartitionById(tasks, "_range")
+        .withColumn("_local", _sum_so_far(["_range", *groups], order))
         .withColumn("_piece", F.struct("_range", *groups))
         .join(F.broadcast(_carried_totals(ranged, groups)), "_piece", "left")
         .select(*df.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))

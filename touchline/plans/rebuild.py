@@ -43,7 +43,7 @@ def build_unpublished(
         landing.land_awards(source, warehouse.raw, settings.current_edition)
         progress = progress.commit({}, {_STARTED_ON: started_on})
 
-    raw = transforms.raw_layer(source, warehouse)
+    raw = transforms.raw_layer(source, warehouse, settings)
     for layer in range(star.CORE, through_layer + 1):
         if not progress.tables.keys() >= set(star.table_names(layer)):
             progress = progress.commit(transforms.stage_layer(layer, raw, progress, settings))

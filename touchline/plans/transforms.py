@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.model import crosswalks, integrity, star
 from touchline.model.dimensions import report_confederation_ids
 from touchline.model.draft import Draft
-from touchline.model.inputs import RawTables
+from touchline.model.inputs import CSV_INPUTS, RawTables, manual_awards_table
 from touchline.model.layers import WRITERS
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from touchline.model.vocabulary import CURRENT, HISTORY
@@ -30,10 +30,11 @@ ALL_SOURCES = "all"
 EVENT_TYPE_COUNTS = "event_type_counts"
 
 
-def raw_layer(source: InputFolder, warehouse: Warehouse) -> RawTables:
-    """The input tables together with whatever has been landed from their files."""
+def raw_layer(source: InputFolder, warehouse: Warehouse, settings: ModelSettings) -> RawTables:
+    """The input tables, together with those landed tables that the model reads."""
     landed = warehouse.raw.snapshot()
-    return ChainMap({name: landed.read(name) for name in landed.tables}, source)
+    wanted = {table.name for table in CSV_INPUTS} | {manual_awards_table(settings.current_edition)}
+    return ChainMap({name: landed.read(name) for name in wanted & landed.tables.keys()}, source)
 
 
 def stage_layer(
@@ -145,7 +146,7 @@ def _prepare(
 ) -> tuple[Warehouse, RawTables]:
     """A given warehouse must have the layers below ``layer``; a new one has them built first."""
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = raw_layer(InputFolder(spark, input_dir), warehouse)
+    raw = raw_layer(InputFolder(spark, input_dir), warehouse, settings)
     if warehouse_dir is None:
         for earlier in range(star.CORE, layer):
             publish_layer(earlier, raw, warehouse, settings)

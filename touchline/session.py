@@ -48,6 +48,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a shuffle stops Spark from merging partitions that only look small, such as
+    those of identical rows, which compress to almost nothing.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class ActionPool(ThreadPoolExecutor):
     """Threads that submit Spark actions under the job group and tags of whoever asked for them."""
 

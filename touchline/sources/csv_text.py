@@ -1,8 +1,9 @@
 """Read CSV files that arrive as rows of a table, one whole file in ``csv_text`` per row.
 
 Spark's CSV reader binds columns by position and judges each record alone. Deliveries need the
-opposite: every file has its own header, and a damaged file is skipped whole. Each file is
-therefore cut into records by built-in expressions, in whichever task reads its row.
+opposite: every file has its own header, and a damaged file is skipped whole. The task that reads
+a file therefore only cuts it into lines and judges it. The lines are then spread over the cluster
+and split into fields there. All of this is done by built-in expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ NULL_TOKENS = (
 LOADED = "loaded"
 SKIPPED = "skipped"
 
+# File sizes differ widely, so records are dealt out to tasks in blocks of this many.
+RECORDS_PER_BLOCK = 5_000
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
@@ -67,6 +71,7 @@ def split_records(files: DataFrame) -> DataFrame:
     Each file has exactly one row with ``starts_file`` set. A file without records, readable or
     not, has only that row, with a null ``record``.
     """
+    index = F.coalesce("record_index", F.lit(0))
     outcome = {
         "status": F.when(F.col("fault").isNull(), LOADED).otherwise(SKIPPED),
         "row_count": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
@@ -75,10 +80,12 @@ def split_records(files: DataFrame) -> DataFrame:
     return (
         parse_files(files)
         .withColumns(outcome)
-        .select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .withColumn("starts_file", F.coalesce("index", F.lit(0)) == 0)
+        .select("*", F.posexplode_outer("lines").alias("record_index", "line"))
+        .drop("lines")
+        .repartition("file_path", F.floor(index / RECORDS_PER_BLOCK))
+        .withColumn("starts_file", index == 0)
         .withColumn("record", _once(_fields(F.col("line"))))
-        .drop("lines", "index", "line")
+        .drop("line")
     )
 
 

@@ -86,16 +86,15 @@ class InputFolder(Mapping[str, DataFrame]):
         """Write a table that the folder doesn't have yet."""
         rows.write.parquet(self._location(name).path)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in it."""
         location = self._location(name)
         if location.is_file():
             # A file stream takes a folder or a glob, so a lone file is named by a glob.
             location = self._root / f"{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(location.path)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location.path)
 
     def fingerprints(self) -> dict[str, str]:
         """Per table, a digest that changes when its files do."""
