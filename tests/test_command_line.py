@@ -8,6 +8,8 @@ import pytest
 
 from tests.support import assert_rows
 from touchline import cli
+from touchline.model.settings import Edition, ModelSettings
+from touchline.model.stored import published_model
 from touchline.plans.intake import audit_inputs
 from touchline.sources.warehouse import Warehouse
 
@@ -71,10 +73,13 @@ def test_csv_files_become_a_report(spark, tmp_path, capsys):
     cli.main(["import_files", "--manifest", write_manifest(tmp_path), "--input", inputs])
     sizes = {row.table_name: row[1:] for row in audit_inputs(spark, inputs).collect()}
     assert (sizes["team_lists"], sizes["source_files"]) == ((4, 10), (3, 4))
-    for job in ("rebuild_warehouse", "refresh_report"):
-        cli.main([job, "--input", inputs, "--warehouse", folder, "--edition", edition, "--strict"])
+    folders = ["--input", inputs, "--warehouse", folder]
+    cli.main(["rebuild_warehouse", *folders, "--edition", edition, "--strict"])
+    cli.main(["refresh_report", *folders])
 
     warehouse = Warehouse(spark, folder)
+    built_under = ModelSettings(Edition.from_json(EDITION), strict=True)
+    assert published_model(warehouse).settings == built_under
     records = [("Aland", 2, 1, 1, 0, 1), ("Cora", 1, 0, 0, 1, 0), ("Jorda", 1, 0, 1, 0, 1)]
     assert_rows(warehouse.reports.read("team_summary"), records)
     assert_rows(warehouse.reports.read("goals_by_year"), [(1974, 1), (2030, 1)])

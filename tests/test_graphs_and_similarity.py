@@ -75,7 +75,8 @@ def test_opponent_groups(spark, input_dir):
     assert_rows(queries.opponent_groups(spark, input_dir), expected)
 
 
-def test_team_strength_rank(spark, input_dir):
+def test_team_strength_rank(spark, input_dir, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_PIECE", 3)
     defeats = run_sql(
         input_dir,
         "SELECT team_name, opponent_name FROM match_sides "

@@ -7,13 +7,12 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_rows
 from touchline.model import dimensions, queries
-from touchline.model.conformed import ConformedModel, conform
+from touchline.model.conformed import conform
 from touchline.model.settings import ModelSettings
 from touchline.quality import queries as quality
 from touchline.quality.quarantine import MalformedValueError
 from touchline.reports import discipline, match_explorer, overview, teams
 from touchline.reports.measures import evaluate
-from touchline.sources.raw import InputFolder
 from touchline.sources.warehouse import Warehouse
 
 
@@ -24,7 +23,7 @@ def merged(spark, golden_dir):
 
 @pytest.fixture(scope="module")
 def unmerged(spark, golden_dir):
-    return ConformedModel(InputFolder(spark, golden_dir), ModelSettings(merge_former_names=False))
+    return conform(spark, golden_dir, ModelSettings(merge_former_names=False))
 
 
 def test_former_names_pass_their_record_on(merged):
@@ -105,9 +104,9 @@ def test_null_and_conflicting_confederation_ids_are_reported(spark, golden_dir,
 
 def test_a_strict_model_fails_on_a_malformed_value_only(spark, golden_dir, hostile_dir):
     strict = ModelSettings(strict=True)
-    assert len(ConformedModel(InputFolder(spark, golden_dir), strict).fact_events.collect()) == 8
+    assert len(conform(spark, golden_dir, strict).fact_events.collect()) == 8
     with pytest.raises(SparkRuntimeException, match="Malformed value"):
-        ConformedModel(InputFolder(spark, hostile_dir), strict).fact_events.collect()
+        conform(spark, hostile_dir, strict).fact_events.collect()
 
 
 def test_dropped_rows_are_quarantined_whole(spark, golden_dir, tmp_path):

@@ -85,8 +85,8 @@ def test_constraints_find_planted_violations(table):
     assert_rows(constraints.unique_violations(rows, "id"), [(1, 2)])
     parent = table("key int", (1,), (2,), (2,), (None,))
     assert_rows(constraints.foreign_key_violations(rows, "id", parent, "key"), [(9, 1)])
-    parents = table("id int", (1,), (2,), (3,))
-    assert_rows(constraints.count_mismatches(parents, rows, "id", 2), [(2, 1, 2), (3, 0, 2)])
+    expectations = table("id int, expected int", (1, 2), (2, 2), (3, 2), (9, None))
+    assert_rows(constraints.count_mismatches(expectations, rows, "id"), [(2, 1, 2), (3, 0, 2)])
 
 
 def test_an_empty_table_has_zero_missing_values(table):

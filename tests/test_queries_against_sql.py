@@ -48,6 +48,7 @@ SPEC_OF = {
     quality.check_foreign_keys: "dangling_ids",
     quality.check_unresolved_teams: "unresolved_sides",
     quality.check_expected_counts: "unexpected_counts",
+    quality.check_edition_sizes: "edition_size_mismatches",
     quality.check_canonical_names: "name_problems",
     quality.reconcile_goals_with_scores: "goal_discrepancies",
     quality.audit_dropped_rows: "row_outcomes",

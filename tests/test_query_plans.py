@@ -64,8 +64,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
     dimension = materialize(ids.select(F.col("id").alias("key"), (-F.col("id")).alias("value")))
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, NO_BROADCAST | scaled_down):
-        assert "skew=true" in executed_plan(lookup_optional(facts, dimension, "key"))
+        joined = lookup_optional(facts, dimension, "key")
+        assert "skew=true" in executed_plan(joined)
+        assert "skew=true" in executed_plan(joined.groupBy("key").sum("id", "value"))

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from tests.support import assert_rows, session_settings
 from touchline.sources import scratch
@@ -72,6 +73,15 @@ def test_a_database_table_is_replaced_with_its_schema_and_exact_values(spark):
         assert_rows(stored, rows)
 
 
+def test_a_failed_load_leaves_the_earlier_database_table(spark):
+    # The user name is made up for this test.
+    database = Database(Database.embedded(spark).url, {"user": "analyst"})
+    database.replace_table("results", spark.range(3))
+    with pytest.raises(ArithmeticException):
+        database.replace_table("results", spark.range(3).selectExpr("1 DIV (id - 2) AS id"))
+    assert_rows(database.read_table(spark, "results"), [(0,), (1,), (2,)])
+
+
 def test_a_database_never_shows_its_credentials():
     # The address and the password are made up for this test.
     database = Database("jdbc:postgresql://db.invalid/x?password=hunter2", {"password": "hunter2"})

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.datasets import golden_tables
-from tests.support import assert_matches_sql, assert_rows, scans_of, write_inputs
+from tests.support import assert_matches_sql, assert_rows, executed_plan, scans_of, write_inputs
 from touchline.model import integrity, layers, star
 from touchline.model.conformed import conform
 from touchline.model.integrity import IntegrityError
 from touchline.model.stored import published_model
 from touchline.plans import export, rebuild, refresh, transforms
-from touchline.reports import match_explorer
+from touchline.reports import match_explorer, measures
 from touchline.sources.database import Database
 from touchline.sources.raw import InputFolder
 from touchline.sources.store import MissingTableError
@@ -49,6 +49,29 @@ def test_a_stored_drill_through_pushes_the_match_key_into_the_scans(spark, hosti
     assert all("= current)]" in scan for scan in scans_of(rows, "fact_goals"))
 
 
+@pytest.mark.parametrize(
+    ("by", "filters"),
+    [
+        (["team_name", "edition_year"], {}),
+        (["team_name", "opponent_name"], {}),
+        (["team_name"], {"confederation_name": ["ACFU", "BRC"]}),
+        (["team_name"], {"team_name": ["A", "B", "C", "D"]}),
+    ],
+)
+def test_stored_and_conformed_measures_agree(spark, hostile_dir, built, by, filters):
+    stored, conformed = (
+        measures.evaluate(model, [*measures.RECORD, "total_xg"], by, filters)
+        for model in (published_model(built), conform(spark, hostile_dir))
+    )
+    assert_rows(stored, conformed.collect())
+
+
+def test_stored_facts_are_aggregated_before_their_teams_are_named(built):
+    plan = executed_plan(measures.evaluate(published_model(built), ["wins"], "team_name"))
+    assert plan.count("Join") == 1
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_verification_reports_failures_and_changes_nothing(spark, hostile_dir, built):
     before = files_under(built.root.path)
     checks = rebuild.verify_warehouse(spark, hostile_dir, built.root.path)

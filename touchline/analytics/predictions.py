@@ -15,7 +15,7 @@ from touchline.model.matches import one_row_per_side, own, sides
 from touchline.model.settings import KNOCKOUT_START
 from touchline.model.vocabulary import MATCH_STATISTICS, SIDES
 from touchline.operators.filters import any_null
-from touchline.operators.lookups import attach, lookup_required, lookup_roles
+from touchline.operators.lookups import attach, extend, lookup_required, lookup_roles
 from touchline.operators.projections import project
 from touchline.session import run_concurrently
 from touchline.sources.scratch import materialize
@@ -140,8 +140,7 @@ def _team_strengths(model: Model, early_matches: DataFrame) -> DataFrame:
         F.sum(margin).alias("total_margin"), F.count(margin).alias("results")
     )
     teams = model.dim_team_attributes.select("team_name", "elo_rating", "ranking_pre_tournament")
-    described = attach(attach(teams, squads, "team_name"), results, "team_name")
-    return described.withColumnRenamed("team_name", "team")
+    return extend(teams, "team_name", squads, results).withColumnRenamed("team_name", "team")
 
 
 def _form(side: str) -> Column:

@@ -10,7 +10,7 @@ from touchline.model.matches import contested, sides
 from touchline.model.vocabulary import DRAW, WIN
 from touchline.operators import graph
 from touchline.operators.aggregates import count_by
-from touchline.operators.lookups import attach, lookup_required
+from touchline.operators.lookups import attach, extend, lookup_required
 from touchline.operators.merges import stack
 from touchline.operators.projections import project
 from touchline.reports.measures import with_attributes
@@ -29,10 +29,10 @@ def opponent_groups(model: Model) -> DataFrame:
     meetings = project(model.fact_matches, source="home_team", target="away_team")
     links = materialize(graph.both_directions(meetings))
     opponents = count_by(project(links, node="source"), "node", "opponents")
-    teams = attach(project(model.dim_team, node="team_name"), opponents, "node")
+    teams = project(model.dim_team, node="team_name")
     members = materialize(
         project(
-            attach(teams, graph.connected_components(links), "node"),
+            extend(teams, "node", opponents, graph.connected_components(links)),
             team_name="node",
             component=F.coalesce("component", "node"),
             opponents=F.coalesce("opponents", F.lit(0)),

@@ -13,7 +13,7 @@ from touchline.model.matches import MATCH_KEY, contested, opposing, own, sides
 from touchline.model.vocabulary import DRAW, EVENT_COUNTS, GROUP_STAGE, HOME, LOSS, WIN
 from touchline.operators.aggregates import count_by, pivot_counts
 from touchline.operators.filters import any_null
-from touchline.operators.lookups import attach, resolve_aliases
+from touchline.operators.lookups import extend, resolve_aliases
 from touchline.operators.merges import first_per_key
 from touchline.operators.ordering import ascending, number_within, running_total, top_ranks_within
 from touchline.operators.projections import project
@@ -39,7 +39,7 @@ def records_by_listed_name(raw: RawTables) -> DataFrame:
     )
     listed = inputs.history_team_entries(raw).select("listed_name").distinct()
     named = resolve_aliases(listed, "listed_name", raw["team_aliases"], into="team_name")
-    return attach(named, records, "listed_name").fillna(0)
+    return extend(named, "listed_name", records).fillna(0)
 
 
 def head_to_head(model: Model) -> DataFrame:
@@ -72,7 +72,7 @@ def player_contributions(model: Model) -> DataFrame:
     events = pivot_counts(model.fact_events, key, "event_type", EVENT_COUNTS)
     awards = count_by(model.fact_match_detail, key, "match_awards")
     players = model.dim_player.select(key, "player_name", "team_name", "market_value_eur")
-    credited = attach(attach(players, events, key), awards, key)
+    credited = extend(players, key, events, awards)
     return credited.fillna(0, [*EVENT_COUNTS, "match_awards"])
 
 
@@ -89,7 +89,7 @@ def group_standings(model: Model) -> DataFrame:
     )
     results = results.withColumn("points", POINTS_PER_WIN * F.col("wins") + F.col("draws"))
     teams = model.dim_team_attributes.select("team_name", "group_letter").dropna()
-    table = attach(teams, results, "team_name").fillna(0)
+    table = extend(teams, "team_name", results).fillna(0)
     goal_difference = F.col("goals_for") - F.col("goals_against")
     order = [F.desc("points"), goal_difference.desc(), F.desc("goals_for"), F.asc("team_name")]
     ranked = number_within(table, "place", "group_letter", order)

@@ -11,6 +11,7 @@ from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics import queries as analytics_queries
@@ -38,6 +39,11 @@ _MODULES = (
     listings, values, links, summaries,
 )
 
+# Faults in the input or the request, which a stack trace would not help with.
+_USER_ERRORS = (
+    AnalysisException, FileNotFoundError, IntegrityError, MalformedValueError, MissingTableError
+)
+
 # The options that a command gets for each parameter of its function.
 _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "input_dir": {"--input": {"dest": "input_dir", "help": "folder of input tables"}},
@@ -107,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         result = run(SparkSession.getActiveSession() or build_session(), options)
-    except (IntegrityError, MalformedValueError, MissingTableError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"touchline: {error}") from error
     if options.output:
         result.write.parquet(options.output)

@@ -92,8 +92,10 @@ def newcomers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current teams that history doesn't know, even through an alias."""
     model = conform(spark, input_dir)
     candidates = dimensions.team_candidates(model.raw, model.team_name_overrides, model.settings)
-    current = from_source(candidates, CURRENT).select("team_name").distinct()
-    return lookups.keep_unseen(current, from_source(candidates, HISTORY), "team_name")
+    current, past = (
+        from_source(candidates, tag).select("team_name").distinct() for tag in (CURRENT, HISTORY)
+    )
+    return lookups.keep_unseen(current, past, "team_name")
 
 
 def mens_award_records(spark: SparkSession, input_dir: str) -> DataFrame:

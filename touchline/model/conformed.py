@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, dimensions, facts, matches
 from touchline.model.inputs import RawTables
-from touchline.model.interface import readable
+from touchline.model.interface import Model, readable
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from touchline.model.vocabulary import SIDES
 from touchline.operators.lookups import lookup_roles
@@ -144,11 +145,15 @@ class ConformedModel:
         return crosswalks.current_team_names(self.raw, self.team_name_overrides).drop("listed_name")
 
     def of_current_match(self, match_id: int | None) -> ConformedModel:
-        match = self.raw["cur_matches"].where(F.col("match_id") == match_id)
+        # Match ids are unique, so this broadcasts one row at most.
+        match = F.broadcast(self.raw["cur_matches"].where(F.col("match_id") == match_id))
         return ConformedModel(ChainMap({"cur_matches": match}, self.raw), self.settings)
 
+    def per_team(self, aggregate: Callable[[Model], DataFrame]) -> DataFrame:
+        return aggregate(self)
+
     def conform_events(self, log: DataFrame) -> DataFrame:
-        """Resolve an event log, stored or streaming, against this model."""
+        """Resolve an event log, or one batch of a feed, against this model."""
         return facts.events(
             log, self._current_match_ids, self.team_ids, self._player_ids, self.settings
         )
@@ -175,9 +180,11 @@ class ConformedModel:
         return project(self.raw["cur_matches"], "match_id", **identity)
 
 
-def conform(spark: SparkSession, input_dir: str) -> ConformedModel:
+def conform(
+    spark: SparkSession, input_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> ConformedModel:
     """The model over the input tables in a folder."""
-    return ConformedModel(InputFolder(spark, input_dir))
+    return ConformedModel(InputFolder(spark, input_dir), settings)
 
 
 def _unified(name: str, *parts: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def events(
     player_ids: DataFrame,
     settings: ModelSettings,
 ) -> DataFrame:
-    """The event log, stored or streaming, with every event type kept and minutes as numbers."""
+    """The logged events, with every event type kept and minutes as numbers."""
     timed = log.withColumn("match_minute", settings.read_minute(F.col("minute_text")))
     resolved = _current_rows(timed.drop("minute_text"), match_ids, team_ids)
     return lookup_optional(resolved, player_ids, "player_id").drop("player_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -77,3 +78,9 @@ class Model(Protocol):
 
     def of_current_match(self, match_id: int | None) -> Model:
         """The model without any other current match, by a filter that reaches the fact scans."""
+
+    def per_team(self, aggregate: Callable[[Model], DataFrame]) -> DataFrame:
+        """Run an aggregation of facts that groups by ``team_name`` but never reads the name.
+
+        The model is then free to group by a key, and to name the teams of the result only.
+        """

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
@@ -63,6 +64,13 @@ class ModelSettings:
     merge_former_names: bool = True
     strict: bool = False
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> ModelSettings:
+        return cls(**{**fields, "current_edition": Edition.from_json(fields["current_edition"])})
+
+    def to_json(self) -> dict[str, Any]:
+        return json.loads(json.dumps(asdict(self), default=date.isoformat))
+
     def read_date(self, column: Column) -> Column:
         return (or_fail(parse_date) if self.strict else parse_date)(column)
 

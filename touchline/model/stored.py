@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model.inputs import from_source
-from touchline.model.interface import readable
-from touchline.model.matches import MATCH_COLUMNS, MATCH_KEY, TEAM_ROLES
-from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
+from touchline.model.interface import Model, readable
+from touchline.model.matches import MATCH_COLUMNS, MATCH_KEY
+from touchline.model.settings import ModelSettings
 from touchline.model.star import TABLES
 from touchline.model.vocabulary import CURRENT, SIDES
-from touchline.operators.lookups import lookup_optional, lookup_roles
+from touchline.operators.lookups import lookup_optional
+from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
 
+# The note under which a published model keeps its settings.
+SETTINGS_NOTE = "settings"
+
 
 class StoredModel:
     """A :class:`~touchline.model.interface.Model` over the stored star. It reads no raw table."""
@@ -90,6 +94,11 @@ class StoredModel:
         }
         return StoredModel(narrowed, self.settings)
 
+    def per_team(self, aggregate: Callable[[Model], DataFrame]) -> DataFrame:
+        by_key = aggregate(_TeamsByKey(self._tables, self.settings))
+        named = self._name_teams(by_key.withColumnRenamed("team_name", "team_key"), "team_key")
+        return named.select(*by_key.columns)
+
     @cached_property
     def _match_ids(self) -> DataFrame:
         return self._tables["fact_matches"].select("match_key", *MATCH_KEY, "tournament_id")
@@ -98,15 +107,20 @@ class StoredModel:
     def _named_matches(self) -> DataFrame:
         matches = self._follow(self._tables["fact_matches"], "dim_stage", "stage_name")
         matches = self._follow(matches, "dim_venue", "stadium_name", "city")
-        teams = self._tables["dim_team"].drop("confederation_name").dropDuplicates(["team_key"])
-        return lookup_roles(matches, teams, "team_key", SIDES).withColumnsRenamed(TEAM_ROLES)
+        for side in SIDES:
+            matches = self._name_teams(matches, f"{side}_team_key", f"{side}_team")
+        return matches
+
+    def _name_teams(self, df: DataFrame, key: str, name: str = "team_name") -> DataFrame:
+        teams = self._tables["dim_team"].select("team_key", "team_name")
+        return lookup_optional(df, teams.toDF(key, name), key)
 
     def _follow(self, df: DataFrame, parent: str, *columns: str) -> DataFrame:
         key = TABLES[parent].primary_key
         return lookup_optional(df, self._tables[parent].select(key, *columns), key)
 
     def _with_team(self, name: str) -> DataFrame:
-        return self._follow(self._tables[name], "dim_team", "team_name")
+        return self._name_teams(self._tables[name], "team_key")
 
     def _with_player(self, df: DataFrame) -> DataFrame:
         return self._follow(df, "dim_player", "raw_player_id", "player_name")
@@ -117,18 +131,25 @@ class StoredModel:
         return lookup_optional(rows, matches.select("match_key", *lacking), "match_key")
 
 
-def published_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """All tables of the published model as they are now. A later rebuild doesn't affect them."""
+class _TeamsByKey(StoredModel):
+    """The stored facts with each team's key standing in for its name, which needs no join."""
+
+    def _name_teams(self, df: DataFrame, key: str, name: str = "team_name") -> DataFrame:
+        return df.withColumn(name, F.col(key))
+
+
+def complete_snapshot(warehouse: Warehouse) -> Snapshot:
+    """The published model as it is now, with all its tables. A later rebuild doesn't affect it."""
     snapshot = warehouse.model.snapshot()
     snapshot.require(TABLES, "Rebuild the warehouse first.")
-    return {name: snapshot.read(name) for name in TABLES}
+    return snapshot
 
 
-def published_model(
-    warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
-) -> StoredModel:
-    """The published model of a warehouse, ready for reports."""
-    return StoredModel(published_tables(warehouse), settings)
+def published_model(warehouse: Warehouse) -> StoredModel:
+    """The published model of a warehouse, with the settings that it was built under."""
+    snapshot = complete_snapshot(warehouse)
+    tables = {name: snapshot.read(name) for name in TABLES}
+    return StoredModel(tables, ModelSettings.from_json(snapshot.notes[SETTINGS_NOTE]))
 
 
 def _current_only(matches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.aggregates import count_by
 from touchline.operators.filters import any_null
-from touchline.operators.lookups import Keys, attach, keep_unseen, key_list
+from touchline.operators.lookups import Keys, extend, keep_unseen, key_list
 
 
 def primary_key_violations(df: DataFrame, key: Keys) -> DataFrame:
@@ -46,11 +46,7 @@ def missing_value_counts(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def count_mismatches(parents: DataFrame, children: DataFrame, key: str, expected: int) -> DataFrame:
-    """Parents without exactly ``expected`` children, with ``observed`` and ``expected``."""
-    return (
-        attach(parents.select(key), count_by(children, key, "observed"), key)
-        .fillna(0, "observed")
-        .withColumn("expected", F.lit(expected).cast("bigint"))
-        .where(F.col("observed") != expected)
-    )
+def count_mismatches(expectations: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose ``observed`` number of rows is not the ``expected`` one listed for them."""
+    counted = extend(expectations, key, count_by(rows, key, "observed")).fillna(0, "observed")
+    return counted.where("observed != expected").select(key, "observed", "expected")

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each iteration is written to the shared folder, so plans stay short and a lost executor costs at
-most one iteration. Edges are aggregated first, and hubs are split by the lookup joins.
+most one iteration. Edges are aggregated first, and no hub is left to a single task.
 """
 
 from __future__ import annotations
@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.lookups import attach, lookup_required
+from touchline.operators.aggregates import count_by
+from touchline.operators.lookups import attach, extend, lookup_required
 from touchline.operators.merges import stack
 from touchline.operators.projections import project
-from touchline.sources.scratch import materialize
+from touchline.session import shuffle_partitions
+from touchline.sources.scratch import checkpoint, materialize
+
+EDGES_PER_PIECE = 20_000
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -85,29 +89,45 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     A node without outgoing edges spreads its score evenly, so the scores always add up to 1.
     """
-    nodes = materialize(nodes)
-    node_count = nodes.count()
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-    weights = edges.groupBy("source", "target").agg(F.count("*").alias("weight"))
-    totals = weights.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        project(
-            lookup_required(weights, totals, "source"),
-            "target",
-            node="source",
-            share=damping * F.col("weight") / F.col("total"),
-        )
+    weights = materialize(count_by(edges.withColumnRenamed("source", "node"), ["node", "target"]))
+    outgoing = weights.groupBy("node").agg(
+        F.sum("row_count").alias("total"), F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces")
     )
-    nothing_received = nodes.withColumn("received", F.lit(0.0))
-    passed_on = F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("received")
-    in_total = F.sum("received").alias("received")
-
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        passed = lookup_required(shares, scores, "node").select(*passed_on)
-        received = materialize(passed.union(nothing_received).groupBy("node").agg(in_total))
-        # All that did not travel along an edge is the even share of teleports and dead ends.
-        even_share = (1 - received.agg(in_total).first().received) / node_count
-        scores = project(received, "node", score=F.col("received") + even_share)
-    return scores
+    nodes = materialize(extend(nodes, "node", outgoing))
+    node_count = nodes.count()
+    scores = nodes.withColumn("score", F.try_divide(F.lit(1), F.lit(node_count)))
+    nothing_received = project(nodes, "node", "pieces", received=F.lit(0.0))
+    piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    passed_on = damping * F.col("share") * F.col("score")
+    received_in_all = F.sum("received").alias("received")
+
+    shares = _shares_by_piece(weights, nodes).persist()
+    try:
+        for _ in range(iterations if node_count else 0):
+            offers = project(scores, "node", "score", piece=piece).hint("shuffle_hash")
+            offered = shares.join(offers, ["node", "piece"])
+            passed = project(offered, node="target", received=passed_on)
+            per_node = stack([passed, nothing_received]).groupBy("node")
+            received = checkpoint(per_node.agg(received_in_all, F.max("pieces").alias("pieces")))
+            # All that did not travel along an edge is the even share of teleports and dead ends.
+            even_share = (1 - received.agg(received_in_all).first().received) / node_count
+            scores = received.withColumn("score", F.col("received") + even_share)
+    finally:
+        shares.unpersist()
+    return scores.select("node", "score")
+
+
+def _shares_by_piece(weights: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge's share of its source's weight, partitioned once for all iterations.
+
+    A hub's edges are cut into pieces, so that they don't all land in one partition.
+    """
+    spark = weights.sparkSession
+    wanted = max(weights.count() // EDGES_PER_PIECE, spark.sparkContext.defaultParallelism)
+    return project(
+        lookup_required(weights, nodes, "node"),
+        "node",
+        "target",
+        piece=F.pmod(F.xxhash64("target"), F.col("pieces")),
+        share=F.col("row_count") / F.col("total"),
+    ).repartition(min(wanted, shuffle_partitions(spark)), "node", "piece")

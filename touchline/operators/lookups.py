@@ -1,8 +1,8 @@
 """Joins that look values up in a table with one row per key.
 
 Every dimension here grows with the data, and one key may hold a large share of the rows that
-look it up. :func:`lookup_side` therefore decides per join between a broadcast and a shuffle in
-which adaptive execution can split the hot key.
+look it up. Each join therefore decides between a broadcast, after checking the dimension's size,
+and a shuffle in which adaptive execution can split the hot key.
 """
 
 from __future__ import annotations
@@ -37,24 +37,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= threshold
 
 
-def lookup_side(dimension: DataFrame) -> DataFrame:
-    """Prepare a table with one row per key to be the right side of a join.
-
-    A small one is broadcast. A large one is shuffled, and Spark splits a hot key only if both
-    sides come straight from a shuffle. The ``coalesce`` merges nothing: it hides any earlier
-    partitioning by the key, which would otherwise tie the hot key to one task.
-    """
-    if fits_broadcast(dimension):
-        return F.broadcast(dimension)
-    return dimension.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)
-
-
 def lookup_required(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
     """Add the columns of a dimension that is unique on ``on``; rows without a match drop out.
 
     A key with a null part matches nothing.
     """
-    return df.join(lookup_side(dimension), key_list(on))
+    return _join(df, dimension, on, "inner")
 
 
 def attach(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
@@ -63,7 +51,7 @@ def attach(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
     If the dimension is an aggregate on that key, Catalyst can see that the row count stays the
     same, and drops the join from queries that use none of the added columns.
     """
-    return df.join(lookup_side(dimension), key_list(on), "left")
+    return _join(df, dimension, on, "left")
 
 
 def lookup_optional(df: DataFrame, entries: DataFrame, on: Keys) -> DataFrame:
@@ -73,24 +61,32 @@ def lookup_optional(df: DataFrame, entries: DataFrame, on: Keys) -> DataFrame:
 
 def lookup_roles(df: DataFrame, dimension: DataFrame, on: str, roles: Sequence[str]) -> DataFrame:
     """:func:`attach` a dimension once per role, on ``<role>_<on>`` and with that prefix."""
-    prepared = lookup_side(dimension)
     for role in roles:
-        prefixed = prepared.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        df = df.join(prefixed, f"{role}_{on}", "left")
+        prefixed = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
+        df = attach(df, prefixed, f"{role}_{on}")
+    return df
+
+
+def extend(df: DataFrame, on: Keys, *extensions: DataFrame) -> DataFrame:
+    """Add the columns of tables that, like ``df`` itself, have one row per key; null if none.
+
+    No key can be hot here, so the joins are free to reuse either side's partitioning.
+    """
+    for extension in extensions:
+        df = df.join(extension, key_list(on), "left")
     return df
 
 
 def keep_known(df: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in ``members``."""
-    keys = key_list(on)
-    return df.join(lookup_side(members.select(*keys)), keys, "left_semi").select(*df.columns)
+    """The rows whose key occurs in ``members``, which should not repeat a key heavily."""
+    return _join(df, members.select(*key_list(on)), on, "left_semi").select(*df.columns)
 
 
 def keep_unseen(df: DataFrame, members: DataFrame, on: Keys) -> DataFrame:
-    """The rows with a complete key that does not occur in ``members``."""
+    """The rows with a complete key that :func:`keep_known` leaves out."""
     keys = key_list(on)
     complete = df.where(~any_null(keys))
-    return complete.join(lookup_side(members.select(*keys)), keys, "left_anti").select(*df.columns)
+    return _join(complete, members.select(*keys), on, "left_anti").select(*df.columns)
 
 
 def resolve_aliases(
@@ -106,3 +102,18 @@ def resolve_aliases(
     )
     resolved = attach(df, mapping, column).select(*df.columns, "_canonical")
     return resolved.withColumn(into or column, F.coalesce("_canonical", column)).drop("_canonical")
+
+
+def _join(df: DataFrame, dimension: DataFrame, on: Keys, how: str) -> DataFrame:
+    if fits_broadcast(dimension):
+        return df.join(F.broadcast(dimension), key_list(on), how)
+    return _unpartitioned(df.join(_unpartitioned(dimension), key_list(on), how))
+
+
+def _unpartitioned(df: DataFrame) -> DataFrame:
+    """Hide how ``df`` is partitioned from the planner, without moving or merging anything.
+
+    Spark splits a hot join key only if both sides come straight from a shuffle and no later step
+    counts on each key being in one task.
+    """
+    return df.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)

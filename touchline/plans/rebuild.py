@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.model import integrity, star
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
-from touchline.model.stored import published_model
+from touchline.model.stored import SETTINGS_NOTE, published_model
 from touchline.operators.merges import stack_tagged
 from touchline.plans import landing, transforms
 from touchline.quality.acceptance import acceptance_checks
@@ -33,7 +33,7 @@ def build_unpublished(
 
     An unfinished rebuild is taken up where it stopped, unless its inputs or settings have changed.
     """
-    started_on = {"inputs": source.fingerprints(), "settings": repr(settings)}
+    started_on = {"inputs": source.fingerprints(), "settings": settings.to_json()}
     progress = warehouse.rebuild.snapshot()
     if progress.notes.get(_STARTED_ON) == started_on:
         log.info("Resuming a rebuild that has stored %d tables", len(progress.tables))
@@ -63,7 +63,7 @@ def rebuild_warehouse(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     built = build_unpublished(InputFolder(spark, input_dir), warehouse, settings)
-    model = warehouse.model.snapshot().commit(built.tables)
+    model = warehouse.model.snapshot().commit(built.tables, {SETTINGS_NOTE: settings.to_json()})
     built.commit({}, {_STARTED_ON: None}, withdraw=built.tables)
 
     counts = {
@@ -92,5 +92,4 @@ def verify_warehouse(
 ) -> DataFrame:
     """Run all acceptance checks on the published model. A given warehouse is only read."""
     warehouse = transforms.open_warehouse(spark, input_dir, warehouse_dir, settings)
-    model = published_model(warehouse, settings)
-    return acceptance_checks(model, InputFolder(spark, input_dir))
+    return acceptance_checks(published_model(warehouse), InputFolder(spark, input_dir))

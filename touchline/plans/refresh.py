@@ -73,7 +73,7 @@ def refresh_report(
     The input folder is read only to build a model when no warehouse is given.
     """
     warehouse = open_warehouse(spark, input_dir, warehouse_dir, settings)
-    written = write_data_sets(published_model(warehouse, settings), warehouse.reports)
+    written = write_data_sets(published_model(warehouse), warehouse.reports)
     counts = {
         name: written.read(name).agg(
             F.lit(page).alias("page_number"), F.count("*").alias("row_count")

@@ -14,6 +14,7 @@ from touchline.model.draft import Draft
 from touchline.model.inputs import CSV_INPUTS, RawTables, manual_awards_table
 from touchline.model.layers import WRITERS
 from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
+from touchline.model.stored import SETTINGS_NOTE
 from touchline.model.vocabulary import CURRENT, HISTORY
 from touchline.operators.aggregates import count_by, count_tables
 from touchline.operators.filters import any_null
@@ -62,13 +63,14 @@ def publish_layer(
     staged = stage_layer(layer, raw, base, settings)
     later = [name for name in base.tables if star.TABLES[name].layer > layer]
     relied_on = {parent for name in later for parent in star.TABLES[name].parents.values()}
+    notes = {SETTINGS_NOTE: settings.to_json()}
     if all(
         integrity.keys_survive(name, base.read(name), warehouse.model.open(staged[name]))
         for name in relied_on & staged.keys()
     ):
-        return base.commit(staged)
+        return base.commit(staged, notes)
     log.warning("Keys have changed, so these tables must be rebuilt: %s", ", ".join(later))
-    return base.commit(staged, withdraw=later)
+    return base.commit(staged, notes, withdraw=later)
 
 
 def build_core_star(

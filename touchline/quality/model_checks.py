@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from touchline.model.conformed import ConformedModel
 from touchline.model.facts import is_shootout_goal
 from touchline.model.interface import Model
-from touchline.model.matches import MATCH_KEY, one_row_per_side, own
+from touchline.model.matches import MATCH_KEY, one_row_per_side, own, sides
 from touchline.operators.aggregates import count_by
 from touchline.operators.constraints import count_mismatches
-from touchline.operators.lookups import attach, keep_known, keep_unseen
+from touchline.operators.lookups import extend, keep_known, keep_unseen
 from touchline.operators.merges import stack, stack_tagged
 from touchline.operators.projections import project
 
@@ -37,15 +37,28 @@ def unresolved_sides(model: ConformedModel) -> DataFrame:
 
 def unexpected_counts(model: Model, squad_size: int = SQUAD_SIZE) -> DataFrame:
     """Squads of the wrong size, and matches without exactly one report per team."""
-    squads = count_mismatches(model.dim_team_attributes, model.dim_player, "team_name", squad_size)
-    reports = count_mismatches(
-        model.fact_match_detail, model.fact_team_stats, "match_id", REPORTS_PER_MATCH
-    )
+
+    def mismatches(subjects: DataFrame, rows: DataFrame, key: str, expected: int) -> DataFrame:
+        expectations = project(subjects, key, expected=F.lit(expected).cast("bigint"))
+        subject = F.col(key).cast("string").alias("subject")
+        return count_mismatches(expectations, rows, key).select(subject, "observed", "expected")
+
     found = {
-        "squad_size": squads.withColumn("subject", F.col("team_name")),
-        "stats_per_match": reports.withColumn("subject", F.col("match_id").cast("string")),
+        "squad_size": mismatches(
+            model.dim_team_attributes, model.dim_player, "team_name", squad_size
+        ),
+        "stats_per_match": mismatches(
+            model.fact_match_detail, model.fact_team_stats, "match_id", REPORTS_PER_MATCH
+        ),
     }
-    return stack_tagged(found, "check_name").select("check_name", "subject", "observed", "expected")
+    return stack_tagged(found, "check_name")
+
+
+def edition_size_mismatches(model: Model) -> DataFrame:
+    """Editions whose matches show more or fewer known teams than the edition declares."""
+    took_part = sides(model.fact_matches).select("tournament_id", "team_name").dropna().distinct()
+    declared = project(model.dim_tournament, "tournament_id", expected="count_teams")
+    return count_mismatches(declared, took_part, "tournament_id")
 
 
 def retired_names(model: Model) -> DataFrame:
@@ -80,7 +93,7 @@ def goal_discrepancies(model: Model) -> DataFrame:
         model.fact_matches, *MATCH_KEY, score_goals=F.col("home_score") + F.col("away_score")
     )
     return (
-        attach(scores, logged, MATCH_KEY)
+        extend(scores, MATCH_KEY, logged)
         .fillna(0, "logged_goals")
         .withColumn("difference", F.col("logged_goals") - F.col("score_goals"))
         .where(F.col("difference") != 0)

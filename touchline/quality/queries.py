@@ -40,6 +40,11 @@ def check_expected_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return model_checks.unexpected_counts(conform(spark, input_dir))
 
 
+def check_edition_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Editions whose matches don't show the number of teams that they declare."""
+    return model_checks.edition_size_mismatches(conform(spark, input_dir))
+
+
 def check_canonical_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """Retired names that the model still has, and canonical names that it lacks."""
     return model_checks.name_problems(conform(spark, input_dir))

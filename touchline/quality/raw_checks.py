@@ -99,16 +99,18 @@ def missing_values(raw: RawTables) -> DataFrame:
 
 def dangling_ids(raw: RawTables) -> DataFrame:
     """Ids that point at nothing, with the number of rows that hold each."""
-    parents = {
+    lists = {
         "editions": (raw["hist_tournaments"], "tournament_id"),
         "past_matches": (raw["hist_matches"], "match_id"),
         "matches": (raw["cur_matches"], "match_id"),
-        "teams": (raw["team_lists"].where(F.col("source_tag") == CURRENT), "team_id"),
+        "teams": (inputs.from_source(raw["team_lists"], CURRENT), "team_id"),
         "players": (raw["cur_players"], "player_id"),
         "stages": (inputs.short_list(raw, STAGE_LIST), "entry_id"),
         "venues": (inputs.short_list(raw, VENUE_LIST), "entry_id"),
         "referees": (inputs.short_list(raw, REFEREE_LIST), "entry_id"),
     }
+    # Raw parents may repeat, and a join cannot split a hot key on the parent's side.
+    parents = {name: (rows.select(key).distinct(), key) for name, (rows, key) in lists.items()}
     return stack(
         project(
             constraints.foreign_key_violations(raw[table], column, *parents[parent]),

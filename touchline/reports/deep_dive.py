@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.model.dimensions import VENUE_KEY
 from touchline.model.interface import Model
 from touchline.operators.filters import any_null
-from touchline.operators.lookups import attach
+from touchline.operators.lookups import extend
 from touchline.operators.merges import stack
 from touchline.operators.ordering import ascending, number_rows, top_rows
 from touchline.operators.projections import project
@@ -55,7 +55,7 @@ def referees_by_cards(model: Model) -> DataFrame:
 
 def venue_details(model: Model) -> DataFrame:
     """Each current venue with its country, capacity, elevation and coordinates."""
-    return attach(model.dim_venue_attributes, model.dim_venue, VENUE_KEY).select(
+    return extend(model.dim_venue_attributes, VENUE_KEY, model.dim_venue).select(
         *VENUE_KEY, "country", "capacity", "elevation_meters", "latitude", "longitude"
     )
 

@@ -31,7 +31,9 @@ def cards_by_source(model: Model) -> DataFrame:
 def cards_by_team(model: Model) -> DataFrame:
     """Each booked team's own cards, with one column per type."""
     columns = {**_CARD_TYPES, "untyped_cards": None}
-    counts = pivot_counts(model.fact_bookings, "team_name", "card_type", columns)
+    counts = model.per_team(
+        lambda source: pivot_counts(source.fact_bookings, "team_name", "card_type", columns)
+    )
     return counts.withColumn("total_cards", sum(F.col(name) for name in columns))
 
 

@@ -29,7 +29,7 @@ from touchline.model.vocabulary import (
 )
 from touchline.operators.aggregates import drill_across
 from touchline.operators.filters import all_of
-from touchline.operators.lookups import Keys, attach, keep_known, key_list
+from touchline.operators.lookups import Keys, attach, extend, keep_known, key_list
 
 Filters = Mapping[str, Collection]
 
@@ -101,6 +101,7 @@ CARDS = ("yellow_cards", "second_yellow_cards", "red_cards")
 
 _TEAM_ATTRIBUTES = {"team_name", "confederation_name"}
 _EDITION_ATTRIBUTES = {"edition_year", "host_country"}
+_NEEDS_TEAM_NAMES = _TEAM_ATTRIBUTES | {"opponent_name", "home_team", "away_team"}
 _DIFFERS_BY_SIDE = _TEAM_ATTRIBUTES | {
     "side", "opponent_name", "goals_for", "goals_against", "outcome"
 }
@@ -120,7 +121,7 @@ def evaluate(
         measure = MEASURES[name]
         formulas.setdefault(measure.fact, []).append(F.expr(measure.formula).alias(name))
     aggregates = [
-        _rows_in_context(model, fact, groups, filters or {}).groupBy(*groups).agg(*columns)
+        _aggregate_fact(model, fact, columns, groups, filters or {})
         for fact, columns in formulas.items()
     ]
     return _zero_missing_counts(drill_across(aggregates, groups), names).select(*groups, *names)
@@ -130,7 +131,7 @@ def evaluate_for_each(
     members: DataFrame, key: str, model: Model, names: Sequence[str]
 ) -> DataFrame:
     """Add the named measures to every row of a dimension, also where no fact has the member."""
-    return _zero_missing_counts(attach(members, evaluate(model, names, key), key), names)
+    return _zero_missing_counts(extend(members, key, evaluate(model, names, key)), names)
 
 
 def counts_by_edition(
@@ -162,6 +163,19 @@ def with_attributes(model: Model, rows: DataFrame, wanted: Collection[str]) -> D
     return rows
 
 
+def _aggregate_fact(
+    model: Model, fact: str, formulas: list[Column], groups: list[str], filters: Filters
+) -> DataFrame:
+    def aggregate(source: Model) -> DataFrame:
+        return _rows_in_context(source, fact, groups, filters).groupBy(*groups).agg(*formulas)
+
+    other_uses = ({*groups} - {"team_name"}) | {*filters}
+    # Titles are tied to a team by its name, and every other fact by its key.
+    if "team_name" in groups and not other_uses & _NEEDS_TEAM_NAMES and fact != "titles":
+        return model.per_team(aggregate)
+    return aggregate(model)
+
+
 def _rows_in_context(model: Model, fact: str, groups: list[str], filters: Filters) -> DataFrame:
     rows = with_attributes(model, _FACTS[fact](model), [*groups, *filters])
     if filters:

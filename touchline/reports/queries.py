@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model.conformed import conform
-from touchline.model.settings import CURRENT_EDITION
+from touchline.model.settings import CURRENT_EDITION, ModelSettings
 from touchline.operators.aggregates import count_tables
 from touchline.reports import (
     deep_dive,
@@ -52,6 +52,11 @@ def team_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return teams.summary(conform(spark, input_dir))
 
 
+def team_summary_unmerged(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every team's record if former names keep their matches and pass on only their titles."""
+    return teams.summary(conform(spark, input_dir, ModelSettings(merge_former_names=False)))
+
+
 def team_result_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every team's shares of wins, draws and losses."""
     return teams.result_split(conform(spark, input_dir))

@@ -10,7 +10,7 @@ from touchline.model.interface import Model
 from touchline.model.matches import MATCH_KEY
 from touchline.model.vocabulary import AWAY, HOME, SIDES
 from touchline.operators.aggregates import pivot_counts
-from touchline.operators.lookups import attach, keep_known, lookup_roles
+from touchline.operators.lookups import extend, keep_known, lookup_roles
 from touchline.operators.merges import stack_tagged
 from touchline.operators.projections import project
 
@@ -37,7 +37,7 @@ def matches_of_teams(model: Model, teams: DataFrame) -> DataFrame:
     counts = pivot_counts(theirs, MATCH_KEY, "kind", {kind: kind for kind in incidents})
     pairings = model.fact_matches.select(*MATCH_KEY, "home_team", "away_team")
     played = matches_involving(pairings, teams)
-    return attach(played, counts, MATCH_KEY).fillna(0, list(incidents))
+    return extend(played, MATCH_KEY, counts).fillna(0, list(incidents))
 
 
 def facts_of_editions(model: Model, editions: DataFrame) -> dict[str, DataFrame]:

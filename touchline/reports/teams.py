@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.model.interface import Model
 from touchline.model.vocabulary import DRAW, LOSS, WIN
 from touchline.operators.aggregates import count_by, unpivot_shares
-from touchline.operators.lookups import attach, lookup_required
+from touchline.operators.lookups import extend, lookup_required
 from touchline.reports.measures import RECORD, evaluate_for_each, titles
 
 
@@ -45,5 +45,5 @@ def profile(model: Model) -> DataFrame:
         F.avg("caps").alias("avg_caps"),
     )
     current = attributes.select(F.lit(True).alias("in_current"), "*")
-    teams = attach(attach(model.dim_team, current, "team_name"), squads, "team_name")
+    teams = extend(model.dim_team, "team_name", current, squads)
     return teams.fillna({"in_current": False, "squad_size": 0})

@@ -41,6 +41,8 @@ class Location:
 
     def fingerprint(self) -> str:
         """A digest that changes when the file, or the set of files in the folder, is rewritten."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         summary = self._filesystem.getContentSummary(self._hadoop_path)
         modified = self._filesystem.getFileStatus(self._hadoop_path).getModificationTime()
         state = (self.path, summary.getFileCount(), summary.getLength(), modified)

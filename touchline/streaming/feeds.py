@@ -137,7 +137,8 @@ def _new_pairs(arrivals: Arrivals) -> DataFrame:
     A time slot is part of the join key, and a goal is offered to each slot that its assists can
     fall into. A busy match therefore never compares all its goals with all its assists.
     """
-    partners = keep_known(arrivals.earlier, arrivals.new, TEAM_IN_MATCH).distinct()
+    active = arrivals.new.select(*TEAM_IN_MATCH).distinct()
+    partners = keep_known(arrivals.earlier, active, TEAM_IN_MATCH).distinct()
     events = stack([
         with_constants(arrivals.new, {"is_new": True}),
         with_constants(partners, {"is_new": False}),

@@ -42,11 +42,12 @@ def run_stream(stream: DataFrame, store: TableStore, write: BatchWriter, pace: P
     The batch number is part of that commit, so a batch that Spark replays after a stop is known
     and not applied again.
     """
+    snapshot = store.snapshot()
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot = store.snapshot()
+        nonlocal snapshot
         if batch_id > snapshot.notes.get(_LAST_BATCH, -1):
-            snapshot.commit(write(batch, batch_id, snapshot), {_LAST_BATCH: batch_id})
+            snapshot = snapshot.commit(write(batch, batch_id, snapshot), {_LAST_BATCH: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -59,7 +60,7 @@ def run_stream(stream: DataFrame, store: TableStore, write: BatchWriter, pace: P
         query.awaitTermination()
     finally:
         query.stop()
-    if not (snapshot := store.snapshot()).tables:
+    if not snapshot.tables:
         # Nothing has arrived yet. Readers get empty tables rather than none.
         snapshot.commit(write(inline_rows(store.spark, [], stream.schema.toDDL()), -1, snapshot))
 
