@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_rows
 from touchline import cli
-from touchline.model.settings import Edition, ModelSettings
+from touchline.model.settings import SETTINGS_FILE, ModelSettings
 from touchline.model.stored import published_model
 from touchline.plans.intake import audit_inputs
 from touchline.sources.warehouse import Warehouse
@@ -25,10 +25,11 @@ FILES = {
         "bookings": "match_id,team_name,yellow_card\nM1,Cora,1\n",
         "managers": 'family_name,notes\nSchon,"two\nlines"\n',
         "qualified_teams": None,
+        "groups": "",
     },
     "current": {
         "teams": "team_id,team_name,confederation,code\n1,Aland,N,ALA\n2,Jorda,S,JOR\n",
-        "venues": "venue_id,stadium_name,city,capacity\n1,Arena,Port,500\n",
+        "venues": 'venue_id,stadium_name,city,capacity\n1,"The\nArena",Port,500\n',
         "tournament_stages": "stage_id,stage_name,is_knockout\n1,Final,True\n",
         "referees": "referee_id,name,avg_cards_per_game\n1,Ria Tell,3.5\n",
         "matches": (
@@ -62,32 +63,33 @@ def write_manifest(folder):
         for table, text in tables.items():
             if text is not None:
                 (folder / source / f"{table}.csv").write_text(text)
-    manifest["current"]["renames"] = {"code": "team_code"}
+    manifest["current"] |= {"renames": {"code": "team_code"}, "multi_line": True}
     (folder / "manifest.json").write_text(json.dumps(manifest))
     return str(folder / "manifest.json")
 
 
 def test_csv_files_become_a_report(spark, tmp_path, capsys):
-    inputs, folder, edition = (str(tmp_path / name) for name in ("in", "warehouse", "edition.json"))
-    (tmp_path / "edition.json").write_text(json.dumps(EDITION))
+    inputs, folder = str(tmp_path / "inputs"), str(tmp_path / "warehouse")
     cli.main(["import_files", "--manifest", write_manifest(tmp_path), "--input", inputs])
     sizes = {row.table_name: row[1:] for row in audit_inputs(spark, inputs).collect()}
-    assert (sizes["team_lists"], sizes["source_files"]) == ((4, 10), (3, 4))
+    assert (sizes["team_lists"], sizes["source_files"]) == ((4, 10), (4, 4))
+    settings = json.dumps({"current_edition": EDITION, "strict": True})
+    (tmp_path / "inputs" / SETTINGS_FILE).write_text(settings)
     folders = ["--input", inputs, "--warehouse", folder]
-    cli.main(["rebuild_warehouse", *folders, "--edition", edition, "--strict"])
+    cli.main(["rebuild_warehouse", *folders])
     cli.main(["refresh_report", *folders])
 
     warehouse = Warehouse(spark, folder)
-    built_under = ModelSettings(Edition.from_json(EDITION), strict=True)
-    assert published_model(warehouse).settings == built_under
+    assert published_model(warehouse).settings == ModelSettings.from_json(settings)
     records = [("Aland", 2, 1, 1, 0, 1), ("Cora", 1, 0, 0, 1, 0), ("Jorda", 1, 0, 1, 0, 1)]
     assert_rows(warehouse.reports.read("team_summary"), records)
     assert_rows(warehouse.reports.read("goals_by_year"), [(1974, 1), (2030, 1)])
     assert_rows(warehouse.reports.read("top_shootout_teams"), [("Aland", 1, 1), ("Jorda", 2, 1)])
     assert_rows(warehouse.reports.read("match_timeline"), [(1, 1, 93, "Goal", "Aland", "Kai Hav")])
+    assert warehouse.reports.read("venue_details").first().stadium_name == "The\nArena"
     assert_rows(warehouse.raw.read("raw_history_managers"), [("Schon", "two\nlines")])
     skipped = warehouse.raw.read("file_log").where("status = 'skipped'").select("raw_table")
-    assert_rows(skipped, [("qualified_teams",)])
+    assert_rows(skipped, [("qualified_teams",), ("groups",)])
 
     capsys.readouterr()
     sql = "SELECT team_code FROM dim_team_attributes"
@@ -104,3 +106,9 @@ def test_a_query_takes_options_and_writes_its_result(spark, golden_dir, tmp_path
 def test_a_job_run_out_of_order_ends_with_a_plain_message(spark, golden_dir, tmp_path):
     with pytest.raises(SystemExit, match="Build the earlier layers first"):
         cli.main(["build_awards_bookings", "--input", golden_dir, "--warehouse", str(tmp_path)])
+
+
+def test_settings_survive_json_and_default_what_it_leaves_out():
+    settings = ModelSettings(merge_former_names=False)
+    assert ModelSettings.from_json(settings.to_json()) == settings
+    assert ModelSettings.from_json('{"merge_former_names": false}') == settings

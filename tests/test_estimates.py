@@ -9,8 +9,16 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, data_folder, run_sql, session_settings
-from touchline.analytics import queries
+from tests.datasets import golden_tables
+from tests.support import (
+    assert_rows,
+    data_folder,
+    run_sql,
+    session_settings,
+    write_inputs,
+    write_part,
+)
+from touchline.analytics import queries, sketches
 from touchline.analytics.predictions import STYLE_FEATURES
 from touchline.sources.raw import SCHEMAS
 
@@ -80,6 +88,15 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, input_dir):
         assert 100 * (values <= row.estimate).mean() >= row.pct - 1
 
 
+def test_quantiles_put_nan_above_all_numbers(spark, tmp_path):
+    inputs = write_inputs(tmp_path, **golden_tables() | {"cur_team_stats": []})
+    for values in ([1.0, math.nan], [2.0, 3.0, math.nan], [math.nan], [4.0, 5.0, 6.0, 7.0]):
+        reports = [{"match_id": 1, "team_id": 1, "possession_pct": value} for value in values]
+        write_part(tmp_path, "cur_team_stats", reports)
+    estimates = queries.approx_stat_quantiles(spark, inputs).select("pct", "estimate")
+    assert_rows(estimates, [(10, 1.0), (50, 5.0), (90, math.nan), (99, math.nan)])
+
+
 def test_frequent_players_are_all_found(spark, input_dir):
     exact = dict(
         run_sql(
@@ -96,6 +113,15 @@ def test_frequent_players_are_all_found(spark, input_dir):
         assert abs(row.estimated_events - exact[row.player_id]) <= 0.0005 * total
 
 
+def test_frequent_players_are_found_among_more_ids_than_a_sketch_holds(spark):
+    skewed = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 999 = 1 THEN -2 WHEN id % 2499 = 2 THEN -3"
+    events = spark.range(600_000, numPartitions=5).selectExpr(f"{skewed} ELSE id END AS player_id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = {row[0]: row[1] for row in sketches.frequent_players(events).collect()}
+    assert found == pytest.approx({-1: 200_000, -2: 601}, abs=300)
+    assert sketches.frequent_players(events.where("id < 0")).collect() == []
+
+
 def test_match_predictions_beat_the_training_shares(spark, medium_dir):
     matches = run_sql(
         medium_dir,

@@ -8,7 +8,6 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import assert_rows
 from touchline.model import dimensions, queries
 from touchline.model.conformed import conform
-from touchline.model.settings import ModelSettings
 from touchline.quality import queries as quality
 from touchline.quality.quarantine import MalformedValueError
 from touchline.reports import discipline, match_explorer, overview, teams
@@ -23,7 +22,7 @@ def merged(spark, golden_dir):
 
 @pytest.fixture(scope="module")
 def unmerged(spark, golden_dir):
-    return conform(spark, golden_dir, ModelSettings(merge_former_names=False))
+    return conform(spark, golden_dir, merge_former_names=False)
 
 
 def test_former_names_pass_their_record_on(merged):
@@ -103,10 +102,9 @@ def test_null_and_conflicting_confederation_ids_are_reported(spark, golden_dir,
 
 
 def test_a_strict_model_fails_on_a_malformed_value_only(spark, golden_dir, hostile_dir):
-    strict = ModelSettings(strict=True)
-    assert len(conform(spark, golden_dir, strict).fact_events.collect()) == 8
+    assert len(conform(spark, golden_dir, strict=True).fact_events.collect()) == 8
     with pytest.raises(SparkRuntimeException, match="Malformed value"):
-        conform(spark, hostile_dir, strict).fact_events.collect()
+        conform(spark, hostile_dir, strict=True).fact_events.collect()
 
 
 def test_dropped_rows_are_quarantined_whole(spark, golden_dir, tmp_path):

@@ -23,7 +23,7 @@ from touchline.sources.filesystem import Location
 from touchline.sources.literals import inline_rows
 from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import feeds, files, runner
+from touchline.streaming import feeds, files, tables
 from touchline.streaming.ledger import EventLedger
 from touchline.streaming.runner import Pace
 
@@ -48,9 +48,9 @@ def test_one_batch_gives_the_batch_answer(spark, sample_dir, job):
 @pytest.mark.parametrize("job", JOBS)
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, job):
     feed, spec = JOBS[job]
-    tables = hostile_tables(seed=2)
-    rows = tables[feed]
-    inputs = write_inputs(tmp_path / "inputs", **tables | {feed: rows[0::3]})
+    hostile = hostile_tables(seed=2)
+    rows = hostile[feed]
+    inputs = write_inputs(tmp_path / "inputs", **hostile | {feed: rows[0::3]})
     for offset in (1, 2):
         write_part(tmp_path / "inputs", feed, rows[offset::3])
 
@@ -65,7 +65,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
         return committed
 
     monkeypatch.setattr(Snapshot, "commit", commit_unreliably)
-    monkeypatch.setattr(runner, "MAX_UNMERGED_PIECES", 3)
+    monkeypatch.setattr(tables, "MAX_UNMERGED_PIECES", 3)
     # The test events fall into the hour that this zone skips when its clocks go forward.
     zone = {"spark.sql.session.timeZone": "America/New_York"}
     with session_settings(spark, zone | {"spark.sql.shuffle.partitions": "2"}):
@@ -98,7 +98,8 @@ def test_a_running_job_takes_in_a_file_however_old_it_is(spark, tmp_path):
     (tmp_path / "cur_events.parquet").mkdir()
     with ActionPool(spark) as pool:
         pace = Pace(interval="100 milliseconds")
-        job = pool.submit(feeds.stream_hourly_events, spark, str(tmp_path), pace=pace)
+        folder = str(tmp_path / "warehouse")
+        job = pool.submit(feeds.stream_hourly_events, spark, str(tmp_path), folder, pace)
         while not (spark.streams.active or job.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
@@ -108,6 +109,8 @@ def test_a_running_job_takes_in_a_file_however_old_it_is(spark, tmp_path):
                 query.processAllAvailable()
                 # The first call may have been answered by a look that began before the delivery.
                 query.processAllAvailable()
+                live = tables.read_live_table(spark, folder, "hourly_events")
+                assert_rows(live.select("event_count"), [(event_id,)])
         finally:
             query.stop()
     assert_rows(job.result().select("event_count"), [(2,)])

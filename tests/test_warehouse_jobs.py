@@ -15,7 +15,6 @@ from touchline.model.stored import published_model
 from touchline.plans import export, rebuild, refresh, transforms
 from touchline.reports import match_explorer, measures
 from touchline.sources.database import Database
-from touchline.sources.raw import InputFolder
 from touchline.sources.store import MissingTableError
 from touchline.sources.warehouse import Warehouse
 
@@ -181,7 +180,7 @@ def test_a_model_is_published_whole_valid_and_consistent_or_not_at_all(
 
 def test_a_stopped_rebuild_starts_over_on_other_inputs(spark, golden_dir, empty_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    rebuild.build_unpublished(InputFolder(spark, golden_dir), warehouse, through_layer=star.CORE)
+    rebuild.build_unpublished(golden_dir, warehouse, through_layer=star.CORE)
     summary = rebuild.rebuild_warehouse(spark, empty_dir, str(tmp_path))
     counts = {row.table_name: row.row_count for row in summary.collect()}
     assert counts["fact_matches"] == counts["dim_team"] == 0

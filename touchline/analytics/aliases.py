@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from touchline.functions.text import ascii_lower
 from touchline.model import dimensions
 from touchline.model.inputs import RawTables
-from touchline.model.settings import DEFAULT_SETTINGS
 from touchline.model.vocabulary import HISTORY
 from touchline.operators.graph import follow_chains
 from touchline.operators.lookups import attach
@@ -31,7 +30,7 @@ def suggested_aliases(raw: RawTables, max_distance: int = 2) -> DataFrame:
     A suggestion points to a missed spelling; none points to a real newcomer.
     """
     names = materialize(
-        dimensions.team_candidates(raw, raw["team_aliases"], DEFAULT_SETTINGS)
+        dimensions.team_candidates(raw)
         .groupBy("team_name")
         .agg(F.bool_or(F.col("source_tag") == HISTORY).alias("is_past"))
         .withColumn("folded", ascii_lower(F.col("team_name")))

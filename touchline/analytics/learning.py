@@ -23,7 +23,9 @@ DECIMALS = 8
 RIDGE_PENALTY = 1e-3
 # No class is ever given less than this, so a surprise never has infinite loss.
 MIN_PROBABILITY = 1e-6
+# The layout of points for clustering goes by the data alone, so any cluster gives the same result.
 POINTS_PER_TASK = 250_000
+MIN_TASKS = 8
 # k-means can settle in a poor optimum, so the best of several seeds is kept.
 CLUSTERING_ATTEMPTS = 3
 
@@ -82,9 +84,10 @@ def fit_clusters(points: DataFrame, features: Sequence[str], key: str, k: int) -
 
     Seeding depends on how the points are laid out, so they are laid out by their unique ``key``.
     """
-    tasks = math.ceil(points.count() / POINTS_PER_TASK)
-    if not tasks:
+    point_count = points.count()
+    if not point_count:
         return F.lit(0)
+    tasks = max(math.ceil(point_count / POINTS_PER_TASK), MIN_TASKS)
     inputs = standardized(points, features)
     laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     vectors = project(laid_out, features=_vector(inputs))

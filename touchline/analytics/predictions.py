@@ -12,7 +12,6 @@ from touchline.functions.parsing import parse_date
 from touchline.model.inputs import RawTables
 from touchline.model.interface import Model
 from touchline.model.matches import one_row_per_side, own, sides
-from touchline.model.settings import KNOCKOUT_START
 from touchline.model.vocabulary import MATCH_STATISTICS, SIDES
 from touchline.operators.filters import any_null
 from touchline.operators.lookups import attach, extend, lookup_required, lookup_roles
@@ -40,13 +39,13 @@ STYLE_FEATURES = {
 }
 
 
-def match_results(model: Model, cutoff: date = KNOCKOUT_START) -> DataFrame:
-    """Home, draw and away probabilities for every match not dated before ``cutoff``.
+def match_results(model: Model) -> DataFrame:
+    """Home, draw and away probabilities for every match not dated before the knockout stage.
 
     They are learned from the earlier matches, by how the teams differ in rating, ranking, squad
     value and form. Nothing is read from a predicted match but its teams.
     """
-    is_early = _before(F.col("match_date"), cutoff)
+    is_early = _before(F.col("match_date"), model.settings.knockout_start)
     margin = F.col("home_score") - F.col("away_score")
     matches = project(
         model.fact_match_detail,
@@ -72,7 +71,7 @@ def match_results(model: Model, cutoff: date = KNOCKOUT_START) -> DataFrame:
     return project(later, "match_id", p_home=p_home, p_draw=p_draw, p_away=p_away)
 
 
-def expected_goals(raw: RawTables, cutoff: date = KNOCKOUT_START) -> DataFrame:
+def expected_goals(raw: RawTables, cutoff: date) -> DataFrame:
     """Each reported side's expected goals, estimated from its statistics alone.
 
     The estimate is learned from the source's own figure in matches dated before ``cutoff``.

@@ -91,7 +91,8 @@ def predict_match_results(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def estimate_missing_xg(spark: SparkSession, input_dir: str) -> DataFrame:
     """Expected goals estimated from team statistics, also where the source gives none."""
-    return predictions.expected_goals(InputFolder(spark, input_dir))
+    model = conform(spark, input_dir)
+    return predictions.expected_goals(model.raw, cutoff=model.settings.knockout_start)
 
 
 def estimate_market_values(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model.interface import Model
@@ -17,10 +17,12 @@ from touchline.reports.measures import with_attributes
 # 2**14 registers give a distinct count a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 PERCENTILES = (10, 50, 90, 99)
 # Tracking this many times the reportable ids keeps errors below a fifth of the threshold.
 TRACKED_PER_REPORTED = 10
+# The tasks' sketches are merged in this many batches first, so that no task merges them all.
+SKETCH_BATCHES = 512
 
 
 def distinct_scorers(model: Model) -> DataFrame:
@@ -44,14 +46,11 @@ def distinct_scorers(model: Model) -> DataFrame:
 def statistic_quantiles(model: Model) -> DataFrame:
     """Estimated percentiles of each match statistic per stage, from one pass over the reports."""
     stages = model.fact_match_detail.select("match_id", "stage_name")
-    fractions = [pct / 100 for pct in PERCENTILES]
     summaries = (
         F.struct(
             F.lit(name).alias("stat_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY).alias(
-                "estimates"
-            ),
+            _percentiles(F.col(name).cast("double")).alias("estimates"),
         )
         for name in MATCH_STATISTICS
     )
@@ -61,6 +60,7 @@ def statistic_quantiles(model: Model) -> DataFrame:
         .groupBy("stage_name")
         .agg(F.array(*summaries).alias("summaries"))
         .select("stage_name", F.inline("summaries"))
+        .where(F.col("value_count") > 0)
         .select("*", F.explode(by_percentile).alias("pct", "estimate"))
         .select("stage_name", "stat_name", "pct", "value_count", "estimate")
     )
@@ -73,11 +73,25 @@ def frequent_players(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     per player.
     """
     reportable = math.ceil(2 / min_share)
-    sketch = f"approx_top_k(player_id, {reportable}, {reportable * TRACKED_PER_REPORTED})"
-    named = events.select("player_id").dropna()
+    tracked = reportable * TRACKED_PER_REPORTED
+    batch = F.pmod(F.spark_partition_id(), F.lit(SKETCH_BATCHES)).alias("batch")
+    sketches = events.select("player_id").dropna().select("*", batch).groupBy("batch").agg(
+        F.expr(f"approx_top_k_accumulate(player_id, {tracked})").alias("sketch"),
+        F.count("*").alias("events"),
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reportable})")
     return (
-        named.coalesce(events.sparkSession.sparkContext.defaultParallelism)
-        .agg(F.expr(sketch).alias("top"), F.count("*").alias("total_events"))
+        # Combining no sketches at all is an error, which a constant group rules out.
+        sketches.groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("events").alias("total_events"))
         .select(F.inline("top").alias("player_id", "estimated_events"), "total_events")
         .where(F.col("estimated_events") >= 0.75 * min_share * F.col("total_events"))
     )
+
+
+def _percentiles(value: Column) -> Column:
+    """The sketch cannot order NaN, which sorts above all numbers, so infinity stands in for it."""
+    fractions = [pct / 100 for pct in PERCENTILES]
+    found = F.percentile_approx(F.nanvl(value, F.lit(math.inf)), fractions, QUANTILE_ACCURACY)
+    estimates = (found[index] for index in range(len(fractions)))
+    return F.array(*(F.when(each == math.inf, F.max(value)).otherwise(each) for each in estimates))

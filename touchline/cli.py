@@ -7,7 +7,6 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
@@ -18,7 +17,6 @@ from touchline.analytics import queries as analytics_queries
 from touchline.explore import links, listings, summaries, values
 from touchline.model import queries as model_queries
 from touchline.model.integrity import IntegrityError
-from touchline.model.settings import DEFAULT_SETTINGS, Edition, ModelSettings
 from touchline.plans import export, intake, landing, maintenance, rebuild, refresh, transforms
 from touchline.quality import queries as quality_queries
 from touchline.quality.quarantine import MalformedValueError
@@ -28,13 +26,13 @@ from touchline.session import build_session
 from touchline.sources.csv_paths import read_manifest
 from touchline.sources.database import Database
 from touchline.sources.store import MissingTableError
-from touchline.streaming import feeds, files
+from touchline.streaming import feeds, files, tables
 from touchline.streaming.runner import CATCH_UP, Pace
 
 Command = Callable[..., DataFrame]
 
 _MODULES = (
-    intake, landing, transforms, rebuild, refresh, maintenance, export, files, feeds,
+    intake, landing, transforms, rebuild, refresh, maintenance, export, files, feeds, tables,
     quality_queries, model_queries, report_queries, measure_queries, analytics_queries,
     listings, values, links, summaries,
 )
@@ -50,11 +48,6 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "warehouse_dir": {"--warehouse": {"dest": "warehouse_dir", "help": "warehouse folder"}},
     "manifest": {"--manifest": {"help": "JSON file that lists the sources' CSV files"}},
     "database": {"--database": {"help": "JSON file with the JDBC url and options"}},
-    "settings": {
-        "--edition": {"help": "JSON file that describes the current edition"},
-        "--keep-former-names": {"action": "store_true", "help": "don't merge past records"},
-        "--strict": {"action": "store_true", "help": "fail on a malformed date or minute"},
-    },
     "pace": {
         "--interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
         "--files-per-batch": {"type": int, "default": CATCH_UP.files_per_batch},
@@ -68,6 +61,7 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "match_id": {"--match-id": {"type": int}},
     "tournament_id": {"--tournament-id": {}},
     "table_name": {"--table-name": {}},
+    "live_table": {"--live-table": {"choices": tables.MERGES}},
     "sql": {"--sql": {}},
 }
 
@@ -126,25 +120,10 @@ def _parameters(function: Command) -> list[inspect.Parameter]:
 
 
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
-    if name == "settings":
-        return _settings(options)
     if name == "pace":
         return Pace(options.files_per_batch, options.interval)
     if name == "manifest":
         return read_manifest(spark, options.manifest)
     if name == "database" and options.database:
-        return Database(**_read_json(options.database))
+        return Database(**json.loads(Path(options.database).read_text(encoding="utf-8")))
     return getattr(options, name)
-
-
-def _settings(options: argparse.Namespace) -> ModelSettings:
-    settings = replace(
-        DEFAULT_SETTINGS, merge_former_names=not options.keep_former_names, strict=options.strict
-    )
-    if options.edition:
-        return replace(settings, current_edition=Edition.from_json(_read_json(options.edition)))
-    return settings
-
-
-def _read_json(path: str) -> dict[str, Any]:
-    return json.loads(Path(path).read_text(encoding="utf-8"))

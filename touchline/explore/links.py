@@ -90,8 +90,7 @@ def all_venues(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def newcomers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current teams that history doesn't know, even through an alias."""
-    model = conform(spark, input_dir)
-    candidates = dimensions.team_candidates(model.raw, model.team_name_overrides, model.settings)
+    candidates = dimensions.team_candidates(InputFolder(spark, input_dir))
     current, past = (
         from_source(candidates, tag).select("team_name").distinct() for tag in (CURRENT, HISTORY)
     )

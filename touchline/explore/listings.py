@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model import dimensions, inputs
-from touchline.model.settings import CURRENT_EDITION, DEFAULT_SETTINGS
+from touchline.model.settings import load_settings
 from touchline.model.vocabulary import CURRENT, GOAL_EVENT, SHOOTOUT_GOAL_EVENT
 from touchline.operators.filters import any_null
 from touchline.operators.merges import merge_first_wins, stack_tagged
@@ -60,8 +60,8 @@ def current_results(spark: SparkSession, input_dir: str) -> DataFrame:
 def current_squads(spark: SparkSession, input_dir: str) -> DataFrame:
     """The squad list, tagged with the source and the edition that it doesn't name itself."""
     squads = InputFolder(spark, input_dir)["cur_players"].select("team_id", "player_id")
-    tags = {"source_tag": CURRENT, "tournament_id": CURRENT_EDITION.tournament_id}
-    return with_constants(squads, tags)
+    edition = load_settings(spark, input_dir).current_edition
+    return with_constants(squads, {"source_tag": CURRENT, "tournament_id": edition.tournament_id})
 
 
 def venues_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def host_cities(spark: SparkSession, input_dir: str) -> DataFrame:
 def all_editions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every listed edition, women's included, and the current one."""
     listed = InputFolder(spark, input_dir)["hist_tournaments"]
-    return dimensions.with_current_edition(listed, DEFAULT_SETTINGS)
+    return dimensions.with_current_edition(listed, load_settings(spark, input_dir))

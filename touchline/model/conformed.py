@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.model import crosswalks, dimensions, facts, matches
 from touchline.model.inputs import RawTables
 from touchline.model.interface import Model, readable
-from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
+from touchline.model.settings import ModelSettings, load_settings
 from touchline.model.vocabulary import SIDES
 from touchline.operators.lookups import lookup_roles
 from touchline.operators.merges import stack
@@ -26,7 +28,7 @@ class ConformedModel:
     Rows refer to each other by names and source ids, so no surrogate key is ever computed.
     """
 
-    def __init__(self, raw: RawTables, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
+    def __init__(self, raw: RawTables, settings: ModelSettings) -> None:
         self.raw = raw
         self.settings = settings
 
@@ -40,11 +42,11 @@ class ConformedModel:
 
     @cached_property
     def dim_tournament(self) -> DataFrame:
-        return dimensions.tournaments(self.raw, self.team_name_overrides, self.settings)
+        return dimensions.tournaments(self.raw, self.settings)
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return dimensions.teams(self.raw, self.team_name_overrides, self.settings)
+        return dimensions.teams(self.raw, self.settings)
 
     @cached_property
     def dim_venue(self) -> DataFrame:
@@ -180,10 +182,9 @@ class ConformedModel:
         return project(self.raw["cur_matches"], "match_id", **identity)
 
 
-def conform(
-    spark: SparkSession, input_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
-) -> ConformedModel:
-    """The model over the input tables in a folder."""
+def conform(spark: SparkSession, input_dir: str, **overrides: Any) -> ConformedModel:
+    """The model over a folder's input tables, under its settings and any ``overrides``."""
+    settings = replace(load_settings(spark, input_dir), **overrides)
     return ConformedModel(InputFolder(spark, input_dir), settings)
 
 

@@ -73,23 +73,24 @@ def with_current_edition(listed: DataFrame, settings: ModelSettings) -> DataFram
     return stack([past, inline_rows(listed.sparkSession, [astuple(current)], _EDITION_SCHEMA)])
 
 
-def tournaments(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFrame:
+def tournaments(raw: RawTables, settings: ModelSettings) -> DataFrame:
     """Men's editions and the current one, with each winner under its canonical name."""
     mens = raw["hist_tournaments"].where(inputs.is_mens_edition())
-    repaired = resolve_aliases(with_current_edition(mens, settings), "winner", aliases)
+    repaired = resolve_aliases(with_current_edition(mens, settings), "winner", raw["team_aliases"])
     return with_constants(repaired, {"competition_type": MENS_COMPETITION})
 
 
-def team_candidates(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFrame:
+def team_candidates(raw: RawTables, merge_former_names: bool = True) -> DataFrame:
     """Both sources' team entries, each with its ``listed_name`` and the model's ``team_name``."""
-    candidates = resolve_aliases(inputs.team_entries(raw), "listed_name", aliases, "team_name")
-    if settings.merge_former_names:
+    entries = inputs.team_entries(raw)
+    candidates = resolve_aliases(entries, "listed_name", raw["team_aliases"], into="team_name")
+    if merge_former_names:
         return candidates
     as_listed = F.when(F.col("source_tag") == HISTORY, F.col("listed_name"))
     return candidates.withColumn("team_name", as_listed.otherwise(F.col("team_name")))
 
 
-def teams(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFrame:
+def teams(raw: RawTables, settings: ModelSettings) -> DataFrame:
     """One row per team. History's entry under the team's own name has the first say."""
     precedence = [
         F.col("source_tag") != HISTORY,
@@ -98,7 +99,7 @@ def teams(raw: RawTables, aliases: DataFrame, settings: ModelSettings) -> DataFr
         "confederation_name",
     ]
     candidates = (
-        team_candidates(raw, aliases, settings)
+        team_candidates(raw, settings.merge_former_names)
         .select("team_name", "source_tag", "listed_name", "confederation_name")
         # Joins would each add this filter; with it in place they all share one shuffle.
         .where("team_name IS NOT NULL")

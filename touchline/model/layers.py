@@ -25,10 +25,10 @@ def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     """The dimensions that both sources share, and their matches and goals."""
     aliases = raw["team_aliases"]
     draft.write("team_name_overrides", aliases)
-    draft.write("dim_team", dimensions.teams(raw, aliases, settings))
+    draft.write("dim_team", dimensions.teams(raw, settings))
     draft.write("dim_venue", dimensions.venues(raw))
     draft.write("dim_stage", dimensions.stages(raw))
-    draft.write("dim_tournament", dimensions.tournaments(raw, aliases, settings))
+    draft.write("dim_tournament", dimensions.tournaments(raw, settings))
     draft.write("dim_confederation", dimensions.confederations(raw))
 
     team_names = crosswalks.history_names(_team_keys(draft), aliases, settings).drop("team_name")

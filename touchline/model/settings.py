@@ -8,9 +8,14 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from touchline.functions.parsing import or_fail, parse_date, parse_minute
+from touchline.sources.filesystem import Location
+
+SETTINGS_FILE = "settings.json"
+
+_DATE_FIELDS = ("start_date", "end_date", "knockout_start")
 
 
 @dataclass(frozen=True)
@@ -26,14 +31,8 @@ class Edition:
     winner: str | None
     count_teams: int
 
-    @classmethod
-    def from_json(cls, fields: Mapping[str, Any]) -> Edition:
-        """An edition from a JSON object whose dates are written ``yyyy-MM-dd``."""
-        dates = {name: date.fromisoformat(fields[name]) for name in ("start_date", "end_date")}
-        return cls(**{**fields, **dates})
-
 
-CURRENT_EDITION = Edition(
+DEFAULT_EDITION = Edition(
     tournament_id="WC-2026",
     tournament_name="2026 Grand Cup",
     edition_year=2026,
@@ -44,9 +43,6 @@ CURRENT_EDITION = Edition(
     count_teams=48,
 )
 
-# The first day after the current edition's group stage.
-KNOCKOUT_START = date(2026, 6, 28)
-
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -54,22 +50,28 @@ class ModelSettings:
 
     Attributes:
         current_edition: The edition that the current source describes.
+        knockout_start: The first day after its group stage. Predictions learn from earlier days.
         merge_former_names: Whether history's teams, matches and goals go through the aliases.
             If not, a former name keeps its own record, while its titles, awards and cards still
             go to the canonical team.
         strict: Whether a malformed date or minute fails the build instead of becoming null.
     """
 
-    current_edition: Edition = CURRENT_EDITION
+    current_edition: Edition = DEFAULT_EDITION
+    knockout_start: date = date(2026, 6, 28)
     merge_former_names: bool = True
     strict: bool = False
 
     @classmethod
-    def from_json(cls, fields: Mapping[str, Any]) -> ModelSettings:
-        return cls(**{**fields, "current_edition": Edition.from_json(fields["current_edition"])})
+    def from_json(cls, text: str) -> ModelSettings:
+        """Settings from a JSON object with any of the attributes, dates as ``yyyy-MM-dd``."""
+        fields = json.loads(text, object_hook=_with_dates)
+        if "current_edition" in fields:
+            fields["current_edition"] = Edition(**fields["current_edition"])
+        return cls(**fields)
 
-    def to_json(self) -> dict[str, Any]:
-        return json.loads(json.dumps(asdict(self), default=date.isoformat))
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)
 
     def read_date(self, column: Column) -> Column:
         return (or_fail(parse_date) if self.strict else parse_date)(column)
@@ -78,4 +80,12 @@ class ModelSettings:
         return (or_fail(parse_minute) if self.strict else parse_minute)(column)
 
 
-DEFAULT_SETTINGS = ModelSettings()
+def load_settings(spark: SparkSession, input_dir: str) -> ModelSettings:
+    """The settings in an input folder's ``settings.json``, or the defaults if it has none."""
+    file = Location(spark, str(input_dir)) / SETTINGS_FILE
+    return ModelSettings.from_json(file.read_text()) if file.exists() else ModelSettings()
+
+
+def _with_dates(fields: Mapping[str, Any]) -> dict[str, Any]:
+    dates = {name: date.fromisoformat(fields[name]) for name in _DATE_FIELDS if name in fields}
+    return {**fields, **dates}

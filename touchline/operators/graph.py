@@ -13,7 +13,7 @@ from touchline.operators.aggregates import count_by
 from touchline.operators.lookups import attach, extend, lookup_required
 from touchline.operators.merges import stack
 from touchline.operators.projections import project
-from touchline.session import shuffle_partitions
+from touchline.session import task_count
 from touchline.sources.scratch import checkpoint, materialize
 
 EDGES_PER_PIECE = 20_000
@@ -122,12 +122,11 @@ def _shares_by_piece(weights: DataFrame, nodes: DataFrame) -> DataFrame:
 
     A hub's edges are cut into pieces, so that they don't all land in one partition.
     """
-    spark = weights.sparkSession
-    wanted = max(weights.count() // EDGES_PER_PIECE, spark.sparkContext.defaultParallelism)
+    tasks = task_count(weights.sparkSession, weights.count(), EDGES_PER_PIECE)
     return project(
         lookup_required(weights, nodes, "node"),
         "node",
         "target",
         piece=F.pmod(F.xxhash64("target"), F.col("pieces")),
         share=F.col("row_count") / F.col("total"),
-    ).repartition(min(wanted, shuffle_partitions(spark)), "node", "piece")
+    ).repartition(tasks, "node", "piece")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.copies import number_copies
 from touchline.operators.lookups import Keys, key_list, lookup_required
-from touchline.session import shuffle_partitions
+from touchline.session import shuffle_partitions, task_count
 from touchline.sources.literals import inline_rows
 from touchline.sources.scratch import checkpoint, materialize
 
@@ -70,7 +69,7 @@ def running_total(
 
     if has_copies:
         rows, order = number_copies(rows, "_copy"), [*order, F.col("_copy")]
-    tasks = min(shuffle_partitions(df.sparkSession), math.ceil(total / MAX_GROUP_ROWS))
+    tasks = task_count(df.sparkSession, total, MAX_GROUP_ROWS)
     spread = rows.repartitionByRange(tasks, *groups, *order)
     ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
     return (

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.merges import stack
+from touchline.session import task_count
 
 # Deletion signatures hardly ever bring distant texts together, but their number grows with the
 # square of the length. Longer texts are matched by segments instead.
 MAX_DELETION_LENGTH = 100
 
+TEXTS_PER_TASK = 20_000
+
 
 def edit_distance_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
     """All pairs of a ``left_text`` and a ``right_text`` within ``max_distance``, each once.
@@ -22,9 +25,7 @@ def edit_distance_pairs(left: DataFrame, right: DataFrame, max_distance: int) ->
     Both inputs have that one column. The Levenshtein ``distance`` counts code points.
     """
     left_length, right_length = F.length("left_text"), F.length("right_text")
-    # Signatures multiply the rows, so spread the texts over the cluster first.
-    tasks = left.sparkSession.sparkContext.defaultParallelism
-    left, right = left.repartition(tasks, "left_text"), right.repartition(tasks, "right_text")
+    left, right = _spread(left), _spread(right)
     left_signatures = stack([
         _deletions(left.where(left_length <= MAX_DELETION_LENGTH), max_distance),
         _segments(left.where(left_length > MAX_DELETION_LENGTH), max_distance, slack=0),
@@ -37,15 +38,23 @@ def edit_distance_pairs(left: DataFrame, right: DataFrame, max_distance: int) ->
             slack=max_distance,
         ),
     ])
+    # Spark's size estimates don't see how the rows have multiplied, so it must not broadcast.
+    meetings = left_signatures.join(right_signatures.hint("merge"), "signature")
+    # Beyond its threshold, levenshtein gives up and returns -1.
     distance = F.levenshtein("left_text", "right_text", max_distance)
     return (
-        left_signatures.join(right_signatures.hint("merge"), "signature")
-        .select("left_text", "right_text", distance.alias("distance"))
+        meetings.select("left_text", "right_text", distance.alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Signatures multiply the rows a hundredfold, so each task starts with few texts."""
+    tasks = task_count(texts.sparkSession, texts.count(), TEXTS_PER_TASK)
+    return texts.repartition(tasks, *texts.columns)
+
+
 def _deletions(texts: DataFrame, max_distance: int) -> DataFrame:
     """Texts within distance ``d`` become equal once up to ``d`` characters of each are deleted."""
     (text,) = texts.columns

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model import integrity, star
-from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
+from touchline.model.settings import load_settings
 from touchline.model.stored import SETTINGS_NOTE, published_model
 from touchline.operators.merges import stack_tagged
 from touchline.plans import landing, transforms
@@ -19,29 +19,28 @@ from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The note that says what an unfinished rebuild was started on.
-_STARTED_ON = "started_on"
+# The note that says which inputs an unfinished rebuild has landed.
+_INPUTS_NOTE = "inputs"
 
 
 def build_unpublished(
-    source: InputFolder,
-    warehouse: Warehouse,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-    through_layer: int = max(star.LAYERS),
+    input_dir: str, warehouse: Warehouse, through_layer: int = max(star.LAYERS)
 ) -> Snapshot:
     """Land the files and build the layers out of readers' sight, recording each finished step.
 
     An unfinished rebuild is taken up where it stopped, unless its inputs or settings have changed.
     """
-    started_on = {"inputs": source.fingerprints(), "settings": settings.to_json()}
+    source = InputFolder(warehouse.spark, input_dir)
+    settings = load_settings(warehouse.spark, input_dir)
+    started_on = {_INPUTS_NOTE: source.fingerprints(), SETTINGS_NOTE: settings.to_json()}
     progress = warehouse.rebuild.snapshot()
-    if progress.notes.get(_STARTED_ON) == started_on:
+    if progress.notes == started_on:
         log.info("Resuming a rebuild that has stored %d tables", len(progress.tables))
     else:
-        progress = progress.commit({}, {_STARTED_ON: None}, withdraw=progress.tables)
+        progress = _clear(progress)
         landing.land_files(source["source_files"], warehouse.raw)
         landing.land_awards(source, warehouse.raw, settings.current_edition)
-        progress = progress.commit({}, {_STARTED_ON: started_on})
+        progress = progress.commit({}, started_on)
 
     raw = transforms.raw_layer(source, warehouse, settings)
     for layer in range(star.CORE, through_layer + 1):
@@ -51,10 +50,7 @@ def build_unpublished(
 
 
 def rebuild_warehouse(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Land and transform everything, then publish the complete, valid model in one step.
 
@@ -62,9 +58,9 @@ def rebuild_warehouse(
     rows that lack a parent.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    built = build_unpublished(InputFolder(spark, input_dir), warehouse, settings)
-    model = warehouse.model.snapshot().commit(built.tables, {SETTINGS_NOTE: settings.to_json()})
-    built.commit({}, {_STARTED_ON: None}, withdraw=built.tables)
+    built = build_unpublished(input_dir, warehouse)
+    model = warehouse.model.snapshot().commit(built.tables, built.notes)
+    _clear(built)
 
     counts = {
         name: integrity.row_and_orphan_counts(model.read, name).select(
@@ -80,16 +76,18 @@ def rebuild_with_restart(
 ) -> DataFrame:
     """A recovery drill: stop a rebuild after the core layer, then start it again from its files."""
     warehouse = Warehouse(spark, warehouse_dir)
-    build_unpublished(InputFolder(spark, input_dir), warehouse, through_layer=star.CORE)
+    build_unpublished(input_dir, warehouse, through_layer=star.CORE)
     return rebuild_warehouse(spark, input_dir, warehouse.root.path)
 
 
 def verify_warehouse(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run all acceptance checks on the published model. A given warehouse is only read."""
-    warehouse = transforms.open_warehouse(spark, input_dir, warehouse_dir, settings)
+    warehouse = transforms.open_warehouse(spark, input_dir, warehouse_dir)
     return acceptance_checks(published_model(warehouse), InputFolder(spark, input_dir))
+
+
+def _clear(progress: Snapshot) -> Snapshot:
+    """Record that there is no rebuild to take up."""
+    return progress.commit({}, {_INPUTS_NOTE: None}, withdraw=progress.tables)

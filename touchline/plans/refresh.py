@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model.interface import Model
-from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from touchline.model.stored import published_model
 from touchline.operators.merges import stack_tagged
 from touchline.plans.transforms import open_warehouse
@@ -63,16 +62,13 @@ def write_data_sets(model: Model, store: TableStore) -> Snapshot:
 
 
 def refresh_report(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the report's data sets, and return the page and stored row count of each.
 
     The input folder is read only to build a model when no warehouse is given.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir, settings)
+    warehouse = open_warehouse(spark, input_dir, warehouse_dir)
     written = write_data_sets(published_model(warehouse), warehouse.reports)
     counts = {
         name: written.read(name).agg(

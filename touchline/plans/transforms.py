@@ -13,7 +13,7 @@ from touchline.model.dimensions import report_confederation_ids
 from touchline.model.draft import Draft
 from touchline.model.inputs import CSV_INPUTS, RawTables, manual_awards_table
 from touchline.model.layers import WRITERS
-from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
+from touchline.model.settings import ModelSettings, load_settings
 from touchline.model.stored import SETTINGS_NOTE
 from touchline.model.vocabulary import CURRENT, HISTORY
 from touchline.operators.aggregates import count_by, count_tables
@@ -52,7 +52,7 @@ def stage_layer(
 
 
 def publish_layer(
-    layer: int, raw: RawTables, warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
+    layer: int, raw: RawTables, warehouse: Warehouse, settings: ModelSettings
 ) -> Snapshot:
     """Replace one layer of the published model. If anything fails, the model stays as it was.
 
@@ -74,14 +74,10 @@ def publish_layer(
 
 
 def build_core_star(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the shared dimensions, matches and goals, and count the stored rows by source."""
-    warehouse, raw = _prepare(star.CORE, spark, input_dir, warehouse_dir, settings)
-    model = publish_layer(star.CORE, raw, warehouse, settings)
+    model = _build(star.CORE, spark, input_dir, warehouse_dir).model.snapshot()
 
     unresolved = any_null(["home_team_key", "away_team_key"])
     facts = {
@@ -94,17 +90,14 @@ def build_core_star(
 
 
 def build_current_deep_dive(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the current edition's detail tables, and count their rows, matches and teams.
 
     Also offers the view ``team_lookup`` and writes the report ``event_type_counts``.
     """
-    warehouse, raw = _prepare(star.DEEP_DIVE, spark, input_dir, warehouse_dir, settings)
-    model = publish_layer(star.DEEP_DIVE, raw, warehouse, settings)
+    warehouse = _build(star.DEEP_DIVE, spark, input_dir, warehouse_dir)
+    raw, model = InputFolder(spark, input_dir), warehouse.model.snapshot()
     lookup = crosswalks.team_lookup(raw, model.read("team_name_overrides"), model.read("dim_team"))
     lookup.createOrReplaceTempView(crosswalks.TEAM_LOOKUP_VIEW)
     by_type = count_by(model.read("fact_events"), "event_type")
@@ -116,43 +109,30 @@ def build_current_deep_dive(
 
 
 def build_awards_bookings(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None = None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the award and card facts, and count the stored rows by source and card type."""
     layer = star.AWARDS_AND_BOOKINGS
-    warehouse, raw = _prepare(layer, spark, input_dir, warehouse_dir, settings)
-    model = publish_layer(layer, raw, warehouse, settings)
+    model = _build(layer, spark, input_dir, warehouse_dir).model.snapshot()
     rows = stack_tagged({name: model.read(name) for name in star.table_names(layer)}, "table_name")
     return count_by(rows, ["table_name", "source_tag", "card_type"])
 
 
-def open_warehouse(
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-) -> Warehouse:
+def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The given warehouse as it is, or without one a new warehouse with a complete model."""
-    return _prepare(max(star.LAYERS) + 1, spark, input_dir, warehouse_dir, settings)[0]
-
-
-def _prepare(
-    layer: int,
-    spark: SparkSession,
-    input_dir: str,
-    warehouse_dir: str | None,
-    settings: ModelSettings,
-) -> tuple[Warehouse, RawTables]:
-    """A given warehouse must have the layers below ``layer``; a new one has them built first."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw = raw_layer(InputFolder(spark, input_dir), warehouse, settings)
     if warehouse_dir is None:
-        for earlier in range(star.CORE, layer):
-            publish_layer(earlier, raw, warehouse, settings)
-    return warehouse, raw
+        return _build(max(star.LAYERS), spark, input_dir, None)
+    return Warehouse(spark, warehouse_dir)
+
+
+def _build(layer: int, spark: SparkSession, input_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """Publish a layer. A given warehouse must have the ones below it; a new one gets them first."""
+    warehouse, settings = Warehouse(spark, warehouse_dir), load_settings(spark, input_dir)
+    raw = raw_layer(InputFolder(spark, input_dir), warehouse, settings)
+    first = star.CORE if warehouse_dir is None else layer
+    for number in range(first, layer + 1):
+        publish_layer(number, raw, warehouse, settings)
+    return warehouse
 
 
 def _counts_by_source(fact: DataFrame, **conditions: Column) -> DataFrame:

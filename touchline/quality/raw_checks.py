@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.model import dimensions, inputs
 from touchline.model.inputs import RawTables
-from touchline.model.settings import DEFAULT_SETTINGS, ModelSettings
 from touchline.model.vocabulary import CURRENT, REFEREE_LIST, STAGE_LIST, VENUE_LIST
 from touchline.operators import constraints
 from touchline.operators.merges import stack, stack_tagged
@@ -63,12 +62,12 @@ def broken_keys(raw: RawTables) -> DataFrame:
     return stack_tagged(found, "table_name")
 
 
-def contested_names(raw: RawTables, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def contested_names(raw: RawTables) -> DataFrame:
     """Teams, venues and stages that differing entries of one source claim.
 
     The dimensions keep one such entry silently; this shows where they had to choose.
     """
-    teams = dimensions.team_candidates(raw, raw["team_aliases"], settings)
+    teams = dimensions.team_candidates(raw)
     venues = stack_tagged(dimensions.venue_candidates(raw), "source_tag")
     stages = stack_tagged(dimensions.stage_candidates(raw), "source_tag")
     candidates = {

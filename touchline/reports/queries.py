@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model.conformed import conform
-from touchline.model.settings import CURRENT_EDITION, ModelSettings
 from touchline.operators.aggregates import count_tables
 from touchline.reports import (
     deep_dive,
@@ -54,7 +53,7 @@ def team_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def team_summary_unmerged(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every team's record if former names keep their matches and pass on only their titles."""
-    return teams.summary(conform(spark, input_dir, ModelSettings(merge_former_names=False)))
+    return teams.summary(conform(spark, input_dir, merge_former_names=False))
 
 
 def team_result_split(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -188,10 +187,11 @@ def edition_shootout_goals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def edition_scope(
-    spark: SparkSession, input_dir: str, tournament_id: str = CURRENT_EDITION.tournament_id
+    spark: SparkSession, input_dir: str, tournament_id: str | None = None
 ) -> DataFrame:
-    """How many rows of each fact belong to one edition."""
+    """How many rows of each fact belong to one edition; by default the current one."""
     model = conform(spark, input_dir)
+    tournament_id = tournament_id or model.settings.current_edition.tournament_id
     edition = model.dim_tournament.where(F.col("tournament_id") == tournament_id)
     return count_tables(slices.facts_of_editions(model, edition))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -57,6 +58,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions for ``rows`` and for all cores, but no more than a shuffle would have."""
+    wanted = max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 class ActionPool(ThreadPoolExecutor):
     """Threads that submit Spark actions under the job group and tags of whoever asked for them."""
 

@@ -28,9 +28,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._filesystem.getFileStatus(self._hadoop_path).isFile()
 
-    def matches_anything(self) -> bool:
-        """Whether the path, which may be a glob, names at least one file or folder."""
-        return bool(self._filesystem.globStatus(self._hadoop_path))
+    def has_content(self) -> bool:
+        """Whether the path, which may be a glob, names a folder or a file that isn't empty."""
+        matched = self._filesystem.globStatus(self._hadoop_path) or []
+        return any(status.isDirectory() or status.getLen() > 0 for status in matched)
 
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it doesn't exist."""

@@ -16,16 +16,14 @@ from touchline.model.conformed import conform
 from touchline.model.vocabulary import ASSIST_EVENT, EVENT_COUNTS, GOAL_EVENT, MATCH_STATISTICS
 from touchline.operators.filters import any_null
 from touchline.operators.lookups import keep_known
-from touchline.operators.merges import last_per_key, stack
+from touchline.operators.merges import stack
 from touchline.operators.projections import project, with_constants
 from touchline.sources.raw import InputFolder
 from touchline.sources.store import Snapshot, TableFiles
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.ledger import Arrivals, EventLedger
-from touchline.streaming.runner import CATCH_UP, LiveTable, Pace, Transform, run_stream
-
-SCOREBOARD_COUNTS = ("goals", "shootout_goals", "yellow_cards", "red_cards")
-TEAM_IN_MATCH = ("match_id", "team_id")
+from touchline.streaming.runner import CATCH_UP, Pace, run_stream
+from touchline.streaming.tables import SCOREBOARD_COUNTS, TEAM_IN_MATCH, LiveTable
 
 # The longest time by which an assist is logged after its goal.
 ASSIST_DELAY = timedelta(seconds=30)
@@ -43,7 +41,7 @@ def stream_event_facts(
             "match_minute", "event_type", "occurred_at",
         )
 
-    table = _live_table(spark, warehouse_dir, "event_facts")
+    table = LiveTable(Warehouse(spark, warehouse_dir), "event_facts")
     return _follow_events(_feed(spark, input_dir, "cur_events", pace), conformed, table, pace)
 
 
@@ -61,13 +59,7 @@ def stream_live_scoreboard(
         known = model.conform_events(arrivals.new)
         return project(known, "match_id", "team_name", **counts, last_minute="match_minute")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("match_id", "team_name").agg(
-            *(F.sum(name).alias(name) for name in SCOREBOARD_COUNTS),
-            F.max("last_minute").alias("last_minute"),
-        )
-
-    table = _live_table(spark, warehouse_dir, "scoreboard", merge=add_up)
+    table = LiveTable(Warehouse(spark, warehouse_dir), "scoreboard")
     return _follow_events(_feed(spark, input_dir, "cur_events", pace), tallies, table, pace)
 
 
@@ -85,16 +77,12 @@ def stream_hourly_events(
             without_player=F.col("player_id").isNull().cast("int"),
         )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        counts = (F.sum(name).alias(name) for name in ("event_count", "without_player"))
-        return rows.groupBy("window_start", "event_type").agg(*counts)
-
     events = (
         _feed(spark, input_dir, "cur_events", pace)
         .where(F.col("occurred_at").isNotNull())
         .select("event_id", "occurred_at", "event_type", "player_id")
     )
-    table = _live_table(spark, warehouse_dir, "hourly_events", merge=add_up)
+    table = LiveTable(Warehouse(spark, warehouse_dir), "hourly_events")
     return _follow_events(events, tallies, table, pace)
 
 
@@ -102,16 +90,12 @@ def stream_team_stats_upsert(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the newest report per match and team; among equally new ones, the greatest figures."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, TEAM_IN_MATCH, ["last_updated", *MATCH_STATISTICS])
-
     reports = (
         _feed(spark, input_dir, "cur_team_stats", pace)
         .where(~any_null(TEAM_IN_MATCH))
         .select(*TEAM_IN_MATCH, *MATCH_STATISTICS, "last_updated")
     )
-    table = _live_table(spark, warehouse_dir, "team_stats", merge=newest)
+    table = LiveTable(Warehouse(spark, warehouse_dir), "team_stats")
     run_stream(reports, table.store, lambda batch, _, snapshot: table.stage(batch, snapshot), pace)
     return table.read()
 
@@ -127,7 +111,7 @@ def stream_goal_assist_pairs(
         .where(~any_null([*TEAM_IN_MATCH, "occurred_at"]))
         .select("event_id", *remembered)
     )
-    table = _live_table(spark, warehouse_dir, "goal_assist_pairs")
+    table = LiveTable(Warehouse(spark, warehouse_dir), "goal_assist_pairs")
     return _follow_events(events, _new_pairs, table, pace, remembered, ASSIST_DELAY)
 
 
@@ -197,9 +181,3 @@ def _follow_events(
 
 def _feed(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
     return InputFolder(spark, input_dir).stream(name, pace.files_per_batch)
-
-
-def _live_table(
-    spark: SparkSession, warehouse_dir: str | None, name: str, merge: Transform | None = None
-) -> LiveTable:
-    return LiveTable(Warehouse(spark, warehouse_dir).live(name), name, merge)

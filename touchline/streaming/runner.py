@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame
 from touchline.sources.literals import inline_rows
 from touchline.sources.store import Snapshot, TableFiles, TableStore
 
-Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int, Snapshot], Mapping[str, TableFiles]]
 
-# A table that is merged on reading is rewritten as one piece once it has this many.
-MAX_UNMERGED_PIECES = 64
-
 _LAST_BATCH = "last_batch"
 
 
@@ -63,33 +59,3 @@ def run_stream(stream: DataFrame, store: TableStore, write: BatchWriter, pace: P
     if not snapshot.tables:
         # Nothing has arrived yet. Readers get empty tables rather than none.
         snapshot.commit(write(inline_rows(store.spark, [], stream.schema.toDDL()), -1, snapshot))
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A stored table that a stream adds to without rewriting it for every batch.
-
-    Attributes:
-        merge: Folds rows with the same key into one. It is applied to each batch and again on
-            reading, so it must be associative. Without it the table is append-only.
-    """
-
-    store: TableStore
-    name: str
-    merge: Transform | None = None
-
-    def stage(self, rows: DataFrame, snapshot: Snapshot) -> dict[str, TableFiles]:
-        """Write a batch's rows, and return what to commit for them to count."""
-        files = snapshot.extended(self.name, self.store.stage(self.name, self._merged(rows)))
-        if self.merge and len(files.folders) >= MAX_UNMERGED_PIECES:
-            files = self.store.stage(self.name, self.merge(self.store.open(files)))
-        return {self.name: files}
-
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch."""
-        snapshot = self.store.snapshot()
-        rows = snapshot.read(self.name)
-        return rows if len(snapshot.tables[self.name].folders) == 1 else self._merged(rows)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows) if self.merge else rows
