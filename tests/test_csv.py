@@ -55,7 +55,8 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
         text = csv_text(table, lineterminator=end, quoting=quoting)
         tables.append(table)
         texts.append(rng.choice(["", "\ufeff"]) + rng.choice([text, text.removesuffix(end)]))
-    assert read_back(spark, texts) == tables
+    with_nulls = [[[field or None for field in row] for row in table] for table in tables]
+    assert read_back(spark, texts) == with_nulls
 
 
 def test_faults_are_named(spark):

@@ -51,6 +51,11 @@ def test_a_chosen_match_is_pushed_into_the_event_scan(spark, sample_dir):
     assert all("EqualTo(match_id,7)" in scan for scan in scans)
 
 
+def test_names_are_spread_out_before_their_signatures_multiply(spark, sample_dir):
+    plan = executed_plan(analytics.suggest_team_aliases(spark, sample_dir))
+    assert all(f"hashpartitioning(xxhash64({side}_text" in plan for side in ("left", "right"))
+
+
 def test_the_broadcast_check_adds_up_all_inputs(spark):
     small, large = materialize(spark.range(10).coalesce(1)), materialize(spark.range(100_000))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

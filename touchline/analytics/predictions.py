@@ -15,6 +15,7 @@ from touchline.model.matches import one_row_per_side, own, sides
 from touchline.model.vocabulary import MATCH_STATISTICS, SIDES
 from touchline.operators.filters import any_null
 from touchline.operators.lookups import attach, extend, lookup_required, lookup_roles
+from touchline.operators.merges import stack
 from touchline.operators.projections import project
 from touchline.session import run_concurrently
 from touchline.sources.scratch import materialize
@@ -100,24 +101,19 @@ def market_values(model: Model) -> DataFrame:
     an estimate can be held against the player's own value.
     """
     features = _player_features(model.settings.current_edition.start_date)
-    rows = materialize(
-        project(
-            attach(model.dim_player, model.dim_team_attributes, "team_name"),
-            "raw_player_id",
-            "market_value_eur",
-            fold=F.pmod(F.hash("raw_player_id"), F.lit(VALUE_FOLDS)),
-            **features,
-        )
-    )
+    kept = ("raw_player_id", "market_value_eur")
+    players = attach(model.dim_player, model.dim_team_attributes, "team_name")
+    fold_of_player = F.pmod(F.hash("raw_player_id"), F.lit(VALUE_FOLDS))
+    rows = materialize(project(players, *kept, fold=fold_of_player, **features), "fold")
 
-    def fit_without(fold: int) -> Column:
+    def valued(fold: int) -> DataFrame:
         others = rows.where((F.col("fold") != fold) & (F.col("market_value_eur") > 0))
-        return fit_regression(others, list(features), F.ln("market_value_eur"))
+        log_value = fit_regression(others, list(features), F.ln("market_value_eur"))
+        scored = project(rows.where(F.col("fold") == fold), *kept, log_value=log_value)
+        estimate = F.exp(_clamp(F.col("log_value"), *LOG_VALUE_RANGE))
+        return project(scored, *kept, estimated_value_eur=estimate)
 
-    by_fold = run_concurrently(rows.sparkSession, fit_without, range(VALUE_FOLDS))
-    log_value = F.coalesce(*(F.when(F.col("fold") == fold, fit) for fold, fit in by_fold.items()))
-    estimate = F.exp(_clamp(log_value, *LOG_VALUE_RANGE))
-    return project(rows, "raw_player_id", "market_value_eur", estimated_value_eur=estimate)
+    return stack(run_concurrently(rows.sparkSession, valued, range(VALUE_FOLDS)).values())
 
 
 def team_styles(model: Model) -> DataFrame:

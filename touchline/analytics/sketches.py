@@ -13,6 +13,7 @@ from touchline.operators.filters import any_null
 from touchline.operators.lookups import lookup_required
 from touchline.operators.projections import project
 from touchline.reports.measures import with_attributes
+from touchline.sources.scratch import materialize
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -31,9 +32,8 @@ def distinct_scorers(model: Model) -> DataFrame:
         ~F.col("own_goal") & ~any_null(["player_name", "edition_year"])
     )
     scorer = F.xxhash64("team_name", "player_name")
-    per_year = goals.groupBy("edition_year").agg(
-        F.count("*").alias("goals"), F.hll_sketch_agg(scorer, DISTINCT_SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg(scorer, DISTINCT_SKETCH_BITS).alias("sketch")
+    per_year = materialize(goals.groupBy("edition_year").agg(F.count("*").alias("goals"), sketch))
     overall = per_year.agg(
         F.lit(None).cast("bigint").alias("edition_year"),
         F.coalesce(F.sum("goals"), F.lit(0)).alias("goals"),

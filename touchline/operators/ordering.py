@@ -100,20 +100,20 @@ def top_ranks_within(df: DataFrame, name: str, within: Keys, count: str, k: int)
     Ranks come from each group's histogram of counts, which stays short: counts that add up to
     ``n`` have fewer than ``sqrt(2n)`` distinct values.
     """
-    groups = key_list(within)
+    groups, rows = key_list(within), materialize(df)
     higher = (
         Window.partitionBy(*groups)
         .orderBy(F.desc(count))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     ranks = (
-        df.groupBy(*groups, count)
+        rows.groupBy(*groups, count)
         .agg(F.count("*").alias("_tied"))
         .withColumn(name, F.coalesce(F.sum("_tied").over(higher), F.lit(0)) + 1)
         .where(F.col(name) <= k)
         .drop("_tied")
     )
-    return lookup_required(df, ranks, [*groups, count])
+    return lookup_required(rows, ranks, [*groups, count])
 
 
 def _sum_so_far(groups: Sequence[str], order: Sequence[Column]) -> Column:

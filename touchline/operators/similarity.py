@@ -52,7 +52,8 @@ def edit_distance_pairs(left: DataFrame, right: DataFrame, max_distance: int) ->
 def _spread(texts: DataFrame) -> DataFrame:
     """Signatures multiply the rows a hundredfold, so each task starts with few texts."""
     tasks = task_count(texts.sparkSession, texts.count(), TEXTS_PER_TASK)
-    return texts.repartition(tasks, *texts.columns)
+    # A shuffle on the text itself would be skipped after a distinct, whose output Spark merges.
+    return texts.repartition(tasks, F.xxhash64(*texts.columns))
 
 
 def _deletions(texts: DataFrame, max_distance: int) -> DataFrame:

@@ -68,8 +68,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 def split_records(files: DataFrame) -> DataFrame:
     """One row per ``record``, an array of fields, with its file's header and outcome.
 
-    Each file has exactly one row with ``starts_file`` set. A file without records, readable or
-    not, has only that row, with a null ``record``.
+    Null tokens are null. Each file has exactly one row with ``starts_file`` set; a file without
+    records, readable or not, has only that row, with a null ``record``.
     """
     index = F.coalesce("record_index", F.lit(0))
     outcome = {
@@ -84,7 +84,7 @@ def split_records(files: DataFrame) -> DataFrame:
         .drop("lines")
         .repartition("file_path", F.floor(index / RECORDS_PER_BLOCK))
         .withColumn("starts_file", index == 0)
-        .withColumn("record", _once(_fields(F.col("line"))))
+        .withColumn("record", _once(F.transform(_fields(F.col("line")), without_null_token)))
         .drop("line")
     )
 
@@ -99,22 +99,21 @@ def header_of(field: StructField) -> str:
     return field.metadata.get("header", field.name)
 
 
-def typed_columns(schema: StructType) -> list[Column]:
-    """Pick and parse the declared fields of ``record``; absent or unparsable ones are null."""
-    columns = []
-    for field in schema:
-        position = F.array_position("header", header_of(field))
-        text = without_null_token(F.get("record", (position - 1).cast("int")))
-        value = parse_as(text, field.dataType.simpleString())
-        columns.append(value.alias(field.name, metadata=field.metadata))
-    return columns
+def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The declared fields of :func:`split_records`; absent or unparsable ones are null."""
+    picked, parsed = [], []
+    for number, field in enumerate(schema):
+        position = F.array_position("header", header_of(field)).cast("int") - 1
+        picked.append(F.get("record", position).alias(f"text_{number}"))
+        value = parse_as(F.col(f"text_{number}"), field.dataType.simpleString())
+        parsed.append(value.alias(field.name, metadata=field.metadata))
+    return records.where(F.col("record").isNotNull()).select(*picked).select(*parsed)
 
 
 def read_table(files: DataFrame, source_tag: str, raw_table: str, schema: str) -> DataFrame:
     """The records of one table's readable files, in the columns and types of ``schema``."""
     chosen = files.where((F.col("source_tag") == source_tag) & (F.col("raw_table") == raw_table))
-    records = split_records(chosen).where(F.col("record").isNotNull())
-    return records.select(*typed_columns(StructType.fromDDL(schema)))
+    return typed_records(split_records(chosen), StructType.fromDDL(schema))
 
 
 def _once(value: Column) -> Column:

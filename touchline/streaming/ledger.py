@@ -62,17 +62,19 @@ class EventLedger:
 
     def _entries_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         entries = arrived.select("event_id", *self.remembered)
-        stored = set(self.folder.child_names())
-        days = stored and stored & {f"day={day}" for day in self._days_within_reach(arrived)}
-        if not days:
+        folders = self._folders_near(arrived)
+        if not folders:
             return entries.limit(0)
         reader = self.folder.spark.read.schema(f"{entries.schema.toDDL()}, batch_id int")
-        near = reader.parquet(*((self.folder / day).path for day in days))
-        return near.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def _days_within_reach(self, events: DataFrame) -> list[str]:
-        days = F.array(*(_day(shift * self.reach) for shift in (-1, 0, 1)))
-        return [day for (day,) in events.select(F.explode(days)).distinct().collect()]
+        return reader.parquet(*folders).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def _folders_near(self, arrived: DataFrame) -> list[str]:
+        stored = self.folder.child_names()
+        if not stored:
+            return []
+        days = F.explode(F.array(*(_day(shift * self.reach) for shift in (-1, 0, 1))))
+        wanted = {f"day={day}" for (day,) in arrived.select(days).distinct().collect()}
+        return [(self.folder / name).path for name in stored if name in wanted]
 
 
 def _day(shift: timedelta) -> Column:
