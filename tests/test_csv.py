@@ -100,6 +100,12 @@ def test_landing_stacks_by_name_and_infers_types(spark, store):
     )
 
 
+def test_a_table_with_a_thousand_columns_is_landed(spark, store):
+    text = csv_text([[f"c{index}" for index in range(1000)], range(1000), [1]])
+    log = landing.land_files(delivered(spark, {"s/t/0": text}), store)
+    assert_rows(log.select("row_count", "column_count", "null_cells"), [(2, 1000, 999)])
+
+
 def test_awkward_names_lose_no_column_and_stay_inside_the_store(spark, store, tmp_path):
     files = delivered(spark, {"s/t/0": "name,Name,name,,a.b,`x y`\n1,2,3,4,5,6\n"})
     log = landing.land_files(files.replace("t", "../../escape", "raw_table"), store)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import ArithmeticException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, session_settings
 from touchline.sources import scratch
@@ -61,6 +63,30 @@ def test_intermediate_tables_live_in_the_shared_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [bystander]
 
 
+def test_a_cluster_gets_no_local_folder_or_embedded_database():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+    with pytest.raises(ValueError, match="JDBC URL"):
+        Database.embedded(cluster)
+
+
+def test_a_load_in_which_a_task_committed_twice_is_repeated(spark, monkeypatch, caplog):
+    save = DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.setattr(DataFrameWriter, "save", save)
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    database = Database.embedded(spark)
+    database.replace_table("results", spark.range(2))
+    assert "holds 4 rows instead of 2" in caplog.text
+    assert_rows(database.read_table(spark, "results"), [(0,), (1,)])
+
+
 def test_a_database_table_is_replaced_with_its_schema_and_exact_values(spark):
     database = Database.embedded(spark)
     database.replace_table("results", inline_rows(spark, [("stale",)], "earlier string"))
