@@ -56,16 +56,16 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges from :func:`both_directions` with its ``component``.
 
-    Every node joins the member of its neighbourhood with the least hash, and the graph is
-    contracted accordingly. A fresh hash per iteration shrinks it by a constant factor on average,
-    even along a long path (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Every node joins the least member of its neighbourhood, and the graph is contracted
+    accordingly. Iterations take turns between the nodes' own order, which collapses a star around
+    its least node at once, and a fresh hash order, which shrinks any graph by a constant factor
+    on average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     contractions: list[DataFrame] = []
     while not edges.isEmpty():
-        seed = F.lit(len(contractions))
+        seed, hashed = F.lit(len(contractions)), len(contractions) % 2
         own, other = (
-            F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node"))
+            F.struct((F.xxhash64(seed, end) * hashed).alias("hash"), F.col(end).alias("node"))
             for end in ("source", "target")
         )
         least = F.min(F.least(own, other))["node"].alias("component")

@@ -22,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same in every process."""
+        return self._filesystem.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._hadoop_path)
 
@@ -56,12 +61,21 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        """Make this an empty folder. One that already holds something is an error."""
+        if self.child_names():
+            raise FileExistsError(self.path)
+        self._filesystem.mkdirs(self._hadoop_path)
+
     def create_text(self, text: str) -> None:
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Make a new file that appears complete or not at all. An existing one is an error."""
         pending = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.pending")._hadoop_path
         stream = self._filesystem.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._filesystem.rename(pending, self._hadoop_path):
