@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -39,4 +41,4 @@ def open_file(uri: str) -> BinaryIO:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))

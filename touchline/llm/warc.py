@@ -147,7 +147,7 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
     """The archives in and below a folder, dealt to tasks by size. Their content is not read."""
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(str(folder))
-    return project(files, archive="path")
+    return project(files, archive="_metadata.file_path")
 
 
 def _captures(archive: str) -> Iterator[dict]:
