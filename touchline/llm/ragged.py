@@ -66,6 +66,11 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def heads(self, sizes: np.ndarray) -> Ragged:
+        """The first so many values of each row."""
+        at = np.repeat(self.bounds[:-1], sizes) + count_up(sizes)
+        return Ragged.of_sizes(self.values[at], sizes)
+
     def sorted(self) -> Ragged:
         values = self.values.copy()
         for start, end in pairwise(self.bounds.tolist()):

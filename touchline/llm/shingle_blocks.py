@@ -1,12 +1,17 @@
 """Shingle sets, and their division into overlapping blocks that separate no similar pair.
 
-Put all shingles in one order. Two sets that are at least 80% alike then share a shingle within
-the first fifth of each (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins
-in data cleaning", 2006). Any order is correct. Common shingles go last, so that boilerplate brings
-together only the texts that consist of little else.
-
-The texts that share such a shingle form a block, named after the least of their keys. Near copies
-share many shingles but mostly the same least key, so each text lands in few blocks.
+Sort every set in one order. Two sets that are at least 80% alike then share a shingle within the
+first fifth of each (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in
+data cleaning", 2006). In a large corpus unrelated texts do so too, by chance. But a shingle that
+only one set has spoils at most two pairs of neighbours, so similar sets also share a pair of
+neighbours within their first two fifths, and that hardly ever happens by chance. These pairs are
+a text's signatures.
+
+Any order is correct. Common shingles go last, so that boilerplate brings together only the texts
+that consist of little else. Such texts run out of rare pairs and post single shingles as well.
+
+The texts that share a signature form a block, named after the least of their keys. Near copies
+share many signatures but mostly the same least key, so each text lands in few blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 from touchline.llm.ragged import Ragged
 from touchline.llm.selection import text_key
 from touchline.llm.tasks import Arrays, map_texts, text_column
-from touchline.llm.words import Words, hash_windows
+from touchline.llm.words import Words, hash_windows, mix
 
 MAX_COMMON_SHINGLES = 1_000_000
 
@@ -35,10 +40,12 @@ _SHINGLES_PER_BUCKET = 2_000_000
 
 # A shingle's rank has the logarithm of its count above this many bits of its hash.
 _HASH_BITS = 57
-# ``reach`` is the size of the largest partner whose first shingle in common can be this one. A
-# common shingle's posting has its block in place of the rank, and ``_ROUTED`` as its reach.
-_POSTING = np.dtype([("rank", "<i8"), ("text_key", "<i8"), ("size", "<i4"), ("reach", "<i4")])
-_ROUTED = -1
+
+# A posting's entry is 48 bits of a signature, the size class of its text, and its reach: the size
+# class of the largest partner for which this can be the first signature in common. A common
+# shingle's entry has its block in place of the signature, and no reach.
+_POSTING = np.dtype([("entry", "<i8"), ("text_key", "<i8")])
+_CLASSES_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -104,32 +111,30 @@ def profile_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def block_members(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct rows of ``block``, ``text_key`` and ``size``. Linked texts share some block.
+    """Distinct rows of ``block``, ``text_key`` and rough ``size``. Linked texts share some block.
 
-    Postings travel packed, one binary value per slice and bucket of shingles. Those of common
+    Postings travel packed, one binary value per slice and bucket of signatures. Those of common
     shingles already know their block and are dealt by text, so no bucket is hot.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(profiles))
     buckets = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // _SHINGLES_PER_BUCKET + 1
 
     def post(batch: pa.RecordBatch) -> Arrays:
-        postings = _prefix_postings(batch, similarity, common.value)
-        spread_by = np.where(postings["reach"] == _ROUTED, postings["text_key"], postings["rank"])
-        order = np.argsort(spread_by % buckets, kind="stable")
-        used, sizes = np.unique(spread_by % buckets, return_counts=True)
-        return {"bucket": used, "postings": Ragged.of_sizes(postings[order], sizes).to_binary()}
+        postings, spread_by = _postings(batch, similarity, common.value)
+        bucket = (spread_by % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        used, sizes = Ragged.of_sizes(bucket[order], [len(order)]).runs()
+        packed = Ragged.of_sizes(postings[order], sizes)
+        return {"bucket": used.values, "postings": packed.to_binary()}
 
     def route(bucket: pa.Table) -> pa.Table:
         postings = Ragged.of_binary(bucket["postings"].combine_chunks(), _POSTING).values
-        known = postings["reach"] == _ROUTED
-        routed = np.concatenate([postings[known], _route(postings[~known], similarity.percent)])
-        names = {"block": "rank", "text_key": "text_key", "size": "size"}
-        members = pa.table({name: routed[field].copy() for name, field in names.items()})
-        return members.group_by(list(names), use_threads=False).aggregate([])
+        members = _members(postings, similarity.percent)
+        return members.group_by(members.column_names, use_threads=False).aggregate([])
 
     packed = map_texts(docs.select(text_key(), "text"), post, "bucket bigint, postings binary")
-    routes = packed.groupBy("bucket").applyInArrow(route, "block bigint, text_key bigint, size int")
-    return routes.distinct()
+    returns = "block bigint, text_key bigint, size bigint"
+    return packed.groupBy("bucket").applyInArrow(route, returns).distinct()
 
 
 def _common_shingles(profiles: DataFrame) -> _CommonShingles:
@@ -147,42 +152,69 @@ def _common_shingles(profiles: DataFrame) -> _CommonShingles:
     return _CommonShingles(pd.Index(hashes), np.append(levels, 0), np.append(blocks, 0))
 
 
-def _prefix_postings(
+def _postings(
     batch: pa.RecordBatch, similarity: Similarity, common: _CommonShingles
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of a slice, and for each the hash that chooses its bucket."""
     sets, percent = similarity.sets(batch["text"]), similarity.percent
     hashes = _short(sets.values)
-    ranks = common.levels[common.hashes.get_indexer(hashes)] << _HASH_BITS | hashes
-    may_differ = sets.sizes * (100 - percent) // 100
-    prefix = sets.with_values(ranks).sorted().where(sets.positions <= sets.spread(may_differ))
-
-    postings, sizes = np.empty(len(prefix.values), _POSTING), prefix.spread(sets.sizes)
-    reach = (sizes - prefix.positions) * (100 + percent) // percent - sizes
-    place = common.hashes.get_indexer(prefix.values & (2**_HASH_BITS - 1))
-    postings["rank"] = np.where(place < 0, prefix.values, common.blocks[place])
-    postings["reach"] = np.where(place < 0, np.minimum(reach, 2**31 - 1), _ROUTED)
-    postings["text_key"] = prefix.spread(batch["text_key"].to_numpy())
-    postings["size"] = sizes
-    return postings
-
-
-def _route(postings: np.ndarray, percent: int) -> np.ndarray:
-    """The postings that may lead to a link, with their block in place of the rank.
-
-    A shingle's texts are lined up by size and cut where neighbours differ too much for any link
+    levels = common.levels[common.hashes.get_indexer(hashes)]
+    ranks = sets.with_values(levels << _HASH_BITS | hashes).sorted().values
+    rare, places = sets.sums(levels == 0), sets.with_values(np.arange(len(ranks)))
+
+    wanted_pairs = 2 * sets.sizes * (100 - percent) // 100 + 1
+    pairs = places.heads(np.minimum(wanted_pairs, rare))
+    size, at = pairs.spread(sets.sizes), pairs.positions
+    following = ranks.take(pairs.values + 1, mode="clip") * (at + 1 < size)
+    pair_signatures = mix(mix(ranks[pairs.values].view(np.uint64)) + following.view(np.uint64))
+    pair_reach = (size * (200 - percent) - at * (100 + percent)) // max(1, 2 * percent - 100)
+
+    wanted_singles = np.minimum(sets.sizes * (100 - percent) // 100 + 1, sets.sizes)
+    singles = places.heads(wanted_singles * (wanted_pairs > rare))
+    size, at = singles.spread(sets.sizes), singles.positions
+    known = common.hashes.get_indexer(ranks[singles.values] & (2**_HASH_BITS - 1))
+    scrambled = mix(ranks[singles.values].view(np.uint64)).view(np.int64)
+    single_signatures = np.where(known < 0, scrambled, common.blocks[known])
+    single_reach = (size - at) * (100 + percent) // percent - size
+
+    rows = np.append(pairs.rows, singles.rows)
+    signature = np.append(pair_signatures.view(np.int64), single_signatures)
+    reach = np.append(_size_class(pair_reach), _size_class(single_reach) * (known < 0))
+    postings = np.empty(len(rows), _POSTING)
+    postings["entry"] = signature >> 16 << 16 | _size_class(sets.sizes)[rows] << 8 | reach
+    postings["text_key"] = batch["text_key"].to_numpy()[rows]
+    return postings, np.where(reach > 0, signature, postings["text_key"])
+
+
+def _members(postings: np.ndarray, percent: int) -> pa.Table:
+    """The blocks of those postings that may lead to a link.
+
+    A signature's texts are lined up by size and cut where neighbours differ too much for any link
     to cross. A stretch matters only if some text in it reaches the next one.
     """
-    postings = postings[pd.Series(postings["rank"]).duplicated(keep=False).to_numpy()]
-    postings = postings[np.lexsort([postings[name] for name in ("text_key", "size", "rank")])]
-    if not len(postings):
-        return postings
-    rank, key, size, reach = (postings[name].astype(np.int64) for name in _POSTING.names)
-    continues = (rank[1:] == rank[:-1]) & (100 * size[:-1] >= percent * size[1:])
-    reaches = continues & (key[1:] != key[:-1]) & (reach[:-1] >= size[1:])
-    firsts = np.flatnonzero(np.append(True, ~continues))
-    stretches = Ragged(postings, np.append(firsts, len(postings)))
-    postings["rank"] = stretches.spread(np.minimum.reduceat(key, firsts))
-    return postings[stretches.spread(stretches.sums(np.append(reaches, False)) > 0)]
+    is_shared = pd.Series(postings["entry"] >> 16).duplicated(keep=False).to_numpy()
+    postings = postings[is_shared | (postings["entry"] & 0xFF == 0)]
+    order = np.lexsort([postings["text_key"], postings["entry"]])
+    entry, key = postings["entry"][order], postings["text_key"][order]
+    signature, size, reach = entry >> 16, (entry >> 8) & 0xFF, entry & 0xFF
+
+    widest_step = _CLASSES_PER_DOUBLING * np.log2(100 / percent) + 1
+    begins = np.ones(len(entry), bool)
+    begins[1:] = (np.diff(signature) != 0) | (np.diff(size) > widest_step)
+    is_reached = ~begins & (key != np.roll(key, 1)) & (size <= np.roll(reach, 1))
+    stretches = Ragged(key, np.append(np.flatnonzero(begins), len(key)))
+    leader = stretches.spread(np.minimum.reduceat(key, stretches.bounds[:-1]))
+    members = {
+        "block": np.where(reach > 0, leader >> 16, signature),
+        "text_key": key,
+        "size": np.exp2(size / _CLASSES_PER_DOUBLING).astype(np.int64),
+    }
+    return pa.table(members).filter((reach == 0) | stretches.spread(stretches.sums(is_reached) > 0))
+
+
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    """A number from 1 to 255 that rises with the logarithm of the size."""
+    return 1 + (_CLASSES_PER_DOUBLING * np.log2(np.clip(sizes, 1, 2**31))).astype(np.int64)
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
