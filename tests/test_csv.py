@@ -145,10 +145,10 @@ def test_scan_infers_types_and_reads_doubled_quotes(spark, tmp_path):
     assert_rows(table, [(None, "2026-06-11", 'x "y", z'), (2, None, None)])
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_scan_picks_declared_columns_by_name(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("extra", ["q", '"two\nlines"'])
+def test_scan_picks_declared_columns_by_name(spark, tmp_path, extra):
     path = tmp_path / "table.csv"
-    path.write_text("extra,shirt,id\nq,HT,1\nr,7,2\n")
+    path.write_text(f"extra,shirt,id\n{extra},HT,1\nr,7,2\n")
     schema = "id bigint, number bigint, absent date"
-    table = scan_csv(spark, str(path), schema, {"shirt": "number"}, multi_line)
+    table = scan_csv(spark, str(path), schema, {"shirt": "number"})
     assert_rows(table, [(1, None, None), (2, 7, None)])

@@ -48,18 +48,18 @@ def parse_files(files: DataFrame) -> DataFrame:
     fault = classify({
         "no_text": lines.isNull(),
         "no_header": header.isNull(),
-        "ends_inside_quotes": F.try_element_at(lines, F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES),
+        "ends_inside_quotes": ends_inside_quotes(F.try_element_at(lines, F.lit(-1))),
         "too_many_fields": F.exists(lines, lambda line: _has_more_fields(line, F.size(header))),
     })
     readable = F.col("fault").isNull()
     return (
         files.withColumn("lines", _once(F.regexp_extract_all(body, F.lit(_RECORD), 0)))
-        .withColumn("header", _once(_fields(F.get(lines, 0))))
+        .withColumn("header", _once(fields(F.get(lines, 0))))
         .withColumn("fault", _once(fault))
         .select(
             *carried,
             "fault",
-            F.when(readable, _number_repeated_names(header)).alias("header"),
+            F.when(readable, number_repeated_names(header)).alias("header"),
             F.when(readable, F.slice(lines, 2, F.size(lines))).alias("lines"),
         )
     )
@@ -72,23 +72,42 @@ def split_records(files: DataFrame) -> DataFrame:
     records, readable or not, has only that row, with a null ``record``.
     """
     index = F.coalesce("record_index", F.lit(0))
-    outcome = {
-        "status": F.when(F.col("fault").isNull(), LOADED).otherwise(SKIPPED),
-        "row_count": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
-        "column_count": F.coalesce(F.array_size("header"), F.lit(0)).cast("bigint"),
-    }
     return (
         parse_files(files)
-        .withColumns(outcome)
+        .withColumns(file_outcome(F.array_size("lines")))
         .select("*", F.posexplode_outer("lines").alias("record_index", "line"))
         .drop("lines")
         .repartition("file_path", F.floor(index / RECORDS_PER_BLOCK))
         .withColumn("starts_file", index == 0)
-        .withColumn("record", _once(F.transform(_fields(F.col("line")), without_null_token)))
+        .withColumn("record", record_of(F.col("line")))
         .drop("line")
     )
 
 
+def file_outcome(record_count: Column) -> dict[str, Column]:
+    """What the log says of a file with a ``fault`` and a ``header``, either of which is null."""
+    return {
+        "status": F.when(F.col("fault").isNull(), LOADED).otherwise(SKIPPED),
+        "row_count": F.coalesce(record_count, F.lit(0)).cast("bigint"),
+        "column_count": F.coalesce(F.array_size("header"), F.lit(0)).cast("bigint"),
+    }
+
+
+def record_of(line: Column) -> Column:
+    """The fields of a record's text, with null tokens as nulls."""
+    return _once(F.transform(fields(line), without_null_token))
+
+
+def field_named(header: str) -> Column:
+    """The field of ``record`` under that name in its ``header``; null if there is none."""
+    return F.get("record", F.array_position("header", header).cast("int") - 1)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a text that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+
+
 def without_null_token(field: Column) -> Column:
     """The field, or null if it spells a missing value."""
     return F.when(~field.isin(*NULL_TOKENS), field)
@@ -103,8 +122,7 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The declared fields of :func:`split_records`; absent or unparsable ones are null."""
     picked, parsed = [], []
     for number, field in enumerate(schema):
-        position = F.array_position("header", header_of(field)).cast("int") - 1
-        picked.append(F.get("record", position).alias(f"text_{number}"))
+        picked.append(field_named(header_of(field)).alias(f"text_{number}"))
         value = parse_as(F.col(f"text_{number}"), field.dataType.simpleString())
         parsed.append(value.alias(field.name, metadata=field.metadata))
     return records.where(F.col("record").isNotNull()).select(*picked).select(*parsed)
@@ -121,15 +139,16 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _fields(line: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+def fields(line: Column) -> Column:
+    """The fields of a record's text, unquoted."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def _has_more_fields(line: Column, limit: Column) -> Column:
     """Counting commas is cheap and rules out nearly every line without splitting it."""
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return (commas >= limit) & (F.size(_fields(line)) > limit)
+    return (commas >= limit) & (F.size(fields(line)) > limit)
 
 
 def _unquote(field: Column) -> Column:
@@ -137,7 +156,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _number_repeated_names(header: Column) -> Column:
+def number_repeated_names(header: Column) -> Column:
     """Keep a column whose name is already taken, as ``name.<position>``."""
 
     def unique(name: Column, index: Column) -> Column:

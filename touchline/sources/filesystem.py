@@ -33,10 +33,27 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._filesystem.getFileStatus(self._hadoop_path).isFile()
 
-    def has_content(self) -> bool:
-        """Whether the path, which may be a glob, names a folder or a file that isn't empty."""
-        matched = self._filesystem.globStatus(self._hadoop_path) or []
-        return any(status.isDirectory() or status.getLen() > 0 for status in matched)
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each visible file that the path, which may be a folder or a glob, names."""
+        sizes, pending = {}, list(self._filesystem.globStatus(self._hadoop_path) or [])
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                children = self._filesystem.listStatus(status.getPath())
+                pending += [child for child in children if child.getPath().getName()[0] not in "._"]
+            else:
+                sizes[status.getPath().toString()] = status.getLen()
+        return sizes
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._filesystem.getContentSummary(self._hadoop_path).getLength()
+
+    def modified(self) -> int:
+        """When the file was last written, in milliseconds; 0 if it doesn't exist."""
+        if not self.exists():
+            return 0
+        return self._filesystem.getFileStatus(self._hadoop_path).getModificationTime()
 
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it doesn't exist."""
@@ -50,8 +67,7 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
         summary = self._filesystem.getContentSummary(self._hadoop_path)
-        modified = self._filesystem.getFileStatus(self._hadoop_path).getModificationTime()
-        state = (self.path, summary.getFileCount(), summary.getLength(), modified)
+        state = (self.path, summary.getFileCount(), summary.getLength(), self.modified())
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
     def read_text(self) -> str:

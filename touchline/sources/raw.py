@@ -58,6 +58,18 @@ SCHEMAS = {
         team_id bigint, player_id bigint, occurred_at timestamp_ntz""",
 }
 
+# The columns by which rows are told apart, or without which a row means nothing.
+NEVER_NULL = {
+    "team_aliases": ("source_name", "canonical_name"),
+    "team_lists": ("team_id",),
+    "hist_tournaments": ("tournament_id",),
+    "hist_matches": ("match_id",),
+    "cur_lookups": ("entry_id",),
+    "cur_players": ("player_id",),
+    "cur_matches": ("match_id",),
+    "cur_events": ("event_id",),
+}
+
 
 class InputFolder(Mapping[str, DataFrame]):
     """The input tables of a folder, each a Parquet file or folder named ``<table>.parquet``.
