@@ -5,12 +5,11 @@ from __future__ import annotations
 import os
 import time
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.datasets import hostile_tables, source_file
+from tests.datasets import golden_tables, hostile_tables, source_file
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -18,13 +17,16 @@ from tests.support import (
     write_inputs,
     write_part,
 )
+from touchline.model.conformed import ConformedModel
+from touchline.model.settings import ModelSettings
+from touchline.plans import landing, transforms
 from touchline.session import ActionPool
-from touchline.sources.filesystem import Location
+from touchline.sources import store
 from touchline.sources.literals import inline_rows
-from touchline.sources.store import Snapshot
+from touchline.sources.raw import InputFolder
+from touchline.sources.store import Snapshot, TableStore
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import feeds, files, tables
-from touchline.streaming.ledger import EventLedger
+from touchline.streaming import feeds, files, ledger, tables
 from touchline.streaming.runner import Pace
 
 # Each job with the table that it follows and the SQL for its final result.
@@ -65,7 +67,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path
         return committed
 
     monkeypatch.setattr(Snapshot, "commit", commit_unreliably)
-    monkeypatch.setattr(tables, "MAX_UNMERGED_PIECES", 3)
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
     # The test events fall into the hour that this zone skips when its clocks go forward.
     zone = {"spark.sql.session.timeZone": "America/New_York"}
     with session_settings(spark, zone | {"spark.sql.shuffle.partitions": "2"}):
@@ -83,7 +85,7 @@ def test_a_redelivered_file_is_ignored_and_new_columns_are_added(spark, tmp_path
         write_part(inputs, "source_files", arrived)
         log = files.stream_land_new_files(spark, str(inputs), folder)
     assert log.count() == 2
-    landed = Warehouse(spark, folder).live(files.LANDING_JOB).read("raw_history_groups")
+    landed = Warehouse(spark, folder).streamed_raw.read("raw_history_groups")
     assert_rows(landed, [("1", "A", None), ("x", None, "B")])
 
 
@@ -129,16 +131,51 @@ def test_a_pair_across_midnight_is_found_once_in_either_order(spark, tmp_path):
     assert_rows(pairs.select("goal_event_id", "assist_event_id"), [(0, 1), (2, 3)])
 
 
-def test_a_batch_reads_only_the_ledger_days_that_it_touches(spark, tmp_path):
-    ledger = EventLedger(Location(spark, str(tmp_path)))
-    events = [(1, datetime(2026, 6, 11)), (2, datetime(2026, 6, 12)), (3, None)]
-    schema = "event_id bigint, occurred_at timestamp_ntz"
-    with ledger.admit(inline_rows(spark, events, schema), batch_id=0) as arrivals:
-        assert_rows(arrivals.new, events)
-    with ledger.admit(inline_rows(spark, [*events[1:], (4, None)], schema), batch_id=1) as arrivals:
-        assert_rows(arrivals.new, [(4, None)])
-        days = {Path(file).parent.name for file in arrivals.earlier.inputFiles()}
-    assert days == {"day=2026-06-12", "day=undated"}
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 4)
+    stretches, rows_read = ledger.stretches, []
+
+    def counted(*arguments):
+        rows_read.append((rows := stretches(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(ledger, "stretches", counted)
+    snapshot, today = TableStore(spark, str(tmp_path)).snapshot(), datetime(2026, 6, 12)
+    old = [(-3, None), (-2, datetime(1950, 1, 1))]
+    for first in range(0, 10 * 640, 640):
+        fresh = [(event_id, today) for event_id in range(first, first + 640)]
+        repeats = [*old, (first - 1, today)]
+        batch = inline_rows(spark, fresh + repeats, "event_id bigint, occurred_at timestamp_ntz")
+        with ledger.admit(batch, snapshot) as arrivals:
+            assert_rows(arrivals.new, fresh if first else fresh + repeats)
+            snapshot = snapshot.commit(snapshot.stage_additions(arrivals.additions))
+        assert len(snapshot.read(ledger.SEEN_IDS).inputFiles()) < 4
+    assert snapshot.read(ledger.SEEN_IDS).count() >= 100 and max(rows_read) <= 8
+    assert snapshot.store.manifest(snapshot.version).size() < 2 * snapshot.store.manifest(1).size()
+
+
+def test_builds_read_whichever_landing_is_later(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", **golden_tables())
+    warehouse, settings = Warehouse(spark, str(tmp_path / "warehouse")), ModelSettings()
+
+    def awards_after(*jobs):
+        for job in jobs:
+            job(spark, inputs, warehouse.root.path)
+        raw = transforms.raw_layer(InputFolder(spark, inputs), warehouse, settings)
+        awards = ConformedModel(raw, settings).fact_awards
+        assert not any("source_files" in file for file in awards.inputFiles())
+        return awards.count()
+
+    def deliver(name):
+        award = source_file(f"manual/awards/{name}.csv", f"award_name,team_name\n{name},Cora\n")
+        write_part(tmp_path / "inputs", "source_files", [award])
+
+    in_one_go = landing.land_source_files, landing.land_manual_awards
+    assert awards_after(*in_one_go) == 2
+    deliver("Glove")
+    assert awards_after(files.stream_land_new_files) == 3
+    deliver("Cap")
+    assert awards_after(*in_one_go) == 4
 
 
 @pytest.mark.parametrize("job", JOBS)

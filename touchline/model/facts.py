@@ -96,11 +96,18 @@ def events(
     settings: ModelSettings,
 ) -> DataFrame:
     """The logged events, with every event type kept and minutes as numbers."""
-    timed = log.withColumn("match_minute", settings.read_minute(F.col("minute_text")))
-    resolved = _current_rows(timed.drop("minute_text"), match_ids, team_ids)
+    resolved = team_events(log, match_ids, team_ids, settings)
     return lookup_optional(resolved, player_ids, "player_id").drop("player_id")
 
 
+def team_events(
+    log: DataFrame, match_ids: DataFrame, team_ids: DataFrame, settings: ModelSettings
+) -> DataFrame:
+    """:func:`events` before their players are looked up."""
+    timed = log.withColumn("match_minute", settings.read_minute(F.col("minute_text")))
+    return _current_rows(timed.drop("minute_text"), match_ids, team_ids)
+
+
 def team_stats(raw: RawTables, match_ids: DataFrame, team_ids: DataFrame) -> DataFrame:
     """Every report on a team in a match, corrections included."""
     reports = project(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.model import crosswalks, integrity, star
 from touchline.model.dimensions import report_confederation_ids
 from touchline.model.draft import Draft
-from touchline.model.inputs import CSV_INPUTS, RawTables, manual_awards_table
+from touchline.model.inputs import CSV_INPUTS, MANUAL_AWARDS, RawTables, manual_awards_table
 from touchline.model.layers import WRITERS
 from touchline.model.settings import ModelSettings, load_settings
 from touchline.model.stored import SETTINGS_NOTE
@@ -32,10 +32,19 @@ EVENT_TYPE_COUNTS = "event_type_counts"
 
 
 def raw_layer(source: InputFolder, warehouse: Warehouse, settings: ModelSettings) -> RawTables:
-    """The input tables, together with those landed tables that the model reads."""
-    landed = warehouse.raw.snapshot()
-    wanted = {table.name for table in CSV_INPUTS} | {manual_awards_table(settings.current_edition)}
-    return ChainMap({name: landed.read(name) for name in wanted & landed.tables.keys()}, source)
+    """The input tables, together with those landed tables that the model reads.
+
+    Files are landed in one go or by a stream. Where both have a table, the later landing counts.
+    """
+    landings = [store.snapshot() for store in (warehouse.streamed_raw, warehouse.raw)]
+    landings.sort(key=lambda landed: landed.store.manifest(landed.version).modified())
+    tagged_awards, tables = manual_awards_table(settings.current_edition), {}
+    for landed in landings:
+        if MANUAL_AWARDS.name in landed.tables and landed.store is warehouse.streamed_raw:
+            tables.pop(tagged_awards, None)
+        wanted = {tagged_awards, *(table.name for table in CSV_INPUTS)} & landed.tables.keys()
+        tables |= {name: landed.read(name) for name in wanted}
+    return ChainMap(tables, source)
 
 
 def stage_layer(

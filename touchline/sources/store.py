@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 from touchline.session import run_concurrently
 from touchline.sources.filesystem import Location
 
+# A table that is added to has its smaller folders merged once it has this many.
+MAX_FOLDERS = 16
+
 
 class MissingTableError(LookupError):
     """A job needs tables that have not been stored yet."""
@@ -42,6 +46,20 @@ class TableFiles:
         return TableFiles(self.folders + later.folders, StructType(self.schema.fields + added))
 
 
+@dataclass(frozen=True)
+class Addition:
+    """Rows to add to a table.
+
+    Attributes:
+        fold: Combines rows with the same key. It is applied again whenever folders are merged.
+        order: Columns to sort by, so that readers of a range can skip most of the table.
+    """
+
+    rows: DataFrame
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    order: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables of a store as of one commit, with the notes that jobs left beside them."""
@@ -61,9 +79,13 @@ class Snapshot:
         self.require([name])
         return self.store.open(self.tables[name])
 
-    def extended(self, name: str, files: TableFiles) -> TableFiles:
-        """The files of table ``name``, if it exists, followed by ``files``."""
-        return self.tables[name].followed_by(files) if name in self.tables else files
+    def stage_additions(self, additions: Mapping[str, Addition]) -> dict[str, TableFiles]:
+        """Write further rows for tables, which need not exist yet, and return what to commit."""
+
+        def stage(name: str) -> TableFiles:
+            return self.store.stage_addition(name, additions[name], self.tables.get(name))
+
+        return run_concurrently(self.store.spark, stage, additions)
 
     def commit(
         self,
@@ -113,23 +135,47 @@ class TableStore:
         }
         return Snapshot(self, version, tables, manifest["notes"])
 
-    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> TableFiles:
+    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> TableFiles:
         """Write ``df`` to a new folder. Readers don't see it until it is committed.
 
         A partitioned table can be replaced but not appended to.
         """
         # Table names can come from data, so they must not be able to steer the path.
         folder = f"{re.sub(r'[^A-Za-z0-9_]', '_', name)[:100]}/{uuid.uuid4().hex}"
-        df.write.parquet((self.root / folder).path, partitionBy=partition_by)
+        df.write.parquet((self.root / folder).path, partitionBy=list(partition_by) or None)
         return TableFiles((folder,), df.schema)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
         """Stage independent tables side by side."""
         return run_concurrently(self.spark, lambda name: self.stage(name, tables[name]), tables)
 
-    def open(self, files: TableFiles) -> DataFrame:
+    def stage_addition(self, name: str, added: Addition, earlier: TableFiles | None) -> TableFiles:
+        """The ``earlier`` files and a new folder of rows, in fewer than :data:`MAX_FOLDERS`.
+
+        A folder is merged with the smaller ones only when they have caught up with it together,
+        so a row is rewritten a few times in all and not once per so many additions.
+        """
+        fold = added.fold or (lambda rows: rows)
+        rows = fold(added.rows)
+        files = self.stage(name, rows.sortWithinPartitions(*added.order) if added.order else rows)
+        files = earlier.followed_by(files) if earlier else files
+        if len(files.folders) < MAX_FOLDERS:
+            return files
+
+        sizes, folders = zip(*sorted(((self.root / f).size(), f) for f in files.folders))
+        totals = list(accumulate(sizes))
+        count = max([2, *(at + 1 for at in range(1, len(sizes)) if sizes[at] <= totals[at - 1])])
+        rows = fold(self.open(TableFiles(folders[:count], files.schema)))
+        merged = rows.sort(*added.order) if added.order else rows.hint("rebalance")
+        return TableFiles(folders[count:] + self.stage(name, merged).folders, files.schema)
+
+    def scan(self, files: TableFiles) -> DataFrame:
+        """The table, followed by any columns that exist only as names of its folders."""
         paths = [(self.root / folder).path for folder in files.folders]
-        rows = self.spark.read.schema(files.schema).parquet(*paths)
+        return self.spark.read.schema(files.schema).parquet(*paths)
+
+    def open(self, files: TableFiles) -> DataFrame:
+        rows = self.scan(files)
         # Spark moves a partition column to the end.
         return rows if rows.columns == files.schema.names else rows.select(*files.schema.names)
 
@@ -142,10 +188,9 @@ class TableStore:
         return self.snapshot().commit(staged)
 
     def append(self, name: str, df: DataFrame) -> Snapshot:
-        """Add rows to a table, creating it if need be, without rewriting earlier ones."""
-        staged = self.stage(name, df)
+        """Add rows to a table, creating it if need be."""
         snapshot = self.snapshot()
-        return snapshot.commit({name: snapshot.extended(name, staged)})
+        return snapshot.commit(snapshot.stage_additions({name: Addition(df)}))
 
     def unused_folders(self, *readers: Snapshot) -> list[str]:
         """The folders that neither the latest commit nor any of the given snapshots uses."""

@@ -19,6 +19,7 @@ class Warehouse:
 
     Attributes:
         raw: Landed files, uncleaned.
+        streamed_raw: The same, as landed one by one on arrival.
         model: The published star schema.
         rebuild: A model in the making. It shares the published model's files, so publishing
             it copies nothing.
@@ -34,6 +35,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, str(path))
         self.raw = self._store("raw")
+        self.streamed_raw = self.live("landing")
         self.model = self._store("model")
         self.rebuild = TableStore(spark, self.model.root.path, manifests="rebuild")
         self.reports = self._store("reports")

@@ -12,16 +12,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.model.conformed import conform
+from touchline.model import facts
+from touchline.model.conformed import ConformedModel, conform
 from touchline.model.vocabulary import ASSIST_EVENT, EVENT_COUNTS, GOAL_EVENT, MATCH_STATISTICS
 from touchline.operators.filters import any_null
-from touchline.operators.lookups import keep_known
+from touchline.operators.lookups import attach, keep_known
 from touchline.operators.merges import stack
 from touchline.operators.projections import project, with_constants
 from touchline.sources.raw import InputFolder
+from touchline.sources.scratch import materialize
 from touchline.sources.store import Snapshot, TableFiles
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.ledger import Arrivals, EventLedger
+from touchline.streaming.ledger import Arrivals, admit, epoch_second
 from touchline.streaming.runner import CATCH_UP, Pace, run_stream
 from touchline.streaming.tables import SCOREBOARD_COUNTS, TEAM_IN_MATCH, LiveTable
 
@@ -34,9 +36,11 @@ def stream_event_facts(
 ) -> DataFrame:
     """Conform the event feed into the event fact, storing each event once."""
     model = conform(spark, input_dir)
+    resolve = _event_resolver(model)
+    players = materialize(project(model.dim_player, "raw_player_id", player_id="raw_player_id"))
 
     def conformed(arrivals: Arrivals) -> DataFrame:
-        return model.conform_events(arrivals.new).select(
+        return attach(resolve(arrivals.new), players, "player_id").select(
             "event_id", "match_id", "team_name", "raw_player_id",
             "match_minute", "event_type", "occurred_at",
         )
@@ -49,14 +53,14 @@ def stream_live_scoreboard(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each team's goals, shootout goals, cards and latest minute in every match."""
-    model = conform(spark, input_dir)
+    resolve = _event_resolver(conform(spark, input_dir))
 
     def tallies(arrivals: Arrivals) -> DataFrame:
         counts = {
             name: F.col("event_type").eqNullSafe(EVENT_COUNTS[name]).cast("int")
             for name in SCOREBOARD_COUNTS
         }
-        known = model.conform_events(arrivals.new)
+        known = resolve(arrivals.new)
         return project(known, "match_id", "team_name", **counts, last_minute="match_minute")
 
     table = LiveTable(Warehouse(spark, warehouse_dir), "scoreboard")
@@ -96,7 +100,11 @@ def stream_team_stats_upsert(
         .select(*TEAM_IN_MATCH, *MATCH_STATISTICS, "last_updated")
     )
     table = LiveTable(Warehouse(spark, warehouse_dir), "team_stats")
-    run_stream(reports, table.store, lambda batch, _, snapshot: table.stage(batch, snapshot), pace)
+
+    def write(batch: DataFrame, snapshot: Snapshot) -> dict[str, TableFiles]:
+        return snapshot.stage_additions(table.adding(batch))
+
+    run_stream(reports, table.store, write, pace)
     return table.read()
 
 
@@ -104,15 +112,20 @@ def stream_goal_assist_pairs(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair each goal with the assists logged just after it, whichever of the two arrives first."""
-    remembered = (*TEAM_IN_MATCH, "event_type", "player_id", "occurred_at")
     events = (
         _feed(spark, input_dir, "cur_events", pace)
         .where(F.col("event_type").isin(GOAL_EVENT, ASSIST_EVENT))
         .where(~any_null([*TEAM_IN_MATCH, "occurred_at"]))
-        .select("event_id", *remembered)
+        .select("event_id", *TEAM_IN_MATCH, "event_type", "player_id", "occurred_at")
     )
     table = LiveTable(Warehouse(spark, warehouse_dir), "goal_assist_pairs")
-    return _follow_events(events, _new_pairs, table, pace, remembered, ASSIST_DELAY)
+    return _follow_events(events, _new_pairs, table, pace, ASSIST_DELAY)
+
+
+def _event_resolver(model: ConformedModel) -> Callable[[DataFrame], DataFrame]:
+    """Resolves a batch's matches, teams and minutes. The team lookup is built once per run."""
+    match_ids, team_ids = model.raw["cur_matches"].select("match_id"), materialize(model.team_ids)
+    return lambda batch: facts.team_events(batch, match_ids, team_ids, model.settings)
 
 
 def _new_pairs(arrivals: Arrivals) -> DataFrame:
@@ -122,7 +135,7 @@ def _new_pairs(arrivals: Arrivals) -> DataFrame:
     fall into. A busy match therefore never compares all its goals with all its assists.
     """
     active = arrivals.new.select(*TEAM_IN_MATCH).distinct()
-    partners = keep_known(arrivals.earlier, active, TEAM_IN_MATCH).distinct()
+    partners = keep_known(arrivals.earlier, active, TEAM_IN_MATCH)
     events = stack([
         with_constants(arrivals.new, {"is_new": True}),
         with_constants(partners, {"is_new": False}),
@@ -155,9 +168,8 @@ def _new_pairs(arrivals: Arrivals) -> DataFrame:
 
 
 def _slot(moment: Column) -> Column:
-    """The number of the delay-long slot that a moment falls into, in any session time zone."""
-    seconds = (moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
-    return F.floor(seconds / ASSIST_DELAY.total_seconds())
+    """The number of the delay-long slot that a moment falls into."""
+    return F.floor(epoch_second(moment) / ASSIST_DELAY.total_seconds())
 
 
 def _follow_events(
@@ -165,15 +177,13 @@ def _follow_events(
     to_rows: Callable[[Arrivals], DataFrame],
     table: LiveTable,
     pace: Pace,
-    remembered: tuple[str, ...] = (),
-    reach: timedelta = timedelta(0),
+    reach: timedelta | None = None,
 ) -> DataFrame:
     """Add the rows that each batch's first-time events give to a table, and return the table."""
-    ledger = EventLedger(table.store.root / "_ledger", remembered, reach)
 
-    def write(batch: DataFrame, batch_id: int, snapshot: Snapshot) -> dict[str, TableFiles]:
-        with ledger.admit(batch, batch_id) as arrivals:
-            return table.stage(to_rows(arrivals), snapshot)
+    def write(batch: DataFrame, snapshot: Snapshot) -> dict[str, TableFiles]:
+        with admit(batch, snapshot, reach) as arrivals:
+            return snapshot.stage_additions(arrivals.additions | table.adding(to_rows(arrivals)))
 
     run_stream(events, table.store, write, pace)
     return table.read()

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.model.inputs import raw_table_name
-from touchline.operators.lookups import keep_unseen
+from touchline.operators.aggregates import count_by
+from touchline.operators.lookups import attach, keep_known, keep_unseen
+from touchline.operators.projections import project
 from touchline.plans.landing import FILE_LOG, open_delivery
+from touchline.sources.csv_text import split_records
 from touchline.sources.csv_types import storable_schema
 from touchline.sources.raw import InputFolder
-from touchline.sources.store import Snapshot, TableFiles
+from touchline.sources.scratch import temporary_table
+from touchline.sources.store import Addition, Snapshot, TableFiles
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import CATCH_UP, Pace, run_stream
 
-LANDING_JOB = "landing"
-
 
 def stream_land_new_files(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
@@ -22,24 +25,35 @@ def stream_land_new_files(
     """Append each new file to its raw table, once, and return the log of all files so far.
 
     An unreadable file is logged and skipped. Columns are landed as text, because a type that
-    fits the files so far need not fit the next one.
+    fits the files so far need not fit the next one. The builds read these tables unless the
+    files have been landed in one go since.
     """
-    store = Warehouse(spark, warehouse_dir).live(LANDING_JOB)
+    store = Warehouse(spark, warehouse_dir).streamed_raw
     files = InputFolder(spark, input_dir).stream("source_files", pace.files_per_batch)
     run_stream(files, store, _append_files, pace)
     return store.read(FILE_LOG).drop("fault")
 
 
-def _append_files(files: DataFrame, batch_id: int, snapshot: Snapshot) -> dict[str, TableFiles]:
-    store = snapshot.store
-    unseen = files.dropDuplicates(["file_path"])
-    if FILE_LOG in snapshot.tables:
-        unseen = keep_unseen(unseen, snapshot.read(FILE_LOG), "file_path")
-    with open_delivery(store.spark, unseen) as delivery:
-        tables = {FILE_LOG: delivery.file_log()}
-        for table, columns in delivery.column_types(infer=False).items():
-            name = raw_table_name(*table)
-            earlier = snapshot.tables[name].schema if name in snapshot.tables else None
-            tables[name] = delivery.rows(table, storable_schema(columns, earlier))
-        staged = store.stage_all(tables)
-    return {name: snapshot.extended(name, added) for name, added in staged.items()}
+def _append_files(files: DataFrame, snapshot: Snapshot) -> dict[str, TableFiles]:
+    spark = snapshot.store.spark
+    with temporary_table(spark, _repeated_paths(files, snapshot)) as repeated:
+        unseen = files
+        if not repeated.isEmpty():
+            twice_in_batch = keep_known(files, repeated.where("landed IS NULL"), "file_path")
+            unseen = keep_unseen(files, repeated, "file_path")
+            unseen = unseen.union(twice_in_batch.dropDuplicates(["file_path"]))
+        with open_delivery(spark, split_records(unseen)) as delivery:
+            additions = {FILE_LOG: Addition(delivery.file_log())}
+            for table, columns in delivery.column_types(infer=False).items():
+                name = raw_table_name(*table)
+                earlier = snapshot.tables[name].schema if name in snapshot.tables else None
+                additions[name] = Addition(delivery.rows(table, storable_schema(columns, earlier)))
+            return snapshot.stage_additions(additions)
+
+
+def _repeated_paths(files: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The paths that the batch has twice or that have ``landed`` before. No text is shuffled."""
+    paths = count_by(files, "file_path")
+    log = snapshot.read(FILE_LOG) if FILE_LOG in snapshot.tables else paths.limit(0)
+    landed = project(keep_known(log, paths, "file_path"), "file_path", landed=F.lit(True))
+    return attach(paths, landed, "file_path").where("landed OR row_count > 1")

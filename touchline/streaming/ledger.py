@@ -1,13 +1,14 @@
 """Remember which events a stream has seen, however long ago.
 
 No event is ever too late here, so Spark's state store would have no watermark to forget by, and
-every executor would carry its share of all events for ever. The memory is a Parquet table
-instead, partitioned by the day of the event. A repeat has the time of its original, so a batch
-reads only the days that its own events fall on.
+every executor would carry its share of all events for ever. The memory is kept in tables instead,
+which are committed together with the batch's results. Their rows are sorted by day and by a
+position within it, and a batch reads only the stretches that its own events fall into.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,67 +17,97 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.lookups import keep_known, keep_unseen
+from touchline.operators.filters import any_of
+from touchline.operators.lookups import attach
 from touchline.operators.projections import project
-from touchline.sources.filesystem import Location
 from touchline.sources.scratch import temporary_table
+from touchline.sources.store import Addition, Snapshot
+
+# A row holds 64 neighbouring event ids as the bits of one integer. A repeat has the time of its
+# original, so it is found under the same day.
+SEEN_IDS = "seen_ids"
+# Whole events, for jobs that relate them to each other. The position is the second.
+EARLIER_EVENTS = "earlier_events"
+
+_PLACE = ["day", "position"]
+_SECONDS_PER_DAY = 86_400
+_UNDATED = -(2**62)
+# A batch that spans more days than this reads them in as many ranges of days.
+_MAX_STRETCHES = 32
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A batch's first-time events, each once, and what is remembered from around their times."""
+    """A batch's first-time events, what is remembered from around their times, and what to add."""
 
     new: DataFrame
-    earlier: DataFrame
+    earlier: DataFrame | None
+    additions: dict[str, Addition]
 
 
-@dataclass(frozen=True)
-class EventLedger:
-    """The events of one job's earlier batches.
+@contextmanager
+def admit(
+    batch: DataFrame, snapshot: Snapshot, reach: timedelta | None = None
+) -> Iterator[Arrivals]:
+    """Offer a batch's unseen events, each once, for the length of the block.
 
-    Entries carry their batch number, and a batch sees only lower ones. It can therefore be
-    replayed after a stop: that may repeat entries, but never hides an event from it.
-
-    Attributes:
-        remembered: The columns to keep besides ``event_id``.
-        reach: How far before and after a batch's events the earlier ones matter; under a day.
+    With a ``reach`` of under a day, earlier events from that near in time are offered too.
     """
-
-    folder: Location
-    remembered: tuple[str, ...] = ()
-    reach: timedelta = timedelta(0)
-
-    @contextmanager
-    def admit(self, batch: DataFrame, batch_id: int) -> Iterator[Arrivals]:
-        """Enter a batch's unseen events, and offer them for the length of the block."""
-        distinct = batch.dropDuplicates(["event_id"])
-        with temporary_table(self.folder.spark, distinct) as arrived:
-            earlier = self._entries_near(arrived, batch_id)
-            # The batch is the small side, so the repeats are found by probing it.
-            new = keep_unseen(arrived, keep_known(earlier, arrived, "event_id"), "event_id")
-            entries = project(
-                new, "event_id", *self.remembered, batch_id=F.lit(batch_id), day=_day(timedelta(0))
-            )
-            entries.hint("rebalance", "day").write.parquet(self.folder.path, "append", "day")
-            yield Arrivals(new, earlier)
-
-    def _entries_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        entries = arrived.select("event_id", *self.remembered)
-        folders = self._folders_near(arrived)
-        if not folders:
-            return entries.limit(0)
-        reader = self.folder.spark.read.schema(f"{entries.schema.toDDL()}, batch_id int")
-        return reader.parquet(*folders).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def _folders_near(self, arrived: DataFrame) -> list[str]:
-        stored = self.folder.child_names()
-        if not stored:
-            return []
-        days = F.explode(F.array(*(_day(shift * self.reach) for shift in (-1, 0, 1))))
-        wanted = {f"day={day}" for (day,) in arrived.select(days).distinct().collect()}
-        return [(self.folder / name).path for name in stored if name in wanted]
-
-
-def _day(shift: timedelta) -> Column:
-    day = (F.col("occurred_at") + shift).cast("date")
-    return F.coalesce(day.cast("string"), F.lit("undated"))
+    with temporary_table(snapshot.store.spark, batch.dropDuplicates(["event_id"])) as arrived:
+        second = epoch_second(F.col("occurred_at"))
+        marked = arrived.withColumns({
+            "day": _day(second),
+            "position": F.shiftright("event_id", 6),
+            "bits": F.expr("shiftleft(1L, int(event_id & 63))"),
+        })
+        new = arrived
+        if snapshot.tables:
+            snapshot.require([SEEN_IDS], "Start this stream again in a new warehouse.")
+            seen = _merge_bits(stretches(snapshot.read(SEEN_IDS), marked))
+            checked = attach(marked, seen.withColumnRenamed("bits", "seen"), _PLACE)
+            new = checked.where("coalesce(seen & bits, 0) = 0").select(*arrived.columns)
+        additions = {SEEN_IDS: Addition(marked, _merge_bits, _PLACE)}
+
+        earlier = None
+        if reach is not None:
+            timed = new.withColumns({"day": _day(second), "position": second})
+            additions[EARLIER_EVENTS] = Addition(timed, order=_PLACE)
+            earlier = _events_near(timed, snapshot, reach).drop(*_PLACE)
+        yield Arrivals(new, earlier, additions)
+
+
+def stretches(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that lie between the first and last wanted position of a day, and few others."""
+    ends = wanted.dropna(subset=_PLACE).groupBy("day").agg(F.min("position"), F.max("position"))
+    spans, conditions = sorted(ends.collect()), [F.lit(False)]
+    step = max(1, math.ceil(len(spans) / _MAX_STRETCHES))
+    for at in range(0, len(spans), step):
+        days, firsts, lasts = zip(*spans[at : at + step])
+        on_these_days = F.col("day").between(days[0], days[-1])
+        conditions.append(on_these_days & F.col("position").between(min(firsts), max(lasts)))
+    return table.where(any_of(conditions))
+
+
+def epoch_second(moment: Column) -> Column:
+    """The whole seconds from 1970 to a moment, in any session time zone."""
+    return (moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+
+
+def _events_near(timed: DataFrame, snapshot: Snapshot, reach: timedelta) -> DataFrame:
+    if EARLIER_EVENTS not in snapshot.tables:
+        return timed.limit(0)
+    second, margin = F.col("position"), math.ceil(reach.total_seconds()) + 1
+    limits = project(timed, position=F.explode(F.array(second - margin, second + margin)))
+    # The stretch around an event near midnight must reach midnight on both days.
+    midnight = _day(second + margin) * _SECONDS_PER_DAY
+    crossing = timed.where(second - margin < midnight)
+    limits = limits.union(crossing.select(F.explode(F.array(midnight - 1, midnight))))
+    return stretches(snapshot.read(EARLIER_EVENTS), limits.withColumn("day", _day(second)))
+
+
+def _merge_bits(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_PLACE).agg(F.bit_or("bits").alias("bits"))
+
+
+def _day(second: Column) -> Column:
+    return F.coalesce(F.floor(second / _SECONDS_PER_DAY), F.lit(_UNDATED))

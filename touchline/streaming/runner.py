@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from touchline.sources.literals import inline_rows
 from touchline.sources.store import Snapshot, TableFiles, TableStore
 
-BatchWriter = Callable[[DataFrame, int, Snapshot], Mapping[str, TableFiles]]
+BatchWriter = Callable[[DataFrame, Snapshot], Mapping[str, TableFiles]]
 
 _LAST_BATCH = "last_batch"
 
@@ -43,7 +43,7 @@ def run_stream(stream: DataFrame, store: TableStore, write: BatchWriter, pace: P
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal snapshot
         if batch_id > snapshot.notes.get(_LAST_BATCH, -1):
-            snapshot = snapshot.commit(write(batch, batch_id, snapshot), {_LAST_BATCH: batch_id})
+            snapshot = snapshot.commit(write(batch, snapshot), {_LAST_BATCH: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -58,4 +58,4 @@ def run_stream(stream: DataFrame, store: TableStore, write: BatchWriter, pace: P
         query.stop()
     if not snapshot.tables:
         # Nothing has arrived yet. Readers get empty tables rather than none.
-        snapshot.commit(write(inline_rows(store.spark, [], stream.schema.toDDL()), -1, snapshot))
+        snapshot.commit(write(inline_rows(store.spark, [], stream.schema.toDDL()), snapshot))

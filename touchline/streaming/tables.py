@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from touchline.model.vocabulary import MATCH_STATISTICS
 from touchline.operators.merges import last_per_key
-from touchline.sources.store import Snapshot, TableFiles
+from touchline.sources.store import Addition
 from touchline.sources.warehouse import Warehouse
 
 SCOREBOARD_COUNTS = ("goals", "shootout_goals", "yellow_cards", "red_cards")
 TEAM_IN_MATCH = ("match_id", "team_id")
 
-# A table that is merged on reading is rewritten as one piece once it has this many.
-MAX_UNMERGED_PIECES = 64
-
 
 def _add_up_scores(rows: DataFrame) -> DataFrame:
     return rows.groupBy("match_id", "team_name").agg(
@@ -54,21 +51,16 @@ class LiveTable:
         self._name = name
         self._merge = MERGES[name]
 
-    def stage(self, rows: DataFrame, snapshot: Snapshot) -> dict[str, TableFiles]:
-        """Write a batch's rows, and return what to commit for them to count."""
-        files = snapshot.extended(self._name, self.store.stage(self._name, self._merged(rows)))
-        if self._merge and len(files.folders) >= MAX_UNMERGED_PIECES:
-            files = self.store.stage(self._name, self._merge(self.store.open(files)))
-        return {self._name: files}
+    def adding(self, rows: DataFrame) -> dict[str, Addition]:
+        """What to stage for a batch's rows to count."""
+        return {self._name: Addition(rows, self._merge)}
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
         snapshot = self.store.snapshot()
         rows = snapshot.read(self._name)
-        return rows if len(snapshot.tables[self._name].folders) == 1 else self._merged(rows)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows) if self._merge else rows
+        in_pieces = len(snapshot.tables[self._name].folders) > 1
+        return self._merge(rows) if self._merge and in_pieces else rows
 
 
 def read_live_table(spark: SparkSession, warehouse_dir: str, live_table: str) -> DataFrame:
