@@ -45,9 +45,9 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
     assert sorted(groups.values(), key=len) == [{-1, -2}, set(range(1000, 1050)), set(range(301))]
 
 
-@pytest.mark.parametrize("max_deletion_length", [100, 6], ids=["deletions", "segments"])
-def test_edit_distance_join_misses_no_pair(spark, monkeypatch, max_deletion_length):
-    monkeypatch.setattr(similarity, "MAX_DELETION_LENGTH", max_deletion_length)
+@pytest.mark.parametrize("max_partners", [1000, 2], ids=["undivided", "divided"])
+def test_edit_distance_join_misses_no_pair(spark, monkeypatch, max_partners):
+    monkeypatch.setattr(similarity, "MAX_PARTNERS", max_partners)
     rng = random.Random(3)
     left, right = (
         {"".join(rng.choices("aab😀", k=rng.randrange(12))) for _ in range(150)} for _ in range(2)
@@ -61,6 +61,19 @@ def test_edit_distance_join_misses_no_pair(spark, monkeypatch, max_deletion_leng
     assert_rows(pairs, [pair for pair in measured if pair[2] <= 2])
 
 
+def test_long_names_with_a_shared_part_are_not_all_compared(spark):
+    rng, count = random.Random(4), 2_000
+    stems = ["".join(rng.choices(string.ascii_lowercase, k=104)) for _ in range(2)]
+    tails = ("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(count))
+    names = [rng.choice(stems) + tail for tail in tails]
+    misspelt = [name[:at] + name[at + 1 :] for name in names for at in [rng.randrange(114)]]
+    left = inline_rows(spark, zip(names), "left_text string")
+    right = inline_rows(spark, zip(misspelt), "right_text string")
+    candidates = similarity.candidate_pairs(left, right, max_distance=2).collect()
+    assert set(zip(names, misspelt)) <= set(candidates)
+    assert len(candidates) < 100 * count
+
+
 def test_opponent_groups(spark, input_dir):
     teams = column(input_dir, "SELECT team_name FROM dim_team")
     met = run_sql(

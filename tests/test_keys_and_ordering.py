@@ -76,29 +76,40 @@ def test_numbering_nothing_gives_nothing(spark):
     assert ordering.number_rows(inline_rows(spark, [], SCHEMA), "n", ascending("team")).isEmpty()
 
 
-@pytest.mark.parametrize("max_group_rows", [10, 10_000], ids=["ranges", "window"])
-def test_running_total_is_the_same_on_both_paths(
-    spark, rows, small_blocks, monkeypatch, max_group_rows
-):
-    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", max_group_rows)
+def test_running_totals_are_carried_from_section_to_section(spark, rows):
+    numbered = [(*row, number) for number, row in enumerate(rows)]
+    df, minute = inline_rows(spark, numbered, f"{SCHEMA}, number int"), F.col("minute")
     totals = ordering.running_total(
-        inline_rows(spark, rows, SCHEMA), "total", F.col("minute"), "team", ascending("minute"),
-        has_copies=True,
+        df, "total", minute, "team", F.floor(minute / 15), ascending("minute", "number")
     )
     expected = []
-    for _, group in groupby(sorted(rows, key=nulls_last), key=lambda row: row[0]):
+    for _, group in groupby(sorted(numbered, key=nulls_last), key=lambda row: row[0]):
         members = list(group)
-        sums = accumulate(minute or 0 for _, minute in members)
+        sums = accumulate(minute or 0 for _, minute, _ in members)
         expected += [(*row, total) for row, total in zip(members, sums, strict=True)]
     assert_rows(totals, expected)
 
 
+def test_the_running_total_of_one_large_group_is_spread_over_tasks(spark, small_blocks):
+    hot = spark.range(9_000, numPartitions=4).selectExpr("id", "id % 1 AS team")
+    section = F.expr("id DIV 50")
+    totals = ordering.running_total(hot, "n", F.lit(1), "team", section, ascending("id"))
+    assert largest_task_share(totals.where("n = id + 1")) < 0.3
+
+
+def test_numbers_within_groups_count_every_copy(spark, rows, small_blocks):
+    df = inline_rows(spark, rows, SCHEMA)
+    groups = groupby(sorted(rows, key=nulls_last), key=lambda row: row[0])
+    expected = [(*row, n) for _, group in groups for n, row in enumerate(group, 1)]
+    assert_rows(ordering.number_within(df, "n", "team", ascending("minute")), expected)
+
+
 def test_copies_are_spread_even_though_they_compress_to_nothing(spark):
     hot = spark.range(240_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS team")
     order = ascending("team")
     for numbered in (
         ordering.number_rows(hot, "n", order, has_copies=True),
-        ordering.number_within(hot, "n", "team", order, has_copies=True),
+        ordering.number_within(hot, "n", "team", order),
     ):
         assert largest_task_share(numbered.where("n > 0")) < 0.3
 

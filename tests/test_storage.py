@@ -99,6 +99,25 @@ def test_a_database_table_is_replaced_with_its_schema_and_exact_values(spark):
         assert_rows(stored, rows)
 
 
+def test_stored_types_do_not_depend_on_the_values(spark):
+    database, stored_types = Database.embedded(spark), []
+    for values in ([0.5], [0.5, None, float("nan"), float("inf"), -float("inf")]):
+        database.replace_table("results", inline_rows(spark, zip(values), "xg double"))
+        stored_types.append(spark.read.jdbc(database.url, "results").dtypes)
+        assert_rows(database.read_table(spark, "results"), zip(values))
+    assert stored_types[0] == stored_types[1] and stored_types[0][0] == ("xg", "double")
+
+
+def test_a_table_that_is_added_to_keeps_few_folders_and_its_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.sources.store.MAX_FOLDERS", 4)
+    store = TableStore(spark, str(tmp_path))
+    (large,) = store.append("numbers", spark.range(0, 50_000, 1, 1)).tables["numbers"].folders
+    for number in range(50_000, 50_009):
+        added = store.append("numbers", spark.range(number, number + 1, 1, 1))
+        assert large in (folders := added.tables["numbers"].folders) and len(folders) < 4
+    assert sorted(store.read("numbers").toArrow()["id"].to_pylist()) == list(range(50_009))
+
+
 def test_a_failed_load_leaves_the_earlier_database_table(spark):
     # The user name is made up for this test.
     database = Database(Database.embedded(spark).url, {"user": "analyst"})

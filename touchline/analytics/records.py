@@ -15,7 +15,7 @@ from touchline.operators.aggregates import count_by, pivot_counts
 from touchline.operators.filters import any_null
 from touchline.operators.lookups import extend, resolve_aliases
 from touchline.operators.merges import first_per_key
-from touchline.operators.ordering import ascending, number_within, running_total, top_ranks_within
+from touchline.operators.ordering import ascending, running_total, top_ranks_within
 from touchline.operators.projections import project
 
 POINTS_PER_WIN = 3
@@ -91,8 +91,8 @@ def group_standings(model: Model) -> DataFrame:
     teams = model.dim_team_attributes.select("team_name", "group_letter").dropna()
     table = extend(teams, "team_name", results).fillna(0)
     goal_difference = F.col("goals_for") - F.col("goals_against")
-    order = [F.desc("points"), goal_difference.desc(), F.desc("goals_for"), F.asc("team_name")]
-    ranked = number_within(table, "place", "group_letter", order)
+    record = F.struct(-F.col("points"), -goal_difference, -F.col("goals_for"))
+    ranked = running_total(table, "place", F.lit(1), "group_letter", record, ascending("team_name"))
     return ranked.select(*teams.columns, "place", *results.drop("team_name").columns)
 
 
@@ -116,14 +116,14 @@ def unbeaten_runs(model: Model) -> DataFrame:
     Matches without a date or result neither extend nor break a run. The matches of one run are
     those that follow the same number of defeats.
     """
-    order = ("match_date", *MATCH_KEY)
+    day, order = F.col("match_date"), ascending(*MATCH_KEY)
     results = (
         sides(model.fact_matches)
         .where(~any_null(["team_name", "outcome", "match_date"]) & ~_against_itself())
-        .select("team_name", "outcome", *order)
+        .select("team_name", "outcome", day, *MATCH_KEY)
     )
     runs = (
-        running_total(results, "defeats", _ended_in(LOSS), "team_name", ascending(*order))
+        running_total(results, "defeats", _ended_in(LOSS), "team_name", day, order)
         .where(~_ended_in(LOSS))
         .groupBy("team_name", "defeats")
         .agg(

@@ -27,11 +27,15 @@ def copy_blocks(df: DataFrame) -> DataFrame:
     )
 
 
+def spread_blocks(blocks: DataFrame) -> DataFrame:
+    """Deal out all blocks but each row's first, which leaves ordinary rows where they are."""
+    first, tasks = F.col("_first_copy"), shuffle_partitions(blocks.sparkSession)
+    overflow = blocks.where(first > 0).repartition(tasks, *blocks.columns)
+    return blocks.where(first == 0).union(overflow)
+
+
 def number_copies(df: DataFrame, name: str) -> DataFrame:
     """Make every row unique by numbering the copies of each distinct row from 0."""
-    blocks = copy_blocks(df)
     first = F.col("_first_copy")
-    tasks = shuffle_partitions(df.sparkSession)
-    overflow = blocks.where(first > 0).repartition(tasks, *df.columns, first)
     numbers = F.explode(F.sequence(first, first + F.col("_copies") - 1))
-    return blocks.where(first == 0).union(overflow).select(*df.columns, numbers.alias(name))
+    return spread_blocks(copy_blocks(df)).select(*df.columns, numbers.alias(name))

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.copies import number_copies
+from touchline.operators.copies import copy_blocks, number_copies, spread_blocks
 from touchline.operators.lookups import Keys, key_list, lookup_required
-from touchline.session import shuffle_partitions, task_count
+from touchline.operators.merges import stack
+from touchline.session import shuffle_partitions
 from touchline.sources.literals import inline_rows
 from touchline.sources.scratch import checkpoint, materialize
 
-# A group with more rows than this is cut into ranges instead of being sorted by one task.
-MAX_GROUP_ROWS = 50_000
-
 
 def ascending(*names: str) -> list[Column]:
     """Ascending order of the columns, nulls last."""
@@ -49,43 +47,38 @@ def number_rows(
 
 
 def running_total(
-    df: DataFrame,
-    name: str,
-    amount: Column,
-    within: Keys,
-    order: Sequence[Column],
-    has_copies: bool = False,
+    df: DataFrame, name: str, amount: Column, within: Keys, section: Column, order: Sequence[Column]
 ) -> DataFrame:
     """Add the sum of an integer ``amount`` over each group's rows up to the current one.
 
-    Only identical rows may tie in ``order``; say so by ``has_copies``. Small groups take a plain
-    window. If any group is large, all are cut into sorted ranges that are summed apart.
+    Rows go by ascending ``section``, nulls last, and then by ``order``, in which none may tie.
+    Sections are summed apart, so of a large group only one total per section meets in one task.
     """
     groups = key_list(within)
-    rows = materialize(df.withColumn("_amount", F.coalesce(amount.cast("bigint"), F.lit(0))))
-    largest, total = rows.groupBy(*groups).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= MAX_GROUP_ROWS:
-        return rows.select(*df.columns, _sum_so_far(groups, order).alias(name))
-
-    if has_copies:
-        rows, order = number_copies(rows, "_copy"), [*order, F.col("_copy")]
-    tasks = task_count(df.sparkSession, total, MAX_GROUP_ROWS)
-    spread = rows.repartitionByRange(tasks, *groups, *order)
-    ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
-    return (
-        ranged.repartitionById(tasks, "_range")
-        .withColumn("_local", _sum_so_far(["_range", *groups], order))
-        .withColumn("_piece", F.struct("_range", *groups))
-        .join(F.broadcast(_carried_totals(ranged, groups)), "_piece", "left")
-        .select(*df.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))
+    rows = df.withColumns({"_section": section, "_amount": amount.cast("bigint")})
+    earlier = _rows_so_far(groups, ascending("_section"), last=-1)
+    carried = (
+        rows.groupBy(*groups, "_section")
+        .agg(F.sum("_amount").alias("_amount"))
+        .withColumn("_amount", F.coalesce(F.sum("_amount").over(earlier), F.lit(0)))
+        .withColumn("_is_carry", F.lit(True))
     )
+    so_far = _rows_so_far([*groups, "_section"], [*ascending("_is_carry"), *order])
+    summed = stack([rows, carried]).withColumn(name, F.sum("_amount").over(so_far))
+    return summed.where(F.col("_is_carry").isNull()).select(*df.columns, name)
 
 
-def number_within(
-    df: DataFrame, name: str, within: Keys, order: Sequence[Column], has_copies: bool = False
-) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, however large the group is."""
-    return running_total(df, name, F.lit(1), within, order, has_copies)
+def number_within(df: DataFrame, name: str, within: Keys, order: Sequence[Column]) -> DataFrame:
+    """Number each group's rows from 1 in ``order``, in which only identical rows may tie.
+
+    Copies are counted before the shuffle, so a task sorts only the distinct rows of a group. For
+    groups that grow with the data, use :func:`running_total`.
+    """
+    groups, tasks = key_list(within), shuffle_partitions(df.sparkSession)
+    through = F.sum("_copies").over(_rows_so_far(groups, [*order, F.col("_first_copy")]))
+    numbers = F.sequence(F.col("_through") - F.col("_copies") + 1, "_through")
+    blocks = copy_blocks(df).repartition(tasks, *groups).withColumn("_through", through)
+    return spread_blocks(blocks).select(*df.columns, F.explode(numbers).alias(name))
 
 
 def top_rows(df: DataFrame, name: str, order: Sequence[Column], k: int) -> DataFrame:
@@ -101,11 +94,7 @@ def top_ranks_within(df: DataFrame, name: str, within: Keys, count: str, k: int)
     ``n`` have fewer than ``sqrt(2n)`` distinct values.
     """
     groups, rows = key_list(within), materialize(df)
-    higher = (
-        Window.partitionBy(*groups)
-        .orderBy(F.desc(count))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    higher = _rows_so_far(groups, [F.desc(count)], last=-1)
     ranks = (
         rows.groupBy(*groups, count)
         .agg(F.count("*").alias("_tied"))
@@ -116,25 +105,5 @@ def top_ranks_within(df: DataFrame, name: str, within: Keys, count: str, k: int)
     return lookup_required(rows, ranks, [*groups, count])
 
 
-def _sum_so_far(groups: Sequence[str], order: Sequence[Column]) -> Column:
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def _carried_totals(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """What a group brings into a range from earlier ones.
-
-    Only the first group of a range can have begun earlier, so this has at most one row per range.
-    """
-    earlier = (
-        Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        ranged.groupBy("_range", *groups)
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(
-            F.struct("_range", *groups).alias("_piece"),
-            F.sum("_amount").over(earlier).alias("_carried"),
-        )
-        .where(F.col("_carried").isNotNull())
-    )
+def _rows_so_far(groups: Sequence[str], order: Sequence[Column], last: int = 0) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

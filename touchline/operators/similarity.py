@@ -1,7 +1,9 @@
 """An exact edit-distance join that never compares all pairs.
 
-Texts meet through signatures that any two texts within the distance are certain to share, and
-each pair that meets is then measured on its whole texts.
+Cut a text into ``d + 1`` segments, and ``d`` edits leave one of them intact and nearly in place
+(Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts therefore meet through their segments. Where
+many meet through the same one, it is taken out of them all, which keeps every near pair near, and
+what remains is cut up again. Each pair that finally meets is measured on its whole texts.
 """
 
 from __future__ import annotations
@@ -9,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.lookups import keep_unseen, lookup_required
 from touchline.operators.merges import stack
-from touchline.session import task_count
+from touchline.operators.projections import project
+from touchline.sources.scratch import materialize
 
-# Deletion signatures hardly ever bring distant texts together, but their number grows with the
-# square of the length. Longer texts are matched by segments instead.
-MAX_DELETION_LENGTH = 100
-
-TEXTS_PER_TASK = 20_000
+# A group with more texts than this on both sides is divided instead of paired up.
+MAX_PARTNERS = 32
 
 
 def edit_distance_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
@@ -24,73 +25,82 @@ def edit_distance_pairs(left: DataFrame, right: DataFrame, max_distance: int) ->
 
     Both inputs have that one column. The Levenshtein ``distance`` counts code points.
     """
-    left_length, right_length = F.length("left_text"), F.length("right_text")
-    left, right = _spread(left), _spread(right)
-    left_signatures = stack([
-        _deletions(left.where(left_length <= MAX_DELETION_LENGTH), max_distance),
-        _segments(left.where(left_length > MAX_DELETION_LENGTH), max_distance, slack=0),
-    ])
-    right_signatures = stack([
-        _deletions(right.where(right_length <= MAX_DELETION_LENGTH + max_distance), max_distance),
-        _segments(
-            right.where(right_length > MAX_DELETION_LENGTH - max_distance),
-            max_distance,
-            slack=max_distance,
-        ),
-    ])
-    # Spark's size estimates don't see how the rows have multiplied, so it must not broadcast.
-    meetings = left_signatures.join(right_signatures.hint("merge"), "signature")
     # Beyond its threshold, levenshtein gives up and returns -1.
     distance = F.levenshtein("left_text", "right_text", max_distance)
-    return (
-        meetings.select("left_text", "right_text", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-
-
-def _spread(texts: DataFrame) -> DataFrame:
-    """Signatures multiply the rows a hundredfold, so each task starts with few texts."""
-    tasks = task_count(texts.sparkSession, texts.count(), TEXTS_PER_TASK)
-    # A shuffle on the text itself would be skipped after a distinct, whose output Spark merges.
-    return texts.repartition(tasks, F.xxhash64(*texts.columns))
+    measured = candidate_pairs(left, right, max_distance).withColumn("distance", distance)
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _deletions(texts: DataFrame, max_distance: int) -> DataFrame:
-    """Texts within distance ``d`` become equal once up to ``d`` characters of each are deleted."""
-    (text,) = texts.columns
-    variant, start, cut = F.col("variant"), F.col("start"), F.col("cut")
-    rows = texts.select(text, F.col(text).alias("variant"), F.lit(0).alias("start"))
-    for _ in range(max_distance):
-        # A cut at the very end deletes nothing, and within a run of one character one cut will do.
-        repeats = (cut > start) & (_character(variant, cut) == _character(variant, cut + 1))
-        shorter = F.concat(F.left(variant, cut), F.substr(variant, cut + 2))
-        rows = (
-            rows.withColumn("cut", F.explode(F.sequence(start, F.length(variant))))
-            .where(~repeats)
-            .select(text, shorter.alias("variant"), cut.alias("start"))
-        )
-    return rows.select(text, F.xxhash64(variant).alias("signature"))
-
-
-def _segments(texts: DataFrame, max_distance: int, slack: int) -> DataFrame:
-    """Of ``d + 1`` segments, ``d`` edits leave one intact and move it by at most ``d``.
-
-    One side offers its segments as they are; the other tries each length and shift in ``slack``.
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs that :func:`edit_distance_pairs` measures, some of them more than once."""
+    texts = stack(
+        project(side, is_left=F.lit(name == "left_text"), text=name, rest=name, group=F.lit(0))
+        for side, name in ((left, "left_text"), (right, "right_text"))
+    )
+    meetings = []
+    while True:
+        offers = materialize(_segments(texts, max_distance))
+        crowded = materialize(_crowded_groups(offers))
+        ours = project(offers.where("is_left"), "group", left_text="text")
+        theirs = project(offers.where("NOT is_left"), "group", right_text="text")
+        meetings.append(keep_unseen(ours, crowded, "group").join(theirs, "group").drop("group"))
+        if crowded.isEmpty():
+            return stack(meetings)
+        head, tail = F.col("head"), F.col("tail")
+        differing = F.substr("rest", head + 1, F.length("rest") - head - tail)
+        members = lookup_required(offers, crowded, "group")
+        texts = project(members, "is_left", "text", "group", rest=differing).distinct()
+
+
+def _segments(texts: DataFrame, max_distance: int) -> DataFrame:
+    """Each text once per segment of its ``rest``, which moves from there into its ``group``.
+
+    The left side offers its segments as they are. The right side tries every length that its
+    partner can have and every shift that the edits before and after the segment allow.
     """
-    (text,) = texts.columns
-    parts = max_distance + 1
-    offsets = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    length, part = F.length(text) + F.col("stretch"), F.col("part")
-    begin, end = (F.floor(length * index / parts).cast("int") for index in (part, part + 1))
-    segment = F.substr(F.col(text), begin + F.col("shift") + 1, end - begin)
-    return (
+    slack = F.when(F.col("is_left"), 0).otherwise(max_distance)
+    offsets = F.explode(F.sequence(-slack, slack))
+    rest, part, stretch, shift = map(F.col, ("rest", "part", "stretch", "shift"))
+    length = F.length(rest) - stretch
+    begin, end = (
+        F.floor(length * index / (max_distance + 1)).cast("int") + shift
+        for index in (part, part + 1)
+    )
+    tried = (
         texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
         .withColumn("stretch", offsets)
         .withColumn("shift", offsets)
-        .select(text, F.xxhash64(length, part, segment).alias("signature"))
+        .where((F.abs(shift) <= part) & (F.abs(stretch - shift) <= max_distance - part))
+        .where((length >= 0) & (begin >= 0) & (end <= F.length(rest)))
+    )
+    return project(
+        tried,
+        "is_left",
+        "text",
+        group=F.xxhash64("group", length, part, F.substr(rest, begin + 1, end - begin)),
+        rest=F.concat(F.left(rest, begin), F.substr(rest, end + 1)),
+        shortened=end > begin,
+    )
+
+
+def _crowded_groups(offers: DataFrame) -> DataFrame:
+    """The groups to divide, with the lengths of the ``head`` and ``tail`` that all rests share.
+
+    Texts that meet through an empty segment have next to nothing left to differ in.
+    """
+    rest, reverse = F.col("rest"), F.reverse("rest")
+    groups = offers.where("shortened").groupBy("group").agg(
+        F.least(F.count_if("is_left"), F.count_if(~F.col("is_left"))).alias("partners"),
+        F.array(F.min(rest), F.max(rest)).alias("forwards"),
+        F.array(F.min(reverse), F.max(reverse)).alias("backwards"),
+        F.min(F.length(rest)).alias("shortest"),
     )
+    head = _common_prefix_length(F.col("forwards"))
+    tail = F.least(_common_prefix_length(F.col("backwards")), F.col("shortest") - head)
+    return project(groups.where(F.col("partners") > MAX_PARTNERS), "group", head=head, tail=tail)
 
 
-def _character(text: Column, position: Column) -> Column:
-    return F.substr(text, position, F.lit(1))
+def _common_prefix_length(pair: Column) -> Column:
+    first, second = (F.regexp_extract_all(pair[at], F.lit("(?s)."), 0) for at in (0, 1))
+    agreeing = F.zip_with(first, second, lambda ours, theirs: ours.eqNullSafe(theirs))
+    return F.array_position(F.array_append(agreeing, False), False).cast("int") - 1

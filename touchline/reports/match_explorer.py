@@ -42,9 +42,7 @@ def timeline(model: Model) -> DataFrame:
     """Each match's events, numbered by minute. Stoppage time counts, so 45+3 follows 46."""
     columns = ("match_minute", "event_type", "team_name", "player_name")
     events = model.fact_events.select("match_id", *columns)
-    numbered = number_within(
-        events, "event_number", "match_id", ascending(*columns), has_copies=True
-    )
+    numbered = number_within(events, "event_number", "match_id", ascending(*columns))
     return numbered.select("match_id", "event_number", *columns)
 
 
