@@ -6,11 +6,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.keys import with_entity_key, with_row_key
 from touchline.operators.projections import cast_to_schema
 
+MATCH_BUCKETS = 16
+# The folders are named after the number of buckets, so a reader can never assume another.
+MATCH_BUCKET = f"match_key_mod_{MATCH_BUCKETS}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,6 +42,15 @@ class Table:
     def primary_key(self) -> str:
         return self.schema.split()[0]
 
+    @property
+    def in_match_buckets(self) -> bool:
+        """Whether this is a fact below the match, which is stored in a folder per bucket."""
+        return "match_key" in self.parents and self.primary_key != "match_key"
+
+    @property
+    def folder_columns(self) -> list[str]:
+        return list(filter(None, [self.partition_by, self.in_match_buckets and MATCH_BUCKET]))
+
     def with_key(self, rows: DataFrame) -> DataFrame:
         """Generate the primary key from the natural key, or from whole rows if it can be null."""
         if self.unique and set(self.unique) <= set(self.required):
@@ -44,16 +58,23 @@ class Table:
         return with_row_key(rows, self.primary_key)
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, with a generated primary key if ``rows`` have none.
+        """This table's columns and folders, with a generated primary key if ``rows`` have none.
 
-        Each file is sorted by match, which lets Parquet skip most of it when one is looked up.
+        To look up one match, a reader opens one bucket. Its files are sorted by match, which lets
+        Parquet skip most of each.
         """
-        if self.primary_key not in rows.columns:
-            rows = self.with_key(rows.select(*StructType.fromDDL(self.schema).names[1:]))
-        stored = cast_to_schema(rows, self.schema)
+        attributes = StructType.fromDDL(self.schema).names[1:]
+        if self.in_match_buckets:
+            bucket = F.col("match_key") % MATCH_BUCKETS
+            keyed = with_row_key(rows.select(*attributes), self.primary_key, bucket, MATCH_BUCKETS)
+            stored = cast_to_schema(keyed, self.schema).withColumn(MATCH_BUCKET, bucket)
+        elif self.primary_key in rows.columns:
+            stored = cast_to_schema(rows, self.schema)
+        else:
+            stored = cast_to_schema(self.with_key(rows.select(*attributes)), self.schema)
         if "match_key" not in self.parents:
             return stored
-        return stored.sortWithinPartitions(*filter(None, [self.partition_by, "match_key"]))
+        return stored.sortWithinPartitions(*self.folder_columns, "match_key")
 
 
 CORE, DEEP_DIVE, AWARDS_AND_BOOKINGS = LAYERS = (1, 2, 3)

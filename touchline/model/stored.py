@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model.inputs import from_source
 from touchline.model.interface import Model, readable
 from touchline.model.matches import MATCH_COLUMNS, MATCH_KEY
 from touchline.model.settings import ModelSettings
-from touchline.model.star import TABLES
+from touchline.model.star import MATCH_BUCKET, MATCH_BUCKETS, TABLES
 from touchline.model.vocabulary import CURRENT, SIDES
+from touchline.operators.filters import any_of
 from touchline.operators.lookups import lookup_optional
 from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
@@ -87,12 +88,16 @@ class StoredModel:
     def of_current_match(self, match_id: int | None) -> StoredModel:
         matches = _current_only(self._tables["fact_matches"])
         match = matches.where(F.col("match_id") == match_id).select("match_key").first()
-        chosen = F.col("match_key") == (match.match_key if match else None)
-        narrowed = {
-            name: rows.where(chosen) if "match_key" in rows.columns else rows
-            for name, rows in self._tables.items()
-        }
-        return StoredModel(narrowed, self.settings)
+        key = F.lit(match.match_key if match else None).cast("bigint")
+        tables = _narrowed(self._tables, ["match_key"], key)
+        return StoredModel(_narrowed(tables, [MATCH_BUCKET], key % MATCH_BUCKETS), self.settings)
+
+    def of_team(self, team_name: str) -> StoredModel:
+        teams = self._tables["dim_team"]
+        team = teams.where(F.col("team_name") == team_name).select("team_key").first()
+        key = F.lit(team.team_key if team else None).cast("bigint")
+        tables = _narrowed(self._tables, ["team_key", "home_team_key", "away_team_key"], key)
+        return StoredModel(tables | {"dim_team": teams}, self.settings)
 
     def per_team(self, aggregate: Callable[[Model], DataFrame]) -> DataFrame:
         by_key = aggregate(_TeamsByKey(self._tables, self.settings))
@@ -148,10 +153,19 @@ def complete_snapshot(warehouse: Warehouse) -> Snapshot:
 def published_model(warehouse: Warehouse) -> StoredModel:
     """The published model of a warehouse, with the settings that it was built under."""
     snapshot = complete_snapshot(warehouse)
-    tables = {name: snapshot.read(name) for name in TABLES}
+    tables = {name: snapshot.store.scan(snapshot.tables[name]) for name in TABLES}
     return StoredModel(tables, ModelSettings.from_json(snapshot.notes[SETTINGS_NOTE]))
 
 
+def _narrowed(tables: Mapping[str, DataFrame], columns: list[str], value: Column) -> dict:
+    """Of each table that has some of the columns, the rows with ``value`` in one of them."""
+    narrowed = dict(tables)
+    for name, rows in tables.items():
+        if tests := [F.col(column) == value for column in columns if column in rows.columns]:
+            narrowed[name] = rows.where(any_of(tests))
+    return narrowed
+
+
 def _current_only(matches: DataFrame) -> DataFrame:
     """The current matches, with their integer ``match_id``."""
     match_id = F.col("source_match_id").try_cast("bigint")

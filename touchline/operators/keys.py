@@ -8,6 +8,7 @@ For keys without gaps, see :func:`touchline.operators.ordering.number_rows`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.copies import copy_blocks
 from touchline.operators.lookups import Keys, key_list
+from touchline.session import shuffle_partitions
 
 BUCKETS = 1 << 31
 
@@ -26,18 +28,31 @@ def with_entity_key(df: DataFrame, name: str, natural_key: Keys) -> DataFrame:
     return df.withColumn("_bucket", _bucket(columns)).withColumn(name, _key(rank)).drop("_bucket")
 
 
-def with_row_key(df: DataFrame, name: str) -> DataFrame:
-    """Add a positive, unique key to a keyless table. Identical rows stay and get a key each."""
+def with_row_key(
+    df: DataFrame, name: str, folder: Column | None = None, folders: int = 1
+) -> DataFrame:
+    """Add a positive, unique key to a keyless table. Identical rows stay and get a key each.
+
+    If the rows are to be stored by ``folder``, a number below the power of two ``folders``, each
+    task gets rows of few folders. Writing them then needs no further shuffle and makes few files.
+    """
     identity = [*df.columns, "_first_copy"]
+    task = F.col("_bucket")
+    bucket = _bucket(identity)
+    if folder is not None:
+        task %= folders * math.ceil(shuffle_partitions(df.sparkSession) / folders)
+        bucket += F.coalesce(folder, F.lit(0)) - bucket % folders
     so_far = (
-        Window.partitionBy("_bucket")
+        Window.partitionBy("_task", "_bucket")
         .orderBy(*identity)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     ranks = F.sequence(F.col("_end") - F.col("_copies"), F.col("_end") - 1)
     return (
         copy_blocks(df)
-        .withColumn("_bucket", _bucket(identity))
+        .withColumn("_bucket", bucket)
+        .withColumn("_task", task)
+        .repartition("_task")
         .withColumn("_end", F.sum("_copies").over(so_far))
         .withColumn("_rank", F.explode(ranks))
         .select(_key(F.col("_rank")).alias(name), *df.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from touchline.model.stored import SETTINGS_NOTE, published_model
 from touchline.operators.merges import stack_tagged
 from touchline.plans import landing, transforms
 from touchline.quality.acceptance import acceptance_checks
+from touchline.session import run_concurrently
 from touchline.sources.raw import InputFolder
 from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
@@ -62,13 +64,13 @@ def rebuild_warehouse(
     model = warehouse.model.snapshot().commit(built.tables, built.notes)
     _clear(built)
 
-    counts = {
-        name: integrity.row_and_orphan_counts(model.read, name).select(
-            F.lit(table.layer).alias("layer"), "*"
-        )
-        for name, table in star.TABLES.items()
-    }
-    return stack_tagged(counts, "table_name")
+    read = cache(model.read)
+
+    def counts(name: str) -> DataFrame:
+        layer = F.lit(star.TABLES[name].layer).alias("layer")
+        return integrity.row_and_orphan_counts(read, name).select(layer, "*")
+
+    return stack_tagged(run_concurrently(spark, counts, star.TABLES), "table_name")
 
 
 def rebuild_with_restart(
