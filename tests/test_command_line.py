@@ -63,7 +63,7 @@ def write_manifest(folder):
         for table, text in tables.items():
             if text is not None:
                 (folder / source / f"{table}.csv").write_text(text)
-    manifest["current"] |= {"renames": {"code": "team_code"}, "multi_line": True}
+    manifest["current"] |= {"renames": {"code": "team_code"}}
     (folder / "manifest.json").write_text(json.dumps(manifest))
     return str(folder / "manifest.json")
 
@@ -103,6 +103,12 @@ def test_a_query_takes_options_and_writes_its_result(spark, golden_dir, tmp_path
     assert_rows(spark.read.parquet(output), [("history", 2), ("current", 1)])
 
 
+def test_a_measure_takes_several_filters(spark, golden_dir):
+    filters = ["--filter", "edition_year", "1974", "--filter", "team_name", "Cora", "Jorda"]
+    arguments = ["total_losses", "--input", golden_dir, "--by", "team_name", *filters]
+    assert_rows(cli.run(spark, cli.build_parser().parse_args(arguments)), [("Cora", 1)])
+
+
 def test_a_job_run_out_of_order_ends_with_a_plain_message(spark, golden_dir, tmp_path):
     with pytest.raises(SystemExit, match="Build the earlier layers first"):
         cli.main(["build_awards_bookings", "--input", golden_dir, "--warehouse", str(tmp_path)])

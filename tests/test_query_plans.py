@@ -12,6 +12,7 @@ from touchline.analytics import queries as analytics
 from touchline.model import queries as model
 from touchline.operators.lookups import fits_broadcast, lookup_optional
 from touchline.quality import queries as quality
+from touchline.reports import measure_queries as measures
 from touchline.reports import queries as reports
 from touchline.sources.scratch import materialize
 
@@ -51,9 +52,36 @@ def test_a_chosen_match_is_pushed_into_the_event_scan(spark, sample_dir):
     assert all("EqualTo(match_id,7)" in scan for scan in scans)
 
 
-def test_names_are_spread_out_before_their_signatures_multiply(spark, sample_dir):
-    plan = executed_plan(analytics.suggest_team_aliases(spark, sample_dir))
-    assert all(f"hashpartitioning(xxhash64({side}_text" in plan for side in ("left", "right"))
+def test_a_chosen_match_or_team_is_pushed_into_the_scans_of_its_page(spark, sample_dir):
+    for timeline in (
+        reports.match_timeline(spark, sample_dir, match_id=7),
+        reports.match_timeline(spark, sample_dir).where("match_id = 7"),
+    ):
+        assert all("EqualTo(match_id,7)" in scan for scan in scans_of(timeline, "cur_events"))
+    summary = reports.team_summary(spark, sample_dir, team="Quelmora")
+    assert all("In(home_team_name" in scan for scan in scans_of(summary, "hist_matches"))
+
+
+@pytest.mark.parametrize(
+    "query", [measures.total_cards, measures.shootout_matches, reports.measure_subtotals]
+)
+def test_only_aggregated_rows_are_shuffled_by_edition(spark, sample_dir, query):
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        steps = executed_plan(query(spark, sample_dir)).split("hashpartitioning(tournament_id")
+    facts = [step for step in steps[1:] if "tournaments" not in re.search("FileScan.*", step)[0]]
+    assert {re.search("Aggregate|Join|Generate|Scan", step)[0] for step in facts} == {"Aggregate"}
+
+
+@pytest.mark.parametrize(
+    ("query", "other_era"),
+    [
+        (measures.in_play_penalty_goals, "cur_events"),
+        (measures.shootout_goals, "hist_goals"),
+        (measures.matches_played_current, "hist_matches"),
+    ],
+)
+def test_a_measure_of_one_source_does_not_read_the_other(spark, sample_dir, query, other_era):
+    assert other_era not in executed_plan(query(spark, sample_dir))
 
 
 def test_the_broadcast_check_adds_up_all_inputs(spark):

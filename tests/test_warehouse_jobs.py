@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,8 @@ from touchline.model.conformed import conform
 from touchline.model.integrity import IntegrityError
 from touchline.model.stored import published_model
 from touchline.plans import export, rebuild, refresh, transforms
-from touchline.reports import match_explorer, measures
+from touchline.reports import match_explorer, measure_queries, measures
+from touchline.reports import queries as reports
 from touchline.sources.database import Database
 from touchline.sources.store import MissingTableError
 from touchline.sources.warehouse import Warehouse
@@ -48,6 +50,37 @@ def test_a_stored_drill_through_pushes_the_match_key_into_the_scans(spark, hosti
     assert all("= current)]" in scan for scan in scans_of(rows, "fact_goals"))
 
 
+def test_a_stored_match_is_read_from_one_bucket(built):
+    match = published_model(built).of_current_match(1)
+    for name in ("fact_events", "fact_goals", "fact_bookings", "fact_team_stats"):
+        (scan,) = scans_of(getattr(match, name), name)
+        assert re.search(rf"PartitionFilters: [^]]*{star.MATCH_BUCKET}[^]]* = \d+", scan)
+        assert len({Path(file).parent for file in built.model.read(name).inputFiles()}) > 1
+
+
+@pytest.mark.parametrize(
+    ("query", "choice", "condition"),
+    [
+        (reports.team_summary, {"team": "B"}, "team_name = 'B'"),
+        (reports.team_result_split, {"team": "nobody"}, "false"),
+        (reports.editions_won, {"team": "B"}, "team_name = 'B'"),
+        (reports.match_info, {"match_id": 1}, "source_tag = 'current' AND source_match_id = '1'"),
+        (reports.match_timeline, {"match_id": 2}, "match_id = 2"),
+        (reports.match_team_comparison, {"match_id": 2}, "match_id = 2"),
+        (reports.match_referee_and_player, {"match_id": 999}, "false"),
+        (measure_queries.total_cards, {}, "true"),
+        (measure_queries.shootout_goals, {}, "true"),
+    ],
+)
+def test_one_report_is_the_same_from_either_model(
+    spark, hostile_dir, built, query, choice, condition
+):
+    stored = query(spark, warehouse_dir=built.root.path, **choice)
+    assert all(built.model.root.path in file for file in stored.inputFiles())
+    for rows in (stored, query(spark, hostile_dir, **choice)):
+        assert_matches_sql(rows, hostile_dir, f"FROM {query.__name__} WHERE {condition}")
+
+
 @pytest.mark.parametrize(
     ("by", "filters"),
     [

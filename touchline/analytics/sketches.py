@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.model.interface import Model
 from touchline.model.vocabulary import MATCH_STATISTICS
-from touchline.operators.filters import any_null
 from touchline.operators.lookups import lookup_required
 from touchline.operators.projections import project
-from touchline.reports.measures import with_attributes
+from touchline.reports.measures import with_edition
 from touchline.sources.scratch import materialize
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
@@ -28,12 +27,16 @@ SKETCH_BATCHES = 512
 
 def distinct_scorers(model: Model) -> DataFrame:
     """Exact goals and estimated distinct scorers per year, and over all years as a null year."""
-    goals = with_attributes(model, model.fact_goals, ["edition_year"]).where(
-        ~F.col("own_goal") & ~any_null(["player_name", "edition_year"])
-    )
+    goals = model.fact_goals.where(~F.col("own_goal") & F.col("player_name").isNotNull())
     scorer = F.xxhash64("team_name", "player_name")
     sketch = F.hll_sketch_agg(scorer, DISTINCT_SKETCH_BITS).alias("sketch")
-    per_year = materialize(goals.groupBy("edition_year").agg(F.count("*").alias("goals"), sketch))
+    per_edition = goals.groupBy("tournament_id").agg(F.count("*").alias("goals"), sketch)
+    per_year = materialize(
+        with_edition(model, per_edition, "edition_year")
+        .where(F.col("edition_year").isNotNull())
+        .groupBy("edition_year")
+        .agg(F.sum("goals").alias("goals"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     overall = per_year.agg(
         F.lit(None).cast("bigint").alias("edition_year"),
         F.coalesce(F.sum("goals"), F.lit(0)).alias("goals"),

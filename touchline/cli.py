@@ -54,6 +54,13 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     },
     "strict": {"--strict": {"action": "store_true", "help": "fail on a malformed value"}},
     "by": {"--by": {"nargs": "*", "help": "attributes to group by"}},
+    "filters": {
+        "--filter": {
+            "dest": "filters", "action": "append", "nargs": "+", "metavar": ("ATTRIBUTE", "VALUE"),
+            "help": "keep only rows with one of the values; may be given several times",
+        },
+    },
+    "team": {"--team": {"help": "one team's canonical name"}},
     "confederations": {"--confederations": {"nargs": "+", "help": "names or codes"}},
     "k": {"-k": {"type": int, "help": "length of the ranking"}},
     "delivery_number": {"--delivery-number": {"type": int}},
@@ -122,6 +129,8 @@ def _parameters(function: Command) -> list[inspect.Parameter]:
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
     if name == "pace":
         return Pace(options.files_per_batch, options.interval)
+    if name == "filters" and options.filters:
+        return {attribute: values for attribute, *values in options.filters}
     if name == "manifest":
         return read_manifest(spark, options.manifest)
     if name == "database" and options.database:

@@ -10,7 +10,7 @@ from touchline.model.vocabulary import EVENT_COUNTS
 from touchline.operators.aggregates import conditional_counts, count_by, pivot_counts
 from touchline.operators.filters import any_null
 from touchline.operators.ordering import ascending, top_rows
-from touchline.reports.measures import counts_by_edition, evaluate
+from touchline.reports.measures import evaluate
 
 
 def clubs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def value_by_position(spark: SparkSession, input_dir: str) -> DataFrame:
 def yearly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Matches, goals and cards side by side for each edition year."""
     names = ["matches_played", "goals_scored", "total_cards"]
-    return counts_by_edition(conform(spark, input_dir), names, "edition_year")
+    return evaluate(conform(spark, input_dir), names, "edition_year")
 
 
 def events_by_team(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from touchline.model.inputs import RawTables
 from touchline.model.interface import Model, readable
 from touchline.model.settings import ModelSettings, load_settings
 from touchline.model.vocabulary import SIDES
+from touchline.operators.filters import any_of
 from touchline.operators.lookups import lookup_roles
 from touchline.operators.merges import stack
 from touchline.operators.projections import project
@@ -102,7 +103,9 @@ class ConformedModel:
 
     @cached_property
     def fact_events(self) -> DataFrame:
-        return readable("fact_events", self.conform_events(self.raw["cur_events"]))
+        lookups = self._current_match_ids, self.team_ids, self._player_ids
+        events = facts.events(self.raw["cur_events"], *lookups, self.settings)
+        return readable("fact_events", events)
 
     @cached_property
     def fact_team_stats(self) -> DataFrame:
@@ -151,15 +154,21 @@ class ConformedModel:
         match = F.broadcast(self.raw["cur_matches"].where(F.col("match_id") == match_id))
         return ConformedModel(ChainMap({"cur_matches": match}, self.raw), self.settings)
 
+    def of_team(self, team_name: str) -> ConformedModel:
+        def matches_of(table: str, column: str, crosswalk: DataFrame, key: str) -> DataFrame:
+            entries = crosswalk.where(F.col("team_name") == team_name).select(key).collect()
+            known_as = [value for (value,) in entries]
+            on_a_side = any_of(F.col(f"{side}_{column}").isin(known_as) for side in SIDES)
+            return self.raw[table].where(on_a_side)
+
+        past = matches_of("hist_matches", "team_name", self.history_names, "listed_name")
+        current = matches_of("cur_matches", "team_id", self.team_ids, "team_id")
+        narrowed = ChainMap({"hist_matches": past, "cur_matches": current}, self.raw)
+        return ConformedModel(narrowed, self.settings)
+
     def per_team(self, aggregate: Callable[[Model], DataFrame]) -> DataFrame:
         return aggregate(self)
 
-    def conform_events(self, log: DataFrame) -> DataFrame:
-        """Resolve an event log, or one batch of a feed, against this model."""
-        return facts.events(
-            log, self._current_match_ids, self.team_ids, self._player_ids, self.settings
-        )
-
     @cached_property
     def _team_names(self) -> DataFrame:
         return self.dim_team.select("team_name")

@@ -79,6 +79,9 @@ class Model(Protocol):
     def of_current_match(self, match_id: int | None) -> Model:
         """The model without any other current match, by a filter that reaches the fact scans."""
 
+    def of_team(self, team_name: str) -> Model:
+        """A model that gives this team's figures from less data. Other teams' are incomplete."""
+
     def per_team(self, aggregate: Callable[[Model], DataFrame]) -> DataFrame:
         """Run an aggregation of facts that groups by ``team_name`` but never reads the name.
 

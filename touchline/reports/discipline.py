@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from touchline.model.interface import Model
 from touchline.model.vocabulary import RED, SECOND_YELLOW, YELLOW
 from touchline.operators.aggregates import pivot_counts, unpivot_shares
-from touchline.reports.measures import CARDS, counts_by_edition, evaluate
+from touchline.reports.measures import CARDS, evaluate
 
 _CARD_TYPES = {"yellow_cards": YELLOW, "second_yellow_cards": SECOND_YELLOW, "red_cards": RED}
 
 
 def cards_by_year(model: Model) -> DataFrame:
     """Cards of each type per year and source. The total includes cards without a type."""
-    return counts_by_edition(model, [*CARDS, "total_cards"], "edition_year", "source_tag")
+    return evaluate(model, [*CARDS, "total_cards"], ["edition_year", "source_tag"])
 
 
 def cards_by_source(model: Model) -> DataFrame:
     """Each source's cards, and the years that it covers."""
-    per_year = counts_by_edition(model, ["total_cards"], "edition_year", "source_tag")
+    per_year = evaluate(model, ["total_cards"], ["edition_year", "source_tag"])
     return per_year.groupBy("source_tag").agg(
         F.min("edition_year").alias("first_year"),
         F.max("edition_year").alias("last_year"),

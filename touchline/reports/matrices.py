@@ -17,7 +17,7 @@ from touchline.reports.measures import (
     PENALTY_GOALS,
     RECORD,
     evaluate,
-    with_attributes,
+    with_edition,
 )
 
 
@@ -38,13 +38,12 @@ def confederation_subtotals(model: Model) -> DataFrame:
     """
     names = ["matches_played", "wins", "draws", "losses", "shootout_matches"]
     teams = project(model.dim_team, team="team_name", confederation="confederation_name")
-    dated = with_attributes(model, model.fact_matches, ["edition_year"])
     is_home = F.col("side") == HOME
-    rows = sides(lookup_roles(dated, teams, "team", SIDES)).withColumns({
+    rows = sides(lookup_roles(model.fact_matches, teams, "team", SIDES)).withColumns({
         "confederation_name": own("confederation"),
         "counts_match": is_home | ~own("confederation").eqNullSafe(opposing("confederation")),
     })
-    per_side = rows.groupBy("confederation_name", "edition_year", "side").agg(
+    per_side = rows.groupBy("confederation_name", "tournament_id", "side").agg(
         *(F.expr(MEASURES[name].formula).alias(name) for name in names)
     )
 
@@ -59,7 +58,8 @@ def confederation_subtotals(model: Model) -> DataFrame:
         from_home_sides = F.sum(F.when(is_home, F.col(name)))
         totals[name] = F.when(all_teams, from_home_sides).otherwise(totals[name])
     return (
-        per_side.cube("confederation_name", "edition_year")
+        with_edition(model, per_side, "edition_year")
+        .cube("confederation_name", "edition_year")
         .agg(grain.alias("grain"), *(total.alias(name) for name, total in totals.items()))
         .select("grain", "confederation_name", "edition_year", *names)
     )

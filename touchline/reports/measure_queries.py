@@ -1,124 +1,189 @@
-"""Each measure on its own, straight from an input folder, by any attributes."""
+"""Each measure on its own, by any attributes and under any filters.
+
+Given a warehouse, a query reads its published model; otherwise it works straight from the input.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.model.conformed import conform
+from touchline.model.access import Folder, open_model
+from touchline.model.interface import Model
 from touchline.model.matches import MATCH_KEY
-from touchline.operators.lookups import Keys
-from touchline.reports.measures import evaluate
+from touchline.operators.aggregates import drill_across
+from touchline.operators.lookups import Keys, key_list
+from touchline.reports.measures import Filters, evaluate
 
 
 def total_matches_played(
-    spark: SparkSession, input_dir: str, by: Keys = "confederation_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Matches played; one between two teams of a group counts once there."""
-    return evaluate(conform(spark, input_dir), ["matches_played"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["matches_played"], by, filters)
 
 
-def total_wins(spark: SparkSession, input_dir: str, by: Keys = "confederation_name") -> DataFrame:
+def total_wins(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Matches won on goals, shootouts aside."""
-    return evaluate(conform(spark, input_dir), ["wins"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["wins"], by, filters)
 
 
-def total_draws(spark: SparkSession, input_dir: str, by: Keys = "confederation_name") -> DataFrame:
+def total_draws(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Matches that ended level, shootouts included."""
-    return evaluate(conform(spark, input_dir), ["draws"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["draws"], by, filters)
 
 
-def total_losses(spark: SparkSession, input_dir: str, by: Keys = "confederation_name") -> DataFrame:
+def total_losses(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Matches lost on goals, shootouts aside."""
-    return evaluate(conform(spark, input_dir), ["losses"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["losses"], by, filters)
 
 
-def title_wins(spark: SparkSession, input_dir: str, by: Keys = "confederation_name") -> DataFrame:
+def title_wins(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Editions won."""
-    return evaluate(conform(spark, input_dir), ["titles"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["titles"], by, filters)
 
 
-def total_goals_scored(spark: SparkSession, input_dir: str, by: Keys = "team_name") -> DataFrame:
+def total_goals_scored(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "team_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Goals other than own goals, current shootout kicks included."""
-    return evaluate(conform(spark, input_dir), ["goals_scored"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["goals_scored"], by, filters)
 
 
-def in_play_penalty_goals(spark: SparkSession, input_dir: str, by: Keys = "team_name") -> DataFrame:
+def in_play_penalty_goals(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "team_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Penalties scored in play, which only history marks."""
-    return evaluate(conform(spark, input_dir), ["in_play_penalty_goals"], by)
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _of_one_source(model, "in_play_penalty_goals", by, filters)
 
 
-def shootout_goals(spark: SparkSession, input_dir: str, by: Keys = "team_name") -> DataFrame:
+def shootout_goals(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "team_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Shootout kicks scored, which only the current source lists."""
-    return evaluate(conform(spark, input_dir), ["shootout_goals"], by)
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _of_one_source(model, "shootout_goals", by, filters)
 
 
-def shootout_matches(spark: SparkSession, input_dir: str, by: Keys = "edition_year") -> DataFrame:
+def shootout_matches(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "edition_year",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Matches that went to a shootout."""
-    return evaluate(conform(spark, input_dir), ["shootout_matches"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["shootout_matches"], by, filters)
 
 
 def total_yellow_cards(
-    spark: SparkSession, input_dir: str, by: Keys = "confederation_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """First yellow cards."""
-    return evaluate(conform(spark, input_dir), ["yellow_cards"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["yellow_cards"], by, filters)
 
 
 def total_second_yellow_cards(
-    spark: SparkSession, input_dir: str, by: Keys = "confederation_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Second yellow cards that are not also flagged as a sending-off."""
-    return evaluate(conform(spark, input_dir), ["second_yellow_cards"], by)
+    model = open_model(spark, input_dir, warehouse_dir)
+    return evaluate(model, ["second_yellow_cards"], by, filters)
 
 
 def total_red_cards(
-    spark: SparkSession, input_dir: str, by: Keys = "confederation_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Red cards and other sendings-off."""
-    return evaluate(conform(spark, input_dir), ["red_cards"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["red_cards"], by, filters)
 
 
-def total_cards(spark: SparkSession, input_dir: str, by: Keys = "host_country") -> DataFrame:
+def total_cards(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "host_country",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """All cards, those without a type included."""
-    return evaluate(conform(spark, input_dir), ["total_cards"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["total_cards"], by, filters)
 
 
 def matches_played_current(
-    spark: SparkSession, input_dir: str, by: Keys = "team_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "team_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Matches played in the current edition."""
-    return evaluate(conform(spark, input_dir), ["current_matches_played"], by)
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _of_one_source(model, "current_matches_played", by, filters)
 
 
 def avg_possession(
-    spark: SparkSession, input_dir: str, by: Keys = "confederation_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Mean possession over the statistics reports."""
-    return evaluate(conform(spark, input_dir), ["avg_possession"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["avg_possession"], by, filters)
 
 
 def avg_shots_per_match(
-    spark: SparkSession, input_dir: str, by: Keys = "confederation_name"
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "confederation_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Shots per reported match."""
-    return evaluate(conform(spark, input_dir), ["avg_shots_per_match"], by)
+    model = open_model(spark, input_dir, warehouse_dir)
+    return evaluate(model, ["avg_shots_per_match"], by, filters)
 
 
-def avg_xg_per_match(spark: SparkSession, input_dir: str, by: Keys = "stage_name") -> DataFrame:
+def avg_xg_per_match(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "stage_name",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Mean expected goals of both sides together."""
-    return evaluate(conform(spark, input_dir), ["avg_xg_per_match"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["avg_xg_per_match"], by, filters)
 
 
-def total_xg(spark: SparkSession, input_dir: str, by: Keys = "match_date") -> DataFrame:
+def total_xg(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "match_date",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Expected goals of both sides together."""
-    return evaluate(conform(spark, input_dir), ["total_xg"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["total_xg"], by, filters)
 
 
-def total_actual_goals(spark: SparkSession, input_dir: str, by: Keys = "match_date") -> DataFrame:
+def total_actual_goals(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = "match_date",
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """Goals in the scorelines of current matches."""
-    return evaluate(conform(spark, input_dir), ["total_actual_goals"], by)
+    model = open_model(spark, input_dir, warehouse_dir)
+    return evaluate(model, ["total_actual_goals"], by, filters)
 
 
-def match_score(spark: SparkSession, input_dir: str, by: Keys = MATCH_KEY) -> DataFrame:
+def match_score(
+    spark: SparkSession, input_dir: Folder = None, by: Keys = MATCH_KEY,
+    filters: Filters | None = None, warehouse_dir: Folder = None,
+) -> DataFrame:
     """The score as text, for groups that hold a single match."""
-    return evaluate(conform(spark, input_dir), ["match_score"], by)
+    return evaluate(open_model(spark, input_dir, warehouse_dir), ["match_score"], by, filters)
+
+
+def _of_one_source(model: Model, name: str, by: Keys, filters: Filters | None) -> DataFrame:
+    """A count that reads one source only. In a list of all teams, the other source's have 0."""
+    counts = evaluate(model, [name], by, filters)
+    if filters or key_list(by) != ["team_name"]:
+        return counts
+    return drill_across([counts, model.dim_team.select("team_name")], by).fillna(0)

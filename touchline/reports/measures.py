@@ -1,7 +1,8 @@
 """Named measures that can be evaluated under any grouping and filter.
 
 A measure is an aggregate over one fact. It can be grouped and filtered by that fact's columns,
-by its team's ``confederation_name``, and by its edition's ``edition_year`` or ``host_country``.
+by its team's ``confederation_name``, by its edition's ``edition_year`` or ``host_country``, and
+by its match's ``match_date``, ``stage_name``, ``stadium_name`` or ``city``.
 Goals, cards, statistics and awards count for their own team, matches for the team on either
 side, and titles for the winner.
 """
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.model.inputs import from_source
 from touchline.model.interface import Model
 from touchline.model.matches import MATCH_KEY, sides
 from touchline.model.vocabulary import (
@@ -30,6 +32,7 @@ from touchline.model.vocabulary import (
 from touchline.operators.aggregates import drill_across
 from touchline.operators.filters import all_of
 from touchline.operators.lookups import Keys, attach, extend, keep_known, key_list
+from touchline.operators.merges import stack
 
 Filters = Mapping[str, Collection]
 
@@ -55,21 +58,26 @@ _FACTS: dict[str, Callable[[Model], DataFrame]] = {
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL aggregate over one fact. Over no rows a count is 0 and anything else is null."""
+    """A SQL aggregate over one fact. Over no rows a count is 0 and anything else is null.
+
+    A measure with a ``source`` counts only that source's rows, and alone reads no others.
+    """
 
     fact: str
     formula: str
     is_count: bool = False
+    source: str | None = None
 
 
-def _count(fact: str, condition: str = "true") -> Measure:
-    return Measure(fact, f"count_if({condition})", is_count=True)
+def _count(fact: str, condition: str = "true", source: str | None = None) -> Measure:
+    of_source = f" AND source_tag = '{source}'" if source else ""
+    return Measure(fact, f"count_if({condition}{of_source})", is_count=True, source=source)
 
 
 # On a fact of sides, `counts_match` is true for one side of each match in a group.
 MEASURES = {
     "matches_played": _count("sides", "counts_match"),
-    "current_matches_played": _count("sides", f"counts_match AND source_tag = '{CURRENT}'"),
+    "current_matches_played": _count("sides", "counts_match", CURRENT),
     "wins": _count("sides", f"outcome = '{WIN}'"),
     "draws": _count("sides", f"counts_match AND outcome = '{DRAW}'"),
     "losses": _count("sides", f"outcome = '{LOSS}'"),
@@ -77,8 +85,8 @@ MEASURES = {
     "match_score": Measure("sides", f"if(count_if(counts_match) = 1, max({MATCH_SCORE}), NULL)"),
     "titles": _count("titles"),
     "goals_scored": _count("goals", "NOT own_goal"),
-    "in_play_penalty_goals": _count("goals", f"penalty AND source_tag = '{HISTORY}'"),
-    "shootout_goals": _count("goals", f"penalty AND source_tag = '{CURRENT}'"),
+    "in_play_penalty_goals": _count("goals", "penalty", HISTORY),
+    "shootout_goals": _count("goals", "penalty", CURRENT),
     "yellow_cards": _count("cards", f"card_type = '{YELLOW}'"),
     "second_yellow_cards": _count("cards", f"card_type = '{SECOND_YELLOW}'"),
     "red_cards": _count("cards", f"card_type = '{RED}'"),
@@ -101,6 +109,7 @@ CARDS = ("yellow_cards", "second_yellow_cards", "red_cards")
 
 _TEAM_ATTRIBUTES = {"team_name", "confederation_name"}
 _EDITION_ATTRIBUTES = {"edition_year", "host_country"}
+_MATCH_ATTRIBUTES = {"match_date", "stage_name", "stadium_name", "city"}
 _NEEDS_TEAM_NAMES = _TEAM_ATTRIBUTES | {"opponent_name", "home_team", "away_team"}
 _DIFFERS_BY_SIDE = _TEAM_ATTRIBUTES | {
     "side", "opponent_name", "goals_for", "goals_against", "outcome"
@@ -116,14 +125,10 @@ def evaluate(
     so facts of different grain never multiply each other.
     """
     groups = key_list(by)
-    formulas: dict[str, list[Column]] = {}
+    by_fact: dict[str, list[str]] = {}
     for name in names:
-        measure = MEASURES[name]
-        formulas.setdefault(measure.fact, []).append(F.expr(measure.formula).alias(name))
-    aggregates = [
-        _aggregate_fact(model, fact, columns, groups, filters or {})
-        for fact, columns in formulas.items()
-    ]
+        by_fact.setdefault(MEASURES[name].fact, []).append(name)
+    aggregates = [_aggregate_fact(model, own, groups, filters or {}) for own in by_fact.values()]
     return _zero_missing_counts(drill_across(aggregates, groups), names).select(*groups, *names)
 
 
@@ -134,57 +139,72 @@ def evaluate_for_each(
     return _zero_missing_counts(extend(members, key, evaluate(model, names, key)), names)
 
 
-def counts_by_edition(
-    model: Model, names: Sequence[str], attribute: str, also_by: Keys = ()
-) -> DataFrame:
-    """Count measures by an attribute of the edition; rows without one form a null group.
+def with_attributes(model: Model, rows: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Look up those of the wanted team, match and edition attributes that a fact's rows lack.
 
-    The current edition holds a large share of every fact, so the attribute is looked up only
-    after counting.
+    The current edition holds a large share of every fact, so its rows are not shuffled for it.
     """
-    groups = key_list(also_by)
-    per_edition = evaluate(model, names, ["tournament_id", *groups])
-    editions = model.dim_tournament.select("tournament_id", attribute)
-    return (
-        attach(per_edition, editions, "tournament_id")
-        .groupBy(attribute, *groups)
-        .agg(*(F.sum(name).alias(name) for name in names))
-    )
-
-
-def with_attributes(model: Model, rows: DataFrame, wanted: Collection[str]) -> DataFrame:
-    """Look up those of the wanted team and edition attributes that the rows lack."""
     lacking = set(wanted) - set(rows.columns)
     if lacking & _TEAM_ATTRIBUTES:
         rows = attach(rows, model.dim_team, "team_name")
+    if of_match := sorted(lacking & _MATCH_ATTRIBUTES):
+        rows = attach(rows, model.fact_matches.select(*MATCH_KEY, *of_match), MATCH_KEY)
     if of_edition := sorted(lacking & _EDITION_ATTRIBUTES):
         editions = model.dim_tournament.select("tournament_id", *of_edition)
-        rows = attach(rows, editions, "tournament_id")
+        # Edition ids are unique, so this broadcasts one row at most.
+        current_id = model.settings.current_edition.tournament_id
+        current = F.broadcast(editions.where(F.col("tournament_id") == current_id))
+        is_past = F.col("source_tag") == HISTORY
+        past = attach(rows.where(is_past), editions, "tournament_id")
+        rows = stack([past, rows.where(~is_past).join(current, "tournament_id", "left")])
     return rows
 
 
-def _aggregate_fact(
-    model: Model, fact: str, formulas: list[Column], groups: list[str], filters: Filters
-) -> DataFrame:
+def with_edition(model: Model, per_edition: DataFrame, *attributes: str) -> DataFrame:
+    """Add attributes to rows that have been aggregated by ``tournament_id``."""
+    editions = model.dim_tournament.select("tournament_id", *attributes)
+    return attach(per_edition, editions, "tournament_id")
+
+
+def _aggregate_fact(model: Model, names: list[str], by: list[str], filters: Filters) -> DataFrame:
+    """Measures of one fact. Counts add up, so they meet the editions only after counting."""
+    measures = [MEASURES[name] for name in names]
+    of_edition = sorted({*by, *filters} & _EDITION_ATTRIBUTES)
+    if of_edition and all(measure.is_count for measure in measures):
+        groups = sorted({"tournament_id", *by} - _EDITION_ATTRIBUTES)
+        early = {name: kept for name, kept in filters.items() if name not in of_edition}
+        late = {name: kept for name, kept in filters.items() if name in of_edition}
+        counted = with_edition(model, _aggregate_fact(model, names, groups, early), *of_edition)
+        return _filtered(counted, late).groupBy(*by).agg(*(F.sum(n).alias(n) for n in names))
+
     def aggregate(source: Model) -> DataFrame:
-        return _rows_in_context(source, fact, groups, filters).groupBy(*groups).agg(*formulas)
+        formulas = (F.expr(MEASURES[name].formula).alias(name) for name in names)
+        return _rows_in_context(source, measures, by, filters).groupBy(*by).agg(*formulas)
 
-    other_uses = ({*groups} - {"team_name"}) | {*filters}
+    other_uses = ({*by} - {"team_name"}) | {*filters}
     # Titles are tied to a team by its name, and every other fact by its key.
-    if "team_name" in groups and not other_uses & _NEEDS_TEAM_NAMES and fact != "titles":
+    if "team_name" in by and not other_uses & _NEEDS_TEAM_NAMES and measures[0].fact != "titles":
         return model.per_team(aggregate)
     return aggregate(model)
 
 
-def _rows_in_context(model: Model, fact: str, groups: list[str], filters: Filters) -> DataFrame:
-    rows = with_attributes(model, _FACTS[fact](model), [*groups, *filters])
-    if filters:
-        rows = rows.where(all_of(F.col(name).isin(list(kept)) for name, kept in filters.items()))
+def _rows_in_context(
+    model: Model, measures: list[Measure], groups: list[str], filters: Filters
+) -> DataFrame:
+    rows, sources = _FACTS[measures[0].fact](model), {measure.source for measure in measures}
+    if len(sources) == 1 and None not in sources:
+        rows = from_source(rows, *sources)
+    rows = _filtered(with_attributes(model, rows, [*groups, *filters]), filters)
     if "side" in rows.columns:
         rows = rows.withColumn("counts_match", _counts_match(groups, filters))
     return rows
 
 
+def _filtered(rows: DataFrame, filters: Filters) -> DataFrame:
+    allowed = [F.col(name).isin(list(kept)) for name, kept in filters.items()]
+    return rows.where(all_of(allowed)) if allowed else rows
+
+
 def _counts_match(groups: list[str], filters: Filters) -> Column:
     """True for one side of each match in a group. The two common cases need no shuffle."""
     is_home = F.col("side") == HOME

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.model.interface import Model
 from touchline.operators.ordering import number_rows, top_rows
-from touchline.reports.measures import PENALTY_GOALS, counts_by_edition, evaluate
+from touchline.reports.measures import PENALTY_GOALS, evaluate
 
 
 def kpis(model: Model) -> DataFrame:
@@ -18,7 +18,7 @@ def kpis(model: Model) -> DataFrame:
 
 def goals_by_year(model: Model) -> DataFrame:
     """Goals other than own goals, by the year of their edition."""
-    return counts_by_edition(model, ["goals_scored"], "edition_year")
+    return evaluate(model, ["goals_scored"], "edition_year")
 
 
 def top_teams_by_wins(model: Model, k: int | None = None) -> DataFrame:
@@ -35,4 +35,4 @@ def top_teams_by_wins(model: Model, k: int | None = None) -> DataFrame:
 
 def matches_by_host(model: Model) -> DataFrame:
     """Matches by the host of their edition. Co-hosts stay one text."""
-    return counts_by_edition(model, ["matches_played"], "host_country")
+    return evaluate(model, ["matches_played"], "host_country")

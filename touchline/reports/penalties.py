@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.model.interface import Model
 from touchline.operators.ordering import top_rows
-from touchline.reports.measures import PENALTY_GOALS, counts_by_edition, evaluate
+from touchline.reports.measures import PENALTY_GOALS, evaluate
 
 
 def kpis(model: Model) -> DataFrame:
@@ -25,4 +25,4 @@ def top_shootout_teams(model: Model, k: int = 10) -> DataFrame:
 
 def trend(model: Model) -> DataFrame:
     """Both kinds of penalty goal for every year that has a goal."""
-    return counts_by_edition(model, PENALTY_GOALS, "edition_year")
+    return evaluate(model, PENALTY_GOALS, "edition_year")

@@ -1,13 +1,21 @@
-"""Each report straight from an input folder, without building the warehouse first."""
+"""Each report on its own, from a warehouse's published model or straight from an input folder.
+
+The team pages can be asked for one ``team``, and the match pages for one current ``match_id``.
+The choice then reaches the scans of the facts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.model.access import Folder, open_model
 from touchline.model.conformed import conform
+from touchline.model.inputs import from_source
+from touchline.model.interface import Model
+from touchline.model.vocabulary import CURRENT
 from touchline.operators.aggregates import count_tables
 from touchline.reports import (
     deep_dive,
@@ -26,29 +34,42 @@ from touchline.reports.measures import titles
 DEFAULT_CONFEDERATION = ("Amber Coast Football Union", "ACFU")
 
 
-def overview_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+def overview_kpis(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Headline counts of matches, goals and cards over both sources."""
-    return overview.kpis(conform(spark, input_dir))
+    return overview.kpis(open_model(spark, input_dir, warehouse_dir))
 
 
-def goals_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+def goals_by_year(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Goals scored per edition year."""
-    return overview.goals_by_year(conform(spark, input_dir))
+    return overview.goals_by_year(open_model(spark, input_dir, warehouse_dir))
 
 
-def top_teams_by_wins(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_teams_by_wins(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Every team with a win, ranked by wins."""
-    return overview.top_teams_by_wins(conform(spark, input_dir))
+    return overview.top_teams_by_wins(open_model(spark, input_dir, warehouse_dir))
 
 
-def matches_by_host(spark: SparkSession, input_dir: str) -> DataFrame:
+def matches_by_host(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Matches per host country."""
-    return overview.matches_by_host(conform(spark, input_dir))
+    return overview.matches_by_host(open_model(spark, input_dir, warehouse_dir))
 
 
-def team_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def team_summary(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    team: str | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """Every team's all-time record and titles."""
-    return teams.summary(conform(spark, input_dir))
+    return _for_team(teams.summary, open_model(spark, input_dir, warehouse_dir), team)
 
 
 def team_summary_unmerged(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,183 +77,296 @@ def team_summary_unmerged(spark: SparkSession, input_dir: str) -> DataFrame:
     return teams.summary(conform(spark, input_dir, merge_former_names=False))
 
 
-def team_result_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def team_result_split(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    team: str | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """Every team's shares of wins, draws and losses."""
-    return teams.result_split(conform(spark, input_dir))
+    return _for_team(teams.result_split, open_model(spark, input_dir, warehouse_dir), team)
 
 
-def editions_won(spark: SparkSession, input_dir: str) -> DataFrame:
+def editions_won(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    team: str | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """The editions that each team won."""
-    return teams.editions_won(conform(spark, input_dir))
+    return _for_team(teams.editions_won, open_model(spark, input_dir, warehouse_dir), team)
 
 
-def team_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def team_profile(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Every team with its current attributes and squad totals."""
-    return teams.profile(conform(spark, input_dir))
+    return teams.profile(open_model(spark, input_dir, warehouse_dir))
 
 
-def penalty_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+def penalty_kpis(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Penalty goals in play beside shootout goals."""
-    return penalties.kpis(conform(spark, input_dir))
+    return penalties.kpis(open_model(spark, input_dir, warehouse_dir))
 
 
-def top_shootout_teams(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_shootout_teams(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The ten teams with the most shootouts."""
-    return penalties.top_shootout_teams(conform(spark, input_dir))
+    return penalties.top_shootout_teams(open_model(spark, input_dir, warehouse_dir))
 
 
-def penalty_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def penalty_trend(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Both kinds of penalty goal per edition year."""
-    return penalties.trend(conform(spark, input_dir))
+    return penalties.trend(open_model(spark, input_dir, warehouse_dir))
 
 
-def cards_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+def cards_by_year(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Cards by type per edition year and source."""
-    return discipline.cards_by_year(conform(spark, input_dir))
+    return discipline.cards_by_year(open_model(spark, input_dir, warehouse_dir))
 
 
-def cards_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
+def cards_by_source(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Each source's cards and the years that it covers."""
-    return discipline.cards_by_source(conform(spark, input_dir))
+    return discipline.cards_by_source(open_model(spark, input_dir, warehouse_dir))
 
 
-def cards_by_team(spark: SparkSession, input_dir: str) -> DataFrame:
+def cards_by_team(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Each team's cards by type."""
-    return discipline.cards_by_team(conform(spark, input_dir))
+    return discipline.cards_by_team(open_model(spark, input_dir, warehouse_dir))
 
 
-def card_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def card_distribution(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The overall split of cards by type."""
-    return discipline.card_distribution(conform(spark, input_dir))
+    return discipline.card_distribution(open_model(spark, input_dir, warehouse_dir))
 
 
-def edition_awards(spark: SparkSession, input_dir: str) -> DataFrame:
+def edition_awards(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The current edition's award winners."""
-    return editions.awards(conform(spark, input_dir))
+    return editions.awards(open_model(spark, input_dir, warehouse_dir))
 
 
-def edition_spotlight(spark: SparkSession, input_dir: str) -> DataFrame:
+def edition_spotlight(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Matches, goals, cards and awards of every edition."""
-    return editions.spotlight(conform(spark, input_dir))
+    return editions.spotlight(open_model(spark, input_dir, warehouse_dir))
 
 
-def match_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_quality(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Possession, shots and expected goals per match, by team and overall."""
-    return deep_dive.match_quality(conform(spark, input_dir))
+    return deep_dive.match_quality(open_model(spark, input_dir, warehouse_dir))
 
 
-def xg_vs_goals(spark: SparkSession, input_dir: str) -> DataFrame:
+def xg_vs_goals(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Expected against actual goals for every current match."""
-    return deep_dive.xg_vs_goals(conform(spark, input_dir))
+    return deep_dive.xg_vs_goals(open_model(spark, input_dir, warehouse_dir))
 
 
-def top_players_by_value(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_players_by_value(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The fifteen most valuable players."""
-    return deep_dive.top_players_by_value(conform(spark, input_dir))
+    return deep_dive.top_players_by_value(open_model(spark, input_dir, warehouse_dir))
 
 
-def referees_by_cards(spark: SparkSession, input_dir: str) -> DataFrame:
+def referees_by_cards(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """All referees, ranked by cards per game."""
-    return deep_dive.referees_by_cards(conform(spark, input_dir))
+    return deep_dive.referees_by_cards(open_model(spark, input_dir, warehouse_dir))
 
 
-def venue_details(spark: SparkSession, input_dir: str) -> DataFrame:
+def venue_details(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The current venues with their attributes."""
-    return deep_dive.venue_details(conform(spark, input_dir))
+    return deep_dive.venue_details(open_model(spark, input_dir, warehouse_dir))
 
 
-def venue_points(spark: SparkSession, input_dir: str) -> DataFrame:
+def venue_points(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The current venues that have coordinates."""
-    return deep_dive.venue_points(conform(spark, input_dir))
+    return deep_dive.venue_points(open_model(spark, input_dir, warehouse_dir))
 
 
-def match_centre(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_centre(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    match_id: int | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """Every match's teams, score, referee and best player."""
-    return match_explorer.match_centre(conform(spark, input_dir))
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _for_match(match_explorer.match_centre, model, match_id)
 
 
-def match_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_timeline(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    match_id: int | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """The ordered events of every current match."""
-    return match_explorer.timeline(conform(spark, input_dir))
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _for_match(match_explorer.timeline, model, match_id)
 
 
-def match_team_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_team_comparison(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    match_id: int | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """Both teams' statistics in every current match."""
-    return match_explorer.team_comparison(conform(spark, input_dir))
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _for_match(match_explorer.team_comparison, model, match_id)
 
 
-def team_edition_measures(spark: SparkSession, input_dir: str) -> DataFrame:
+def team_edition_measures(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The measures of four facts per team and edition."""
-    return matrices.team_edition_measures(conform(spark, input_dir))
+    return matrices.team_edition_measures(open_model(spark, input_dir, warehouse_dir))
 
 
-def measure_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
+def measure_subtotals(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """Match measures by confederation and year, with subtotals."""
-    return matrices.confederation_subtotals(conform(spark, input_dir))
+    return matrices.confederation_subtotals(open_model(spark, input_dir, warehouse_dir))
 
 
-def team_tooltip(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+def team_tooltip(
+    spark: SparkSession, input_dir: Folder = None, k: int = 10, warehouse_dir: Folder = None
+) -> DataFrame:
     """The records of the ``k`` teams with the most wins."""
-    return overview.top_teams_by_wins(conform(spark, input_dir), k)
+    return overview.top_teams_by_wins(open_model(spark, input_dir, warehouse_dir), k)
 
 
-def edition_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+def edition_matches(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The number of matches in the current edition."""
-    return editions.current_figures(conform(spark, input_dir), ["matches_played"])
+    model = open_model(spark, input_dir, warehouse_dir)
+    return editions.current_figures(model, ["matches_played"])
 
 
-def edition_shootout_goals(spark: SparkSession, input_dir: str) -> DataFrame:
+def edition_shootout_goals(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The number of shootout goals in the current edition."""
-    return editions.current_figures(conform(spark, input_dir), ["shootout_goals"])
+    model = open_model(spark, input_dir, warehouse_dir)
+    return editions.current_figures(model, ["shootout_goals"])
 
 
 def edition_scope(
-    spark: SparkSession, input_dir: str, tournament_id: str | None = None
+    spark: SparkSession,
+    input_dir: Folder = None,
+    tournament_id: str | None = None,
+    warehouse_dir: Folder = None,
 ) -> DataFrame:
     """How many rows of each fact belong to one edition; by default the current one."""
-    model = conform(spark, input_dir)
+    model = open_model(spark, input_dir, warehouse_dir)
     tournament_id = tournament_id or model.settings.current_edition.tournament_id
     edition = model.dim_tournament.where(F.col("tournament_id") == tournament_id)
     return count_tables(slices.facts_of_editions(model, edition))
 
 
-def goals_since(spark: SparkSession, input_dir: str, first_year: int = 1970) -> DataFrame:
+def goals_since(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    first_year: int = 1970,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """The goals of all editions from a year on; by default those for which cards are known too."""
-    model = conform(spark, input_dir)
+    model = open_model(spark, input_dir, warehouse_dir)
     recent = model.dim_tournament.where(F.col("edition_year") >= first_year)
     return slices.facts_of_editions(model, recent)["fact_goals"]
 
 
-def matches_of_champions(spark: SparkSession, input_dir: str) -> DataFrame:
+def matches_of_champions(
+    spark: SparkSession, input_dir: Folder = None, warehouse_dir: Folder = None
+) -> DataFrame:
     """The matches with a team on either side that has ever won a title."""
-    model = conform(spark, input_dir)
+    model = open_model(spark, input_dir, warehouse_dir)
     return slices.matches_involving(model.fact_matches, titles(model))
 
 
-def match_info(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_info(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    match_id: int | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """Every match's teams and score."""
-    return match_centre(spark, input_dir).drop("referee_name", "player_of_the_match")
+    centre = match_centre(spark, input_dir, match_id, warehouse_dir)
+    return centre.drop("referee_name", "player_of_the_match")
 
 
-def match_referee_and_player(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_referee_and_player(
+    spark: SparkSession,
+    input_dir: Folder = None,
+    match_id: int | None = None,
+    warehouse_dir: Folder = None,
+) -> DataFrame:
     """Every current match's referee and player of the match."""
-    return match_explorer.officials(conform(spark, input_dir))
+    model = open_model(spark, input_dir, warehouse_dir)
+    return _for_match(match_explorer.officials, model, match_id)
 
 
 def match_drill_through(
-    spark: SparkSession, input_dir: str, match_id: int | None = None
+    spark: SparkSession,
+    input_dir: Folder = None,
+    match_id: int | None = None,
+    warehouse_dir: Folder = None,
 ) -> DataFrame:
     """Every fact row of one current match; by default the one with the most events."""
-    model = conform(spark, input_dir)
+    model = open_model(spark, input_dir, warehouse_dir)
     if match_id is None:
         match_id = match_explorer.busiest_match(model)
     return match_explorer.drill_through(model, match_id)
 
 
 def matches_of_chosen_teams(
-    spark: SparkSession, input_dir: str, confederations: Sequence[str] = DEFAULT_CONFEDERATION
+    spark: SparkSession,
+    input_dir: Folder = None,
+    confederations: Sequence[str] = DEFAULT_CONFEDERATION,
+    warehouse_dir: Folder = None,
 ) -> DataFrame:
     """The matches of all teams in the given confederations, with their goals and cards."""
-    model = conform(spark, input_dir)
+    model = open_model(spark, input_dir, warehouse_dir)
     chosen = model.dim_team.where(F.col("confederation_name").isin(*confederations))
     return slices.matches_of_teams(model, chosen)
+
+
+def _for_team(page: Callable[[Model], DataFrame], model: Model, team: str | None) -> DataFrame:
+    if team is None:
+        return page(model)
+    return page(model.of_team(team)).where(F.col("team_name") == team)
+
+
+def _for_match(page: Callable[[Model], DataFrame], model: Model, match_id: int | None) -> DataFrame:
+    if match_id is None:
+        return page(model)
+    rows = page(model.of_current_match(match_id))
+    return from_source(rows, CURRENT) if "source_tag" in rows.columns else rows

@@ -1,2 +1,2 @@
 SELECT team_name, count(*) FILTER (penalty AND source_tag = 'history') AS in_play_penalty_goals
-FROM fact_goals GROUP BY ALL
+FROM dim_team LEFT JOIN fact_goals USING (team_name) GROUP BY ALL

@@ -1,3 +1,3 @@
-SELECT team_name,
-       count(DISTINCT source_match_id) FILTER (source_tag = 'current') AS current_matches_played
-FROM match_sides GROUP BY ALL
+SELECT team_name, count(DISTINCT source_match_id) AS current_matches_played
+FROM dim_team FULL JOIN (FROM match_sides WHERE source_tag = 'current') USING (team_name)
+GROUP BY ALL
