@@ -34,6 +34,8 @@ _SPARK_TYPE_OF = {
 
 def data_folder(scale: str) -> str:
     """One of the folders of generated input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

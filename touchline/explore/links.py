@@ -37,7 +37,8 @@ def events_by_position(spark: SparkSession, input_dir: str) -> DataFrame:
 def returning_venues(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current venues that history has too, by stadium and city, with their past matches."""
     raw = InputFolder(spark, input_dir)
-    past = count_by(dimensions.venue_candidates(raw)[HISTORY], dimensions.VENUE_KEY, "past_rows")
+    played = project(raw["hist_matches"], "match_id", "stadium_name", city="city_name").distinct()
+    past = count_by(played, dimensions.VENUE_KEY, "past_matches")
     current = dimensions.venue_attributes(raw).select(*dimensions.VENUE_KEY, "capacity")
     return lookups.lookup_required(current, past, dimensions.VENUE_KEY)
 
