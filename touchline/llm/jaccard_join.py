@@ -24,6 +24,7 @@ from touchline.llm.key_filter import may_be_in
 from touchline.llm.selection import drop_documents, text_key
 from touchline.llm.shingle_blocks import Similarity, block_members, profile_texts, text_digest
 from touchline.llm.signature_tree import SignatureTree
+from touchline.operators.aggregates import count_by
 from touchline.operators.graph import both_directions, connected_components
 from touchline.operators.lookups import attach, lookup_required
 from touchline.operators.merges import stack
@@ -89,6 +90,22 @@ def similar_pairs(
     return pairs.select(*ids, "intersection", "union")
 
 
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_shingles: int = CHUNK_SHINGLES
+) -> DataFrame:
+    """Per row: ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+    Copies are counted without being paired; near copies cost what they do in :func:`similar_pairs`.
+    """
+    join = _Join(docs, similarity, chunk_shingles)
+    copies = count_by(join.profiles.where("n_shingles > 0"), "digest", "rows")
+    links = both_directions(join.pairs())
+    partners = lookup_required(links, copies.toDF("target", "rows"), "target")
+    alike = stack([copies, project(partners, "rows", digest="source")])
+    totals = alike.groupBy("digest").agg((F.sum("rows") - 1).alias("n_links"))
+    return attach(join.profiles, totals, "digest").select("doc_id", "n_links").fillna(0, "n_links")
+
+
 class _Join:
     """The steps of one join. A seat is a ``text_key`` with the ``tile`` that its text goes to."""
 
