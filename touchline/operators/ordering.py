@@ -75,9 +75,11 @@ def number_within(df: DataFrame, name: str, within: Keys, order: Sequence[Column
     groups that grow with the data, use :func:`running_total`.
     """
     groups, tasks = key_list(within), shuffle_partitions(df.sparkSession)
-    through = F.sum("_copies").over(_rows_so_far(groups, [*order, F.col("_first_copy")]))
+    so_far = _rows_so_far(["_group", *groups], [*order, F.col("_first_copy")])
     numbers = F.sequence(F.col("_through") - F.col("_copies") + 1, "_through")
-    blocks = copy_blocks(df).repartition(tasks, *groups).withColumn("_through", through)
+    # A shuffle on the groups themselves could be skipped after the count, whose output is merged.
+    grouped = copy_blocks(df).withColumn("_group", F.xxhash64(*groups)).repartition(tasks, "_group")
+    blocks = grouped.withColumn("_through", F.sum("_copies").over(so_far))
     return spread_blocks(blocks).select(*df.columns, F.explode(numbers).alias(name))
 
 

@@ -18,7 +18,7 @@ from touchline.operators.projections import project
 from touchline.sources.csv_text import read_table
 from touchline.sources.literals import inline_rows
 from touchline.sources.raw import InputFolder
-from touchline.sources.store import TableStore
+from touchline.sources.store import Addition, TableStore
 from touchline.sources.warehouse import Warehouse
 
 MATCH_FACT = "fact_matches"
@@ -46,7 +46,7 @@ GOAL_ORDER = (
 def merge_matches(delivery: DataFrame, delivery_number: int, store: TableStore) -> DataFrame:
     """Add a delivery's unseen matches to the stored fact, and return the whole fact.
 
-    Stored rows are never rewritten, and new keys exceed all earlier ones. The new rows appear in
+    Stored rows never change, and new keys exceed all earlier ones. The new rows appear in
     one commit, so a repeated or restarted merge adds nothing twice.
     """
     snapshot = store.snapshot()
@@ -58,7 +58,7 @@ def merge_matches(delivery: DataFrame, delivery_number: int, store: TableStore)
     keyed = with_entity_key(new, "match_key", MATCH_KEY).withColumns(
         {"match_key": F.col("match_key") + highest_key, "first_delivery": F.lit(delivery_number)}
     )
-    files = snapshot.extended(MATCH_FACT, store.stage(MATCH_FACT, keyed))
+    files = store.stage_addition(MATCH_FACT, Addition(keyed), snapshot.tables.get(MATCH_FACT))
     return snapshot.commit({MATCH_FACT: files}).read(MATCH_FACT)
 
 
