@@ -1 +1,5 @@
-"""Operators that prepare text corpora for training language models."""
+"""Operators that prepare text corpora for training language models.
+
+Every operator reads whole texts, however long. A task works on about a megabyte of them at a
+time, or on one longer text, so its memory depends on the longest text and not on the corpus.
+"""

@@ -66,8 +66,8 @@ def find_overlaps(
 
     Returns ``doc_id``, ``item_id``, the passage's ``first_word`` and ``item_first_word`` (from 0)
     and ``n_words``, replaced words included. Clean documents have no row, and nor have null or
-    empty texts. Repeated rows are reported once and null ids as null. Other columns are ignored,
-    and if either table is empty so is the result.
+    empty texts; long ones are searched to the end. Repeated rows are reported once and null ids as
+    null. Other columns are ignored, and if either table is empty so is the result.
     """
     return _overlaps(docs, benchmark, matching).drop("text_key")
 

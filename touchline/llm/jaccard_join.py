@@ -47,9 +47,9 @@ def similarity_components(
 
     The component is the smallest id that links lead to, the row's own included. A text that is
     null or has no word has no shingles and links with nothing. Rows with a null or repeated id
-    link by their own text like any other; a component without any id is null. Other columns are
-    ignored, and no rows give no rows. ``chunk_shingles`` bounds a task's memory and has no effect
-    on the result.
+    link by their own text like any other; a component without any id is null. Long texts are
+    compared whole, other columns are ignored, and no rows give no rows. ``chunk_shingles`` bounds
+    a task's memory and has no effect on the result.
     """
     rows = _Join(docs, similarity, chunk_shingles).classes()
     firsts = rows.groupBy("class").agg(F.min("doc_id").alias("first"))
@@ -110,7 +110,7 @@ class _Join:
     """The steps of one join. A seat is a ``text_key`` with the ``tile`` that its text goes to."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, chunk_shingles: int) -> None:
-        self._docs = project(docs, "doc_id", text=F.make_valid_utf8("text"))
+        self._docs = docs.select("doc_id", "text")
         self._similarity = similarity
         self._chunk_shingles = chunk_shingles
         self.profiles = materialize(profile_texts(self._docs, similarity))
@@ -195,7 +195,8 @@ class _Join:
         # Copies merge before the shuffle. Should two texts share a key, both take its seats.
         texts = seated.groupBy("text_key").agg(F.collect_set("text").alias("texts"))
         rows = texts.join(seats, "text_key").select("tile", F.explode("texts").alias("text"))
-        return rows.select("*", text_digest()).groupBy("tile").applyInArrow(search_tile, returns)
+        named = project(rows, "tile", digest=text_digest(), text=F.make_valid_utf8("text"))
+        return named.groupBy("tile").applyInArrow(search_tile, returns)
 
 
 def _seats_across_classes(members: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 (no n-gram in common) to 1 (the same ranking).
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if there
-    are no profiles. Of equally near languages the first by name wins. Rows are judged one by one
-    from their text alone. Columns with the two names are replaced, and no rows give no rows.
+    are no profiles. Of equally near languages the first by name wins. Rows, repeated or not, are
+    judged by their whole text alone. Columns with the two names are replaced, and no rows give no
+    rows.
     """
     return with_fields(docs, _identified(docs, profiles), "lang_pred", "score")
 

@@ -153,8 +153,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance of label 1, to every row, from its whole text alone.
 
-    A null or empty text gets the constant term's score. A column of that name is replaced, and no
-    rows give no rows.
+    A null or empty text gets the constant term's score, and repeated rows get equal ones. A column
+    of that name is replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_column(docs, lambda texts: shared.value.score(texts), "double")

@@ -144,15 +144,22 @@ RULES = (
 
 
 def profile_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    sample_rows: int = SAMPLE_ROWS,
+    free: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``rule``, run alone on about ``sample_rows``: ``tried``, ``rejected`` and ``seconds``."""
+    """Per ``rule``, run alone on about ``sample_rows``: ``tried``, ``rejected`` and ``seconds``.
+
+    No rule is charged for the ``free`` measures, which the caller will compute in any case.
+    """
 
     def try_each(batch: pa.RecordBatch) -> Arrays:
-        rejected, seconds = [], []
+        measured, rejected, seconds = Texts(batch["text"]), [], []
         for rule in rules:
+            texts = Texts(batch["text"], {name: measured[name] for name in free})
             began = time.thread_time()
-            rejected.append(int(rule.rejects(Texts(batch["text"])).sum()))
+            rejected.append(int(rule.rejects(texts).sum()))
             seconds.append(time.thread_time() - began)
         names, tried = [rule.name for rule in rules], [len(batch)] * len(rules)
         return {"rule": names, "tried": tried, "rejected": rejected, "seconds": seconds}
@@ -195,10 +202,11 @@ def apply_rules(
 ) -> DataFrame:
     """Add ``kept``, ``rejected_by`` and the :data:`MEASURES` in ``report`` to every row.
 
-    A null text is empty and measures zero. Rows are judged one by one, so repeated rows and null
-    ids need no care. Columns with the added names are replaced, and no rows give no rows.
+    A null text is empty and measures zero, and no text is too long. Rows are judged by their text
+    alone, so repeated rows get the same verdict. Columns with the added names are replaced, and
+    no rows give no rows.
     """
-    cascade = order_rules(rules, profile_rules(docs, rules, sample_rows))
+    cascade = order_rules(rules, profile_rules(docs, rules, sample_rows, free=report))
 
     def judge(strings: pa.Array) -> Arrays:
         texts = Texts(strings)

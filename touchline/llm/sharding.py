@@ -65,8 +65,9 @@ def assign_shards(df: DataFrame, shards: int, seed: int = 0, key: str = "doc_id"
     """Add each row's ``row_number``, ``shard`` and ``slot``, all counted from 0.
 
     Rows are numbered by ``key``, nulls last, and then by a hash of their content, so partitioning
-    has no effect. Repeated rows get a place each. Shard sizes differ by at most one row and slots
-    have no gaps. Columns with the three names are replaced, and no rows give no rows.
+    has no effect. Every row gets one place, be it repeated, null, empty or very long. Shard sizes
+    differ by at most one row and slots have no gaps. Columns with the three names are replaced,
+    and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -61,7 +61,8 @@ def write_token_files(
     """Write the rows of :func:`~touchline.llm.tokenizer.tokenize` into a new or empty folder.
 
     Documents go by ascending ``doc_id``, nulls last. Rows that share an id are all written, in an
-    order that their content fixes. Other columns are ignored, and no rows give an empty manifest.
+    order that their content fixes. A null or empty text is its end id, and a long one stretches its
+    block. Other columns are ignored, and no rows give an empty manifest.
     """
     spark = tokenized.sparkSession
     ship_package(spark)

@@ -60,8 +60,8 @@ def tag_toxic_spans(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     The score is the highest marginal probability of any word, which unlike their sum,
     ``toxic_words``, does not creep up with the length of a clean text. Spans are the runs of
-    words that are more likely toxic than not. A text that is null or has no word scores 0.
-    Columns with the three names are replaced, and no rows give no rows.
+    words that are more likely toxic than not. A text that is null or has no word scores 0, and
+    repeated rows score alike. Columns with the three names are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     returns = f"score double, toxic_words double, spans {SPANS}"

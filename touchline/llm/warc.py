@@ -24,6 +24,7 @@ from touchline.llm.tasks import SLICE_BYTES, ship_package, slices
 from touchline.llm.warc_format import Record
 from touchline.operators.lookups import lookup_optional, lookup_required
 from touchline.operators.projections import project
+from touchline.session import task_count
 from touchline.sources.filesystem import Location
 from touchline.sources.scratch import materialize, temporary_table
 
@@ -39,8 +40,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     """Write a response record per row (``page_id``, ``url``, ``html``), one file per partition.
 
     The folder must be new or empty. Null html is an empty payload, a null url is ``about:blank``
-    and a null id stays null. Repeated rows get a record each, other columns are ignored, and no
-    rows give no archive.
+    and a null id stays null. Long pages are written whole, repeated rows get a record each, other
+    columns are ignored, and no rows give no archive.
     """
     target, date = _new_folder(pages.sparkSession, folder), _warc_date(captured_at)
     uri = target.uri
@@ -108,7 +109,8 @@ def deduplicate_archives(
         revisits = plan_revisits(headers, min_payload_bytes)
         changes = revisits.unionByName(archives, allowMissingColumns=True)
         # The few bytes of changes stand for much work, so their partitions must not be merged.
-        per_archive = changes.repartition(2 * archives.count() + 1, "archive").groupBy("archive")
+        tasks = task_count(spark, 2 * archives.count(), rows_per_task=1)
+        per_archive = changes.repartition(tasks, "archive").groupBy("archive")
         _run(per_archive.applyInArrow(rewrite, "records bigint"), folder)
 
 
@@ -132,7 +134,7 @@ def plan_revisits(headers: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give revisits their response's size and payload, and its page id as ``refers_to``.
 
-    These stay null if the response is not among the records. Responses are not shuffled for it.
+    These stay null if the response is not among the records.
     """
     records = materialize(records)
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
