@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,28 +114,40 @@ def profile_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def block_members(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Distinct rows of ``block``, ``text_key`` and rough ``size``. Linked texts share some block.
 
-    Postings travel packed, one binary value per slice and bucket of signatures. Those of common
-    shingles already know their block and are dealt by text, so no bucket is hot.
+    Postings travel packed, one binary value per sender and bucket. They go first by signature, to
+    find their blocks, and then by text, since a text reaches the same block by many signatures.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(profiles))
     buckets = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // _SHINGLES_PER_BUCKET + 1
 
     def post(batch: pa.RecordBatch) -> Arrays:
-        postings, spread_by = _postings(batch, similarity, common.value)
-        bucket = (spread_by % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        used, sizes = Ragged.of_sizes(bucket[order], [len(order)]).runs()
-        packed = Ragged.of_sizes(postings[order], sizes)
-        return {"bucket": used.values, "postings": packed.to_binary()}
+        postings, signatures = _postings(batch, similarity, common.value)
+        # Common shingles already know their block. Each task deals them out in its own way, so
+        # that not even a text with countless copies makes a bucket hot.
+        is_open = postings["entry"] & 0xFF > 0
+        routed = _sorted_distinct(postings[~is_open])
+        salted = routed["text_key"] ^ TaskContext.get().partitionId()
+        spread_by = np.append(signatures[is_open], salted)
+        return _pack(np.append(postings[is_open], routed), spread_by, buckets)
 
     def route(bucket: pa.Table) -> pa.Table:
-        postings = Ragged.of_binary(bucket["postings"].combine_chunks(), _POSTING).values
-        members = _members(postings, similarity.percent)
-        return members.group_by(members.column_names, use_threads=False).aggregate([])
-
-    packed = map_texts(docs.select(text_key(), "text"), post, "bucket bigint, postings binary")
-    returns = "block bigint, text_key bigint, size bigint"
-    return packed.groupBy("bucket").applyInArrow(route, returns).distinct()
+        routed = _sorted_distinct(_route(_unpack(bucket), similarity.percent))
+        return pa.table(_pack(routed, routed["text_key"], buckets))
+
+    def list_members(bucket: pa.Table) -> pa.Table:
+        routed = _sorted_distinct(_unpack(bucket))
+        size = np.exp2(((routed["entry"] >> 8) & 0xFF) / _CLASSES_PER_DOUBLING).astype(np.int64)
+        columns = [routed["entry"] >> 16, routed["text_key"].copy(), size]
+        return pa.table(columns, ["block", "text_key", "size"])
+
+    packed = "bucket bigint, postings binary"
+    return (
+        map_texts(docs.select(text_key(), "text"), post, packed)
+        .groupBy("bucket")
+        .applyInArrow(route, packed)
+        .groupBy("bucket")
+        .applyInArrow(list_members, "block bigint, text_key bigint, size bigint")
+    )
 
 
 def _common_shingles(profiles: DataFrame) -> _CommonShingles:
@@ -155,7 +168,7 @@ def _common_shingles(profiles: DataFrame) -> _CommonShingles:
 def _postings(
     batch: pa.RecordBatch, similarity: Similarity, common: _CommonShingles
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The postings of a slice, and for each the hash that chooses its bucket."""
+    """The postings of a slice, and the whole signature of each."""
     sets, percent = similarity.sets(batch["text"]), similarity.percent
     hashes = _short(sets.values)
     levels = common.levels[common.hashes.get_indexer(hashes)]
@@ -183,33 +196,45 @@ def _postings(
     postings = np.empty(len(rows), _POSTING)
     postings["entry"] = signature >> 16 << 16 | _size_class(sets.sizes)[rows] << 8 | reach
     postings["text_key"] = batch["text_key"].to_numpy()[rows]
-    return postings, np.where(reach > 0, signature, postings["text_key"])
+    return postings, signature
 
 
-def _members(postings: np.ndarray, percent: int) -> pa.Table:
-    """The blocks of those postings that may lead to a link.
+def _route(postings: np.ndarray, percent: int) -> np.ndarray:
+    """Those postings that may lead to a link, each with its block and no reach.
 
     A signature's texts are lined up by size and cut where neighbours differ too much for any link
     to cross. A stretch matters only if some text in it reaches the next one.
     """
     is_shared = pd.Series(postings["entry"] >> 16).duplicated(keep=False).to_numpy()
-    postings = postings[is_shared | (postings["entry"] & 0xFF == 0)]
-    order = np.lexsort([postings["text_key"], postings["entry"]])
-    entry, key = postings["entry"][order], postings["text_key"][order]
+    postings = _sorted_distinct(postings[is_shared | (postings["entry"] & 0xFF == 0)])
+    entry, key = postings["entry"], postings["text_key"]
     signature, size, reach = entry >> 16, (entry >> 8) & 0xFF, entry & 0xFF
 
     widest_step = _CLASSES_PER_DOUBLING * np.log2(100 / percent) + 1
     begins = np.ones(len(entry), bool)
     begins[1:] = (np.diff(signature) != 0) | (np.diff(size) > widest_step)
-    is_reached = ~begins & (key != np.roll(key, 1)) & (size <= np.roll(reach, 1))
     stretches = Ragged(key, np.append(np.flatnonzero(begins), len(key)))
+    matters = stretches.sums(~begins & (size <= np.roll(reach, 1))) > 0
     leader = stretches.spread(np.minimum.reduceat(key, stretches.bounds[:-1]))
-    members = {
-        "block": np.where(reach > 0, leader >> 16, signature),
-        "text_key": key,
-        "size": np.exp2(size / _CLASSES_PER_DOUBLING).astype(np.int64),
-    }
-    return pa.table(members).filter((reach == 0) | stretches.spread(stretches.sums(is_reached) > 0))
+    postings["entry"] = np.where(reach > 0, leader >> 16, signature) << 16 | size << 8
+    return postings[(reach == 0) | stretches.spread(matters)]
+
+
+def _pack(postings: np.ndarray, hashes: np.ndarray, buckets: int) -> Arrays:
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    used, sizes = Ragged.of_sizes(bucket[order], [len(order)]).runs()
+    packed = Ragged.of_sizes(postings[order], sizes)
+    return {"bucket": used.values.astype(np.int64), "postings": packed.to_binary()}
+
+
+def _unpack(bucket: pa.Table) -> np.ndarray:
+    return Ragged.of_binary(bucket["postings"].combine_chunks(), _POSTING).values
+
+
+def _sorted_distinct(postings: np.ndarray) -> np.ndarray:
+    in_order = postings[np.lexsort([postings["text_key"], postings["entry"]])]
+    return Ragged.of_sizes(in_order, [len(in_order)]).runs()[0].values
 
 
 def _size_class(sizes: np.ndarray) -> np.ndarray:
