@@ -147,7 +147,8 @@ def test_validation_finds_each_kind_of_violation(built):
         integrity.violations(tables.get, "fact_goals"),
         [("not null (source_tag)", 3), ("foreign key (team_key)", 3)],
     )
-    assert_rows(integrity.row_and_orphan_counts(tables.get, "fact_goals"), [(3, 3)])
+    counts = integrity.row_and_orphan_counts(tables.get, ["fact_goals"])
+    assert_rows(counts, [("fact_goals", 3, 3)])
 
 
 def test_layers_build_in_order_and_rerun_without_change(spark, sample_dir, tmp_path):

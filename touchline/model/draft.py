@@ -23,6 +23,7 @@ class Draft:
         self._background = background
         self._writes: dict[str, Future[TableFiles]] = {}
         self._checks: list[Future[None]] = []
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Start to store ``rows`` as a model table, with its fixed columns and its key."""
@@ -31,9 +32,10 @@ class Draft:
 
     def read(self, name: str) -> DataFrame:
         """The table as written to this draft, or else as the snapshot has it."""
-        if name in self._writes:
-            return self._base.store.open(self._writes[name].result())
-        return self._base.read(name)
+        files = self._writes[name].result() if name in self._writes else self._base.tables[name]
+        if files.folders not in self._opened:
+            self._opened[files.folders] = self._base.store.open(files)
+        return self._opened[files.folders]
 
     def validated_files(self) -> dict[str, TableFiles]:
         """Wait for all tables, and raise the first failure or broken constraint."""

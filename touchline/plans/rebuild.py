@@ -8,13 +8,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.flags import recode
 from touchline.model import integrity, star
 from touchline.model.settings import load_settings
 from touchline.model.stored import SETTINGS_NOTE, published_model
-from touchline.operators.merges import stack_tagged
 from touchline.plans import landing, transforms
 from touchline.quality.acceptance import acceptance_checks
-from touchline.session import run_concurrently
 from touchline.sources.raw import InputFolder
 from touchline.sources.store import Snapshot
 from touchline.sources.warehouse import Warehouse
@@ -64,13 +63,10 @@ def rebuild_warehouse(
     model = warehouse.model.snapshot().commit(built.tables, built.notes)
     _clear(built)
 
-    read = cache(model.read)
-
-    def counts(name: str) -> DataFrame:
-        layer = F.lit(star.TABLES[name].layer).alias("layer")
-        return integrity.row_and_orphan_counts(read, name).select(layer, "*")
-
-    return stack_tagged(run_concurrently(spark, counts, star.TABLES), "table_name")
+    counts = integrity.row_and_orphan_counts(cache(model.read), star.TABLES)
+    layers = {name: str(table.layer) for name, table in star.TABLES.items()}
+    layer = recode(F.col("table_name"), layers).cast("int").alias("layer")
+    return counts.select("table_name", layer, "row_count", "broken_references")
 
 
 def rebuild_with_restart(
