@@ -17,6 +17,7 @@ from touchline.operators.lookups import extend, resolve_aliases
 from touchline.operators.merges import first_per_key
 from touchline.operators.ordering import ascending, running_total, top_ranks_within
 from touchline.operators.projections import project
+from touchline.sources.scratch import materialize
 
 POINTS_PER_WIN = 3
 
@@ -117,7 +118,7 @@ def unbeaten_runs(model: Model) -> DataFrame:
     those that follow the same number of defeats.
     """
     day, order = F.col("match_date"), ascending(*MATCH_KEY)
-    results = (
+    results = materialize(
         sides(model.fact_matches)
         .where(~any_null(["team_name", "outcome", "match_date"]) & ~_against_itself())
         .select("team_name", "outcome", day, *MATCH_KEY)

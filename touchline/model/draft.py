@@ -7,7 +7,7 @@ from concurrent.futures import Executor, Future
 from pyspark.sql import DataFrame
 
 from touchline.model import integrity
-from touchline.model.star import MATCH_BUCKET, TABLES
+from touchline.model.star import TABLES, match_buckets
 from touchline.sources.store import Snapshot, TableFiles
 
 
@@ -46,5 +46,5 @@ class Draft:
     def _stage(self, name: str, rows: DataFrame) -> TableFiles:
         table = TABLES[name]
         stored = table.to_stored(rows)
-        files = self._base.store.stage(name, stored, table.folder_columns)
-        return TableFiles(files.folders, stored.drop(MATCH_BUCKET).schema)
+        files = self._base.store.stage(name, stored, table.folder_columns(stored))
+        return TableFiles(files.folders, stored.drop(*match_buckets(stored)).schema)

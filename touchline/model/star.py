@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.keys import with_entity_key, with_row_key
+from touchline.operators.keys import MAX_FOLDERS, with_entity_key, with_row_key
 from touchline.operators.projections import cast_to_schema
+from touchline.session import shuffle_partitions
 
-MATCH_BUCKETS = 16
-# The folders are named after the number of buckets, so a reader can never assume another.
-MATCH_BUCKET = f"match_key_mod_{MATCH_BUCKETS}"
+# The name of a bucket column ends in the number of buckets, which is how a reader learns it.
+MATCH_BUCKET = "match_key_mod_"
+_FILES_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,9 @@ class Table:
         """Whether this is a fact below the match, which is stored in a folder per bucket."""
         return "match_key" in self.parents and self.primary_key != "match_key"
 
-    @property
-    def folder_columns(self) -> list[str]:
-        return list(filter(None, [self.partition_by, self.in_match_buckets and MATCH_BUCKET]))
+    def folder_columns(self, stored: DataFrame) -> list[str]:
+        """The columns of :meth:`to_stored` that get a folder per value."""
+        return [*filter(None, [self.partition_by]), *match_buckets(stored)]
 
     def with_key(self, rows: DataFrame) -> DataFrame:
         """Generate the primary key from the natural key, or from whole rows if it can be null."""
@@ -60,21 +61,30 @@ class Table:
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """This table's columns and folders, with a generated primary key if ``rows`` have none.
 
-        To look up one match, a reader opens one bucket. Its files are sorted by match, which lets
-        Parquet skip most of each.
+        The more shuffle partitions the session is sized for, the more buckets there are. To look
+        up one match, a reader opens one bucket. Its files are sorted by match, which lets Parquet
+        skip most of each.
         """
         attributes = StructType.fromDDL(self.schema).names[1:]
         if self.in_match_buckets:
-            bucket = F.col("match_key") % MATCH_BUCKETS
-            keyed = with_row_key(rows.select(*attributes), self.primary_key, bucket, MATCH_BUCKETS)
-            stored = cast_to_schema(keyed, self.schema).withColumn(MATCH_BUCKET, bucket)
+            wanted = max(1, shuffle_partitions(rows.sparkSession) // _FILES_PER_BUCKET)
+            buckets = min(MAX_FOLDERS, 1 << (wanted.bit_length() - 1))
+            keyed = with_row_key(rows.select(*attributes), self.primary_key, "match_key", buckets)
+            bucket = {f"{MATCH_BUCKET}{buckets}": F.col("match_key") % buckets}
+            stored = cast_to_schema(keyed, self.schema).withColumns(bucket)
         elif self.primary_key in rows.columns:
             stored = cast_to_schema(rows, self.schema)
         else:
             stored = cast_to_schema(self.with_key(rows.select(*attributes)), self.schema)
         if "match_key" not in self.parents:
             return stored
-        return stored.sortWithinPartitions(*self.folder_columns, "match_key")
+        return stored.sortWithinPartitions(*self.folder_columns(stored), "match_key")
+
+
+def match_buckets(stored: DataFrame) -> dict[str, int]:
+    """A stored table's bucket column, if it has one, with the number of buckets."""
+    names = (name for name in stored.columns if name.startswith(MATCH_BUCKET))
+    return {name: int(name.removeprefix(MATCH_BUCKET)) for name in names}
 
 
 CORE, DEEP_DIVE, AWARDS_AND_BOOKINGS = LAYERS = (1, 2, 3)

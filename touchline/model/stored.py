@@ -12,7 +12,7 @@ from touchline.model.inputs import from_source
 from touchline.model.interface import Model, readable
 from touchline.model.matches import MATCH_COLUMNS, MATCH_KEY
 from touchline.model.settings import ModelSettings
-from touchline.model.star import MATCH_BUCKET, MATCH_BUCKETS, TABLES
+from touchline.model.star import TABLES, match_buckets
 from touchline.model.vocabulary import CURRENT, SIDES
 from touchline.operators.filters import any_of
 from touchline.operators.lookups import lookup_optional
@@ -90,7 +90,10 @@ class StoredModel:
         match = matches.where(F.col("match_id") == match_id).select("match_key").first()
         key = F.lit(match.match_key if match else None).cast("bigint")
         tables = _narrowed(self._tables, ["match_key"], key)
-        return StoredModel(_narrowed(tables, [MATCH_BUCKET], key % MATCH_BUCKETS), self.settings)
+        for name, rows in tables.items():
+            for column, buckets in match_buckets(rows).items():
+                tables[name] = rows.where(F.col(column) == key % buckets)
+        return StoredModel(tables, self.settings)
 
     def of_team(self, team_name: str) -> StoredModel:
         teams = self._tables["dim_team"]

@@ -19,6 +19,7 @@ from touchline.operators.lookups import Keys, key_list
 from touchline.session import shuffle_partitions
 
 BUCKETS = 1 << 31
+MAX_FOLDERS = 256
 
 
 def with_entity_key(df: DataFrame, name: str, natural_key: Keys) -> DataFrame:
@@ -29,19 +30,20 @@ def with_entity_key(df: DataFrame, name: str, natural_key: Keys) -> DataFrame:
 
 
 def with_row_key(
-    df: DataFrame, name: str, folder: Column | None = None, folders: int = 1
+    df: DataFrame, name: str, parent_key: str | None = None, folders: int = 1
 ) -> DataFrame:
     """Add a positive, unique key to a keyless table. Identical rows stay and get a key each.
 
-    If the rows are to be stored by ``folder``, a number below the power of two ``folders``, each
-    task gets rows of few folders. Writing them then needs no further shuffle and makes few files.
+    If the rows are to be stored by ``parent_key`` modulo ``folders``, a divisor of
+    :data:`MAX_FOLDERS`, each task gets rows of few folders. Writing them then needs no further
+    shuffle and makes few files. The keys do not depend on the number of folders.
     """
     identity = [*df.columns, "_first_copy"]
-    task = F.col("_bucket")
-    bucket = _bucket(identity)
-    if folder is not None:
-        task %= folders * math.ceil(shuffle_partitions(df.sparkSession) / folders)
-        bucket += F.coalesce(folder, F.lit(0)) - bucket % folders
+    bucket, task = _bucket(identity), F.col("_bucket")
+    if parent_key:
+        bucket += F.coalesce(F.col(parent_key) % MAX_FOLDERS, F.lit(0)) - bucket % MAX_FOLDERS
+        files = math.ceil(shuffle_partitions(df.sparkSession) / folders)
+        task = task % folders * files + F.floor(task / MAX_FOLDERS) % files
     so_far = (
         Window.partitionBy("_task", "_bucket")
         .orderBy(*identity)

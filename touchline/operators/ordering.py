@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.copies import copy_blocks, number_copies, spread_blocks
+from touchline.operators.copies import copy_blocks, number_copies
 from touchline.operators.lookups import Keys, key_list, lookup_required
 from touchline.operators.merges import stack
 from touchline.session import shuffle_partitions
@@ -53,6 +53,7 @@ def running_total(
 
     Rows go by ascending ``section``, nulls last, and then by ``order``, in which none may tie.
     Sections are summed apart, so of a large group only one total per section meets in one task.
+    ``df`` is read twice.
     """
     groups = key_list(within)
     rows = df.withColumns({"_section": section, "_amount": amount.cast("bigint")})
@@ -75,12 +76,11 @@ def number_within(df: DataFrame, name: str, within: Keys, order: Sequence[Column
     groups that grow with the data, use :func:`running_total`.
     """
     groups, tasks = key_list(within), shuffle_partitions(df.sparkSession)
-    so_far = _rows_so_far(["_group", *groups], [*order, F.col("_first_copy")])
+    through = F.sum("_copies").over(_rows_so_far(groups, [*order, F.col("_first_copy")]))
     numbers = F.sequence(F.col("_through") - F.col("_copies") + 1, "_through")
-    # A shuffle on the groups themselves could be skipped after the count, whose output is merged.
-    grouped = copy_blocks(df).withColumn("_group", F.xxhash64(*groups)).repartition(tasks, "_group")
-    blocks = grouped.withColumn("_through", F.sum("_copies").over(so_far))
-    return spread_blocks(blocks).select(*df.columns, F.explode(numbers).alias(name))
+    blocks = copy_blocks(df).withColumn("_through", through)
+    spread = blocks.repartition(tasks, *groups, "_first_copy")
+    return spread.select(*df.columns, F.explode(numbers).alias(name))
 
 
 def top_rows(df: DataFrame, name: str, order: Sequence[Column], k: int) -> DataFrame:
