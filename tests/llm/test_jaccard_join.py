@@ -105,15 +105,47 @@ def test_links_are_counted_with_copies(spark):
     assert_rows(found, [(number, counts[number]) for number in range(len(texts))])
 
 
-def test_a_large_group_of_near_copies_takes_few_seats_in_small_tiles(spark, monkeypatch):
-    rng, tile_sizes = random.Random(4), []
-    on_tiles = jaccard_join._Join._on_tiles
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of texts on each tile that the test's joins search."""
+    sizes, on_tiles = [], jaccard_join._Join._on_tiles
 
     def count_seats(join, seats, *arguments):
-        tile_sizes.extend(size for _, size in seats.groupBy("tile").count().collect())
+        sizes.extend(size for _, size in seats.groupBy("tile").count().collect())
         return on_tiles(join, seats, *arguments)
 
     monkeypatch.setattr(jaccard_join._Join, "_on_tiles", count_seats)
+    return sizes
+
+
+def template_pages(own_words):
+    """Pages with 200 shingles in common. Two link if they add at most 50 words between them."""
+    template = [f"menu{at}" for at in range(204)]
+    own = ([f"page{page}word{at}" for at in range(size)] for page, size in enumerate(own_words))
+    return [" ".join(template + words) for words in own]
+
+
+@pytest.mark.parametrize("hub_words, with_excerpt", [(20, False), (26, False), (26, True)])
+def test_pages_of_one_template_are_not_all_paired(spark, tile_sizes, hub_words, with_excerpt):
+    own_words = [hub_words, *[*range(26, 51)] * 80]
+    texts = template_pages(own_words)
+    expected = [(n, 0 if hub_words + own <= 50 else n) for n, own in enumerate(own_words)]
+    if with_excerpt:
+        expected.append((len(texts), len(texts)))
+        texts.append(" ".join(texts[0].split()[:100]))
+    found = similarity_components(documents(spark, enumerate(texts)), chunk_shingles=10_000)
+    assert_rows(found.select("doc_id", "component_id"), expected)
+    assert sum(tile_sizes) < 3 * len(texts)
+
+
+def test_pairs_of_template_pages_equal_brute_force(spark):
+    texts = template_pages([0, *[*range(1, 60)] * 2])
+    pairs = similar_pairs(documents(spark, enumerate(texts)), chunk_shingles=2_000)
+    assert_rows(pairs, all_links(texts))
+
+
+def test_a_large_group_of_near_copies_takes_few_seats_in_small_tiles(spark, tile_sizes):
+    rng = random.Random(4)
     base = prose(rng, 200)
     rows = [(number, edited(rng, base, number % 2)) for number in range(4_000)]
     found = similarity_components(documents(spark, rows), chunk_shingles=10_000)

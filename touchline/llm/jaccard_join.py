@@ -8,6 +8,9 @@ Small blocks share tiles and large ones are cut into chunks. To get components,
 all meet: once a block's texts are known to be connected, more links among them change nothing. So
 only the texts outside a block's main component visit every chunk, and a group of near copies
 costs time in proportion to its size, however large it is.
+
+So do the pages of one template. The page with the least text of its own, the hub, visits every
+chunk, and pages with too much of their own to link even with the hub leave the block.
 """
 
 from __future__ import annotations
@@ -22,7 +25,13 @@ from pyspark.sql import functions as F
 
 from touchline.llm.key_filter import may_be_in
 from touchline.llm.selection import drop_documents, text_key
-from touchline.llm.shingle_blocks import Similarity, block_members, profile_texts, text_digest
+from touchline.llm.shingle_blocks import (
+    WHOLE_EXCESS,
+    Similarity,
+    block_members,
+    profile_texts,
+    text_digest,
+)
 from touchline.llm.signature_tree import SignatureTree
 from touchline.operators.aggregates import count_by
 from touchline.operators.graph import both_directions, connected_components
@@ -124,8 +133,9 @@ class _Join:
         large = self._members.where("chunks > 1")
         if large.isEmpty():
             return rows
-        classes = rows.select("text_key", "class").distinct()
-        seats = materialize(_seats_across_classes(materialize(large.join(classes, "text_key"))))
+        classes = project(rows, "text_key", "class", alone=F.col("class") == F.col("digest"))
+        members = _pool_aloof(large.join(classes.distinct(), "text_key"), F.col("alone"))
+        seats = materialize(_seats_across_classes(materialize(members)))
         if seats.isEmpty():
             return rows
         links = _relabel(_relabel(self._spanning_links(seats), "source", labels), "target", labels)
@@ -141,19 +151,25 @@ class _Join:
             ends = digests.take(np.minimum(left, right)), digests.take(np.maximum(left, right))
             return pa.table([*ends, *sizes], ["source", "target", "intersection", "union"])
 
-        large = self._members.where("chunks > 1").withColumn("class", F.col("text_key"))
-        seats = materialize(stack([self._first_seats(), _seats_across_classes(large)]).distinct())
+        large = self._members.where("chunks > 1").withColumn("class", F.unhex(F.hex("text_key")))
+        across = _seats_across_classes(_pool_aloof(large, F.lit(True)))
+        seats = materialize(stack([self._first_seats(), across]).distinct())
         returns = "source binary, target binary, intersection bigint, union bigint"
         return self._on_tiles(seats, list_links, returns).distinct()
 
     @cached_property
     def _members(self) -> DataFrame:
-        """Each ``block``'s texts, the ``load`` of each on a chunk, and the block's ``chunks``."""
+        """Each ``block``'s texts with their ``load`` on a chunk, and its ``chunks`` and ``hub``.
+
+        No two ``aloof`` texts need to meet in the block.
+        """
         share = F.greatest(F.col("size") / self._chunk_shingles, F.lit(1 / _MOST_TEXTS_PER_CHUNK))
         load = F.least(share, F.lit(1 / _FEWEST_TEXTS_PER_CHUNK)).cast("decimal(8,7)")
         found = block_members(self._docs, self.profiles, self._similarity)
-        members = materialize(project(found, "block", "text_key", load=load))
-        blocks = members.groupBy("block").agg(_chunks("load"), F.count("*").alias("texts"))
+        members = _within_reach(materialize(found.withColumn("load", load).drop("size")))
+        bare = F.when(F.col("excess").isNotNull(), F.struct("excess", "text_key"))
+        hub = F.min(bare)["text_key"].alias("hub")
+        blocks = members.groupBy("block").agg(_chunks("load"), F.count("*").alias("texts"), hub)
         return materialize(lookup_required(members, blocks.where("texts > 1"), "block"))
 
     def _first_seats(self) -> DataFrame:
@@ -165,7 +181,9 @@ class _Join:
         is_bridge = _pick(_TEXTS_PER_BRIDGE, "bridge") == 0
         chunks = F.array(_pick(F.col("chunks")), F.when(is_bridge, _pick(F.col("chunks"), "other")))
         large = self._members.where("chunks > 1")
-        cut = large.withColumn("chunk", F.explode(F.array_compact(chunks)))
+        every_chunk = F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)
+        visited = F.when(F.col("text_key") == F.col("hub"), every_chunk)
+        cut = large.withColumn("chunk", F.explode(visited.otherwise(F.array_compact(chunks))))
         apart = project(cut, "text_key", tile=F.xxhash64("block", "chunk"))
         return materialize(stack([together, apart]).distinct())
 
@@ -199,6 +217,22 @@ class _Join:
         return named.groupBy("tile").applyInArrow(search_tile, returns)
 
 
+def _within_reach(members: DataFrame) -> DataFrame:
+    """The members but for those whose excess rules out a link even with their block's least."""
+    excess, only_common = F.col("excess"), F.col("only_common")
+    least = members.where(excess.isNotNull()).groupBy("block").agg(F.min(excess).alias("least"))
+    hopeless = only_common & (excess + F.col("least") > WHOLE_EXCESS)
+    aloof = only_common & (2 * excess > WHOLE_EXCESS)
+    kept = attach(members, least, "block").where(~hopeless)
+    return project(kept, "block", "text_key", "load", "excess", aloof=aloof)
+
+
+def _pool_aloof(members: DataFrame, wanted: Column) -> DataFrame:
+    """Give the ``wanted`` aloof members one ``class``, since they need not meet each other."""
+    pooled = F.when(F.col("aloof") & wanted, F.lit(b"")).otherwise(F.col("class"))
+    return members.withColumn("class", pooled)
+
+
 def _seats_across_classes(members: DataFrame) -> DataFrame:
     """Seats that bring together any two members of a block whose ``class`` differs.
 

@@ -12,6 +12,11 @@ that consist of little else. Such texts run out of rare pairs and post single sh
 
 The texts that share a signature form a block, named after the least of their keys. Near copies
 share many signatures but mostly the same least key, so each text lands in few blocks.
+
+Pages made from one template share a block without being alike. If the first shingle that two sets
+share is a common one, all shingles before it count against the link. Their number, as a part of
+what the set's remaining shingles could make up for, is the set's excess in that block. Two sets
+whose excesses add up to more than the whole need not meet there.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from touchline.llm.tasks import Arrays, map_texts, text_column
 from touchline.llm.words import Words, hash_windows, mix
 
 MAX_COMMON_SHINGLES = 1_000_000
+WHOLE_EXCESS = 254
 
 _PROFILE_SLICE_BYTES = 2 << 20
 # A shingle is counted wherever this many texts of one slice have it.
@@ -43,8 +49,9 @@ _SHINGLES_PER_BUCKET = 2_000_000
 _HASH_BITS = 57
 
 # A posting's entry is 48 bits of a signature, the size class of its text, and its reach: the size
-# class of the largest partner for which this can be the first signature in common. A common
-# shingle's entry has its block in place of the signature, and no reach.
+# class of the largest partner for which this can be the first signature in common. An entry that
+# knows its block has no reach, and in place of the signature 40 bits of the block and one byte:
+# the excess plus 1 for a common shingle, and 0 otherwise.
 _POSTING = np.dtype([("entry", "<i8"), ("text_key", "<i8")])
 _CLASSES_PER_DOUBLING = 8
 
@@ -112,7 +119,11 @@ def profile_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def block_members(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct rows of ``block``, ``text_key`` and rough ``size``. Linked texts share some block.
+    """Per ``block`` and ``text_key``: rough ``size``, ``excess`` and ``only_common``.
+
+    Linked texts share some block, either by a rare signature or with excesses that add up to at
+    most :data:`WHOLE_EXCESS`. The excess is null if no common shingle leads the text to the block,
+    and ``only_common`` says that nothing else does.
 
     Postings travel packed, one binary value per sender and bucket. They go first by signature, to
     find their blocks, and then by text, since a text reaches the same block by many signatures.
@@ -136,17 +147,28 @@ def block_members(docs: DataFrame, profiles: DataFrame, similarity: Similarity)
 
     def list_members(bucket: pa.Table) -> pa.Table:
         routed = _sorted_distinct(_unpack(bucket))
-        size = np.exp2(((routed["entry"] >> 8) & 0xFF) / _CLASSES_PER_DOUBLING).astype(np.int64)
-        columns = [routed["entry"] >> 16, routed["text_key"].copy(), size]
-        return pa.table(columns, ["block", "text_key", "size"])
-
+        entry = routed["entry"]
+        size = np.exp2(((entry >> 8) & 0xFF) / _CLASSES_PER_DOUBLING).astype(np.int64)
+        excess = ((entry >> 16) & 0xFF) - 1
+        ways = pa.table({
+            "block": entry >> 24,
+            "text_key": routed["text_key"].copy(),
+            "size": size,
+            "excess": pa.array(excess, mask=excess < 0),
+            "only_common": excess >= 0,
+        })
+        merges = [("size", "max"), ("excess", "min"), ("only_common", "all")]
+        merged = ways.group_by(["block", "text_key"], use_threads=False).aggregate(merges)
+        return merged.rename_columns({f"{name}_{merge}": name for name, merge in merges})
+
+    members = "block bigint, text_key bigint, size bigint, excess bigint, only_common boolean"
     packed = "bucket bigint, postings binary"
     return (
         map_texts(docs.select(text_key(), "text"), post, packed)
         .groupBy("bucket")
         .applyInArrow(route, packed)
         .groupBy("bucket")
-        .applyInArrow(list_members, "block bigint, text_key bigint, size bigint")
+        .applyInArrow(list_members, members)
     )
 
 
@@ -187,7 +209,10 @@ def _postings(
     size, at = singles.spread(sets.sizes), singles.positions
     known = common.hashes.get_indexer(ranks[singles.values] & (2**_HASH_BITS - 1))
     scrambled = mix(ranks[singles.values].view(np.uint64)).view(np.int64)
-    single_signatures = np.where(known < 0, scrambled, common.blocks[known])
+    block = common.blocks[known] >> 24
+    before = pd.Series(at).groupby([singles.rows, block]).transform("min").to_numpy()
+    excess = WHOLE_EXCESS * percent * before // np.maximum((100 - percent) * (size - before), 1)
+    single_signatures = np.where(known < 0, scrambled, block << 24 | (excess + 1) << 16)
     single_reach = (size - at) * (100 + percent) // percent - size
 
     rows = np.append(pairs.rows, singles.rows)
@@ -216,7 +241,7 @@ def _route(postings: np.ndarray, percent: int) -> np.ndarray:
     stretches = Ragged(key, np.append(np.flatnonzero(begins), len(key)))
     matters = stretches.sums(~begins & (size <= np.roll(reach, 1))) > 0
     leader = stretches.spread(np.minimum.reduceat(key, stretches.bounds[:-1]))
-    postings["entry"] = np.where(reach > 0, leader >> 16, signature) << 16 | size << 8
+    postings["entry"] = np.where(reach > 0, leader >> 24 << 8, signature) << 16 | size << 8
     return postings[(reach == 0) | stretches.spread(matters)]
 
 
