@@ -10,6 +10,7 @@ import pytest
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, odd_rows, prose, some_words
 from tests.support import assert_rows
+from touchline.llm import decontamination
 from touchline.llm.decontamination import Matching, drop_contaminated, find_overlaps
 
 
@@ -58,6 +59,29 @@ def test_a_disguised_passage_is_found_although_no_five_words_in_a_row_agree(spar
     assert_rows(found, [(1, 0, 30, 0, 39)])
 
 
+def shuffled_hits(docs, items):
+    seeds = decontamination._item_seeds(items, Matching())
+    return decontamination._promising_hits(docs, seeds, Matching()).count()
+
+
+def test_a_phrase_of_all_items_and_documents_sends_no_hit_into_a_shuffle(spark):
+    def with_phrase(name):
+        own = [f"{name}w{at}" for at in range(20)]
+        return " ".join([*own[:10], "which of the following is the best answer to", *own[10:]])
+
+    docs = documents(spark, [(n, with_phrase(f"d{n}")) for n in range(200)])
+    assert shuffled_hits(docs, benchmark(spark, [with_phrase(f"i{n}") for n in range(200)])) == 0
+
+
+def test_a_passage_of_many_items_is_verified_once_and_reported_for_each(spark):
+    passage = " ".join(f"word{at}" for at in range(30))
+    docs = documents(spark, [(n, f"own{n} {passage}") for n in range(5)])
+    one, many = benchmark(spark, [passage]), benchmark(spark, [passage] * 40)
+    assert shuffled_hits(docs, many) == shuffled_hits(docs, one)
+    expected = [(doc_id, item_id, 1, 0, 30) for doc_id in range(5) for item_id in range(40)]
+    assert_rows(find_overlaps(docs, many), expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask hits"):
         Matching(masks=("11111",))

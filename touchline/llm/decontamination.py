@@ -5,6 +5,9 @@ word that the mask skips (Ma, Tromp and Li, "PatternHunter", 2002). The seeds of
 joined, and each hit is verified by comparing the words around it. Documents are scanned once,
 and only seeds that pass a Bloom filter of the benchmark's leave the task.
 
+Items often share an instruction or a passage. The words around a seed, its site, are therefore
+compared once for all items that have them, and items are named only for hits that hold.
+
 Words are runs of letters and digits, so case, punctuation and spacing do not matter.
 """
 
@@ -25,6 +28,7 @@ from touchline.llm.ragged import Ragged
 from touchline.llm.selection import drop_documents, text_key
 from touchline.llm.tasks import Arrays, map_texts
 from touchline.llm.words import Words
+from touchline.operators.projections import project
 from touchline.sources.scratch import materialize
 
 
@@ -69,42 +73,63 @@ def find_overlaps(
     empty texts; long ones are searched to the end. Repeated rows are reported once and null ids as
     null. Other columns are ignored, and if either table is empty so is the result.
     """
-    return _overlaps(docs, benchmark, matching).drop("text_key")
+    item_seeds = _item_seeds(benchmark, matching)
+    holders = item_seeds.select("site", "item_id", "item_position").distinct()
+    verified, origin = F.col("verified"), F.col("position") + matching.context.start
+    first = origin + F.bit_count(verified.bitwiseAND(-verified) - 1)
+    end = origin + F.length(F.bin(verified))
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    return (
+        _verified_hits(docs, item_seeds, matching)
+        .join(holders, "site")
+        .groupBy("doc_id", "text_key", "item_id", shift)
+        .agg(F.min(first).alias("first_word"), (F.max(end) - F.min(first)).alias("n_words"))
+        .withColumn("item_first_word", F.col("first_word") - F.col("shift"))
+        .select("doc_id", "item_id", "first_word", "item_first_word", "n_words")
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows in whose own text :func:`find_overlaps` finds nothing, with all their columns."""
-    found = _overlaps(docs, benchmark, matching).select("doc_id", "text_key")
-    return drop_documents(docs, materialize(found))
-
-
-def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = benchmark.select("item_id", "text").distinct()
-    item_seeds = materialize(
-        _seeds(items, matching)
-        .where(F.col("words") >= matching.min_item_words)
-        .withColumnsRenamed({name: f"item_{name}" for name in ("position", "words", "context")})
+    hits = _verified_hits(docs, _item_seeds(benchmark, matching), matching)
+    return drop_documents(docs, materialize(hits.select("doc_id", "text_key").distinct()))
+
+
+def _item_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The items' seeds. Those with one ``site`` have the same context and ``needed`` matches."""
+    seeds = _seeds(benchmark.select("item_id", "text").distinct(), matching)
+    needed = F.least("words", F.lit(matching.matches))
+    # The hash of an array would not tell where its nulls are.
+    site = F.xxhash64(F.col("context").cast("string"), needed)
+    usable = seeds.where(F.col("words") >= matching.min_item_words)
+    renamed = {"item_position": "position", "item_context": "context"}
+    return materialize(project(usable, "item_id", "seed", needed=needed, site=site, **renamed))
+
+
+def _promising_hits(docs: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
+    """The hits with enough ``agreeing`` words around them. No others leave the join's task."""
+    sites = materialize(item_seeds.drop("item_id", "item_position").distinct())
+    wanted = KeyFilter.broadcast(sites, F.col("seed"))
+    # A generator keeps the filter from getting a copy of the comparisons.
+    agreeing = F.explode(F.array(_agreeing_words(matching)))
+    return (
+        _seeds(docs.select("doc_id", text_key(), "text"), matching, wanted)
+        .join(sites, "seed")
+        .withColumn("agreeing", agreeing)
+        .where(F.bit_count("agreeing") >= F.col("needed"))
     )
-    wanted = KeyFilter.broadcast(item_seeds, F.col("seed"))
-    doc_seeds = _seeds(docs.select("doc_id", text_key(), "text"), matching, wanted)
 
-    verified, origin = F.col("verified"), F.col("position") + matching.context.start
-    first = origin + F.bit_count(verified.bitwiseAND(-verified) - 1)
-    end = origin + F.length(F.bin(verified))
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
+
+def _verified_hits(docs: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Per text, ``position`` and ``site``, a bit for each word that is ``verified`` to overlap."""
     return (
-        doc_seeds.join(item_seeds, "seed")
-        .groupBy("doc_id", "text_key", "item_id", "item_words", "position", shift)
-        .agg(F.collect_set(_agreeing_words(matching)).alias("agreeing"))
-        .withColumn("agreeing", F.explode("agreeing"))
+        _promising_hits(docs, item_seeds, matching)
+        .groupBy("doc_id", "text_key", "position", "site", "needed")
+        .agg(F.max("agreeing").alias("agreeing"))
         .withColumn("verified", _in_passing_windows(matching))
-        .where(verified != 0)
-        .groupBy("doc_id", "text_key", "item_id", "shift")
-        .agg(F.min(first).alias("first_word"), (F.max(end) - F.min(first)).alias("n_words"))
-        .withColumn("item_first_word", F.col("first_word") - F.col("shift"))
-        .select("doc_id", "text_key", "item_id", "first_word", "item_first_word", "n_words")
+        .where("verified != 0")
     )
 
 
@@ -119,7 +144,7 @@ def _agreeing_words(matching: Matching) -> Column:
 
 def _in_passing_windows(matching: Matching) -> Column:
     """Those bits of ``agreeing`` that lie in a window with enough of them."""
-    needed = F.least("item_words", F.lit(matching.matches))
+    needed = F.col("needed")
     starts = range(len(matching.context) - matching.window + 1)
     windows = [F.col("agreeing").bitwiseAND((2**matching.window - 1) << at) for at in starts]
     passing = [F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows]
