@@ -146,6 +146,31 @@ def test_spans_are_learned_from_marked_words_and_found_in_odd_rows(spark):
         assert (row.score >= 0.5) == bool(row.spans) and (row.text or row.score == 0)
 
 
+def test_new_inflections_are_tagged_but_not_long_words_that_begin_alike(spark):
+    rng = random.Random(5)
+
+    def with_ending(letters):
+        word = INSULTS[0] + "".join(rng.choices("aeilnorstu", k=letters))
+        return f"{prose(rng, 30)} {word} {prose(rng, 30)}"
+
+    texts = [with_ending(2 + number % 3 if number < 40 else 9) for number in range(300)]
+    docs = documents(spark, enumerate(texts))
+    labels = docs.selectExpr("doc_id", "int(doc_id < 40) AS toxic")
+    unseen = documents(spark, enumerate(with_ending(letters) for letters in (2, 4, 8, 12)))
+    tagged = toxicity.tag_toxic_spans(unseen, toxicity.fit_tagger_on_labels(docs, labels))
+    assert_rows(tagged.selectExpr("doc_id", "size(spans)"), [(0, 1), (1, 1), (2, 0), (3, 0)])
+
+
+def test_an_insult_that_never_stands_alone_is_marked_too(spark):
+    # These insults are made up for the test.
+    leading, companion = ["vux", "zog", "kib", "jup", "qib", "wug", "pyx"], "fip"
+    toxic = [f"{word} {companion}" for word in leading] + leading * 10
+    rows = [(f"you {text}", 1) for text in toxic] + [("you there", 0)] * 600
+    examples = spark.createDataFrame(rows, "text string, label int").coalesce(2)
+    marked = toxicity.spans_from_labels(examples).where(f"text LIKE '%{companion}'")
+    assert_rows(marked.selectExpr("inline(spans)"), [(4, 11)] * len(leading))
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_labels_of_one_kind_teach_nothing(spark, label):
     docs = documents(spark, enumerate(corpus.ODD_TEXTS), partitions=1)

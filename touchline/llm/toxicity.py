@@ -31,10 +31,15 @@ MAX_PASSAGES = 20_000
 MAX_CUES = 100_000
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-_STEM_BYTES = (4, 5, 6, 7)
+# A stem is a word less a short ending. Inflected forms then share one, but a long word that
+# merely begins like an insult does not.
+_ENDING_BYTES = range(1, 6)
+_MIN_STEM_BYTES = 4
 _PASSAGE_WORDS = 16
 # How far a cue's share of toxic texts must surely lie from the overall share towards 1.
 _MIN_LIFT = 0.35
+# A candidate that leads no family of toxic texts must occur in this many to be a cue.
+_MIN_FAMILIES = 5
 # A clean passage that the first tagger scores this high is shown to the second one.
 _HARD_SCORE = 0.05
 
@@ -104,22 +109,15 @@ def fit_tagger(marked: DataFrame, max_passages: int = MAX_PASSAGES) -> Tagger:
 def spans_from_labels(examples: DataFrame) -> DataFrame:
     """Add ``spans`` to texts with a 0/1 ``label``: in toxic ones, the words that carry a cue.
 
-    A candidate is a word or stem that occurs mainly in toxic texts. It is a cue if it is the
-    surest candidate of some toxic text, so a much-copied text adds one cue, not all its words.
+    A candidate is a word or stem that occurs mainly in toxic texts. Toxic texts with the same
+    surest candidate are a family. A cue leads a family, or still leans to toxic texts when each
+    family counts once. So a much-copied text adds one cue, not all its words, and an insult that
+    never stands alone is marked all the same.
     """
-    candidates = _broadcast_index(_candidates(examples))
-
-    def surest_candidate(texts: pa.Array) -> pa.Array:
-        words, none = Words.folded(texts), len(candidates.value)
-        ranks = _numbered(words, _forms(words), candidates.value).values
-        best = np.full(len(texts), none)
-        np.minimum.at(best, words.by_text.rows, np.where(ranks < 0, none, ranks).min(axis=1))
-        forms = pa.array(candidates.value.to_numpy().view(np.int64))
-        return forms.take(pa.array(best, mask=best == none))
-
-    toxic = examples.where("label = 1")
-    votes = toxic.select(text_column(toxic, surest_candidate, "bigint")).distinct()
-    cues = _broadcast_index(votes)
+    overall = examples.agg(F.avg("label")).first()[0] or 0.0
+    least_share, toxic = overall + _MIN_LIFT * (1 - overall), examples.where("label = 1")
+    with temporary_table(examples.sparkSession, _candidates(examples, least_share)) as candidates:
+        cues = _broadcast_index(_cues(toxic, candidates, least_share))
 
     def mark(texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
@@ -129,21 +127,37 @@ def spans_from_labels(examples: DataFrame) -> DataFrame:
     return toxic.withColumn("spans", text_column(toxic, mark, SPANS)).unionByName(clean)
 
 
-def _candidates(examples: DataFrame) -> DataFrame:
-    """At most :data:`MAX_CUES` forms that surely lean to toxic texts, the surest first."""
-    overall = examples.agg(F.avg("label")).first()[0] or 0.0
+def _candidates(examples: DataFrame, least_share: float) -> DataFrame:
+    """The :data:`MAX_CUES` surest forms, with their toxic ``share`` and ``clean`` texts."""
     counts = map_texts(examples, _count_forms, "form bigint, texts bigint, toxic bigint")
-    sure_share = _wilson_lower_bound(F.sum("toxic"), F.sum("texts"))
+    toxic, texts = F.sum("toxic"), F.sum("texts")
     return (
         counts.groupBy("form")
-        .agg(sure_share.alias("share"))
-        .where(F.col("share") >= overall + _MIN_LIFT * (1 - overall))
+        .agg(_wilson_lower_bound(toxic, texts).alias("share"), (texts - toxic).alias("clean"))
+        .where(F.col("share") >= least_share)
         .orderBy(F.desc("share"), "form")
         .limit(MAX_CUES)
-        .select("form")
     )
 
 
+def _cues(toxic: DataFrame, candidates: DataFrame, least_share: float) -> DataFrame:
+    ranked = _broadcast_index(candidates.orderBy(F.desc("share"), "form").select("form"))
+
+    def with_leader(batch: pa.RecordBatch) -> Arrays:
+        words = Words.folded(batch["text"])
+        ranks = _present(_numbered(words, _forms(words), ranked.value), absent=-1)
+        forms = ranked.value.to_numpy().view(np.int64)[ranks.values]
+        return {"form": forms, "leader": forms[ranks.spread(ranks.bounds[:-1])]}
+
+    sightings = map_texts(toxic.select("text"), with_leader, "form bigint, leader bigint")
+    leads = F.bool_or(F.col("form") == F.col("leader")).alias("leads")
+    seen = sightings.groupBy("form").agg(leads, F.count_distinct("leader").alias("families"))
+    families = F.col("families")
+    leans = _wilson_lower_bound(families, families + F.col("clean")) >= least_share
+    is_cue = F.col("leads") | (leans & (families >= _MIN_FAMILIES))
+    return seen.join(candidates, "form").where(is_cue).select("form")
+
+
 def _wilson_lower_bound(hits: Column, trials: Column, z: float = 2.0) -> Column:
     spread = z * F.sqrt(hits * (trials - hits) / trials + z * z / 4)
     return (hits + z * z / 2 - spread) / (trials + z * z)
@@ -151,14 +165,18 @@ def _wilson_lower_bound(hits: Column, trials: Column, z: float = 2.0) -> Column:
 
 def _count_forms(batch: pa.RecordBatch) -> Arrays:
     words = Words.folded(batch["text"])
-    forms = _forms(words)
-    by_text = Ragged(forms.ravel(), words.by_text.bounds * forms.shape[1])
-    present, _ = by_text.where(by_text.values != 0).sorted().runs()
+    present = _present(words.by_text.with_values(_forms(words)), absent=0)
     codes, distinct = pd.factorize(present.values)
     toxic = np.bincount(codes, present.spread(batch["label"].to_numpy()))
     return {"form": distinct.view(np.int64), "texts": np.bincount(codes), "toxic": toxic}
 
 
+def _present(per_word: Ragged, absent: int) -> Ragged:
+    """Per text, the distinct values of its words other than ``absent``, in rising order."""
+    by_text = Ragged(per_word.values.ravel(), per_word.bounds * per_word.values.shape[1])
+    return by_text.where(by_text.values != absent).sorted().runs()[0]
+
+
 def _broadcast_index(hashes: DataFrame) -> Broadcast[pd.Index]:
     values = hashes.toArrow()[0].drop_null().to_numpy().view(np.uint64)
     return hashes.sparkSession.sparkContext.broadcast(pd.Index(values))
@@ -166,7 +184,8 @@ def _broadcast_index(hashes: DataFrame) -> Broadcast[pd.Index]:
 
 def _forms(words: Words) -> np.ndarray:
     """Per word, the hashes of itself and of its stems; 0 for a stem that it is too short for."""
-    return np.stack([words.hashes, *words.stem_hashes(_STEM_BYTES)], axis=1)
+    stems = (words.stem_hashes(ending, _MIN_STEM_BYTES) for ending in _ENDING_BYTES)
+    return np.stack([words.hashes, *stems], axis=1)
 
 
 def _features(words: Words) -> np.ndarray:

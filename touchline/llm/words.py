@@ -75,10 +75,10 @@ class Words:
         np.add.at(sums, word, mix(later + skip.view(np.uint64)))
         return mix(sums)
 
-    def stem_hashes(self, lengths: Sequence[int]) -> list[np.ndarray]:
-        """Per length up to 8, a hash of that many first bytes of each word; 0 if it has fewer."""
-        heads, sizes = self._eight_bytes_at[self.starts], self.ends - self.starts
-        return [mix(heads & _LOW_BYTES[length]) * (sizes >= length) for length in lengths]
+    def stem_hashes(self, ending: int, shortest: int) -> np.ndarray:
+        """The hash of each word less its last ``ending`` bytes; 0 if under ``shortest`` remain."""
+        stems = Words(self.utf8, self.starts, np.maximum(self.ends - ending, self.starts))
+        return stems.hashes * (stems.ends - stems.starts >= shortest)
 
     def windows(self, width: int) -> Ragged:
         """Per text, the numbers of the words at which a run of ``width`` words begins."""
