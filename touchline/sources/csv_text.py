@@ -103,6 +103,12 @@ def field_named(header: str) -> Column:
     return F.get("record", F.array_position("header", header).cast("int") - 1)
 
 
+def _field_usually_at(position: int, header: str) -> Column:
+    """:func:`field_named`, which searches the header only if it has another name in that place."""
+    in_place = F.get("header", position) == header
+    return F.when(in_place, F.get("record", position)).otherwise(field_named(header))
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a text that starts a record leaves a quoted field open."""
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
@@ -122,7 +128,7 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The declared fields of :func:`split_records`; absent or unparsable ones are null."""
     picked, parsed = [], []
     for number, field in enumerate(schema):
-        picked.append(field_named(header_of(field)).alias(f"text_{number}"))
+        picked.append(_field_usually_at(number, header_of(field)).alias(f"text_{number}"))
         value = parse_as(F.col(f"text_{number}"), field.dataType.simpleString())
         parsed.append(value.alias(field.name, metadata=field.metadata))
     return records.where(F.col("record").isNotNull()).select(*picked).select(*parsed)
