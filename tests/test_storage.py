@@ -131,3 +131,9 @@ def test_a_database_never_shows_its_credentials():
     # The address and the password are made up for this test.
     database = Database("jdbc:postgresql://db.invalid/x?password=hunter2", {"password": "hunter2"})
     assert "hunter2" not in repr(database)
+
+
+def test_stored_tables_are_tightly_compressed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    (folder,) = store.stage("numbers", spark.range(0, 100_000, 1, 1)).folders
+    assert (store.root / folder).size() < 200_000

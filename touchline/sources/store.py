@@ -142,7 +142,8 @@ class TableStore:
         """
         # Table names can come from data, so they must not be able to steer the path.
         folder = f"{re.sub(r'[^A-Za-z0-9_]', '_', name)[:100]}/{uuid.uuid4().hex}"
-        df.write.parquet((self.root / folder).path, partitionBy=list(partition_by) or None)
+        path = (self.root / folder).path
+        df.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
         return TableFiles((folder,), df.schema)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
