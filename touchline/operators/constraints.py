@@ -16,6 +16,17 @@ def primary_key_violations(df: DataFrame, key: Keys) -> DataFrame:
     return counted.where((F.col("row_count") > 1) | F.col("has_null"))
 
 
+def is_primary_key(df: DataFrame, column: str) -> bool:
+    """Whether an integer column has no null and no repeat.
+
+    Neighbouring values are shuffled as the bits of one word, which suits keys that come in runs.
+    """
+    key = F.col(column).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    is_whole = F.count("*").eqNullSafe(F.bit_count(F.bit_or(bit))).alias("is_whole")
+    return df.groupBy(F.shiftright(key, 6)).agg(is_whole).where("NOT is_whole").count() == 0
+
+
 def unique_violations(df: DataFrame, key: Keys) -> DataFrame:
     """Key values that repeat, with ``row_count``. A key with a null part is exempt."""
     return count_by(df.where(~any_null(key_list(key))), key).where(F.col("row_count") > 1)
