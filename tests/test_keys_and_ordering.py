@@ -9,7 +9,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, executed_plan, session_settings
 from touchline.operators import copies, keys, ordering
 from touchline.operators.ordering import ascending
 from touchline.sources.literals import inline_rows
@@ -119,3 +119,26 @@ def test_top_ranks_keep_all_ties(spark):
     df = inline_rows(spark, tallies, "grp string, name string, n bigint")
     ranked = ordering.top_ranks_within(df, "place", "grp", "n", 3).select("name", "place")
     assert_rows(ranked, [("a", 1), ("b", 2), ("c", 2), ("e", 1)])
+
+
+def test_child_keys_take_one_shuffle(spark, rows):
+    keyed = keys.with_child_key(inline_rows(spark, rows, SCHEMA), "key", "minute", 2)
+    assert executed_plan(keyed).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("most", [4, 20, 1_000])
+def test_child_keys_are_unique_and_ignore_layout(spark, rows, monkeypatch, most):
+    monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 16)
+    monkeypatch.setattr(keys, "MAX_SIBLINGS", most)
+    found = keys.with_child_key(inline_rows(spark, rows, SCHEMA), "key", "minute", 1).collect()
+    assert Counter(row[1:] for row in found) == Counter(rows)
+    assert len({row.key for row in found if row.key > 0}) == len(rows)
+    reshuffled = inline_rows(spark, rows[::-1], SCHEMA).repartition(7)
+    assert_rows(keys.with_child_key(reshuffled, "key", "minute", 4), found)
+
+
+def test_the_copies_of_a_crowded_parent_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 100)
+    hot = spark.range(40_000).selectExpr("id % 1 + 1 AS parent")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_task_share(keys.with_child_key(hot, "key", "parent", 1)) < 0.6

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.keys import MAX_FOLDERS, with_entity_key, with_row_key
+from touchline.operators.keys import MAX_FOLDERS, with_child_key, with_entity_key, with_row_key
 from touchline.operators.projections import cast_to_schema
 from touchline.session import shuffle_partitions
 
@@ -69,7 +69,7 @@ class Table:
         if self.in_match_buckets:
             wanted = max(1, shuffle_partitions(rows.sparkSession) // _FILES_PER_BUCKET)
             buckets = min(MAX_FOLDERS, 1 << (wanted.bit_length() - 1))
-            keyed = with_row_key(rows.select(*attributes), self.primary_key, "match_key", buckets)
+            keyed = with_child_key(rows.select(*attributes), self.primary_key, "match_key", buckets)
             bucket = {f"{MATCH_BUCKET}{buckets}": F.col("match_key") % buckets}
             stored = cast_to_schema(keyed, self.schema).withColumns(bucket)
         elif self.primary_key in rows.columns:

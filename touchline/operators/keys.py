@@ -14,12 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.aggregates import count_by
 from touchline.operators.copies import copy_blocks
-from touchline.operators.lookups import Keys, key_list
+from touchline.operators.lookups import Keys, keep_known, keep_unseen, key_list
 from touchline.session import shuffle_partitions
+from touchline.sources.scratch import materialize
 
 BUCKETS = 1 << 31
 MAX_FOLDERS = 256
+# A parent with more rows than this is crowded.
+MAX_SIBLINGS = 1 << 15
 
 
 def with_entity_key(df: DataFrame, name: str, natural_key: Keys) -> DataFrame:
@@ -29,39 +33,63 @@ def with_entity_key(df: DataFrame, name: str, natural_key: Keys) -> DataFrame:
     return df.withColumn("_bucket", _bucket(columns)).withColumn(name, _key(rank)).drop("_bucket")
 
 
-def with_row_key(
-    df: DataFrame, name: str, parent_key: str | None = None, folders: int = 1
-) -> DataFrame:
-    """Add a positive, unique key to a keyless table. Identical rows stay and get a key each.
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Add a positive, unique key to a keyless table. Identical rows stay and get a key each."""
+    identity = [*df.columns, "_first_copy"]
+    blocks = copy_blocks(df).withColumn("_bucket", _bucket(identity))
+    ranked = _rank_copies(blocks.repartition("_bucket"), ["_bucket"], identity)
+    return ranked.select(_key(F.col("_rank")).alias(name), *df.columns)
+
+
+def with_child_key(df: DataFrame, name: str, parent_key: str, folders: int) -> DataFrame:
+    """Like :func:`with_row_key`, for rows that are stored by ``parent_key`` modulo ``folders``.
 
-    If the rows are to be stored by ``parent_key`` modulo ``folders``, a divisor of
-    :data:`MAX_FOLDERS`, each task gets rows of few folders. Writing them then needs no further
-    shuffle and makes few files. The keys do not depend on the number of folders.
+    Each task gets rows of few folders, so writing them needs no further shuffle and makes few
+    files. A row's key is its parent's followed by its rank there, which takes one shuffle and
+    compresses well. The rows of a crowded parent are spread over hash buckets instead, in
+    blocks of copies. The keys do not depend on the number of folders, which divides
+    :data:`MAX_FOLDERS`. ``df`` is read more than once.
     """
+    parent = F.coalesce(parent_key, F.lit(0)).cast("bigint")
+    rows = df.withColumn("_parent", parent)
+    sizes = count_by(rows, "_parent")
+    crowded = materialize(sizes.where(F.col("row_count") > MAX_SIBLINGS).select("_parent"))
+    files = math.ceil(shuffle_partitions(df.sparkSession) / folders)
+
+    def dealt(part: DataFrame, by: Column) -> DataFrame:
+        task = by % folders * files + F.floor(by / MAX_FOLDERS) % files
+        return part.withColumn("_task", task).repartition("_task")
+
+    def ranked_by_parent(part: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("_task", parent_key).orderBy(*df.columns))
+        slot = F.when(F.isnull(parent_key), 0).otherwise(parent + 1)
+        even_key = (slot * MAX_SIBLINGS + rank) * 2
+        return dealt(part, parent).select(even_key.alias(name), *df.columns)
+
+    if crowded.isEmpty():
+        return ranked_by_parent(df)
     identity = [*df.columns, "_first_copy"]
-    bucket, task = _bucket(identity), F.col("_bucket")
-    if parent_key:
-        bucket += F.coalesce(F.col(parent_key) % MAX_FOLDERS, F.lit(0)) - bucket % MAX_FOLDERS
-        files = math.ceil(shuffle_partitions(df.sparkSession) / folders)
-        task = task % folders * files + F.floor(task / MAX_FOLDERS) % files
+    bucket = _bucket(identity) - _bucket(identity) % MAX_FOLDERS + parent % MAX_FOLDERS
+    blocks = copy_blocks(keep_known(rows, crowded, "_parent").drop("_parent"))
+    spread = dealt(blocks.withColumn("_bucket", bucket), F.col("_bucket"))
+    odd_key = (_key(F.col("_rank")) * 2 + 1).alias(name)
+    keyed = _rank_copies(spread, ["_task", "_bucket"], identity).select(odd_key, *df.columns)
+    return keyed.union(ranked_by_parent(keep_unseen(rows, crowded, "_parent").drop("_parent")))
+
+
+def _rank_copies(blocks: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Every copy in the blocks as a row, with its ``_rank`` from 0 in its group."""
     so_far = (
-        Window.partitionBy("_task", "_bucket")
-        .orderBy(*identity)
+        Window.partitionBy(*within)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     ranks = F.sequence(F.col("_end") - F.col("_copies"), F.col("_end") - 1)
-    return (
-        copy_blocks(df)
-        .withColumn("_bucket", bucket)
-        .withColumn("_task", task)
-        .repartition("_task")
-        .withColumn("_end", F.sum("_copies").over(so_far))
-        .withColumn("_rank", F.explode(ranks))
-        .select(_key(F.col("_rank")).alias(name), *df.columns)
-    )
+    ended = blocks.withColumn("_end", F.sum("_copies").over(so_far))
+    return ended.withColumn("_rank", F.explode(ranks))
 
 
-def _bucket(columns: Sequence[str]) -> Column:
+def _bucket(columns: Sequence[str | Column]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS))
 
 
