@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import ArithmeticException
 
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, executed_plan, session_settings
 from touchline.operators import aggregates, constraints, lookups, merges, projections
 from touchline.sources.literals import inline_rows
 
@@ -96,3 +96,22 @@ def test_an_empty_table_has_zero_missing_values(table):
 def test_a_value_that_does_not_fit_its_declared_type_is_an_error(table):
     with pytest.raises(ArithmeticException):
         projections.cast_to_schema(table("n bigint", (2**40,)), "n int").collect()
+
+
+@pytest.mark.parametrize("guess", [lambda id: id * 10, lambda id: -id], ids=["good", "poor"])
+def test_a_key_map_gives_the_keys_of_its_entries_whatever_it_guesses(table, guess):
+    keys = lookups.KeyMap(table("id long, key long", (1, 10), (2, 2**40), (4, 40)), guess)
+    rows = table("id long, note string", (1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d"))
+    known = [(1, "a", 10), (1, "a", 10), (2, "b", 2**40)]
+    assert_rows(lookups.lookup_required(rows, keys, "id"), known)
+    unknown = [(3, "c", None), (None, "d", None)]
+    assert_rows(lookups.lookup_optional(rows, keys, "id"), known + unknown)
+
+
+def test_rows_are_not_shuffled_for_a_large_key_map(spark):
+    entries = spark.range(50_000).selectExpr("id", "if(id = 7, 1, id * 10) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        keys = lookups.KeyMap(entries, lambda id: id * 10)
+        keyed = lookups.lookup_required(spark.range(50_010), keys, "id")
+        assert "hashpartitioning" not in executed_plan(keyed)
+    assert_rows(keyed, entries.collect())

@@ -28,21 +28,21 @@ from touchline.model.vocabulary import (
     YELLOW,
     YELLOW_CARD_EVENT,
 )
-from touchline.operators.lookups import keep_known, lookup_optional, lookup_required
+from touchline.operators.lookups import Dimension, keep_known, lookup_optional, lookup_required
 from touchline.operators.projections import project
 
 CARD_FLAGS = ("yellow_card", "second_yellow_card", "red_card", "sending_off")
 CARD_OF_EVENT = {YELLOW_CARD_EVENT: YELLOW, RED_CARD_EVENT: RED}
 
 
-def history_goals(raw: RawTables, match_ids: DataFrame, team_names: DataFrame) -> DataFrame:
+def history_goals(raw: RawTables, match_ids: Dimension, team_names: Dimension) -> DataFrame:
     """Past goals. Here ``penalty`` marks a penalty in play; shootout kicks are not listed."""
     flags = {name: decode_flag(F.col(name)) for name in ("own_goal", "penalty")}
     return _history_rows(raw["hist_goals"], flags, match_ids, team_names)
 
 
 def current_goals(
-    raw: RawTables, match_ids: DataFrame, team_ids: DataFrame, settings: ModelSettings
+    raw: RawTables, match_ids: Dimension, team_ids: DataFrame, settings: ModelSettings
 ) -> DataFrame:
     """The goals in the event log. Here ``penalty`` marks a shootout kick.
 
@@ -74,7 +74,7 @@ def card_from_flags() -> Column:
     return classify({RED: red | sent_off, SECOND_YELLOW: second_yellow, YELLOW: yellow})
 
 
-def history_bookings(raw: RawTables, match_ids: DataFrame, team_names: DataFrame) -> DataFrame:
+def history_bookings(raw: RawTables, match_ids: Dimension, team_names: Dimension) -> DataFrame:
     """Past cards; one without any flag stays, without a type."""
     values = {"card_type": card_from_flags()}
     return _history_rows(raw["hist_bookings"], values, match_ids, team_names)
@@ -90,9 +90,9 @@ def current_bookings(modelled_events: DataFrame) -> DataFrame:
 
 def events(
     log: DataFrame,
-    match_ids: DataFrame,
+    match_ids: Dimension,
     team_ids: DataFrame,
-    player_ids: DataFrame,
+    player_ids: Dimension,
     settings: ModelSettings,
 ) -> DataFrame:
     """The logged events, with every event type kept and minutes as numbers."""
@@ -101,14 +101,14 @@ def events(
 
 
 def team_events(
-    log: DataFrame, match_ids: DataFrame, team_ids: DataFrame, settings: ModelSettings
+    log: DataFrame, match_ids: Dimension, team_ids: DataFrame, settings: ModelSettings
 ) -> DataFrame:
     """:func:`events` before their players are looked up."""
     timed = log.withColumn("match_minute", settings.read_minute(F.col("minute_text")))
     return _current_rows(timed.drop("minute_text"), match_ids, team_ids)
 
 
-def team_stats(raw: RawTables, match_ids: DataFrame, team_ids: DataFrame) -> DataFrame:
+def team_stats(raw: RawTables, match_ids: Dimension, team_ids: DataFrame) -> DataFrame:
     """Every report on a team in a match, corrections included."""
     reports = project(
         raw["cur_team_stats"],
@@ -121,7 +121,7 @@ def team_stats(raw: RawTables, match_ids: DataFrame, team_ids: DataFrame) -> Dat
     return _current_rows(reports, match_ids, team_ids)
 
 
-def history_awards(raw: RawTables, tournaments: DataFrame, team_names: DataFrame) -> DataFrame:
+def history_awards(raw: RawTables, tournaments: DataFrame, team_names: Dimension) -> DataFrame:
     """Past award winners of the given editions, which leaves out the women's."""
     winners = project(
         inputs.AWARD_WINNERS.read(raw),
@@ -135,7 +135,7 @@ def history_awards(raw: RawTables, tournaments: DataFrame, team_names: DataFrame
     return lookup_required(in_scope, team_names, "listed_name").drop("listed_name")
 
 
-def manual_awards(raw: RawTables, team_names: DataFrame, settings: ModelSettings) -> DataFrame:
+def manual_awards(raw: RawTables, team_names: Dimension, settings: ModelSettings) -> DataFrame:
     """The current edition's awards, which no source has and which are typed in by hand."""
     winners = project(
         inputs.manual_awards(raw, settings.current_edition),
@@ -153,7 +153,7 @@ def _player_name() -> Column:
 
 
 def _history_rows(
-    table: DataFrame, values: dict[str, Column], match_ids: DataFrame, team_names: DataFrame
+    table: DataFrame, values: dict[str, Column], match_ids: Dimension, team_names: Dimension
 ) -> DataFrame:
     rows = project(
         table,
@@ -167,6 +167,6 @@ def _history_rows(
     return lookup_required(in_scope, team_names, "listed_name").drop("listed_name")
 
 
-def _current_rows(rows: DataFrame, match_ids: DataFrame, team_ids: DataFrame) -> DataFrame:
+def _current_rows(rows: DataFrame, match_ids: Dimension, team_ids: DataFrame) -> DataFrame:
     in_scope = lookup_required(rows, match_ids, "match_id")
     return lookup_required(in_scope, team_ids, "team_id").drop("team_id")

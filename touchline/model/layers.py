@@ -1,7 +1,7 @@
 """The three layers of the stored star, each built from raw tables and the tables stored so far.
 
 The builders are those of the conformed model. Here their crosswalks come from stored tables and
-carry surrogate keys, so one join both filters a fact and gives it its key.
+carry surrogate keys, so one lookup both filters a fact and gives it its key.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from touchline.model.draft import Draft
 from touchline.model.inputs import RawTables, from_source
 from touchline.model.settings import ModelSettings
 from touchline.model.vocabulary import CURRENT, HISTORY, SIDES
-from touchline.operators.lookups import attach, lookup_required, lookup_roles
-from touchline.operators.merges import stack
-from touchline.operators.projections import project
+from touchline.operators.keys import likely_entity_key
+from touchline.operators.lookups import KeyMap, attach, lookup_required, lookup_roles, renamed
+from touchline.operators.merges import stack, stack_tagged
+from touchline.operators.projections import project, with_constants
+from touchline.sources.scratch import materialize
 
 
 def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
@@ -31,7 +33,7 @@ def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     draft.write("dim_tournament", dimensions.tournaments(raw, settings))
     draft.write("dim_confederation", dimensions.confederations(raw))
 
-    team_names = crosswalks.history_names(_team_keys(draft), aliases, settings).drop("team_name")
+    team_names = _team_names(crosswalks.history_names(_team_keys(draft), aliases, settings))
     team_ids = _team_ids(draft, raw)
     past = matches.history_matches(raw, draft.read("dim_tournament"), settings)
     present = matches.current_matches(raw, settings)
@@ -43,8 +45,8 @@ def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     draft.write("fact_matches", attach(fixtures, draft.read("dim_venue"), dimensions.VENUE_KEY))
 
     past_goals = facts.history_goals(raw, _match_ids(draft, HISTORY), team_names)
-    current_goals = facts.current_goals(raw, _match_ids(draft, CURRENT), team_ids, settings)
-    draft.write("fact_goals", stack([past_goals, current_goals]))
+    goals = facts.current_goals(raw, _match_ids(draft, CURRENT), team_ids, settings)
+    draft.write("fact_goals", stack_tagged({HISTORY: past_goals, CURRENT: goals}, "source_tag"))
 
 
 def write_deep_dive(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
@@ -63,7 +65,7 @@ def write_deep_dive(draft: Draft, raw: RawTables, settings: ModelSettings) -> No
     draft.write("fact_events", events)
 
     referee_ids = project(draft.read("dim_referee"), "referee_key", referee_id="raw_referee_id")
-    best_players = player_ids.withColumnRenamed("player_key", "player_of_the_match_key")
+    best_players = renamed(player_ids, {"player_key": "player_of_the_match_key"})
     played = lookup_required(raw["cur_matches"], match_ids, "match_id")
     draft.write("fact_match_detail", matches.with_officials(played, referee_ids, best_players))
 
@@ -71,10 +73,11 @@ def write_deep_dive(draft: Draft, raw: RawTables, settings: ModelSettings) -> No
 def write_awards_and_bookings(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     """Awards and cards of all sources. Current cards are cut from the stored event fact."""
     teams = _team_keys(draft)
-    team_names = crosswalks.aliased_names(teams, draft.read("team_name_overrides"))
+    team_names = _team_names(crosswalks.aliased_names(teams, draft.read("team_name_overrides")))
 
     player_names = draft.read("dim_player").select("player_key", "player_name")
     past_cards = facts.history_bookings(raw, _match_ids(draft, HISTORY), team_names)
+    past_cards = with_constants(past_cards, {"source_tag": HISTORY})
     logged_cards = facts.current_bookings(draft.read("fact_events"))
     current_cards = attach(logged_cards, player_names, "player_key")
     draft.write("fact_bookings", stack([past_cards, current_cards]))
@@ -95,17 +98,22 @@ def _team_keys(draft: Draft) -> DataFrame:
     return draft.read("dim_team").select("team_name", "team_key")
 
 
+def _team_names(crosswalk: DataFrame) -> KeyMap:
+    return KeyMap(materialize(crosswalk.select("listed_name", "team_key")), likely_entity_key)
+
+
 def _team_ids(draft: Draft, raw: RawTables) -> DataFrame:
     lookup = crosswalks.team_lookup(raw, draft.read("team_name_overrides"), _team_keys(draft))
     return project(lookup, "team_key", team_id="raw_team_id")
 
 
-def _match_ids(draft: Draft, source_tag: str) -> DataFrame:
+def _match_ids(draft: Draft, source_tag: str) -> KeyMap:
     """One source's matches under its own ids. The other source may use the same ones."""
     id_type = "bigint" if source_tag == CURRENT else "string"
-    return project(
+    entries = project(
         from_source(draft.read("fact_matches"), source_tag),
-        "source_tag",
         "match_key",
         match_id=F.col("source_match_id").try_cast(id_type),
     )
+    source = F.lit(source_tag)
+    return KeyMap(entries, lambda match_id: likely_entity_key(source, match_id.cast("string")))

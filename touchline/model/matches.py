@@ -21,7 +21,7 @@ from touchline.model.vocabulary import (
     WIN,
 )
 from touchline.operators.filters import any_null
-from touchline.operators.lookups import lookup_optional
+from touchline.operators.lookups import Dimension, lookup_optional, renamed
 from touchline.operators.projections import project
 
 MATCH_KEY = ("source_tag", "source_match_id")
@@ -91,10 +91,10 @@ def current_matches(raw: RawTables, settings: ModelSettings) -> DataFrame:
     return lookup_optional(lookup_optional(rows, stages, "stage_id"), venues, "venue_id")
 
 
-def with_officials(matches: DataFrame, referee_ids: DataFrame, player_ids: DataFrame) -> DataFrame:
+def with_officials(matches: DataFrame, referee_ids: Dimension, player_ids: Dimension) -> DataFrame:
     """Add each current match's referee and player of the match, null where unknown."""
     refereed = lookup_optional(matches, referee_ids, "referee_id")
-    awarded = player_ids.withColumnRenamed("player_id", "player_of_the_match_id")
+    awarded = renamed(player_ids, {"player_id": "player_of_the_match_id"})
     return lookup_optional(refereed, awarded, "player_of_the_match_id")
 
 

@@ -33,6 +33,11 @@ def with_entity_key(df: DataFrame, name: str, natural_key: Keys) -> DataFrame:
     return df.withColumn("_bucket", _bucket(columns)).withColumn(name, _key(rank)).drop("_bucket")
 
 
+def likely_entity_key(*natural_key: Column) -> Column:
+    """The key that :func:`with_entity_key` gives to the first entity of a bucket, as most are."""
+    return _bucket(natural_key) + 1
+
+
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """Add a positive, unique key to a keyless table. Identical rows stay and get a key each."""
     identity = [*df.columns, "_first_copy"]

@@ -7,18 +7,50 @@ and a shuffle in which adaptive execution can split the hot key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.filters import any_null
+from touchline.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
 _MORE_PARTITIONS_THAN_ANY_TABLE = 1 << 24
 
 
+@dataclass(frozen=True)
+class KeyMap:
+    """A dimension that maps each id to a 64-bit key, which can mostly be told from the id.
+
+    If it is too large to broadcast, a lookup shuffles only the distinct ids to find where the
+    guess is wrong. The rows then meet these exceptions alone. They are read twice.
+
+    Attributes:
+        entries: Two columns: the id, which is unique, and its key, which is never null.
+        guess: The likely key of an id. A poor guess costs time but never changes a result.
+    """
+
+    entries: DataFrame
+    guess: Callable[[Column], Column]
+
+    @property
+    def columns(self) -> list[str]:
+        return self.entries.columns
+
+
+Dimension = DataFrame | KeyMap
+
+
+def renamed(dimension: Dimension, names: dict[str, str]) -> Dimension:
+    """The dimension with new names for some of its columns."""
+    if isinstance(dimension, KeyMap):
+        return replace(dimension, entries=renamed(dimension.entries, names))
+    return dimension.toDF(*(names.get(name, name) for name in dimension.columns))
+
+
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
@@ -37,7 +69,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= threshold
 
 
-def lookup_required(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
+def lookup_required(df: DataFrame, dimension: Dimension, on: Keys) -> DataFrame:
     """Add the columns of a dimension that is unique on ``on``; rows without a match drop out.
 
     A key with a null part matches nothing.
@@ -45,7 +77,7 @@ def lookup_required(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
     return _join(df, dimension, on, "inner")
 
 
-def attach(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
+def attach(df: DataFrame, dimension: Dimension, on: Keys) -> DataFrame:
     """Add the columns of a dimension that is unique on ``on``, null where there is no match.
 
     If the dimension is an aggregate on that key, Catalyst can see that the row count stays the
@@ -54,15 +86,16 @@ def attach(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
     return _join(df, dimension, on, "left")
 
 
-def lookup_optional(df: DataFrame, entries: DataFrame, on: Keys) -> DataFrame:
+def lookup_optional(df: DataFrame, entries: Dimension, on: Keys) -> DataFrame:
     """:func:`attach` for entries that may repeat, or whose uniqueness Catalyst cannot see."""
-    return attach(df, entries.dropDuplicates(key_list(on)), on)
+    unique = entries if isinstance(entries, KeyMap) else entries.dropDuplicates(key_list(on))
+    return attach(df, unique, on)
 
 
-def lookup_roles(df: DataFrame, dimension: DataFrame, on: str, roles: Sequence[str]) -> DataFrame:
+def lookup_roles(df: DataFrame, dimension: Dimension, on: str, roles: Sequence[str]) -> DataFrame:
     """:func:`attach` a dimension once per role, on ``<role>_<on>`` and with that prefix."""
     for role in roles:
-        prefixed = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
+        prefixed = renamed(dimension, {name: f"{role}_{name}" for name in dimension.columns})
         df = attach(df, prefixed, f"{role}_{on}")
     return df
 
@@ -104,12 +137,29 @@ def resolve_aliases(
     return resolved.withColumn(into or column, F.coalesce("_canonical", column)).drop("_canonical")
 
 
-def _join(df: DataFrame, dimension: DataFrame, on: Keys, how: str) -> DataFrame:
+def _join(df: DataFrame, dimension: Dimension, on: Keys, how: str) -> DataFrame:
+    if isinstance(dimension, KeyMap):
+        if not fits_broadcast(dimension.entries):
+            return _guess_and_correct(df, dimension, *key_list(on), how)
+        dimension = dimension.entries
     if fits_broadcast(dimension):
         return df.join(F.broadcast(dimension), key_list(on), how)
     return _unpartitioned(df.join(_unpartitioned(dimension), key_list(on), how))
 
 
+def _guess_and_correct(df: DataFrame, keys: KeyMap, on: str, how: str) -> DataFrame:
+    """A left or inner join. ``_error`` has a guess's wrong bits, and is null for an unknown id."""
+    (key,) = set(keys.columns) - {on}
+    guess, error = keys.guess(F.col(on)), F.col("_error")
+    known = keys.entries.select(on, F.col(key).bitwiseXOR(guess).alias("_error"))
+    ids = known.unionByName(df.select(on), allowMissingColumns=True)
+    judged = ids.groupBy(on).agg(F.max(error).alias("_error"), F.lit(True).alias("_is_wrong"))
+    exceptions = materialize(judged.where(~error.eqNullSafe(0)))
+    value = F.when(F.col("_is_wrong"), guess.bitwiseXOR(error)).when(F.isnotnull(on), guess)
+    keyed = attach(df, exceptions, on).withColumn(key, value).drop("_error", "_is_wrong")
+    return keyed.where(F.isnotnull(key)) if how == "inner" else keyed
+
+
 def _unpartitioned(df: DataFrame) -> DataFrame:
     """Hide how ``df`` is partitioned from the planner, without moving or merging anything.
 
