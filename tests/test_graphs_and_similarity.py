@@ -9,8 +9,8 @@ from collections import defaultdict
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, run_sql
-from touchline.analytics import queries
+from tests.support import assert_rows, executed_plan, run_sql
+from touchline.analytics import queries, ratings
 from touchline.operators import graph, similarity
 from touchline.sources.literals import inline_rows
 
@@ -109,6 +109,19 @@ def test_yearly_elo_ratings(spark, input_dir):
     assert_rows(queries.yearly_elo_ratings(spark, input_dir), brute_force.yearly_elo(sides))
 
 
+def test_yearly_ratings_are_never_broadcast(spark, golden_dir, monkeypatch):
+    materialize, plans = ratings.materialize, []
+
+    def recorded(df, **options):
+        if "rating" in df.columns:
+            plans.append(executed_plan(df))
+        return materialize(df, **options)
+
+    monkeypatch.setattr(ratings, "materialize", recorded)
+    queries.yearly_elo_ratings(spark, golden_dir)
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_suggest_team_aliases(spark, input_dir):
     fold = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     past = column(

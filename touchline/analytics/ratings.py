@@ -10,7 +10,7 @@ from touchline.model.matches import contested, sides
 from touchline.model.vocabulary import DRAW, WIN
 from touchline.operators import graph
 from touchline.operators.aggregates import count_by
-from touchline.operators.lookups import attach, extend, lookup_required
+from touchline.operators.lookups import attach_by_shuffle, extend, lookup_required
 from touchline.operators.merges import stack
 from touchline.operators.projections import project
 from touchline.reports.measures import with_attributes
@@ -84,7 +84,9 @@ def _rate_year(pairings: DataFrame, before: DataFrame) -> DataFrame:
     """All ratings after a year; ``played`` is null for a team that sat it out."""
     ratings = before.select("team_name", "rating")
     opponents = ratings.toDF("opponent_name", "opponent_rating")
-    rated = attach(attach(pairings, ratings, "team_name"), opponents, "opponent_name").fillna(
+    # Broadcasts would take every team's rating through one machine, year after year.
+    own = attach_by_shuffle(pairings, ratings, "team_name")
+    rated = attach_by_shuffle(own, opponents, "opponent_name").fillna(
         INITIAL_RATING, ["rating", "opponent_rating"]
     )
     gap = (F.col("opponent_rating") - F.col("rating")) / RATING_SCALE

@@ -86,6 +86,11 @@ def attach(df: DataFrame, dimension: Dimension, on: Keys) -> DataFrame:
     return _join(df, dimension, on, "left")
 
 
+def attach_by_shuffle(df: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
+    """:func:`attach` without any broadcast, for a dimension that is new in each step of a loop."""
+    return _unpartitioned(df.join(_unpartitioned(dimension).hint("merge"), key_list(on), "left"))
+
+
 def lookup_optional(df: DataFrame, entries: Dimension, on: Keys) -> DataFrame:
     """:func:`attach` for entries that may repeat, or whose uniqueness Catalyst cannot see."""
     unique = entries if isinstance(entries, KeyMap) else entries.dropDuplicates(key_list(on))
