@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.datasets import golden_tables
-from tests.support import assert_matches_sql, assert_rows, executed_plan, scans_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    scans_of,
+    session_settings,
+    write_inputs,
+)
 from touchline.model import integrity, layers, star
 from touchline.model.conformed import conform
 from touchline.model.integrity import IntegrityError
@@ -17,6 +25,7 @@ from touchline.plans import export, rebuild, refresh, transforms
 from touchline.reports import match_explorer, measure_queries, measures
 from touchline.reports import queries as reports
 from touchline.sources.database import Database
+from touchline.sources.raw import InputFolder
 from touchline.sources.store import MissingTableError
 from touchline.sources.warehouse import Warehouse
 
@@ -42,6 +51,17 @@ def test_stored_keys_resolve_to_the_conformed_rows(spark, hostile_dir, built, na
     assert_rows(stored, conformed.collect())
 
 
+def test_events_find_their_keys_without_being_shuffled(spark, hostile_dir, built):
+    written, stored = {}, built.model.read("fact_events").drop("event_key")
+    draft = SimpleNamespace(read=built.model.read, write=written.__setitem__)
+    raw, settings = InputFolder(spark, hostile_dir), published_model(built).settings
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        layers.write_deep_dive(draft, raw, settings)
+        events = written["fact_events"].select(stored.columns)
+        assert "hashpartitioning" not in executed_plan(events)
+    assert_rows(events, stored.collect())
+
+
 def test_a_stored_drill_through_pushes_the_match_key_into_the_scans(spark, hostile_dir, built):
     model = published_model(built)
     rows = match_explorer.drill_through(model, match_explorer.busiest_match(model))

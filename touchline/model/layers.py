@@ -60,7 +60,8 @@ def write_deep_dive(draft: Draft, raw: RawTables, settings: ModelSettings) -> No
     keyed_venues = lookup_required(venues, draft.read("dim_venue"), dimensions.VENUE_KEY)
     draft.write("dim_venue_attributes", keyed_venues)
 
-    player_ids = project(draft.read("dim_player"), "player_key", player_id="raw_player_id")
+    players = project(draft.read("dim_player"), "player_key", player_id="raw_player_id")
+    player_ids = KeyMap(players, likely_entity_key)
     events = facts.events(raw["cur_events"], match_ids, team_ids, player_ids, settings)
     draft.write("fact_events", events)
 
@@ -103,8 +104,9 @@ def _team_names(crosswalk: DataFrame) -> KeyMap:
 
 
 def _team_ids(draft: Draft, raw: RawTables) -> DataFrame:
+    """Stored first, so that its own size decides on a broadcast and not that of its sources."""
     lookup = crosswalks.team_lookup(raw, draft.read("team_name_overrides"), _team_keys(draft))
-    return project(lookup, "team_key", team_id="raw_team_id")
+    return materialize(project(lookup, "team_key", team_id="raw_team_id"))
 
 
 def _match_ids(draft: Draft, source_tag: str) -> KeyMap:
