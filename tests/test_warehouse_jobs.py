@@ -26,7 +26,7 @@ from touchline.reports import match_explorer, measure_queries, measures
 from touchline.reports import queries as reports
 from touchline.sources.database import Database
 from touchline.sources.raw import InputFolder
-from touchline.sources.store import MissingTableError
+from touchline.sources.store import MissingTableError, TableFiles, TableStore
 from touchline.sources.warehouse import Warehouse
 
 
@@ -138,6 +138,54 @@ def test_the_report_needs_nothing_but_the_published_model(spark, hostile_dir, bu
         assert_matches_sql(built.reports.read(name), hostile_dir, f"FROM {name}")
 
 
+def test_data_sets_share_their_counts_instead_of_reading_the_facts(spark, built, tmp_path):
+    store, readers = TableStore(spark, str(tmp_path)), {name: set() for name in star.TABLES}
+
+    def stage(name, rows):
+        for table in re.findall(r"/model/(\w+)/", " ".join(rows.inputFiles())):
+            readers[table].add(name)
+        return TableFiles((), rows.schema)
+
+    store.stage = stage
+    refresh.write_data_sets(published_model(built), store)
+    assert readers["fact_goals"] == set()
+    assert readers["fact_bookings"] == {"cards_by_team"}
+    assert {refresh.DATA_SETS[name][0] for name in readers["fact_matches"]} == {6, 7}
+
+
+@pytest.fixture(scope="module")
+def counted(built):
+    return measures.with_subtotals(published_model(built), refresh.SHARED_COUNTS)
+
+
+@pytest.mark.parametrize(
+    ("names", "by", "filters"),
+    [
+        (["matches_played", "goals_scored", "total_cards"], ["tournament_id"], {}),
+        (["shootout_goals"], ["edition_year"], {}),
+        (["red_cards"], [], {"tournament_id": ["no such edition"]}),
+        (["goals_scored"], ["team_name"], {}),
+        (measures.RECORD, ["team_name"], {}),
+        (measures.RECORD, ["penalty_shootout"], {}),
+        (measures.RECORD, [], {"team_name": ["A", "B", "C", "D"]}),
+    ],
+)
+def test_subtotals_change_no_answer(built, counted, names, by, filters):
+    from_facts = measures.evaluate(published_model(built), names, by, filters)
+    assert_rows(measures.evaluate(counted, names, by, filters), from_facts.collect())
+
+
+def test_subtotals_of_empty_facts_are_zero_and_have_no_groups(spark, empty_dir):
+    model = measures.with_subtotals(conform(spark, empty_dir), refresh.SHARED_COUNTS)
+    assert_rows(measures.evaluate(model, ["matches_played", "total_cards"]), [(0, 0)])
+    assert measures.evaluate(model, ["goals_scored"], "edition_year").isEmpty()
+
+
+def test_an_average_is_refused_as_a_subtotal(built):
+    with pytest.raises(ValueError, match="avg_possession"):
+        measures.with_subtotals(published_model(built), {("match_id",): ["avg_possession"]})
+
+
 def test_the_model_can_be_queried_by_sql_and_exported(spark, hostile_dir, built):
     sizes = export.offer_model_views(spark, hostile_dir, built.root.path).drop("column_count")
     assert_matches_sql(sizes, hostile_dir, "SELECT table_name, row_count FROM model_row_counts")

@@ -29,6 +29,8 @@ class ConformedModel:
     Rows refer to each other by names and source ids, so no surrogate key is ever computed.
     """
 
+    subtotals = ()
+
     def __init__(self, raw: RawTables, settings: ModelSettings) -> None:
         self.raw = raw
         self.settings = settings

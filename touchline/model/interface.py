@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -55,6 +55,8 @@ class Model(Protocol):
     """
 
     settings: ModelSettings
+    # Counts that have been taken already; see :func:`touchline.reports.measures.with_subtotals`.
+    subtotals: Sequence[DataFrame]
 
     team_name_overrides: DataFrame
     dim_confederation: DataFrame

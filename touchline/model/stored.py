@@ -26,6 +26,8 @@ SETTINGS_NOTE = "settings"
 class StoredModel:
     """A :class:`~touchline.model.interface.Model` over the stored star. It reads no raw table."""
 
+    subtotals = ()
+
     def __init__(self, tables: Mapping[str, DataFrame], settings: ModelSettings) -> None:
         self._tables = tables
         self.settings = settings

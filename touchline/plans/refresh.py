@@ -20,6 +20,7 @@ from touchline.reports import (
     penalties,
     teams,
 )
+from touchline.reports.measures import CARDS, PENALTY_GOALS, RECORD, with_subtotals
 from touchline.session import run_concurrently
 from touchline.sources.store import Snapshot, TableFiles, TableStore
 
@@ -49,13 +50,22 @@ DATA_SETS: dict[str, tuple[int, Callable[[Model], DataFrame]]] = {
     "match_team_comparison": (7, match_explorer.team_comparison),
 }
 
+# The counts that several data sets show, under the finest grouping that any of them needs.
+SHARED_COUNTS = {
+    ("source_tag", "tournament_id"): (
+        "matches_played", "goals_scored", *PENALTY_GOALS, *CARDS, "total_cards"
+    ),
+    ("team_name", "penalty_shootout"): (*RECORD, "shootout_matches"),
+}
+
 
 def write_data_sets(model: Model, store: TableStore) -> Snapshot:
     """Replace all data sets in one commit, so that the pages never show different models."""
+    counted = with_subtotals(model, SHARED_COUNTS)
 
     def stage(name: str) -> TableFiles:
         _, compute = DATA_SETS[name]
-        return store.stage(name, compute(model))
+        return store.stage(name, compute(counted))
 
     staged = run_concurrently(store.spark, stage, DATA_SETS)
     return store.snapshot().commit(staged)

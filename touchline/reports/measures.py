@@ -10,6 +10,7 @@ side, and titles for the winner.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,7 @@ from touchline.operators.aggregates import drill_across
 from touchline.operators.filters import all_of
 from touchline.operators.lookups import Keys, attach, extend, keep_known, key_list
 from touchline.operators.merges import stack
+from touchline.sources.scratch import materialize
 
 Filters = Mapping[str, Collection]
 
@@ -125,10 +127,7 @@ def evaluate(
     so facts of different grain never multiply each other.
     """
     groups = key_list(by)
-    by_fact: dict[str, list[str]] = {}
-    for name in names:
-        by_fact.setdefault(MEASURES[name].fact, []).append(name)
-    aggregates = [_aggregate_fact(model, own, groups, filters or {}) for own in by_fact.values()]
+    aggregates = _aggregate_facts(model, names, groups, filters or {})
     return _zero_missing_counts(drill_across(aggregates, groups), names).select(*groups, *names)
 
 
@@ -139,6 +138,22 @@ def evaluate_for_each(
     return _zero_missing_counts(extend(members, key, evaluate(model, names, key)), names)
 
 
+def with_subtotals(model: Model, counts: Mapping[tuple[str, ...], Sequence[str]]) -> Model:
+    """A copy of the model with the named counts taken once for each grouping, and stored.
+
+    :func:`evaluate` adds these up instead of reading a fact again, whenever they have all the
+    measures and columns that it is asked for.
+    """
+    if others := [name for own in counts.values() for name in own if not MEASURES[name].is_count]:
+        raise ValueError(f"Only counts can be added up, not {', '.join(others)}")
+    counted = copy(model)
+    counted.subtotals = [
+        materialize(stack(_aggregate_facts(model, names, list(by), {})))
+        for by, names in counts.items()
+    ]
+    return counted
+
+
 def with_attributes(model: Model, rows: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Look up those of the wanted team, match and edition attributes that a fact's rows lack.
 
@@ -166,16 +181,31 @@ def with_edition(model: Model, per_edition: DataFrame, *attributes: str) -> Data
     return attach(per_edition, editions, "tournament_id")
 
 
+def _aggregate_facts(
+    model: Model, names: Sequence[str], by: list[str], filters: Filters
+) -> list[DataFrame]:
+    by_fact: dict[str, list[str]] = {}
+    for name in names:
+        by_fact.setdefault(MEASURES[name].fact, []).append(name)
+    return [_aggregate_fact(model, own, by, filters) for own in by_fact.values()]
+
+
 def _aggregate_fact(model: Model, names: list[str], by: list[str], filters: Filters) -> DataFrame:
     """Measures of one fact. Counts add up, so they meet the editions only after counting."""
     measures = [MEASURES[name] for name in names]
+    for subtotals in model.subtotals:
+        if _can_add_up(subtotals, names, by, filters):
+            # The rows of other facts have nulls for these counts.
+            of_fact = _of_shared_source(subtotals.dropna(subset=names), measures)
+            return _add_up(of_fact, names, by, filters)
+
     of_edition = sorted({*by, *filters} & _EDITION_ATTRIBUTES)
     if of_edition and all(measure.is_count for measure in measures):
         groups = sorted({"tournament_id", *by} - _EDITION_ATTRIBUTES)
         early = {name: kept for name, kept in filters.items() if name not in of_edition}
         late = {name: kept for name, kept in filters.items() if name in of_edition}
         counted = with_edition(model, _aggregate_fact(model, names, groups, early), *of_edition)
-        return _filtered(counted, late).groupBy(*by).agg(*(F.sum(n).alias(n) for n in names))
+        return _add_up(counted, names, by, late)
 
     def aggregate(source: Model) -> DataFrame:
         formulas = (F.expr(MEASURES[name].formula).alias(name) for name in names)
@@ -188,12 +218,28 @@ def _aggregate_fact(model: Model, names: list[str], by: list[str], filters: Filt
     return aggregate(model)
 
 
+def _can_add_up(subtotals: DataFrame, names: list[str], by: list[str], filters: Filters) -> bool:
+    """A match counts for both of its teams, so counts are never added up across sides."""
+    needed, columns = {*names, *by, *filters}, set(subtotals.columns)
+    if any(MEASURES[name].source for name in names):
+        needed.add("source_tag")
+    return needed <= columns and (columns & _DIFFERS_BY_SIDE) <= {*by}
+
+
+def _add_up(counts: DataFrame, names: list[str], by: list[str], filters: Filters) -> DataFrame:
+    return _filtered(counts, filters).groupBy(*by).agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _of_shared_source(rows: DataFrame, measures: list[Measure]) -> DataFrame:
+    """One source's rows if all the measures count only that source, else all rows."""
+    sources = {measure.source for measure in measures}
+    return from_source(rows, *sources) if len(sources) == 1 and None not in sources else rows
+
+
 def _rows_in_context(
     model: Model, measures: list[Measure], groups: list[str], filters: Filters
 ) -> DataFrame:
-    rows, sources = _FACTS[measures[0].fact](model), {measure.source for measure in measures}
-    if len(sources) == 1 and None not in sources:
-        rows = from_source(rows, *sources)
+    rows = _of_shared_source(_FACTS[measures[0].fact](model), measures)
     rows = _filtered(with_attributes(model, rows, [*groups, *filters]), filters)
     if "side" in rows.columns:
         rows = rows.withColumn("counts_match", _counts_match(groups, filters))
