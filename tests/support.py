@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -112,6 +114,22 @@ def scans_of(df: DataFrame, table: str) -> list[str]:
     return scans
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[Counter[str]]:
+    """After the block, the number of scans per input or stored table in the plans that it ran."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), Counter()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest()
+    yield scans
+    for number in range(before + 1, latest() + 1):
+        plan = history.execution(number).get().physicalPlanDescription()
+        scans.update(re.findall(r"Location: .*/(\w+)(?:\.parquet|/[0-9a-f]{32})\]", plan))
+
+
 def _tolerant(value: object) -> object:
     if isinstance(value, float):
         return pytest.approx(value, rel=1e-9, nan_ok=True)

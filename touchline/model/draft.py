Check foreign keys in one scan per table in rebuild_warehouse

Symptom: A table was scanned once per foreign key column and a parent once per child table, both when a layer was validated and when broken references were counted.
Evidence: On sf0.1 a rebuild scanned fact_matches 25 times and fact_events 10 times; the search for broken references at the end alone read 2,392,353 rows.
Fix: One scan unpivots all of a table's keys of a type, and the tables of a layer are checked together. Every constraint is still checked before the next layer starts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4124 -> 2951 s, shuffle 7.35 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 4.66 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 17452 -> 13505 s, shuffle 74.77 -> 66.29 GB, spill 0.82 -> 0.21 GB, read 32.60 -> 27.27 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 1183 -> 1007 MB; with hot keys, at 1 GB of input CPU 3885 -> 2648 s, shuffle 7.55 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -14,21 +14,19 @@ from touchline.sources.store import Snapshot, TableFiles
 class Draft:
     """New versions of model tables on top of a snapshot.
 
-    Each table is written and then validated in the background. Reading one waits for its files
-    only, so independent tables, and the checks on finished ones, share the cluster.
+    Tables are written in the background. Reading one waits for its files only, so independent
+    tables share the cluster. They are validated together, so a parent of several is read once.
     """
 
     def __init__(self, base: Snapshot, background: Executor) -> None:
         self._base = base
         self._background = background
         self._writes: dict[str, Future[TableFiles]] = {}
-        self._checks: list[Future[None]] = []
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Start to store ``rows`` as a model table, with its fixed columns and its key."""
         self._writes[name] = self._background.submit(self._stage, name, rows)
-        self._checks.append(self._background.submit(integrity.validate, self.read, name))
 
     def read(self, name: str) -> DataFrame:
         """The table as written to this draft, or else as the snapshot has it."""
@@ -39,9 +37,9 @@ class Draft:
 
     def validated_files(self) -> dict[str, TableFiles]:
         """Wait for all tables, and raise the first failure or broken constraint."""
-        for check in self._checks:
-            check.result()
-        return {name: write.result() for name, write in self._writes.items()}
+        files = {name: write.result() for name, write in self._writes.items()}
+        integrity.validate(self._base.store.spark, self.read, files)
+        return files
 
     def _stage(self, name: str, rows: DataFrame) -> TableFiles:
         table = TABLES[name]

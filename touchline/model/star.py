@@ -43,6 +43,10 @@ class Table:
     def primary_key(self) -> str:
         return self.schema.split()[0]
 
+    @property
+    def key_type(self) -> str:
+        return self.schema.split()[1].removesuffix(",")
+
     @property
     def in_match_buckets(self) -> bool:
         """Whether this is a fact below the match, which is stored in a folder per bucket."""
