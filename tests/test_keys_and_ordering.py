@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, session_settings
-from touchline.operators import copies, keys, ordering
+from touchline.operators import copies, keys, lookups, ordering
 from touchline.operators.ordering import ascending
 from touchline.sources.literals import inline_rows
 
@@ -137,6 +137,20 @@ def test_child_keys_are_unique_and_ignore_layout(spark, rows, monkeypatch, most)
     assert_rows(keys.with_child_key(reshuffled, "key", "minute", 4), found)
 
 
+@pytest.mark.parametrize(("most", "suspected"), [(2, {10, 20}), (3, {10}), (4, set())])
+def test_counting_only_suspects_gives_the_same_child_keys(spark, monkeypatch, most, suspected):
+    monkeypatch.setattr(keys, "MAX_SIBLINGS", most)
+    ids = inline_rows(spark, enumerate([1] * 4 + [2] * 3 + [3] + [9, None] * 5), "n int, id long")
+    entries = inline_rows(spark, [(1, 10), (2, 20), (3, 7)], "id long, parent long")
+    parents = lookups.KeyMap(entries, lambda id: id * 10, most_rows=most)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = lookups.lookup_required(ids, parents, "id").where("n > 0")
+    suspects, children = lookups.possibly_crowded(kept), kept.select("parent", "n")
+    assert {row.parent for row in suspects.collect()} == suspected
+    expected = keys.with_child_key(children, "key", "parent", 1).collect()
+    assert_rows(keys.with_child_key(children, "key", "parent", 1, suspects), expected)
+
+
 def test_the_copies_of_a_crowded_parent_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(copies, "COPIES_PER_BLOCK", 100)
     hot = spark.range(40_000).selectExpr("id % 1 + 1 AS parent")

@@ -108,6 +108,21 @@ def test_a_key_map_gives_the_keys_of_its_entries_whatever_it_guesses(table, gues
     assert_rows(lookups.lookup_optional(rows, keys, "id"), known + unknown)
 
 
+@pytest.mark.parametrize(
+    "ids", [[], [(1, 1), (1, 1), (2, 3), (3, 2), (None, 1), (2, None)]], ids=["empty", "odd"]
+)
+def test_key_maps_prepared_together_keep_their_ids_apart(spark, ids):
+    rows, first, second = inline_rows(spark, ids, "a long, b long"), {1: 10, 2: 7}, {1: 8, 3: 30}
+    maps = (
+        lookups.KeyMap(inline_rows(spark, entries.items(), schema), lambda id: id * 10)
+        for entries, schema in ((first, "a long, x long"), (second, "b long, y long"))
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_a, by_b = lookups.prepared_for(rows, *maps)
+        keyed = lookups.lookup_optional(lookups.lookup_optional(rows, by_a, "a"), by_b, "b")
+    assert_rows(keyed.select(*"abxy"), [(a, b, first.get(a), second.get(b)) for a, b in ids])
+
+
 def test_rows_are_not_shuffled_for_a_large_key_map(spark):
     entries = spark.range(50_000).selectExpr("id", "if(id = 7, 1, id * 10) AS key")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

@@ -13,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     executed_plan,
+    recorded_scans,
     scans_of,
     session_settings,
     write_inputs,
@@ -62,6 +63,17 @@ def test_events_find_their_keys_without_being_shuffled(spark, hostile_dir, built
     assert_rows(events, stored.collect())
 
 
+def test_a_fact_takes_two_passes_over_its_input_and_keeps_its_keys(spark, hostile_dir, built):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcast), recorded_scans(spark) as scans:
+        model = transforms.open_warehouse(spark, hostile_dir, None).model
+    assert scans["hist_goals"] == scans["hist_bookings"] == scans["cur_team_stats"] == 2
+    # The log is the input of both goals and events.
+    assert scans["cur_events"] == 4
+    for name in star.TABLES:
+        assert_rows(model.read(name), built.model.read(name).collect())
+
+
 def test_a_stored_drill_through_pushes_the_match_key_into_the_scans(spark, hostile_dir, built):
     model = published_model(built)
     rows = match_explorer.drill_through(model, match_explorer.busiest_match(model))

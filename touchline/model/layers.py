Prepare a fact's keys in one pass for verify_warehouse

Symptom: Building the model read each raw fact once per key lookup, once more with its joins to look for crowded matches, and then again to write it.
Evidence: On sf0.1, model build included, verify_warehouse scanned cur_events 7 times, and hist_goals, hist_bookings and cur_team_stats 3 times each.
Fix: One pass over a fact's ids finds the exceptions of all its lookups and counts the rows per match. Of these rows, only those of crowded matches are counted again. Stored keys stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3432 -> 2605 s, shuffle 6.61 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 3.73 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 16549 -> 10873 s, shuffle 71.51 -> 62.99 GB, spill 0.77 -> 0.28 GB, read 27.96 -> 22.69 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 1183 -> 1007 MB; with hot keys, at 1 GB of input CPU 3411 -> 2783 s, shuffle 6.84 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.31 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.model import crosswalks, dimensions, facts, matches, star
@@ -16,8 +16,15 @@ from touchline.model.draft import Draft
 from touchline.model.inputs import RawTables, from_source
 from touchline.model.settings import ModelSettings
 from touchline.model.vocabulary import CURRENT, HISTORY, SIDES
-from touchline.operators.keys import likely_entity_key
-from touchline.operators.lookups import KeyMap, attach, lookup_required, lookup_roles, renamed
+from touchline.operators.keys import MAX_SIBLINGS, likely_entity_key
+from touchline.operators.lookups import (
+    KeyMap,
+    attach,
+    lookup_required,
+    lookup_roles,
+    prepared_for,
+    renamed,
+)
 from touchline.operators.merges import stack, stack_tagged
 from touchline.operators.projections import project, with_constants
 from touchline.sources.scratch import materialize
@@ -37,31 +44,32 @@ def write_core(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     team_ids = _team_ids(draft, raw)
     past = matches.history_matches(raw, draft.read("dim_tournament"), settings)
     present = matches.current_matches(raw, settings)
+    either_side = project(matches.one_row_per_side(past), listed_name=matches.own("listed_name"))
+    (side_names,) = prepared_for(either_side, team_names)
     fixtures = stack([
-        lookup_roles(past.drop("match_id"), team_names, "listed_name", SIDES),
+        lookup_roles(past.drop("match_id"), side_names, "listed_name", SIDES),
         lookup_roles(present.drop("match_id"), team_ids, "team_id", SIDES),
     ])
     fixtures = attach(fixtures, draft.read("dim_stage"), "stage_name")
     draft.write("fact_matches", attach(fixtures, draft.read("dim_venue"), dimensions.VENUE_KEY))
 
-    past_goals = facts.history_goals(raw, _match_ids(draft, HISTORY), team_names)
+    past_goals = facts.history_goals(raw, *_history_keys(draft, raw["hist_goals"], team_names))
     goals = facts.current_goals(raw, _match_ids(draft, CURRENT), team_ids, settings)
     draft.write("fact_goals", stack_tagged({HISTORY: past_goals, CURRENT: goals}, "source_tag"))
 
 
 def write_deep_dive(draft: Draft, raw: RawTables, settings: ModelSettings) -> None:
     """What only the current source has: attributes, referees, players, statistics and events."""
-    team_ids, match_ids = _team_ids(draft, raw), _match_ids(draft, CURRENT)
+    team_ids = _team_ids(draft, raw)
     draft.write("dim_player", dimensions.players(raw, team_ids, settings))
     draft.write("dim_referee", dimensions.referees(raw))
-    draft.write("fact_team_stats", facts.team_stats(raw, match_ids, team_ids))
     draft.write("dim_team_attributes", dimensions.team_attributes(raw, team_ids))
     venues = dimensions.venue_attributes(raw)
     keyed_venues = lookup_required(venues, draft.read("dim_venue"), dimensions.VENUE_KEY)
     draft.write("dim_venue_attributes", keyed_venues)
 
-    players = project(draft.read("dim_player"), "player_key", player_id="raw_player_id")
-    player_ids = KeyMap(players, likely_entity_key)
+    match_ids, player_ids = _deep_dive_keys(draft, raw)
+    draft.write("fact_team_stats", facts.team_stats(raw, match_ids, team_ids))
     events = facts.events(raw["cur_events"], match_ids, team_ids, player_ids, settings)
     draft.write("fact_events", events)
 
@@ -77,7 +85,8 @@ def write_awards_and_bookings(draft: Draft, raw: RawTables, settings: ModelSetti
     team_names = _team_names(crosswalks.aliased_names(teams, draft.read("team_name_overrides")))
 
     player_names = draft.read("dim_player").select("player_key", "player_name")
-    past_cards = facts.history_bookings(raw, _match_ids(draft, HISTORY), team_names)
+    card_keys = _history_keys(draft, raw["hist_bookings"], team_names)
+    past_cards = facts.history_bookings(raw, *card_keys)
     past_cards = with_constants(past_cards, {"source_tag": HISTORY})
     logged_cards = facts.current_bookings(draft.read("fact_events"))
     current_cards = attach(logged_cards, player_names, "player_key")
@@ -109,6 +118,23 @@ def _team_ids(draft: Draft, raw: RawTables) -> DataFrame:
     return materialize(project(lookup, "team_key", team_id="raw_team_id"))
 
 
+def _history_keys(draft: Draft, table: DataFrame, team_names: KeyMap) -> list[KeyMap]:
+    """The match ids and team names for past goals or cards, from one pass over their table."""
+    ids = project(table, "match_id", listed_name="team_name")
+    return prepared_for(ids, _match_ids(draft, HISTORY), team_names)
+
+
+def _deep_dive_keys(draft: Draft, raw: RawTables) -> list[KeyMap]:
+    """The match ids and player ids for all of the second layer, from one pass over its inputs."""
+    ids = stack([
+        raw["cur_events"].select("match_id", "player_id"),
+        raw["cur_team_stats"].select("match_id"),
+        project(raw["cur_matches"], "match_id", player_id="player_of_the_match_id"),
+    ])
+    players = project(draft.read("dim_player"), "player_key", player_id="raw_player_id")
+    return prepared_for(ids, _match_ids(draft, CURRENT), KeyMap(players, likely_entity_key))
+
+
 def _match_ids(draft: Draft, source_tag: str) -> KeyMap:
     """One source's matches under its own ids. The other source may use the same ones."""
     id_type = "bigint" if source_tag == CURRENT else "string"
@@ -117,5 +143,8 @@ def _match_ids(draft: Draft, source_tag: str) -> KeyMap:
         "match_key",
         match_id=F.col("source_match_id").try_cast(id_type),
     )
-    source = F.lit(source_tag)
-    return KeyMap(entries, lambda match_id: likely_entity_key(source, match_id.cast("string")))
+
+    def likely_key(match_id: Column) -> Column:
+        return likely_entity_key(F.lit(source_tag), match_id.cast("string"))
+
+    return KeyMap(entries, likely_key, most_rows=MAX_SIBLINGS)

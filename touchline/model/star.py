@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.keys import MAX_FOLDERS, with_child_key, with_entity_key, with_row_key
+from touchline.operators.lookups import possibly_crowded
 from touchline.operators.projections import cast_to_schema
 from touchline.session import shuffle_partitions
 
@@ -73,7 +74,8 @@ class Table:
         if self.in_match_buckets:
             wanted = max(1, shuffle_partitions(rows.sparkSession) // _FILES_PER_BUCKET)
             buckets = min(MAX_FOLDERS, 1 << (wanted.bit_length() - 1))
-            keyed = with_child_key(rows.select(*attributes), self.primary_key, "match_key", buckets)
+            unkeyed, suspects = rows.select(*attributes), possibly_crowded(rows)
+            keyed = with_child_key(unkeyed, self.primary_key, "match_key", buckets, suspects)
             bucket = {f"{MATCH_BUCKET}{buckets}": F.col("match_key") % buckets}
             stored = cast_to_schema(keyed, self.schema).withColumns(bucket)
         elif self.primary_key in rows.columns:

@@ -46,18 +46,22 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     return ranked.select(_key(F.col("_rank")).alias(name), *df.columns)
 
 
-def with_child_key(df: DataFrame, name: str, parent_key: str, folders: int) -> DataFrame:
+def with_child_key(
+    df: DataFrame, name: str, parent_key: str, folders: int, suspects: DataFrame | None = None
+) -> DataFrame:
     """Like :func:`with_row_key`, for rows that are stored by ``parent_key`` modulo ``folders``.
 
     Each task gets rows of few folders, so writing them needs no further shuffle and makes few
     files. A row's key is its parent's followed by its rank there, which takes one shuffle and
     compresses well. The rows of a crowded parent are spread over hash buckets instead, in
     blocks of copies. The keys do not depend on the number of folders, which divides
-    :data:`MAX_FOLDERS`. ``df`` is read more than once.
+    :data:`MAX_FOLDERS`. ``df`` is read more than once, unless ``suspects`` are given to be
+    counted in its place: all its rows of those parents that may be crowded.
     """
     parent = F.coalesce(parent_key, F.lit(0)).cast("bigint")
     rows = df.withColumn("_parent", parent)
-    sizes = count_by(rows, "_parent")
+    counted = rows if suspects is None else suspects.withColumn("_parent", parent)
+    sizes = count_by(counted, "_parent")
     crowded = materialize(sizes.where(F.col("row_count") > MAX_SIBLINGS).select("_parent"))
     files = math.ceil(shuffle_partitions(df.sparkSession) / folders)
 

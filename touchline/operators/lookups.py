@@ -18,6 +18,8 @@ from touchline.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
+IS_UNCROWDED = "_is_uncrowded"
+
 _MORE_PARTITIONS_THAN_ANY_TABLE = 1 << 24
 
 
@@ -31,10 +33,15 @@ class KeyMap:
     Attributes:
         entries: Two columns: the id, which is unique, and its key, which is never null.
         guess: The likely key of an id. A poor guess costs time but never changes a result.
+        most_rows: If set, the search for exceptions also counts each id's rows, and the lookup
+            adds the column :data:`IS_UNCROWDED`, true for an id with no more than these.
+        exceptions: Those that :func:`prepared_for` has found. Otherwise a lookup finds its own.
     """
 
     entries: DataFrame
     guess: Callable[[Column], Column]
+    most_rows: int | None = None
+    exceptions: DataFrame | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -51,6 +58,29 @@ def renamed(dimension: Dimension, names: dict[str, str]) -> Dimension:
     return dimension.toDF(*(names.get(name, name) for name in dimension.columns))
 
 
+def prepared_for(ids: DataFrame, *maps: KeyMap) -> list[KeyMap]:
+    """The key maps with their exceptions among ``ids``, which is read once for all of them.
+
+    ``ids`` has each map's id column, in their order and all of one type. The maps that are
+    returned must not be used to look up any other ids.
+    """
+    by_column = dict(zip(ids.columns, maps, strict=True))
+    large = {on: keys for on, keys in by_column.items() if not fits_broadcast(keys.entries)}
+    if large:
+        found = materialize(_exceptions(ids, large))
+        # Stored apart, one map's few exceptions can be broadcast although another has many.
+        store_apart = len(large) > 1 and not fits_broadcast(found)
+        for number, (on, keys) in enumerate(large.items()):
+            own = found.where(F.col("_map") == number).drop("_map")
+            by_column[on] = replace(keys, exceptions=materialize(own) if store_apart else own)
+    return list(by_column.values())
+
+
+def possibly_crowded(df: DataFrame) -> DataFrame:
+    """The rows that no lookup in a :class:`KeyMap` has marked as uncrowded."""
+    return df.where(~F.col(IS_UNCROWDED).eqNullSafe(True)) if IS_UNCROWDED in df.columns else df
+
+
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
@@ -153,18 +183,43 @@ def _join(df: DataFrame, dimension: Dimension, on: Keys, how: str) -> DataFrame:
 
 
 def _guess_and_correct(df: DataFrame, keys: KeyMap, on: str, how: str) -> DataFrame:
-    """A left or inner join. ``_error`` has a guess's wrong bits, and is null for an unknown id."""
+    """A left or inner join in which the rows meet only the exceptions."""
+    if keys.exceptions is None:
+        (keys,) = prepared_for(df.select(on), keys)
     (key,) = set(keys.columns) - {on}
     guess, error = keys.guess(F.col(on)), F.col("_error")
-    known = keys.entries.select(on, F.col(key).bitwiseXOR(guess).alias("_error"))
-    ids = known.unionByName(df.select(on), allowMissingColumns=True)
-    judged = ids.groupBy(on).agg(F.max(error).alias("_error"), F.lit(True).alias("_is_wrong"))
-    exceptions = materialize(judged.where(~error.eqNullSafe(0)))
-    value = F.when(F.col("_is_wrong"), guess.bitwiseXOR(error)).when(F.isnotnull(on), guess)
-    keyed = attach(df, exceptions, on).withColumn(key, value).drop("_error", "_is_wrong")
+    exceptions = keys.exceptions.withColumnRenamed("_id", on).withColumn("_is_listed", F.lit(True))
+    value = F.when(F.col("_is_listed"), guess.bitwiseXOR(error)).when(F.isnotnull(on), guess)
+    keyed = attach(df, exceptions, on).withColumn(key, value)
+    if keys.most_rows is not None:
+        # A constant lets Spark answer a search for crowded ids without reading the rows.
+        none_crowded = exceptions.where("_is_crowded").isEmpty()
+        is_uncrowded = F.lit(True) if none_crowded else ~F.col("_is_crowded").eqNullSafe(True)
+        keyed = keyed.withColumn(IS_UNCROWDED, is_uncrowded)
+    keyed = keyed.drop("_error", "_is_listed", "_is_crowded")
     return keyed.where(F.isnotnull(key)) if how == "inner" else keyed
 
 
+def _exceptions(ids: DataFrame, maps: dict[str, KeyMap]) -> DataFrame:
+    """Per ``_map``, each ``_id`` that is unknown, wrongly guessed or crowded.
+
+    ``_error`` has a guess's wrong bits, and is null for an unknown id.
+    """
+    rows, most_rows = ids.select(F.posexplode(F.array(*maps)).alias("_map", "_id")), F.lit(None)
+    for number, (on, keys) in enumerate(maps.items()):
+        (key,) = set(keys.columns) - {on}
+        wrong_bits = F.col(key).bitwiseXOR(keys.guess(F.col(on)))
+        known = keys.entries.select(F.lit(number), on, wrong_bits).toDF("_map", "_id", "_error")
+        rows = rows.unionByName(known, allowMissingColumns=True)
+        most_rows = F.when(F.col("_map") == number, keys.most_rows).otherwise(most_rows)
+    error = F.col("_error")
+    is_crowded = F.max(error).isNotNull() & (F.count_if(error.isNull()) > most_rows)
+    judged = rows.groupBy("_map", "_id").agg(
+        F.max(error).alias("_error"), is_crowded.alias("_is_crowded")
+    )
+    return judged.where(~error.eqNullSafe(0) | F.col("_is_crowded"))
+
+
 def _unpartitioned(df: DataFrame) -> DataFrame:
     """Hide how ``df`` is partitioned from the planner, without moving or merging anything.
 
