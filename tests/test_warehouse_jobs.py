@@ -177,7 +177,8 @@ def counted(built):
         (["shootout_goals"], ["edition_year"], {}),
         (["red_cards"], [], {"tournament_id": ["no such edition"]}),
         (["goals_scored"], ["team_name"], {}),
-        (measures.RECORD, ["team_name"], {}),
+        (["shootout_goals", "total_cards", "awards"], ["tournament_id"], {}),
+        ([*measures.RECORD, "titles"], ["team_name"], {}),
         (measures.RECORD, ["penalty_shootout"], {}),
         (measures.RECORD, [], {"team_name": ["A", "B", "C", "D"]}),
     ],
@@ -187,6 +188,11 @@ def test_subtotals_change_no_answer(built, counted, names, by, filters):
     assert_rows(measures.evaluate(counted, names, by, filters), from_facts.collect())
 
 
+def test_subtotals_of_several_facts_are_added_up_in_one_aggregation(counted):
+    names = ["matches_played", "goals_scored", "total_cards"]
+    assert executed_plan(measures.evaluate(counted, names, "tournament_id")).count("Exchange") == 1
+
+
 def test_subtotals_of_empty_facts_are_zero_and_have_no_groups(spark, empty_dir):
     model = measures.with_subtotals(conform(spark, empty_dir), refresh.SHARED_COUNTS)
     assert_rows(measures.evaluate(model, ["matches_played", "total_cards"]), [(0, 0)])

@@ -56,6 +56,7 @@ SHARED_COUNTS = {
         "matches_played", "goals_scored", *PENALTY_GOALS, *CARDS, "total_cards"
     ),
     ("team_name", "penalty_shootout"): (*RECORD, "shootout_matches"),
+    ("team_name",): ("titles",),
 }
 
 

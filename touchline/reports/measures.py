@@ -31,7 +31,7 @@ from touchline.model.vocabulary import (
     YELLOW,
 )
 from touchline.operators.aggregates import drill_across
-from touchline.operators.filters import all_of
+from touchline.operators.filters import all_of, any_null
 from touchline.operators.lookups import Keys, attach, extend, keep_known, key_list
 from touchline.operators.merges import stack
 from touchline.sources.scratch import materialize
@@ -184,28 +184,32 @@ def with_edition(model: Model, per_edition: DataFrame, *attributes: str) -> Data
 def _aggregate_facts(
     model: Model, names: Sequence[str], by: list[str], filters: Filters
 ) -> list[DataFrame]:
+    """One aggregate for each fact that has to be read, and one for all that have subtotals."""
     by_fact: dict[str, list[str]] = {}
     for name in names:
         by_fact.setdefault(MEASURES[name].fact, []).append(name)
-    return [_aggregate_fact(model, own, by, filters) for own in by_fact.values()]
+    aggregates, stored = [], []
+    for own in by_fact.values():
+        if (subtotals := _subtotals_of(model, own, by, filters)) is None:
+            aggregates.append(_aggregate_fact(model, own, by, filters))
+        else:
+            stored.append(subtotals)
+    if stored:
+        aggregates.append(_add_up(stack(stored), by))
+    return aggregates
 
 
 def _aggregate_fact(model: Model, names: list[str], by: list[str], filters: Filters) -> DataFrame:
     """Measures of one fact. Counts add up, so they meet the editions only after counting."""
     measures = [MEASURES[name] for name in names]
-    for subtotals in model.subtotals:
-        if _can_add_up(subtotals, names, by, filters):
-            # The rows of other facts have nulls for these counts.
-            of_fact = _of_shared_source(subtotals.dropna(subset=names), measures)
-            return _add_up(of_fact, names, by, filters)
-
     of_edition = sorted({*by, *filters} & _EDITION_ATTRIBUTES)
     if of_edition and all(measure.is_count for measure in measures):
         groups = sorted({"tournament_id", *by} - _EDITION_ATTRIBUTES)
         early = {name: kept for name, kept in filters.items() if name not in of_edition}
         late = {name: kept for name, kept in filters.items() if name in of_edition}
-        counted = with_edition(model, _aggregate_fact(model, names, groups, early), *of_edition)
-        return _add_up(counted, names, by, late)
+        (per_edition,) = _aggregate_facts(model, names, groups, early)
+        counted = with_edition(model, per_edition, *of_edition)
+        return _add_up(_filtered(counted, late).select(*by, *names), by)
 
     def aggregate(source: Model) -> DataFrame:
         formulas = (F.expr(MEASURES[name].formula).alias(name) for name in names)
@@ -218,16 +222,25 @@ def _aggregate_fact(model: Model, names: list[str], by: list[str], filters: Filt
     return aggregate(model)
 
 
-def _can_add_up(subtotals: DataFrame, names: list[str], by: list[str], filters: Filters) -> bool:
-    """A match counts for both of its teams, so counts are never added up across sides."""
-    needed, columns = {*names, *by, *filters}, set(subtotals.columns)
-    if any(MEASURES[name].source for name in names):
+def _subtotals_of(
+    model: Model, names: list[str], by: list[str], filters: Filters
+) -> DataFrame | None:
+    """The stored counts from which these measures of one fact add up, if the model has any."""
+    measures, needed = [MEASURES[name] for name in names], {*names, *by, *filters}
+    if any(measure.source for measure in measures):
         needed.add("source_tag")
-    return needed <= columns and (columns & _DIFFERS_BY_SIDE) <= {*by}
+    for subtotals in model.subtotals:
+        columns = set(subtotals.columns)
+        # A match counts for both of its teams, so counts are never added up across sides.
+        if needed <= columns and (columns & _DIFFERS_BY_SIDE) <= {*by}:
+            of_fact = subtotals.where(~any_null(names))
+            return _filtered(_of_shared_source(of_fact, measures), filters).select(*by, *names)
+    return None
 
 
-def _add_up(counts: DataFrame, names: list[str], by: list[str], filters: Filters) -> DataFrame:
-    return _filtered(counts, filters).groupBy(*by).agg(*(F.sum(name).alias(name) for name in names))
+def _add_up(counts: DataFrame, by: list[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in by)
+    return counts.groupBy(*by).agg(*sums)
 
 
 def _of_shared_source(rows: DataFrame, measures: list[Measure]) -> DataFrame:
